@@ -1,0 +1,65 @@
+"""Drawing one heat tile. Spark has no image functions, so this is an Arrow-batched pandas UDF."""
+
+import struct
+import sys
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+TILE_PX = 256
+
+# The colour scale from no heat to the peak, as red, green, blue and opacity.
+GRADIENT = ((0, 200, 80, 0), (90, 220, 40, 150), (250, 230, 30, 190), (250, 140, 20, 215), (220, 20, 20, 235))
+
+# Executors get these functions with the task, and need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def heat_tile_png(xs: Column, ys: Column, counts: Column, peak_heat: Column, radius_px: int) -> Column:
+    """The PNG of a tile with `counts` alerts on the pixels (`xs`, `ys`), which may lie just outside it."""
+
+    @F.pandas_udf("binary")
+    def draw(xs: pd.Series, ys: pd.Series, counts: pd.Series, peaks: pd.Series) -> pd.Series:
+        offsets = np.arange(-radius_px, radius_px + 1) ** 2
+        glow = np.maximum(radius_px**2 - np.add.outer(offsets, offsets), 0)
+        header = _png_header()
+        return pd.Series([header + _png_body(_shades(*tile, glow)) for tile in zip(xs, ys, counts, peaks)])
+
+    return draw(xs, ys, counts, peak_heat)
+
+
+def _shades(xs: np.ndarray, ys: np.ndarray, counts: np.ndarray, peak_heat: float, glow: np.ndarray) -> np.ndarray:
+    """The tile's palette indexes. The square root keeps side streets visible next to a motorway."""
+    width = len(glow)
+    radius = width // 2
+    canvas = np.zeros((TILE_PX + 4 * radius,) * 2, dtype=np.int64)
+    for left, top, count in zip((xs + radius).tolist(), (ys + radius).tolist(), counts.tolist()):
+        canvas[top : top + width, left : left + width] += count * glow
+    heat = canvas[2 * radius : -2 * radius, 2 * radius : -2 * radius].astype(np.float32)
+    heat *= 255**2 / (peak_heat * radius**2)
+    return np.minimum(np.ceil(np.sqrt(heat)), 255).astype(np.uint8)
+
+
+def _png_header() -> bytes:
+    stops = np.linspace(0, 255, len(GRADIENT))
+    palette = np.column_stack([np.interp(range(256), stops, channel) for channel in zip(*GRADIENT)]).astype(np.uint8)
+    eight_bit_palette_image = struct.pack(">IIBBBBB", TILE_PX, TILE_PX, 8, 3, 0, 0, 0)
+    return (
+        b"\x89PNG\r\n\x1a\n"
+        + _chunk(b"IHDR", eight_bit_palette_image)
+        + _chunk(b"PLTE", palette[:, :3].tobytes())
+        + _chunk(b"tRNS", palette[:, 3].tobytes())
+    )
+
+
+def _png_body(shades: np.ndarray) -> bytes:
+    unfiltered_lines = np.pad(shades, ((0, 0), (1, 0)))
+    return _chunk(b"IDAT", zlib.compress(unfiltered_lines.tobytes(), 3)) + _chunk(b"IEND", b"")
+
+
+def _chunk(kind: bytes, content: bytes) -> bytes:
+    return struct.pack(">I", len(content)) + kind + content + struct.pack(">I", zlib.crc32(kind + content))
