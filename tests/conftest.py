@@ -5,6 +5,7 @@ import pytest
 
 from roadbeat.session import build_session
 from roadbeat.workspace import SHARED_FOLDER_SETTING
+from tests import odd_data
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +29,21 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the data sets of every size."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark):
+    """Small input tables full of edge cases, as Arrow tables by name."""
+    return odd_data.build_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_tables, tmp_path_factory):
+    """A data folder with the odd tables."""
+    return odd_data.write_tables(odd_tables, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, data_root, odd_dir):
+    """Realistic data, and then the odd tables."""
+    return data_root / "sf0.01" if request.param == "sample" else odd_dir

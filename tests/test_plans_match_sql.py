@@ -2,10 +2,11 @@ import pytest
 
 from roadbeat.plans import sql
 from roadbeat.plans.catalogue import all_plans
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_statement(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(all_plans()[name](spark, str(data_dir)), data_dir, name)
+def test_plan_matches_its_statement(spark, data_dir, name):
+    expected = run_sql(data_dir, sql.statement(name))
+    assert expected.num_rows > 0
+    assert_same_table(all_plans()[name](spark, str(data_dir)).toArrow(), expected)
