@@ -7,13 +7,11 @@ import datetime
 import json
 import random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from roadbeat.plans.defaults import AS_OF
 from roadbeat.sources.dataset import TABLE_SCHEMAS
+from tests.frames import arrow_rows
 
 NAN = float("nan")
 
@@ -57,13 +55,7 @@ def build_tables(seed=7):
         "stored_alerts": _stored_alerts(rng),
         "page_requests": _page_requests(rng),
     }
-    return {name: arrow_table(name, table_rows) for name, table_rows in rows.items()}
-
-
-def arrow_table(name, rows):
-    """Tuples as the input table `name`."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return {name: arrow_rows(TABLE_SCHEMAS[name], table_rows) for name, table_rows in rows.items()}
 
 
 def write_tables(tables, folder):
@@ -104,7 +96,7 @@ def _observations(rng):
     rows += [
         ("port_averlin", 1709200000 + 290 * poll, "ROAD_CLOSED", "", 41.21, -74.91, poll // 700) for poll in range(1100)
     ]
-    rows += [("dry_wells", AS_OF - 2000 + 40 * (n > 1) * 25, "JAM", "", 34.3 + n / 999, -111.2, n) for n in range(12)]
+    rows += [("dry_wells", AS_OF - (2000 if n else 3000), "JAM", "", 34.3 + n / 999, -111.2, n) for n in range(12)]
     return _with_repeats(rng, rows)
 
 
