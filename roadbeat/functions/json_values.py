@@ -1,5 +1,7 @@
 """Strict reading and faithful writing of JSON."""
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from roadbeat.functions import ColumnOrName, as_column
 
 _WHITE_SPACE = " \t\n\r\f\v"
 
+# A value that no input can foresee.
+_SEAL = uuid.uuid4().hex
+
 
 def accept_repeated_fields(spark: SparkSession) -> None:
     """Let the last of two fields with one name count, where Spark would reject the whole text."""
@@ -19,18 +24,23 @@ def strip(text: ColumnOrName) -> Column:
 
 
 def parse_sealed(text: ColumnOrName) -> Column:
-    """Parse `[text, checksum of text]` as a variant; `unseal_object` takes the text's value out.
+    """Parse a text that begins like an object as the variant `[text, seal]`; null if that fails.
 
     Spark's parsers stop after the first value, so they accept a line that runs on into junk. Here
-    the checksum ends up in second place only if the text was exactly one value.
+    the seal ends up in second place only if the text was exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), strip(text), F.lit(","), _checksum(text), F.lit("]")))
+    text = strip(text)
+    return F.when(text.startswith("{"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))))
+
 
+def is_intact(sealed: ColumnOrName) -> Column:
+    """Whether the text given to `parse_sealed` was exactly one valid JSON object."""
+    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_SEAL)
 
-def unseal_object(sealed: ColumnOrName, text: ColumnOrName) -> Column:
-    """The variant in `text`, or null unless `text` is exactly one valid JSON object."""
-    is_whole = F.try_variant_get(sealed, "$[1]", "string") == _checksum(text)
-    return F.when(is_whole & strip(text).startswith("{"), F.try_variant_get(sealed, "$[0]", "variant"))
+
+def sealed_value(sealed: ColumnOrName, path: str, data_type: str) -> Column:
+    """What the object has at `path`, such as '.city'; null if it is absent, of another type, or not intact."""
+    return F.when(is_intact(sealed), F.try_variant_get(sealed, f"$[0]{path}", data_type))
 
 
 def string_value(value: ColumnOrName) -> Column:
@@ -60,7 +70,3 @@ def geojson_feature(alert: Column) -> Column:
         F.struct(F.lit("Point").alias("type"), coordinates.alias("coordinates")).alias("geometry"),
         F.struct(*properties).alias("properties"),
     )
-
-
-def _checksum(text: ColumnOrName) -> Column:
-    return F.xxhash64(text).cast("string")

@@ -30,7 +30,7 @@ def cast_numerics(alert: ColumnOrName) -> dict[str, Column]:
     """The coordinates and votes of a raw alert, typed and under their column names."""
     alert = as_column(alert)
     return {
-        "lat": finite(decimal_number(alert["latitude"])),
-        "lng": finite(decimal_number(alert["longitude"])),
+        "lat": decimal_number(alert["latitude"]),
+        "lng": decimal_number(alert["longitude"]),
         "numofthumbsup": whole_number(alert["numofthumbsup"]),
     }

@@ -1,0 +1,179 @@
+"""Searching one block of a crowded cell with a k-d tree.
+
+Of all the near pairs in the block, only those that decide a result are returned: one pair for each
+measure and each row of the result. Coordinates are arrays of four rows: x, y, z and time.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import Literal, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from roadbeat.kernels.ranks import dense_ranks
+
+# How many visits of probes to boxes are worked on at once.
+_BATCH = 30_000
+
+
+class Measure(NamedTuple):
+    """What to find out about near targets: their number, the nearest, or an extreme of their `column`."""
+
+    kind: Literal["count", "nearest", "least", "greatest", "any"]
+    column: str | None = None
+
+
+class _Boxes(NamedTuple):
+    """One level of the tree. A box is a run of sorted targets; its two halves are on the next level."""
+
+    start: np.ndarray
+    size: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    first_half: np.ndarray
+
+
+class CrowdSearch:
+    """One measure over the probes and targets of one block. The columns `per` tell the results apart.
+
+    Every group of probes has one result *slot* for every group of targets. A *visit* is a column of
+    three numbers: a probe, its slot and a box.
+    """
+
+    def __init__(self, probes: pa.Table, targets: pa.Table, per: Sequence[str], chord_m: float, measure: Measure):
+        self._probes, self._squared_reach, self._measure = probes, chord_m**2, measure
+        self._since = _coordinates(probes, "x", "y", "z", "since")
+        self._until = _coordinates(probes, "x", "y", "z", "until")
+        self._group = _group_numbers(probes, per)
+
+        points = _coordinates(targets, "near_x", "near_y", "near_z", "near_at")
+        order, self._tree = _grow_tree(points, _group_numbers(targets, per), self._metres_per_second(points))
+        self._targets, self._points = targets.take(order), points[:, order]
+        self._may_meet = self._groups_that_may_meet()
+
+    def deciding_pairs(self) -> pa.Table:
+        """The pairs that decide the measure. For a count, `weight` is the number of pairs that one stands for."""
+        pair = np.full((2, self._may_meet.size), -1)
+        weight = np.zeros(self._may_meet.size, dtype=np.int64)
+        if self._measure.kind == "count":
+            self._count(pair, weight)
+        else:
+            self._find_best(pair, self._measure)
+        found = pair[0] >= 0
+        sides = (self._probes.take(pair[0, found]), self._targets.take(pair[1, found]))
+        return pa.table({name: side[name] for side in sides for name in side.column_names} | {"weight": weight[found]})
+
+    def _count(self, pair: np.ndarray, weight: np.ndarray) -> None:
+        """Add up the boxes that lie wholly within reach, and open those that lie partly within it."""
+
+        def visit(depth: int, visits: np.ndarray, is_whole: np.ndarray, gap: np.ndarray) -> np.ndarray:
+            probe, slot, box = visits[:, is_whole]
+            np.add.at(weight, slot, self._tree[depth].size[box])
+            pair[:, slot] = probe, self._tree[depth].start[box]
+            return ~is_whole
+
+        self._walk(visit, lambda group: self._may_meet[group])
+
+    def _find_best(self, pair: np.ndarray, measure: Measure) -> None:
+        """Take one target of each box that lies wholly within reach, and open those that might hold a better one."""
+        ranks = self._ranks(measure)
+        by_rank = np.argsort(ranks)
+        floors = [np.minimum.reduceat(ranks, boxes.start) for boxes in self._tree]
+        best = np.full(self._may_meet.size, np.inf)
+
+        def visit(depth: int, visits: np.ndarray, is_whole: np.ndarray, gap: np.ndarray) -> np.ndarray:
+            (probe, slot, box), boxes = visits[:, is_whole], self._tree[depth]
+            offer, bound = floors[depth][box], floors[depth][visits[2]]
+            target = by_rank[offer] if measure.column else boxes.start[box] + boxes.size[box] // 2
+            if measure.kind == "nearest":
+                offer, bound = _squared_length(self._since[:, probe] - self._points[:, target]), gap
+            np.minimum.at(best, slot, offer.astype(float))
+            wins = offer == best[slot]
+            pair[:, slot[wins]] = probe[wins], target[wins]
+            return bound < best[visits[1]]
+
+        self._walk(visit, lambda group: self._may_meet[group] & (floors[0] < best.reshape(self._may_meet.shape)[group]))
+
+    def _walk(self, visit: Callable[..., np.ndarray], open_roots: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Lead all probes down the tree. `visit` sees the boxes that they touch, and says which to open."""
+        roots = self._may_meet.shape[1]
+        # In a random order, the first few probes of a group settle most of its slots for the others.
+        shuffled = np.random.default_rng(0).permutation(len(self._probes))
+        for chunk in np.array_split(shuffled, 1 + len(shuffled) * roots // _BATCH):
+            row, root = np.nonzero(open_roots(self._group[chunk]))
+            pending = [(0, np.stack([chunk[row], self._group[chunk[row]] * roots + root, root]))]
+            while pending:
+                depth, visits = pending.pop()
+                gap, is_touched, is_whole = self._compare(visits[0], self._tree[depth], visits[2])
+                halves = np.repeat(visits[:, is_touched & visit(depth, visits, is_whole, gap)], 2, axis=1)
+                halves[2] = self._tree[depth].first_half[halves[2]] + np.arange(halves.shape[1]) % 2
+                pending += [(depth + 1, halves[:, at : at + _BATCH]) for at in range(0, halves.shape[1], _BATCH)]
+
+    def _compare(self, probe: np.ndarray, boxes: _Boxes, box: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each visit the squared gap to the box, and whether the reach touches the box or holds all of it."""
+        since, until = self._since.take(probe, axis=1), self._until.take(probe, axis=1)
+        low, high = boxes.low.take(box, axis=1), boxes.high.take(box, axis=1)
+        before, after = low - until, since - high
+        apart = np.maximum(before, after).clip(min=0)
+        gap, span = _squared_length(apart), _squared_length(np.minimum(before, after))
+        is_whole = (span <= self._squared_reach) & (since[3] <= low[3]) & (high[3] <= until[3])
+        return gap, (gap <= self._squared_reach) & (apart[3] == 0), is_whole
+
+    def _ranks(self, measure: Measure) -> np.ndarray:
+        """The targets numbered from the most wanted; all zero if the measure has no column."""
+        if measure.column is None:
+            return np.zeros(len(self._targets), dtype=np.int64)
+        values = dense_ranks(self._targets.select([measure.column]))
+        return np.argsort(np.argsort(values if measure.kind == "least" else -values, kind="stable"))
+
+    def _metres_per_second(self, points: np.ndarray) -> float:
+        """How long a second counts when the tree looks for a box's longest side. It only affects speed.
+
+        To find the nearest target, space and time are cut equally often. Otherwise a cut in space helps
+        only where the rim of a reach runs through the crowd, and a sample of pairs shows how often it does.
+        """
+        if self._measure.kind == "nearest":
+            extent = np.ptp(points, axis=1)
+            return (extent[:3].max() + 1e-9) / (extent[3] + 1)
+        random = np.random.default_rng(0)
+        offsets = random.choice(self._since, 1000, axis=1) - random.choice(points, 1000, axis=1)
+        on_rim = np.mean(np.abs(_squared_length(offsets) / self._squared_reach - 1) < 0.5)
+        window_s = 1 + np.median(self._until[3] - self._since[3])
+        return self._squared_reach**0.5 / window_s / (10 * on_rim + 0.001)
+
+    def _groups_that_may_meet(self) -> np.ndarray:
+        order = np.argsort(self._group)
+        starts = np.flatnonzero(np.diff(self._group[order], prepend=-1))
+        low = np.minimum.reduceat(self._since[:, order], starts, axis=1)[:, :, None]
+        high = np.maximum.reduceat(self._until[:, order], starts, axis=1)[:, :, None]
+        apart = np.maximum(self._tree[0].low[:, None] - high, low - self._tree[0].high[:, None]).clip(min=0)
+        return (_squared_length(apart) <= self._squared_reach) & (apart[3] == 0)
+
+
+def _coordinates(rows: pa.Table, *names: str) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in names], dtype=float)
+
+
+def _squared_length(offsets: np.ndarray) -> np.ndarray:
+    return offsets[0] ** 2 + offsets[1] ** 2 + offsets[2] ** 2
+
+
+def _group_numbers(rows: pa.Table, per: Sequence[str]) -> np.ndarray:
+    return dense_ranks(rows.select([name for name in per if name in rows.column_names]))
+
+
+def _grow_tree(points: np.ndarray, groups: np.ndarray, m_per_s: float) -> tuple[np.ndarray, list[_Boxes]]:
+    """Start with a box per group, and halve every box across its longest side until it is a single point."""
+    order = np.argsort(groups, kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    tree = []
+    while True:
+        low, high = (end.reduceat(points[:, order], starts, axis=1) for end in (np.minimum, np.maximum))
+        sizes, is_cut = np.diff(starts, append=len(order)), (low < high).any(axis=0)
+        tree.append(_Boxes(starts, sizes, low, high, np.arange(len(starts)) + is_cut.cumsum() - is_cut))
+        if not is_cut.any():
+            return order, tree
+        longest = ((high - low).T * (1, 1, 1, m_per_s)).argmax(axis=1)
+        box = np.repeat(np.arange(len(starts)), sizes)
+        order = order[np.lexsort((points[longest[box], order], box))]
+        starts = np.sort(np.concatenate([starts, (starts + sizes // 2)[is_cut]]))

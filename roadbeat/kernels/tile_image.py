@@ -1,35 +1,23 @@
-"""Drawing one heat tile. Spark has no image functions, so this is an Arrow-batched pandas UDF."""
+"""Drawing heat tiles as PNG images, for which Spark has no functions."""
 
 import struct
-import sys
 import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 TILE_PX = 256
 
 # The colour scale from no heat to the peak, as red, green, blue and opacity.
 GRADIENT = ((0, 200, 80, 0), (90, 220, 40, 150), (250, 230, 30, 190), (250, 140, 20, 215), (220, 20, 20, 235))
 
-# Executors get these functions with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def heat_tile_png(xs: Column, ys: Column, counts: Column, peak_heat: Column, radius_px: int) -> Column:
-    """The PNG of a tile with `counts` alerts on the pixels (`xs`, `ys`), which may lie just outside it."""
-
-    @F.pandas_udf("binary")
-    def draw(xs: pd.Series, ys: pd.Series, counts: pd.Series, peaks: pd.Series) -> pd.Series:
-        offsets = np.arange(-radius_px, radius_px + 1) ** 2
-        glow = np.maximum(radius_px**2 - np.add.outer(offsets, offsets), 0)
-        header = _png_header()
-        return pd.Series([header + _png_body(_shades(*tile, glow)) for tile in zip(xs, ys, counts, peaks)])
-
-    return draw(xs, ys, counts, peak_heat)
+def draw_tiles(xs: pd.Series, ys: pd.Series, counts: pd.Series, peaks: pd.Series, radius_px: int) -> pd.Series:
+    """The PNG of each tile with `counts` alerts on the pixels (`xs`, `ys`), which may lie just outside it."""
+    offsets = np.arange(-radius_px, radius_px + 1) ** 2
+    glow = np.maximum(radius_px**2 - np.add.outer(offsets, offsets), 0)
+    header = _png_header()
+    return pd.Series([header + _png_body(_shades(*tile, glow)) for tile in zip(xs, ys, counts, peaks)])
 
 
 def _shades(xs: np.ndarray, ys: np.ndarray, counts: np.ndarray, peak_heat: float, glow: np.ndarray) -> np.ndarray:

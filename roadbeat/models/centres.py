@@ -4,14 +4,11 @@ Start positions are fitted to a grid summary of bounded size. Lloyd's iteration
 jobs over all accidents, and from such a start usually has nothing left to improve.
 """
 
-import sys
-
-import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadbeat.kernels.k_means import weighted_k_means
 from roadbeat.operators.cities import attach_city_centre
 from roadbeat.operators.relational import evaluate_once, top_per_group
 from roadbeat.workspace import materialise
@@ -25,9 +22,6 @@ TOLERANCE = 0.005
 # Costs below this, in squared degrees, are floating-point noise.
 NEGLIGIBLE_COST = 1e-15
 
-# Executors get the fitting function with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def accident_centres(alerts: DataFrame, cities: DataFrame, sites: int = 8, max_degrees: float = 1.0) -> DataFrame:
     """Up to `sites` sites per city, each with the `accidents` nearest to it and their squared distances as `cost`.
@@ -65,32 +59,12 @@ def _start_positions(accidents: DataFrame, sites: int) -> DataFrame:
         cells = cells.sort_values(["row", "column"])
         squeeze = cells["squeeze"].iloc[0]
         points = cells["lat"].to_numpy() + 1j * squeeze * cells["lng"].to_numpy()
-        centres = _weighted_k_means(points, cells["weight"].to_numpy(), sites)
+        centres = weighted_k_means(points, cells["weight"].to_numpy(), sites)
         return pd.DataFrame({"city": cells["city"].iloc[0], "site_lat": centres.real, "site_lng": centres.imag / squeeze})
 
     return summary.groupBy("city").applyInPandas(fit, "city string, site_lat double, site_lng double")
 
 
-def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, passes: int = 100) -> np.ndarray:
-    """Up to `k` centres of points given as complex numbers: k-means++ seeding, then Lloyd's iteration."""
-    random = np.random.default_rng(0)
-    seeds, squared, chances = [], np.inf, weights.astype(float)
-    while len(seeds) < k and chances.sum() > 0:
-        seeds.append(random.choice(points, p=chances / chances.sum()))
-        squared = np.minimum(squared, np.abs(points - seeds[-1]) ** 2)
-        chances = weights * squared
-
-    centres = np.array(seeds)
-    for _ in range(passes):
-        nearest = np.abs(points[:, None] - centres).argmin(axis=1)
-        mass = np.bincount(nearest, weights)
-        sums = np.bincount(nearest, weights * points.real) + 1j * np.bincount(nearest, weights * points.imag)
-        centres, before = sums[mass > 0] / mass[mass > 0], centres
-        if np.array_equal(centres, before):
-            break
-    return centres
-
-
 def _squared_distance(north: Column, east: Column) -> Column:
     return F.pow(north, 2) + F.pow(east * F.col("squeeze"), 2)
 

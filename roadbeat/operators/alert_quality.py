@@ -8,6 +8,7 @@ from roadbeat.functions.geo import distance_m, narrow_coordinates
 from roadbeat.operators.cleaning import usable
 from roadbeat.operators.relational import evaluate_once
 from roadbeat.schemas import ALERT_KEY
+from roadbeat.workspace import materialise
 
 # Every task holds the list of all centres, so that list must stay small.
 MAX_CITIES = 100_000
@@ -34,8 +35,8 @@ def cross_city_duplicates(observations: DataFrame, within_s: int = LIVE_TTL_S) -
     """
     point = ["lat", "lng", "type"]
     sightings = usable(observations)
-    listings = sightings.select(*point, "city").distinct()
-    shared_points = listings.groupBy(*point).count().where(F.col("count") > 1)
+    listings = sightings.groupBy(*point).agg((F.min("city") < F.max("city")).alias("is_shared"))
+    shared_points = materialise(listings.where("is_shared"))
     slots = (
         sightings.join(shared_points, point, "left_semi")
         .groupBy(*point, "city", period_of("seen_at", within_s).alias("slot"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import civil_epoch, date_of, format_minute, local_epoch, poll_second, weekday_name
 from roadbeat.functions.geo import is_latitude, is_longitude
-from roadbeat.functions.numbers import cast_numerics
+from roadbeat.functions.numbers import cast_numerics, finite
 from roadbeat.operators.cities import attach_time_zone, with_local_date
 from roadbeat.operators.relational import evaluate_once, first_per_key, union_all
 from roadbeat.schemas import ALERT_KEY, SNAPSHOT_COLUMNS
@@ -36,7 +36,8 @@ def flatten_alerts(snapshots: DataFrame) -> DataFrame:
     listed = snapshots.select(
         "city", poll_second("time_stamp").alias("seen_at"), F.posexplode("alerts").alias("position", "alert")
     )
-    return listed.where(F.col("alert").isNotNull()).withColumns(_alert_fields()).drop("alert")
+    sightings = listed.where(F.col("alert").isNotNull()).withColumns(_alert_fields()).drop("alert")
+    return sightings.withColumns({"lat": finite("lat"), "lng": finite("lng")})
 
 
 def check_alerts(snapshots: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from roadbeat.functions.clock import LIVE_TTL_S, period_of
 from roadbeat.functions.labels import impact_scale, subtype_or_type
 from roadbeat.operators.cities import with_local_date
 from roadbeat.operators.cleaning import usable
-from roadbeat.operators.relational import first_per_key, top_per_group
+from roadbeat.operators.relational import first_per_key, top_per_group, window_by
 from roadbeat.operators.sequences import day_window, on_own_day, with_day_margins
 from roadbeat.schemas import ALERT_KEY
 
@@ -35,7 +35,7 @@ def find_episodes(observations: DataFrame, gap_s: int = LIVE_TTL_S) -> DataFrame
             F.min(F.struct("seen_at", "subtype")).alias("opening"),
         )
     )
-    in_time = Window.partitionBy(*ALERT_KEY).orderBy("slot")
+    in_time = window_by(*ALERT_KEY).orderBy("slot")
     goes_on = F.col("first_seen") - F.lag("last_seen").over(in_time) < gap_s
     return (
         slots.withColumn("is_new", ~goes_on.eqNullSafe(True))
@@ -118,7 +118,7 @@ def top_impact_alerts(observations: DataFrame, cities: DataFrame, limit: int = 1
 def recurring_spots(observations: DataFrame, cities: DataFrame, min_dates: int = 3) -> DataFrame:
     """The exact points where one type was seen on `min_dates` local dates or more, with their longest streak."""
     days = with_local_date(usable(observations), cities).select(*ALERT_KEY, "date").distinct()
-    spot = Window.partitionBy(*ALERT_KEY)
+    spot = window_by(*ALERT_KEY)
     # The date minus its rank is the same for all dates of an unbroken streak.
     streak = F.unix_date("date") - F.row_number().over(spot.orderBy("date"))
     streaks = (

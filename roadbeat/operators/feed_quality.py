@@ -16,7 +16,7 @@ from roadbeat.functions.clock import (
     poll_second,
     weekday_name,
 )
-from roadbeat.functions.json_values import json_kind
+from roadbeat.functions.json_values import json_kind, sealed_value
 from roadbeat.operators.cities import attach_time_zone
 from roadbeat.operators.decoding import parse_objects, parse_snapshots
 from roadbeat.operators.relational import evaluate_once
@@ -34,10 +34,10 @@ def feed_field_profile(lines: DataFrame) -> DataFrame:
 
         return F.coalesce(F.transform(F.map_entries(members), describe), F.array())
 
-    alerts = F.try_variant_get("document", "$.alerts", "array<map<string,variant>>")
+    alerts = sealed_value("document", ".alerts", "array<map<string,variant>>")
     of_alerts = F.coalesce(F.flatten(F.transform(alerts, lambda alert: fields_of("alert", alert))), F.array())
-    of_snapshot = fields_of("snapshot", F.col("document").cast("map<string,variant>"))
-    objects = parse_objects(lines, "line_text").where(F.col("document").isNotNull())
+    of_snapshot = fields_of("snapshot", sealed_value("document", "", "map<string,variant>"))
+    objects = parse_objects(lines, "line_text")
 
     # In a line's sorted list a field's first mention is easy to spot, so lines need no shuffle of their own.
     is_first_in_line = ~F.get("fields", F.col("place") - 1).eqNullSafe(F.col("entry"))

@@ -6,25 +6,19 @@ Spark joins up what crosses between blocks. Node fields must not be null.
 """
 
 import math
-import sys
 from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadbeat.kernels.chains import roots_in_block, spread_in_block
 from roadbeat.workspace import materialise
 
-# The most edges that a task holds in memory at a time.
+# The edges that a task is meant to get. It never holds much more than twice as many in memory.
 BLOCK_EDGES = 500_000
 
-# Executors get the block functions with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Add `component`: one node that stands for all nodes connected to the row's `node`.
@@ -43,7 +37,7 @@ def spread_origins(seeds: DataFrame, edges: DataFrame, size: int, block_edges: i
     """
     loops = seeds.select(F.col("node").alias("src"), F.col("node").alias("dst"), "hops", "origin")
     rows = loops.unionByName(edges.select("src", "dst"), allowMissingColumns=True)
-    return _map_blocks(rows, size, block_edges, _spread_in_block, seeds.select("node", "hops", "origin").schema)
+    return _map_blocks(rows, size, block_edges, spread_in_block, seeds.select("node", "hops", "origin").schema)
 
 
 def _components(edges: DataFrame, block_edges: int, level: int) -> DataFrame:
@@ -55,7 +49,7 @@ def _components(edges: DataFrame, block_edges: int, level: int) -> DataFrame:
     edges = materialise(edges.select("src", "dst"))
     size = edges.count()
     schema = edges.toDF("member", "root").schema
-    local = materialise(_map_blocks(edges, size, block_edges, lambda block: _roots_in_block(block, level), schema))
+    local = materialise(_map_blocks(edges, size, block_edges, lambda block: roots_in_block(block, level), schema))
     if size <= block_edges:
         return local
     chosen = local.groupBy("member").agg(F.min("root").alias("chosen"))
@@ -87,60 +81,3 @@ def _map_blocks(
 
     blocks = edges.repartitionByRange(max(1, math.ceil(size / block_edges)), "src", "dst")
     return blocks.mapInArrow(solve_blocks, schema.toNullable())
-
-
-def _rank(values: pa.StructArray) -> tuple[pa.StructArray, np.ndarray]:
-    """The distinct structs in ascending order, and the place of each of `values` among them."""
-    fields = pa.Table.from_struct_array(values).to_pandas()
-    places = fields.groupby(list(fields.columns)).ngroup().to_numpy()
-    return values.take(np.unique(places, return_index=True)[1]), places
-
-
-def _numbered_edges(block: pa.Table) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
-    nodes, places = _rank(pa.concat_arrays([*block["src"].chunks, *block["dst"].chunks]))
-    return nodes, places[: len(block)], places[len(block) :]
-
-
-def _roots_in_block(block: pa.Table, level: int) -> pa.Table:
-    nodes, src, dst = _numbered_edges(block)
-    # All blocks prefer the same roots, in an order that is drawn anew on each level. Whatever the
-    # shape of the graph, a steady share of its nodes then drops out from one level to the next.
-    hashes = pd.util.hash_pandas_object(pa.Table.from_struct_array(nodes).to_pandas(), index=False).to_numpy()
-    preferred = np.argsort(pd.util.hash_array(hashes ^ np.uint64(level)), kind="stable")
-    standing = np.argsort(preferred)
-
-    root = np.arange(len(nodes))
-    src, dst = standing[src], standing[dst]
-    while len(src):
-        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-        apart = root[src] != root[dst]
-        src, dst = root[src[apart]], root[dst[apart]]
-    return pa.table({"member": nodes, "root": nodes.take(preferred[root[standing]])})
-
-
-def _spread_in_block(block: pa.Table) -> pa.Table:
-    nodes, src, dst = _numbered_edges(block)
-    is_seed = block["hops"].is_valid().to_numpy()
-    seeds = block.filter(is_seed)
-    origins, origin_places = _rank(seeds["origin"].combine_chunks())
-
-    # Hops and origin in one number, so that the better offer is simply the smaller one.
-    one_hop, unreached = max(1, len(origins)), np.iinfo(np.int64).max
-    best = np.full(len(nodes), unreached)
-    np.minimum.at(best, src[is_seed], seeds["hops"].to_numpy().astype(np.int64) * one_hop + origin_places)
-
-    by_source = np.argsort(src, kind="stable")
-    first_edge = np.searchsorted(src[by_source], np.arange(len(nodes) + 1))
-    frontier = np.unique(src[is_seed])
-    while len(frontier):
-        degrees = first_edge[frontier + 1] - first_edge[frontier]
-        leaving = by_source[np.repeat(first_edge[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())]
-        targets, offers = dst[leaving], best[src[leaving]] + one_hop
-        frontier = np.unique(targets[offers < best[targets]])
-        np.minimum.at(best, targets, offers)
-
-    reached = np.flatnonzero(best != unreached)
-    hops, origin = np.divmod(best[reached], one_hop)
-    return pa.table({"node": nodes.take(reached), "hops": hops.astype(np.int32), "origin": origins.take(origin)})

@@ -1,10 +1,11 @@
 """The history as a web map shows it: tile summaries, smoothed heat and ready-made tile images."""
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.geo import MAX_MAP_LATITUDE, map_position
-from roadbeat.functions.tile_image import TILE_PX, heat_tile_png
+from roadbeat.kernels.tile_image import TILE_PX, draw_tiles
 from roadbeat.operators.cleaning import usable
 from roadbeat.session import shuffle_width
 
@@ -94,7 +95,12 @@ def render_heat_tiles(alerts: DataFrame, zoom: int = MAP_ZOOM, radius_px: int =
             F.collect_list(F.struct("x", "y", "alerts")).alias("spots"),
         )
     )
-    png = heat_tile_png(F.col("spots.x"), F.col("spots.y"), F.col("spots.alerts"), F.col("peak_heat"), radius_px)
+
+    @F.pandas_udf("binary")
+    def draw(xs: pd.Series, ys: pd.Series, counts: pd.Series, peaks: pd.Series) -> pd.Series:
+        return draw_tiles(xs, ys, counts, peaks, radius_px)
+
+    png = draw("spots.x", "spots.y", "spots.alerts", "peak_heat")
     return tiles.select(*LAYER, F.lit(zoom).alias("zoom"), "tile_x", "tile_y", "alerts", "peak_heat", png.alias("png"))
 
 

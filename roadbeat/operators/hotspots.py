@@ -25,7 +25,7 @@ def project_hotspot_rows(alerts: DataFrame) -> DataFrame:
 def hotspot_points(alerts: DataFrame) -> DataFrame:
     """One row per map point. Alerts that fall together merge, and the latest one gives the subtype."""
     latest_first = [F.desc("time_stamp"), F.desc_nulls_last("subtype")]
-    merged = first_per_key(project_hotspot_rows(alerts), (*reversed(POINT_KEY), "type", "city"), latest_first)
+    merged = first_per_key(project_hotspot_rows(alerts), ("city", "type", *POINT_KEY), latest_first)
     return merged.select(*MAP_KEY, *POINT_KEY, "subtype")
 
 

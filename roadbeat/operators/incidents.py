@@ -3,13 +3,13 @@
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import period_of
 from roadbeat.operators.cleaning import located, usable
 from roadbeat.operators.graph import BLOCK_EDGES, spread_origins, with_component
-from roadbeat.operators.proximity import Count, Least, Nearest, Neighbourhood, Reach, cube_of, near_pairs
+from roadbeat.operators.proximity import Measure, Neighbourhood, Reach, cube_of, near_pairs
 from roadbeat.operators.relational import first_per_key
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.workspace import materialise
@@ -36,7 +36,9 @@ def accident_jam_links(alerts: DataFrame, reach: Reach = JAM_AFTER_ACCIDENT) ->
     followers = jams.summarise(
         accidents.select(*PLACE, time.alias("since"), (time + reach.window_s).alias("until")),
         PLACE,
-        {"jams": Count(), "nearest_m": Nearest(), "first_at": Least(F.col("near_at"))},
+        jams=Measure("count"),
+        nearest_m=Measure("nearest"),
+        first_at=Measure("least", "near_at"),
     )
     return accidents.join(followers, list(PLACE), "left").select(
         *PLACE,
@@ -66,11 +68,11 @@ def accident_black_spots(alerts: DataFrame, reach: Reach = SAME_BLACK_SPOT, min_
     """
     accidents = of_type(alerts, "ACCIDENT").select(*PLACE, F.lit(0).alias("at"))
     filed = _with_clique(accidents, reach)
-    full_cliques = filed.groupBy("clique").count().where(F.col("count") >= min_neighbours)
+    full_cliques = filed.groupBy("clique", "city").count().where(F.col("count") >= min_neighbours)
 
     # In a full clique everyone is core. The other accidents lie so thinly that their pairs are few.
-    sure = filed.join(full_cliques, "clique", "left_semi").select(*PLACE, F.lit(True).alias("is_core"))
-    unsure = filed.join(full_cliques, "clique", "left_anti").select(*PLACE)
+    sure = filed.join(full_cliques, ["clique", "city"], "left_semi").select(*PLACE, F.lit(True).alias("is_core"))
+    unsure = filed.join(full_cliques, ["clique", "city"], "left_anti").select(*PLACE)
     counted = near_pairs(unsure, accidents, reach).groupBy(*PLACE).agg((F.count("*") >= min_neighbours).alias("is_core"))
     judged = materialise(sure.unionByName(counted))
 
@@ -105,7 +107,7 @@ def jam_cascades(alerts: DataFrame, reach: Reach = CASCADE_STEP, block_edges: in
         offers = frontier.select("node", F.struct((F.col("hops") + 1).alias("hops"), "origin").alias("offer"))
         if causes.has_crowds:
             search = Neighbourhood(_as_causes(offers), reach)
-            return search.summarise(_as_effects(open_jams, reach), ["node"], {"offer": Least(F.col("near_offer"))})
+            return search.summarise(_as_effects(open_jams, reach), ["node"], offer=Measure("least", "near_offer"))
         along_links = links.join(offers, F.col("src") == F.col("node"))
         return along_links.groupBy(F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
 
@@ -144,7 +146,7 @@ def _as_effects(nodes: DataFrame, reach: Reach) -> DataFrame:
 def _with_clique(points: DataFrame, reach: Reach) -> DataFrame:
     """Add `clique`: a cell so small that all its points are within reach of each other."""
     cube = cube_of(0.999 * reach.radius_m / math.sqrt(3)).alias("cube")
-    return points.withColumn("clique", F.struct(*reach.same, period_of("at", reach.window_s + 1).alias("period"), cube))
+    return points.withColumn("clique", F.struct(period_of("at", reach.window_s + 1).alias("period"), cube))
 
 
 def _chain_into_groups(points: DataFrame, reach: Reach) -> DataFrame:
@@ -156,11 +158,16 @@ def _chain_into_groups(points: DataFrame, reach: Reach) -> DataFrame:
     filed = _with_clique(points, reach)
     at = F.col("at")
     looking_ahead = filed.withColumns({"since": at, "until": at + reach.window_s})
-    touching = Neighbourhood(filed, reach).summarise(looking_ahead, ["clique", "near_clique"], {"any": Least(F.lit(0))})
-    links = touching.select("clique", "near_clique").toDF("src", "dst").where(F.col("src") != F.col("dst"))
+    touching = Neighbourhood(filed, reach).summarise(looking_ahead, [*reach.same, "clique", "near_clique"])
 
-    grouped = with_component(filed, "clique", links)
-    groups = grouped.groupBy("component").agg(
-        F.min(F.struct("at", "lat", "lng")).alias("lead"), F.count("*").alias("members")
-    )
-    return grouped.join(groups, "component").drop("clique", "component")
+    def node(clique: str) -> Column:
+        return F.struct(*reach.same, f"{clique}.*")
+
+    apart = touching.where(F.col("clique") != F.col("near_clique"))
+    links = apart.select(node("clique").alias("src"), node("near_clique").alias("dst"))
+    labelled = with_component(filed.withColumn("node", node("clique")), "node", links)
+
+    group = ["cube", "period", *reach.same]
+    grouped = labelled.select(*points.columns, "component.cube", "component.period")
+    leads = grouped.groupBy(*group).agg(F.min(F.struct("at", "lat", "lng")).alias("lead"), F.count("*").alias("members"))
+    return grouped.join(leads, group).drop("cube", "period")

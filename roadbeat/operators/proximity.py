@@ -5,26 +5,29 @@
 target carry the prefix `near_`.
 
 Targets are filed in a grid of cubes and periods, and a probe visits the few cells that its reach
-overlaps. In an ordinary cell it is compared with every target. A crowded cell, such as a junction
-in a storm, is cut into ever smaller boxes instead. A probe takes a box's summary where that settles
-the question, and opens only the others. No join key ever has many rows on both sides.
+overlaps. In an ordinary cell a join compares it with every target. A crowded cell, such as a junction
+in a storm, is salted into blocks of bounded size instead. There a tree search takes whole boxes of
+targets at once and returns one pair per result. No join key ever has many rows on both sides.
 """
 
 import functools
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadbeat.functions.clock import period_of
 from roadbeat.functions.geo import EARTH_RADIUS_M, chord_m, distance_m, earth_centred
-from roadbeat.operators.relational import union_all
+from roadbeat.kernels.crowds import CrowdSearch, Measure
+from roadbeat.session import shuffle_width
 from roadbeat.workspace import materialise
 
 _SPACE = ("x", "y", "z")
-_SLICES = 16
+_SALTS = ["probe_block", "target_block"]
 
 
 @dataclass(frozen=True)
@@ -32,24 +35,24 @@ class Reach:
     """Which targets are near a probe: those within `radius_m` that agree in the `same` columns.
 
     The other fields only affect speed. `window_s` is the usual length of a probe's time range. A
-    cell with more than `crowd` targets is cut up until its boxes hold `leaf` targets at most.
+    cell with more than `crowd` targets is crowded, and a task gets about `block` of its probes and targets.
     """
 
     radius_m: float
     same: tuple[str, ...] = ("city",)
     window_s: int = 1
-    crowd: int = 1024
-    leaf: int = 96
+    crowd: int = 256
+    block: int = 50_000
 
     @property
     def cube_m(self) -> float:
         """The side of a grid cube."""
-        return max(4 * self.radius_m, 10.0)
+        return max(6 * self.radius_m, 10.0)
 
     @property
     def period_s(self) -> int:
         """The length of a grid period."""
-        return 2 * max(self.window_s, 1)
+        return 3 * max(self.window_s, 1)
 
     @property
     def cell(self) -> list[str]:
@@ -57,112 +60,55 @@ class Reach:
         return ["cube", "period", *self.same]
 
 
-class Count:
-    """How many targets are near."""
-
-    combine = staticmethod(F.sum)
-    cuts_time = True
-
-    def of_pair(self) -> Column:
-        """What one near target contributes."""
-        return F.lit(1).cast("long")
-
-    def witness_rank(self) -> Column:
-        """Of a box's targets, the one where this is least represents the box."""
-        return F.lit(0)
-
-    def settle(self, visits: DataFrame, reach: Reach, per: list[str]) -> tuple[DataFrame, DataFrame]:
-        """The `value` that visited boxes give unopened, and the visits that must look inside."""
-        is_whole = _box_is_within(reach)
-        return visits.where(is_whole).select(*per, F.col("box_size").alias("value")), visits.where(~is_whole)
-
-
-class Least:
-    """The least value that a column has among the near targets."""
-
-    combine = staticmethod(F.min)
-    cuts_time = True
-
-    def __init__(self, value: Column):
-        self._value = value
-
-    def of_pair(self) -> Column:
-        """What one near target contributes."""
-        return self._value
-
-    def witness_rank(self) -> Column:
-        """Of a box's targets, the one where this is least represents the box."""
-        return self._value
-
-    def lower_bound(self) -> Column:
-        """No target in the visited box can give less than this."""
-        return self._value
-
-    def settle(self, visits: DataFrame, reach: Reach, per: list[str]) -> tuple[DataFrame, DataFrame]:
-        """The best `value` among the boxes' witnesses, and the visits whose box might still beat it."""
-        offered = F.least("best", F.when(_target_is_within(reach), self.of_pair()))
-        found = materialise(visits.where(offered.isNotNull()).groupBy(*per).agg(F.min(offered).alias("value")))
-        informed = visits.drop("best").join(found.withColumnRenamed("value", "best"), per, "left")
-        return found, informed.where(F.col("best").isNull() | (self.lower_bound() < F.col("best")))
-
-
-class Nearest(Least):
-    """The distance in metres to the nearest of the near targets."""
-
-    cuts_time = False
-
-    def __init__(self):
-        super().__init__(distance_m("lat", "lng", "near_lat", "near_lng"))
-
-    def witness_rank(self) -> Column:
-        """Any target will do; a hash avoids always taking one from the same corner."""
-        return F.hash("near_lat", "near_lng")
-
-    def lower_bound(self) -> Column:
-        """The straight distance to the box, which no distance along the surface undercuts."""
-        return F.sqrt(_squared_gap_to_box())
-
-
-Measure = Count | Least
-
-
 class Neighbourhood:
     """A set of targets, filed so that probes can ask about them. It runs one job to find the crowds."""
 
     def __init__(self, targets: DataFrame, reach: Reach):
         self._reach = reach
-        self._scattered = _file_targets(targets, reach)
-        self._crowded = None
-        crowds = self._scattered.groupBy(*reach.cell).count().where(F.col("count") > reach.crowd)
-        if not crowds.isEmpty():
-            self._crowds = materialise(crowds)
-            self._crowded = self._scattered.join(self._crowds, reach.cell, "left_semi")
-            self._scattered = self._scattered.join(self._crowds, reach.cell, "left_anti")
-
-    @property
-    def has_crowds(self) -> bool:
-        """Whether `scattered_pairs` leaves out any target."""
-        return self._crowded is not None
+        self._targets = _file_targets(targets, reach)
+        sizes = self._targets.groupBy(*reach.cell).count()
+        self._crowds = materialise(sizes.where(F.col("count") > reach.crowd))
+        self.has_crowds = not self._crowds.isEmpty()
 
     def scattered_pairs(self, probes: DataFrame) -> DataFrame:
         """Every probe with each of its near targets outside the crowds: a bounded number per probe."""
-        return _join_cells(_send_probes(probes, self._reach), self._scattered, self._reach)
+        targets = self._targets.join(self._crowds, self._reach.cell, "left_anti") if self.has_crowds else self._targets
+        return _join_cells(_send_probes(probes, self._reach), targets, self._reach)
 
-    def summarise(self, probes: DataFrame, per: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    def summarise(self, probes: DataFrame, per: Sequence[str], **measures: Measure) -> DataFrame:
         """What grouping all near pairs by `per` would give: one row per group, one column per measure.
 
         `per` may name columns of the probes and `near_` columns of the targets. None may be null.
         """
-        parts = self.scattered_pairs(probes).select(
-            *per, *(measure.of_pair().alias(name) for name, measure in measures.items())
-        )
+        pairs = self.scattered_pairs(probes).withColumn("weight", F.lit(1).cast("long"))
         if self.has_crowds:
-            visitors = materialise(_send_probes(probes, self._reach).join(self._crowds, self._reach.cell, "left_semi"))
-            crowded = materialise(self._crowded)
-            for name, measure in measures.items():
-                found = _search_crowds(visitors, crowded, self._reach, list(per), measure)
-                parts = parts.unionByName(found.withColumnRenamed("value", name), allowMissingColumns=True)
-        return parts.groupBy(*per).agg(*(measure.combine(name).alias(name) for name, measure in measures.items()))
+            pairs = pairs.unionByName(self._crowded_pairs(probes, per, measures, pairs.schema.toNullable()))
+        if not measures:
+            return pairs.select(*per).distinct()
+        return pairs.groupBy(*per).agg(*(_aggregate(measure).alias(name) for name, measure in measures.items()))
+
+    def _crowded_pairs(
+        self, probes: DataFrame, per: Sequence[str], measures: Mapping[str, Measure], schema: StructType
+    ) -> DataFrame:
+        """The pairs in the crowds that decide the measures."""
+        cell, chord = self._reach.cell, chord_m(self._reach.radius_m)
+        wanted = list(measures.values()) or [Measure("any")]
+        arrow_schema = to_arrow_schema(schema)
+
+        def search(block_probes: pa.Table, block_targets: pa.Table) -> pa.Table:
+            if not len(block_probes) or not len(block_targets):
+                return arrow_schema.empty_table()
+            sides = block_probes.drop_columns(_SALTS), block_targets.drop_columns(_SALTS)
+            pairs = pa.concat_tables(CrowdSearch(*sides, per, chord, measure).deciding_pairs() for measure in wanted)
+            return pairs.select(arrow_schema.names).cast(arrow_schema)
+
+        visitors = materialise(_send_probes(probes, self._reach).join(self._crowds, cell, "left_semi"))
+        needed = F.ceil(F.col("count") / self._reach.block)
+        probe_blocks = visitors.groupBy(*cell).count().select(*cell, needed.alias("probe_blocks"))
+        blocks = materialise(probe_blocks.join(self._crowds.select(*cell, needed.alias("target_blocks")), cell))
+        salted_probes = _salt(visitors, blocks, cell, "probe", "target")
+        salted_targets = _salt(self._targets, blocks, cell, "target", "probe")
+        return salted_probes.cogroup(salted_targets).applyInArrow(search, schema)
 
 
 def near_pairs(probes: DataFrame, targets: DataFrame, reach: Reach) -> DataFrame:
@@ -194,7 +140,7 @@ def _file_targets(targets: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _send_probes(probes: DataFrame, reach: Reach) -> DataFrame:
-    """Copy every probe to the cells that its reach overlaps, about five on average."""
+    """Copy every probe to the cells that its reach overlaps, about three on average."""
     timed = probes if "since" in probes.columns else probes.withColumns({"since": F.lit(0), "until": F.lit(0)})
     sent = timed.withColumns(earth_centred())
     for axis in _SPACE:
@@ -207,82 +153,26 @@ def _send_probes(probes: DataFrame, reach: Reach) -> DataFrame:
 
 
 def _join_cells(sent_probes: DataFrame, filed_targets: DataFrame, reach: Reach) -> DataFrame:
-    return sent_probes.join(filed_targets, reach.cell).where(_target_is_within(reach))
-
-
-def _search_crowds(probes: DataFrame, targets: DataFrame, reach: Reach, per: list[str], measure: Measure) -> DataFrame:
-    """The partial `value`s of one measure in the crowded cells. Each pass makes the boxes 16 times smaller."""
-    # Targets that fall into different groups of the result never share a box.
-    box = [*reach.cell, *(name for name in per if name.startswith("near_")), "path"]
-    parent = [*box[:-1], "parent"]
-    kept = list(dict.fromkeys([*probes.columns, "best", *box]))
-
-    targets = targets.withColumns({"parent": F.lit(""), "path": F.lit("")})
-    probes, meet_on = probes.withColumn("best", F.lit(None)), reach.cell
-    found = []
-    while True:
-        boxes = materialise(_describe_boxes(targets, box, reach, measure))
-        visits = probes.join(boxes, meet_on).where(_box_is_touched(reach))
-        settled, unsettled = measure.settle(visits, reach, per)
-        pairs = unsettled.where("is_leaf").select(*kept).join(targets, box).where(_target_is_within(reach))
-        found += [settled, pairs.select(*per, measure.of_pair().alias("value"))]
-
-        probes = materialise(unsettled.where(~F.col("is_leaf")).select(*kept).withColumnRenamed("path", "parent"))
-        if probes.isEmpty():
-            return union_all(found)
-        targets, meet_on = materialise(_cut_boxes(targets, boxes, box, reach, measure)), parent
-
-
-def _describe_boxes(targets: DataFrame, box: list[str], reach: Reach, measure: Measure) -> DataFrame:
-    """Every box with its size, its extent, and the columns of one of its targets: the witness."""
-    details = [name for name in targets.columns if name.startswith("near_") and name not in box]
-    axes = (*_SPACE, "at")
-    described = targets.groupBy(*box, "parent").agg(
-        F.count("*").alias("box_size"),
-        *(F.min(f"near_{axis}").alias(f"low_{axis}") for axis in axes),
-        *(F.max(f"near_{axis}").alias(f"high_{axis}") for axis in axes),
-        F.min(F.struct(measure.witness_rank().alias("witness_rank"), *details)).alias("witness"),
-    )
-    is_point = functools.reduce(operator.and_, (F.col(f"low_{axis}") == F.col(f"high_{axis}") for axis in axes))
-    is_leaf = is_point | (F.col("box_size") <= reach.leaf)
-    return described.select("*", "witness.*", is_leaf.alias("is_leaf")).drop("witness", "witness_rank")
-
-
-def _cut_boxes(targets: DataFrame, boxes: DataFrame, box: list[str], reach: Reach, measure: Measure) -> DataFrame:
-    """Move the targets of every large box into slices across the box's longest side."""
-    metres_per_second = reach.cube_m / reach.period_s if measure.cuts_time else 1e-9
-    sides = []
-    for axis, scale in (*((axis, 1.0) for axis in _SPACE), ("at", metres_per_second)):
-        extent = F.col(f"high_{axis}") - F.col(f"low_{axis}")
-        place = F.try_divide(F.col(f"near_{axis}") - F.col(f"low_{axis}"), extent)
-        sides.append(F.struct((extent * scale).alias("length"), F.lit(axis).alias("axis"), place.alias("place")))
-    slice_ = F.least(F.floor(F.greatest(*sides)["place"] * _SLICES), F.lit(_SLICES - 1))
-
-    extents = boxes.where(~F.col("is_leaf")).select(*box, boxes.colRegex("`(low|high)_.*`"))
-    moved = targets.join(extents, box).withColumns({"parent": F.col("path"), "path": F.concat("path", F.hex(slice_))})
-    return moved.select(*targets.columns)
-
-
-def _target_is_within(reach: Reach) -> Column:
-    squared = _sum_of_squares(F.col(axis) - F.col(f"near_{axis}") for axis in _SPACE)
-    return F.col("near_at").between(F.col("since"), F.col("until")) & (squared <= chord_m(reach.radius_m) ** 2)
-
-
-def _box_is_within(reach: Reach) -> Column:
-    to_far_corner = (F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _SPACE)
-    in_time = (F.col("low_at") >= F.col("since")) & (F.col("high_at") <= F.col("until"))
-    return in_time & (_sum_of_squares(to_far_corner) <= chord_m(reach.radius_m) ** 2)
-
-
-def _box_is_touched(reach: Reach) -> Column:
-    in_time = (F.col("high_at") >= F.col("since")) & (F.col("low_at") <= F.col("until"))
-    return in_time & (_squared_gap_to_box() <= chord_m(reach.radius_m) ** 2)
-
-
-def _squared_gap_to_box() -> Column:
-    gaps = (F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in _SPACE)
-    return _sum_of_squares(gaps)
-
-
-def _sum_of_squares(lengths) -> Column:
-    return functools.reduce(operator.add, (length * length for length in lengths))
+    x, y, z = (F.col(axis) - F.col(f"near_{axis}") for axis in _SPACE)
+    in_time = F.col("near_at").between(F.col("since"), F.col("until"))
+    in_space = x * x + y * y + z * z <= chord_m(reach.radius_m) ** 2
+    return sent_probes.join(filed_targets, reach.cell).where(in_time & in_space)
+
+
+def _salt(rows: DataFrame, blocks: DataFrame, cell: list[str], own: str, other: str) -> GroupedData:
+    """Put each row of a crowded cell into one block of its own side, and send it to every block of the other."""
+    salts = {
+        f"{own}_block": F.pmod(F.xxhash64(*rows.columns), f"{own}_blocks"),
+        f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
+    }
+    salted = rows.join(blocks, cell).withColumns(salts).select(*rows.columns, *_SALTS)
+    # Searching costs far more than the rows weigh, so the tasks must not be merged by size.
+    return salted.repartition(2 * shuffle_width(rows.sparkSession), *cell, *_SALTS).groupBy(*cell, *_SALTS)
+
+
+def _aggregate(measure: Measure) -> Column:
+    if measure.kind == "count":
+        return F.sum("weight")
+    if measure.kind == "nearest":
+        return F.min(distance_m("lat", "lng", "near_lat", "near_lng"))
+    return F.min(measure.column) if measure.kind == "least" else F.max(measure.column)

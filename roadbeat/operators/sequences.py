@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import DAY_S, period_of
+from roadbeat.operators.relational import window_by
 from roadbeat.workspace import materialise
 
 
@@ -70,7 +71,7 @@ def with_day_margins(sightings: DataFrame, margin_s: int) -> DataFrame:
 
 def day_window(key: Sequence[str]) -> WindowSpec:
     """One key's day in time order. With one row per second it is small, however busy the key is."""
-    return Window.partitionBy(*key, "day").orderBy("seen_at")
+    return window_by(*key, "day").orderBy("seen_at")
 
 
 def on_own_day() -> Column:

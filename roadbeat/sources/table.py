@@ -10,7 +10,8 @@ import json
 import time
 import uuid
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -115,19 +116,23 @@ class Table:
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Overwrite equal keys and keep all other rows, creating the table if it is absent.
 
-        `rows` must hold each key at most once.
+        `rows` must hold each key at most once. Columns that the table does not have are ignored.
+        """
+        if not self.holds(batch):
+            version = self._current()
+            self._publish_change(version, self._write_change(version, rows), rows, batch)
+
+    @contextmanager
+    def staging(self, rows: DataFrame, batch: Batch | None = None) -> Iterator[DataFrame]:
+        """Write an upsert now, but publish it only when the block ends without an error.
+
+        The block gets the written rows, while `read` still shows the table without them. A job can
+        so bring other tables up to date first, without computing the rows twice.
         """
-        if self.holds(batch):
-            return
         version = self._current()
-        schema = _schema_of(rows)
-        if not version.parts:
-            rows = _present(rows)
-        elif _column_types(schema) != _column_types(version.schema):
-            raise ValueError(f"columns {rows.dtypes} differ from those of the table at {self._root.path}")
-        self._publish(version, [*version.parts, self._write_part(rows)], version.schema or schema, batch)
-        if len(version.parts) >= MAX_PARTS:
-            self._merge_recent_parts()
+        part = self._write_change(version, rows)
+        yield read_folders(self.spark, f"{self._root.path}/{part}", rows.schema, self.layout.folders)
+        self._publish_change(version, part, rows, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to a table without a key, creating it if it is absent."""
@@ -164,6 +169,18 @@ class Table:
         self._own_files[part] = location
         return part
 
+    def _write_change(self, version: _Version, rows: DataFrame) -> str:
+        if not version.parts:
+            return self._write_part(_present(rows))
+        if not _column_types(version.schema).items() <= _column_types(_schema_of(rows)).items():
+            raise ValueError(f"columns {rows.dtypes} differ from those of the table at {self._root.path}")
+        return self._write_part(rows)
+
+    def _publish_change(self, version: _Version, part: str, rows: DataFrame, batch: Batch | None) -> None:
+        self._publish(version, [*version.parts, part], version.schema or _schema_of(rows), batch)
+        if len(version.parts) >= MAX_PARTS:
+            self._merge_recent_parts()
+
     def _merge_recent_parts(self) -> None:
         """Rewrite the newest folders as one, sparing any that is much larger than all newer ones."""
         version = self._current()

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import LIVE_TTL_S, period_start
 from roadbeat.operators.incidents import PLACE, of_type
-from roadbeat.operators.proximity import Least, Neighbourhood, Reach
+from roadbeat.operators.proximity import Measure, Neighbourhood, Reach
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.table import Batch, Layout
 from roadbeat.streaming.job import StreamJob
-from roadbeat.workspace import cached
 
 JAM_BESIDE_ACCIDENT = Reach(radius_m=500, window_s=LIVE_TTL_S)
 
@@ -32,14 +31,13 @@ class AccidentJamMatches(StreamJob):
         """Widen the stored matches by those that the batch brings."""
         if self.sightings.holds(batch):
             return
-        with cached(self._reduce(rows)) as fresh:
+        with self.sightings.staging(self._reduce(rows), batch) as fresh:
             if self.sightings.exists():
                 near = TimeRanges.of(fresh, "first_seen").widened(2 * self._reach.window_s).hold("first_seen")
                 found = self._match(self.sightings.read().where(near).unionByName(fresh))
                 self.matches.upsert(self._widened(found), batch)
             else:
                 self.matches.upsert(self._match(fresh), batch)
-            self.sightings.append(fresh, batch)
 
     def result(self) -> DataFrame:
         """The accidents that have a match."""
@@ -60,8 +58,8 @@ class AccidentJamMatches(StreamJob):
         shown_until = F.col("last_seen") + self._reach.window_s - 1
         accidents = sightings.where(~is_jam).select(*PLACE, F.col("first_seen").alias("since"), shown_until.alias("until"))
         jams = Neighbourhood(sightings.where(is_jam).select(*PLACE, F.col("first_seen").alias("at")), self._reach)
-        ends = {"first_match": Least(F.col("near_at")), "minus_last": Least(-F.col("near_at"))}
-        return jams.summarise(accidents, PLACE, ends).select(*PLACE, "first_match", (-F.col("minus_last")).alias("last_match"))
+        first, last = Measure("least", "near_at"), Measure("greatest", "near_at")
+        return jams.summarise(accidents, PLACE, first_match=first, last_match=last)
 
     def _widened(self, found: DataFrame) -> DataFrame:
         """The matches in `found` that add to the stored ones, joined up with them."""

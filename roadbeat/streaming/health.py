@@ -9,7 +9,6 @@ from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.schemas import MESSAGE_KEY
 from roadbeat.sources.table import Batch, Layout
 from roadbeat.streaming.job import StreamJob
-from roadbeat.workspace import cached
 
 
 class FeedHealth(StreamJob):
@@ -32,12 +31,13 @@ class FeedHealth(StreamJob):
             return
         is_good = F.col("alert_count").isNotNull().alias("is_good")
         decoded = parse_snapshots(rows, "payload").select(*MESSAGE_KEY, "arrived_at", is_good)
-        with cached(decoded.distinct().withColumn("arrived", F.unix_seconds("arrived_at"))) as messages:
-            if self.ledger.exists():
-                counted = self.ledger.read().where(TimeRanges.of(messages, "arrived").hold("arrived"))
-                messages = messages.join(counted, list(MESSAGE_KEY), "left_anti")
-            self.status.replace(self._status_after(messages), batch)
-            self.ledger.append(messages.select(*MESSAGE_KEY, "arrived"), batch)
+        messages = decoded.distinct().withColumn("arrived", F.unix_seconds("arrived_at"))
+        if self.ledger.exists():
+            arrivals = TimeRanges.of(rows.select(F.unix_seconds("arrived_at").alias("arrived")), "arrived")
+            counted = self.ledger.read().where(arrivals.hold("arrived"))
+            messages = messages.join(counted, list(MESSAGE_KEY), "left_anti")
+        with self.ledger.staging(messages, batch) as fresh:
+            self.status.replace(self._status_after(fresh), batch)
 
     def result(self) -> DataFrame:
         """Every topic's messages, its last good one, and whether that is too long ago."""

@@ -14,7 +14,6 @@ from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.stores import cleaned_table, serving_table
 from roadbeat.sources.table import Batch, Layout
 from roadbeat.streaming.job import StreamJob
-from roadbeat.workspace import cached
 
 
 class CleanAlerts(StreamJob):
@@ -52,7 +51,7 @@ class DailyCounts(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Count the new alerts, and move those that turn out to be older.
 
-        `first_seen` is written last. If the job stops before that, the replay finds the same changes.
+        `first_seen` is published last. If the job stops before that, the replay finds the same changes.
         """
         if self.first_seen.holds(batch):
             return
@@ -60,12 +59,11 @@ class DailyCounts(StreamJob):
         has_history = self.first_seen.exists()
         if has_history:
             alerts = earlier_than_stored(alerts, self.first_seen.read(), ["time_stamp"])
-        with cached(alerts):
+        with self.first_seen.staging(alerts, batch) as changed:
             if has_history:
-                apply_count_changes(count_changes(self.counts.read(), count_shifts(alerts)), self.counts, batch)
+                apply_count_changes(count_changes(self.counts.read(), count_shifts(changed)), self.counts, batch)
             else:
-                self.counts.upsert(count_by_type(alerts), batch)
-            self.first_seen.upsert(alerts.drop("replaced"), batch)
+                self.counts.upsert(count_by_type(changed), batch)
 
     def result(self) -> DataFrame:
         """The number of alerts per date, type and city."""

@@ -1,10 +1,11 @@
 """A change feed for the live map: when each alert appeared on it, and when it expired."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import LIVE_TTL_S, period_start
 from roadbeat.operators.live import live_sightings
+from roadbeat.operators.relational import window_by
 from roadbeat.schemas import LIVE_KEY
 from roadbeat.streaming.windows import WindowedJob
 
@@ -39,7 +40,7 @@ class AlertLifecycle(WindowedJob):
         slots = facts.groupBy("slot", *LIVE_KEY).agg(
             F.min(first_seen).alias("first_seen"), F.max(last_seen).alias("last_seen")
         )
-        in_time = Window.partitionBy(*LIVE_KEY).orderBy("slot")
+        in_time = window_by(*LIVE_KEY).orderBy("slot")
         was_shown = first_seen - F.lag(last_seen).over(in_time) < LIVE_TTL_S
         stays_shown = F.lead(first_seen).over(in_time) - last_seen < LIVE_TTL_S
         events = slots.select(

@@ -9,12 +9,11 @@ from roadbeat.functions.clock import HOUR_S, LIVE_TTL_S, period_start
 from roadbeat.functions.geo import grid_cell
 from roadbeat.operators.cleaning import usable
 from roadbeat.operators.grid import CELL
-from roadbeat.operators.relational import top_per_group
+from roadbeat.operators.relational import top_per_group, window_by
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.table import DELETED, Batch, Layout
 from roadbeat.streaming.job import StreamJob
-from roadbeat.workspace import cached
 
 
 class WindowedJob(StreamJob):
@@ -49,7 +48,7 @@ class WindowedJob(StreamJob):
         """Store what the batch changes, and only then its facts, so that a replay finds the same changes."""
         if self.facts.holds(batch):
             return
-        with cached(self.reduce(rows)) as fresh:
+        with self.facts.staging(self.reduce(rows), batch) as fresh:
             if self.facts.exists():
                 near = TimeRanges.of(fresh, "slot").widened(self.span_s).hold("slot")
                 known = self.facts.read().where(near).join(fresh.select(*self.group).distinct(), list(self.group))
@@ -57,7 +56,6 @@ class WindowedJob(StreamJob):
                 self.results.upsert(difference(before, after, self.result_key), batch)
             else:
                 self.results.upsert(self.conclude(fresh), batch)
-            self.facts.append(fresh, batch)
 
     def result(self) -> DataFrame:
         """The stored results."""
@@ -90,16 +88,19 @@ class SlidingActivity(WindowedJob):
         )
 
     def conclude(self, facts: DataFrame) -> DataFrame:
-        """A fact counts in the three windows that hold its slot."""
-        starts = F.sequence(F.col("slot") - self.span_s, "slot", F.lit(self.slide_s))
+        """An alert counts in a window by its first slot there, so slots are summed before they are copied."""
+        slot, start = F.col("slot"), F.col("window_start")
+        first_window = slot - self.span_s
+        uncounted_from = F.greatest(first_window, F.lag(slot).over(window_by(*ALERT_KEY).orderBy(slot)) + 1)
+        totals = (F.sum("observations").alias("observations"), F.max("max_votes").alias("max_votes"))
         return (
-            facts.withColumn("window_start", F.explode(starts))
+            facts.withColumn("uncounted_from", uncounted_from)
+            .groupBy(*self.group, slot, "uncounted_from")
+            .agg(F.count("*").alias("alerts"), *totals)
+            .withColumn("window_start", F.explode(F.sequence(first_window, slot, F.lit(self.slide_s))))
             .groupBy(*self.result_key)
-            .agg(
-                F.sum("observations").alias("observations"),
-                F.count_distinct("lat", "lng").alias("alerts"),
-                F.max("max_votes").alias("max_votes"),
-            )
+            .agg(F.sum(F.when(start >= F.col("uncounted_from"), F.col("alerts"))).alias("alerts"), *totals)
+            .select(*self.result_key, "observations", "alerts", "max_votes")
         )
 
 

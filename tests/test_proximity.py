@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadbeat import schemas
 from roadbeat.operators import incidents
 from roadbeat.operators.graph import with_component
-from roadbeat.operators.proximity import Count, Least, Nearest, Neighbourhood, Reach
+from roadbeat.operators.proximity import Measure, Neighbourhood, Reach
 from roadbeat.sources.dataset import read_table, stream_table
 from roadbeat.streaming.blockages import JAM_BESIDE_ACCIDENT, AccidentJamMatches
 from tests.comparing import assert_matches_sql
@@ -26,7 +26,7 @@ REACHES = {
 
 
 def crowded(reach):
-    return dataclasses.replace(reach, crowd=5, leaf=3)
+    return dataclasses.replace(reach, crowd=3, block=20)
 
 
 @pytest.mark.parametrize("name", REACHES)
@@ -46,8 +46,8 @@ def test_a_crowd_with_billions_of_near_pairs_is_counted_exactly(spark):
     points = spark.range(size).select(
         row, F.lit("a").alias("city"), (41.2 + row / 10**9).alias("lat"), F.lit(-74.9).alias("lng")
     )
-    measures = {"count": Count(), "least": Least(F.col("near_id")), "nearest": Nearest()}
-    summary = Neighbourhood(points, Reach(radius_m=100)).summarise(points, ["id"], measures)
+    measures = {"near": Measure("count"), "least": Measure("least", "near_id"), "nearest": Measure("nearest")}
+    summary = Neighbourhood(points, Reach(radius_m=100)).summarise(points, ["id"], **measures)
     assert summary.groupBy(*measures).count().collect() == [(size, 0, 0.0, size)]
 
 
