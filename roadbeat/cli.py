@@ -60,10 +60,10 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     clean_history(_snapshots(spark, args), cities, args.alerts, args.quarantine, args.daylight_saving)
 
 
-def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge an archive into an existing table of alerts."""
-    changed = merge_snapshots(_snapshots(spark, args), read_cities(spark, args.cities), args.alerts, args.quarantine)
-    return refresh_counts(changed, serving_table(spark, args.serving, "date_and_type")) if args.serving else None
+    counts = serving_table(spark, args.serving, "date_and_type") if args.serving else None
+    merge_snapshots(_snapshots(spark, args), read_cities(spark, args.cities), args.alerts, args.quarantine, counts)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from roadbeat.jobs.serving import refresh_counts
 from roadbeat.operators.cleaning import clean_alerts, rejected_sightings
 from roadbeat.operators.merging import earlier_than_stored
-from roadbeat.sources.stores import cleaned_table
+from roadbeat.sources.stores import cleaned_table, write_alerts
 from roadbeat.sources.table import Table
-from roadbeat.workspace import materialise
 
 
 def clean_history(
@@ -20,19 +20,23 @@ def clean_history(
     table = cleaned_table(spark, alerts_path)
     table.require_absent()
     Table(spark, quarantine_path).replace(rejected_sightings(snapshots, cities))
-    table.create(clean_alerts(snapshots, cities, daylight_saving))
+    write_alerts(clean_alerts(snapshots, cities, daylight_saving), alerts_path)
     return table
 
 
-def merge_snapshots(snapshots: DataFrame, cities: DataFrame, alerts_path: str, quarantine_path: str) -> DataFrame:
+def merge_snapshots(
+    snapshots: DataFrame, cities: DataFrame, alerts_path: str, quarantine_path: str, counts: Table | None = None
+) -> DataFrame:
     """Merge snapshots into the cleaned table. A sighting replaces a stored one only if it is earlier.
 
-    Only the changed rows are written. They are also returned, as `earlier_than_stored` gives them,
-    so that the counts can follow.
+    Only the changed rows are written, and they are returned as `earlier_than_stored` gives them. They
+    become visible last of all, so a stopped merge can be repeated and the daily `counts` still follow.
     """
     spark = snapshots.sparkSession
     table = cleaned_table(spark, alerts_path)
-    changed = materialise(earlier_than_stored(clean_alerts(snapshots, cities), table.read(), ["time_stamp"]))
-    Table(spark, quarantine_path).append(rejected_sightings(snapshots, cities))
-    table.upsert(changed.drop("replaced"))
+    change = table.next_change()
+    with table.staging(earlier_than_stored(clean_alerts(snapshots, cities), table.read(), ["time_stamp"])) as changed:
+        Table(spark, quarantine_path).append(rejected_sightings(snapshots, cities), change)
+        if counts is not None:
+            refresh_counts(changed, counts, change)
     return changed

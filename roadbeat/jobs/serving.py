@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from roadbeat.operators.counts import count_by_subtype, count_by_type
 from roadbeat.operators.hotspots import hotspot_points
-from roadbeat.operators.merging import COUNT_KEY, count_changes, count_shifts
+from roadbeat.operators.merging import count_changes, count_shifts
 from roadbeat.sources.stores import serving_table
 from roadbeat.sources.table import DELETED, Batch, Table
-from roadbeat.workspace import materialise
 
 SERVING_ROWS = {"date_and_type": count_by_type, "date_and_city": count_by_subtype, "hotspots": hotspot_points}
 
@@ -23,17 +22,15 @@ def upsert_serving_table(alerts: DataFrame, folder: str, name: str) -> Table:
     return table
 
 
-def refresh_counts(changed_alerts: DataFrame, counts: Table) -> DataFrame:
-    """Make the `date_and_type` table follow a merge without counting the history again.
+def refresh_counts(changed_alerts: DataFrame, counts: Table, batch: Batch | None = None) -> DataFrame:
+    """Make the `date_and_type` table follow changed alerts, without counting the history again.
 
-    Returns the counts that changed, before and after.
+    A count that falls to zero leaves no row. Returns the counts that changed, before and after; there
+    are none if the table holds `batch` already.
     """
-    changes = materialise(count_changes(counts.read(), count_shifts(changed_alerts)))
-    apply_count_changes(changes, counts)
-    return changes
-
-
-def apply_count_changes(changes: DataFrame, counts: Table, batch: Batch | None = None) -> None:
-    """Store the rows of `count_changes`. A count that fell to zero leaves no row."""
+    changes = count_changes(counts.read(), count_shifts(changed_alerts))
+    if counts.holds(batch):
+        return changes.limit(0)
     new_count = F.col("new_count")
-    counts.upsert(changes.select(*COUNT_KEY, new_count.alias("count"), (new_count == 0).alias(DELETED)), batch)
+    with counts.staging(changes.withColumns({"count": new_count, DELETED: new_count == 0}), batch) as written:
+        return written.select(*changes.columns)

@@ -5,6 +5,8 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadbeat.workspace import materialise
+
 # A type's weekly pattern leans on the common one as if that were this many alerts of its own.
 PATTERN_PRIOR_ALERTS = 500
 
@@ -16,6 +18,7 @@ def forecast_daily_counts(
 
     Beside the `forecast` stand the `actual` count, 0 if unknown, and the plain mean as a `baseline`.
     """
+    type_counts = materialise(type_counts)
     first, training_days = F.lit(start), 7 * training_weeks
     training = type_counts.where(F.col("date").between(F.date_sub(first, training_days), F.date_sub(first, 1)))
     training = training.withColumn("weekday", F.weekday("date"))

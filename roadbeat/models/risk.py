@@ -2,11 +2,13 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import date_of
 from roadbeat.operators.grid import CELL, in_cells
+from roadbeat.operators.relational import with_totals
+from roadbeat.workspace import materialise
 
 # The shape of the gamma prior: how many accidents a cell needs before its own record weighs half.
 PRIOR_ACCIDENTS = 4.0
@@ -20,7 +22,7 @@ def accident_risk_cells(alerts: DataFrame, week_from: datetime.date, training_we
     """
     day = F.datediff(date_of("time_stamp"), F.lit(week_from))
     is_past, is_accident = day < 0, F.col("type") == "ACCIDENT"
-    cells = (
+    cells = materialise(
         in_cells(alerts)
         .where(day.between(-7 * training_weeks, 6))
         .groupBy("city", *CELL)
@@ -31,14 +33,12 @@ def accident_risk_cells(alerts: DataFrame, week_from: datetime.date, training_we
         )
         .where(F.col("past_accidents") + F.col("past_others") > 0)
     )
-    city = Window.partitionBy("city")
     traffic = F.col("past_others") + 1
-    expected = traffic * (F.sum("past_accidents").over(city) + 1) / F.sum(traffic).over(city)
+    rated = with_totals(cells, ["city"], per_traffic=(F.sum("past_accidents") + 1) / F.sum(traffic))
+    expected = traffic * F.col("per_traffic")
 
     # With a gamma prior on the weekly rate, next week's number of accidents is negative binomial.
     shape = PRIOR_ACCIDENTS + F.col("past_accidents")
-    weeks = training_weeks * (1 + PRIOR_ACCIDENTS / F.col("expected"))
+    weeks = training_weeks * (1 + PRIOR_ACCIDENTS / expected)
     risk = 1 - F.pow(weeks / (weeks + 1), shape)
-    return cells.withColumn("expected", expected).select(
-        "city", *CELL, "past_accidents", "had_accident", risk.alias("risk")
-    )
+    return rated.select("city", *CELL, "past_accidents", "had_accident", risk.alias("risk"))

@@ -9,6 +9,7 @@ from roadbeat.functions.clock import date_of, hour_of, is_weekend
 from roadbeat.operators.cleaning import typed
 from roadbeat.operators.relational import first_per_key
 from roadbeat.schemas import ALERT_KEY
+from roadbeat.workspace import materialise
 
 # All higher vote counts are treated as this one.
 MAX_VOTES = 8
@@ -33,16 +34,17 @@ def infer_missing_subtypes(alerts: DataFrame, held_out_from: datetime.date | Non
         }
     )
     context = ["type", *PRIOR_ALERTS]
-    wanted = rows.where(F.col("role").isNotNull())
-    best = _likeliest_subtypes(wanted.select(*context).distinct(), rows.where(F.col("role").isNull()))
-    return wanted.join(best, context, "left").select(
+    is_wanted = F.col("role").isNotNull()
+    # One pass counts the training alerts and, under a null subtype, finds the contexts to predict for.
+    counts = materialise(rows.groupBy(*context, F.when(~is_wanted, F.col("subtype")).alias("subtype")).count())
+    best = _likeliest_subtypes(counts.where(F.isnull("subtype")).select(*context), counts.dropna(subset="subtype"))
+    return rows.where(is_wanted).join(materialise(best), context, "left").select(
         *ALERT_KEY, "role", "subtype", F.coalesce("predicted", "type").alias("predicted")
     )
 
 
-def _likeliest_subtypes(contexts: DataFrame, training: DataFrame) -> DataFrame:
+def _likeliest_subtypes(contexts: DataFrame, counts: DataFrame) -> DataFrame:
     """The `predicted` subtype of each distinct combination of type and features."""
-    counts = training.groupBy("type", "subtype", *PRIOR_ALERTS).count()
 
     def total(name: str, *columns: str) -> DataFrame:
         return counts.groupBy("type", *columns).agg(F.sum("count").alias(name))

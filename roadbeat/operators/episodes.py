@@ -13,6 +13,8 @@ from roadbeat.schemas import ALERT_KEY
 
 EPISODE_COLUMNS = (*ALERT_KEY, "episode", "first_seen", "last_seen", "sightings", "peak_votes")
 
+_SPOT = (*ALERT_KEY, "spot")
+
 
 def find_episodes(observations: DataFrame, gap_s: int = LIVE_TTL_S) -> DataFrame:
     """Split each alert's sightings into episodes wherever it went unseen for `gap_s` or more.
@@ -35,12 +37,13 @@ def find_episodes(observations: DataFrame, gap_s: int = LIVE_TTL_S) -> DataFrame
             F.min(F.struct("seen_at", "subtype")).alias("opening"),
         )
     )
-    in_time = window_by(*ALERT_KEY).orderBy("slot")
+    in_time = window_by(*_SPOT).orderBy("slot")
     goes_on = F.col("first_seen") - F.lag("last_seen").over(in_time) < gap_s
     return (
-        slots.withColumn("is_new", ~goes_on.eqNullSafe(True))
+        _by_spot(slots)
+        .withColumn("is_new", ~goes_on.eqNullSafe(True))
         .withColumn("episode", F.count_if("is_new").over(in_time).cast("int"))
-        .groupBy(*ALERT_KEY, "episode")
+        .groupBy(*_SPOT, "episode")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
@@ -49,6 +52,7 @@ def find_episodes(observations: DataFrame, gap_s: int = LIVE_TTL_S) -> DataFrame
             F.sum("observations").alias("observations"),
             F.min("opening")["subtype"].alias("first_subtype"),
         )
+        .drop("spot")
     )
 
 
@@ -118,21 +122,28 @@ def top_impact_alerts(observations: DataFrame, cities: DataFrame, limit: int = 1
 def recurring_spots(observations: DataFrame, cities: DataFrame, min_dates: int = 3) -> DataFrame:
     """The exact points where one type was seen on `min_dates` local dates or more, with their longest streak."""
     days = with_local_date(usable(observations), cities).select(*ALERT_KEY, "date").distinct()
-    spot = window_by(*ALERT_KEY)
+    spot = window_by(*_SPOT)
     # The date minus its rank is the same for all dates of an unbroken streak.
     streak = F.unix_date("date") - F.row_number().over(spot.orderBy("date"))
     streaks = (
-        days.withColumns({"streak": streak, "dates": F.count("*").over(spot)})
+        _by_spot(days)
+        .withColumns({"streak": streak, "dates": F.count("*").over(spot)})
         .where(F.col("dates") >= min_dates)
-        .groupBy(*ALERT_KEY, "streak")
+        .groupBy(*_SPOT, "streak")
         .agg(F.count("*").alias("length"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )
-    return streaks.groupBy(*ALERT_KEY).agg(
+    spots = streaks.groupBy(*_SPOT).agg(
         F.sum("length").alias("dates"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.max("length").alias("longest_streak"),
     )
+    return spots.drop("spot")
+
+
+def _by_spot(rows: DataFrame) -> DataFrame:
+    """Partition by a hash of the alert. Given the floats themselves, Spark would shuffle for every step."""
+    return rows.withColumn("spot", F.hash(F.col("lat") + 0.0, F.col("lng") + 0.0, "type", "city")).repartition("spot")
 
 
 def _distinct_seconds(slot_s: int) -> Column:

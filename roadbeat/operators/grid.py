@@ -1,7 +1,8 @@
-"""Hotspots on a grid. Alerts are counted per cell in the map tasks, and the rest works on cells.
+"""Hotspots on a grid.
 
-A window by city or by city and type therefore holds one row per occupied cell. That number follows
-the city's area and stays the same when a junction attracts a third of all alerts.
+Alerts are counted per cell in the map tasks, so a junction with a third of all alerts is one row
+like any other. Where the cells are needed more than once they are stored, and the alerts are still
+scanned only once.
 """
 
 import datetime
@@ -14,10 +15,14 @@ from roadbeat.functions.geo import distance_m, grid_cell
 from roadbeat.operators.cities import attach_city_centre
 from roadbeat.operators.cleaning import usable
 from roadbeat.operators.graph import with_component
-from roadbeat.operators.relational import top_per_group
+from roadbeat.operators.relational import top_per_group, with_totals
+from roadbeat.workspace import materialise
 
 CELL = ("cell_y", "cell_x")
 
+# A map shows one type of one city.
+LAYER = ("city", "type")
+
 
 def in_cells(alerts: DataFrame) -> DataFrame:
     """The usable alerts with their grid cell."""
@@ -26,19 +31,18 @@ def in_cells(alerts: DataFrame) -> DataFrame:
 
 def count_cells(alerts: DataFrame) -> DataFrame:
     """The number of `alerts` per city, type and occupied cell."""
-    return in_cells(alerts).groupBy("city", "type", *CELL).agg(F.count("*").alias("alerts"))
+    return in_cells(alerts).groupBy(*LAYER, *CELL).agg(F.count("*").alias("alerts"))
 
 
 def top_hotspot_cells(alerts: DataFrame, limit: int = 10) -> DataFrame:
     """The busiest cells of each city and type, with their active dates and their share of its alerts."""
-    cells = (
+    cells = materialise(
         in_cells(alerts)
-        .groupBy("city", "type", *CELL)
+        .groupBy(*LAYER, *CELL)
         .agg(F.count("*").alias("alerts"), F.count_distinct(date_of("time_stamp")).alias("dates"))
-        .withColumn("share", F.col("alerts") / F.sum("alerts").over(Window.partitionBy("city", "type")))
     )
-    worst = top_per_group(cells, ["city", "type"], [F.desc("alerts"), *CELL], limit)
-    return worst.select("city", "type", "position", *CELL, "alerts", "dates", "share")
+    worst = top_per_group(with_totals(cells, LAYER, total=F.sum("alerts")), LAYER, [F.desc("alerts"), *CELL], limit)
+    return worst.select(*LAYER, "position", *CELL, "alerts", "dates", (F.col("alerts") / F.col("total")).alias("share"))
 
 
 def significant_hotspots(alerts: DataFrame, min_z: float = 2.58) -> DataFrame:
@@ -46,7 +50,7 @@ def significant_hotspots(alerts: DataFrame, min_z: float = 2.58) -> DataFrame:
 
     A city's study area is its cells with an alert of any type: in effect its roads, not its fields.
     """
-    cells = count_cells(alerts)
+    cells = materialise(count_cells(alerts))
     area = cells.select("city", *CELL).distinct()
     block_sizes = (
         _spread_to_neighbours(area)
@@ -56,7 +60,7 @@ def significant_hotspots(alerts: DataFrame, min_z: float = 2.58) -> DataFrame:
     )
     blocks = (
         _spread_to_neighbours(cells)
-        .groupBy("city", "type", *CELL)
+        .groupBy(*LAYER, *CELL)
         .agg(
             F.sum(F.when(F.col("is_centre"), F.col("alerts")).otherwise(0)).alias("alerts"),
             F.sum("alerts").alias("block_alerts"),
@@ -77,7 +81,7 @@ def significant_hotspots(alerts: DataFrame, min_z: float = 2.58) -> DataFrame:
     return (
         blocks.join(block_sizes, ["city", *CELL])
         .join(moments, ["city", "type"])
-        .select("city", "type", *CELL, "alerts", "block_alerts", z.alias("z"))
+        .select(*LAYER, *CELL, "alerts", "block_alerts", z.alias("z"))
         .where(F.col("z") > min_z)
     )
 
@@ -87,47 +91,43 @@ def emerging_hotspots(
 ) -> DataFrame:
     """The cells whose share of their city's alerts has grown by `min_lift` since `recent_from`."""
     is_recent = date_of("time_stamp") >= F.lit(recent_from)
-    cells = (
+    cells = materialise(
         in_cells(alerts)
         .groupBy("city", *CELL)
         .agg(F.count_if(~is_recent).alias("earlier"), F.count_if(is_recent).alias("recent"))
     )
-    city = Window.partitionBy("city")
     earlier, recent = F.col("earlier").cast("double"), F.col("recent").cast("double")
     # One is added to the earlier count so that a cell without a past still has a finite lift.
-    lift = F.try_divide(recent * F.sum("earlier").over(city), (earlier + 1) * F.sum("recent").over(city))
-    return cells.withColumn("lift", lift).where((F.col("recent") >= min_recent) & (F.col("lift") >= min_lift))
+    lift = F.try_divide(recent * F.col("all_earlier"), (earlier + 1) * F.col("all_recent"))
+    return (
+        with_totals(cells, ["city"], all_earlier=F.sum("earlier"), all_recent=F.sum("recent"))
+        .select(*cells.columns, lift.alias("lift"))
+        .where((F.col("recent") >= min_recent) & (F.col("lift") >= min_lift))
+    )
 
 
 def hotspot_regions(alerts: DataFrame, min_alerts: int = 3, min_times_mean: int = 2) -> DataFrame:
     """Every dense cell with the region of touching dense cells that it belongs to."""
-    layer = Window.partitionBy("city", "type")
-    stands_out = F.col("alerts") * F.count("*").over(layer) >= min_times_mean * F.sum("alerts").over(layer)
-    node = F.struct("city", "type", *CELL)
-    dense = (
-        count_cells(alerts)
-        .withColumn("stands_out", stands_out)
-        .where(F.col("stands_out") & (F.col("alerts") >= min_alerts))
-        .withColumn("node", node)
-    )
+    count, node = F.col("alerts"), F.struct(*LAYER, *CELL)
+    dense = materialise(
+        with_totals(materialise(count_cells(alerts)), LAYER, occupied=F.count("*"), total=F.sum(count))
+        .where((count >= min_alerts) & (count * F.col("occupied") >= min_times_mean * F.col("total")))
+        .select(*LAYER, *CELL, count)
+    ).withColumn("node", node)
     touching = (
         _spread_to_neighbours(dense)
         .where(F.col("node") < node)
-        .join(dense, ["city", "type", *CELL], "left_semi")
+        .join(dense, [*CELL, *LAYER], "left_semi")
         .select(F.col("node").alias("src"), node.alias("dst"))
     )
-    region = Window.partitionBy("component")
-    least_cell = F.min(F.struct(*CELL)).over(region)
-    return with_component(dense, "node", touching).select(
-        "city",
-        "type",
-        *CELL,
-        "alerts",
-        least_cell["cell_y"].alias("region_y"),
-        least_cell["cell_x"].alias("region_x"),
-        F.count("*").over(region).alias("region_cells"),
-        F.sum("alerts").over(region).alias("region_alerts"),
+    regions = with_totals(
+        with_component(dense, "node", touching),
+        ["component"],
+        name=F.min(F.struct(F.col("cell_y").alias("region_y"), F.col("cell_x").alias("region_x"))),
+        region_cells=F.count("*"),
+        region_alerts=F.sum(count),
     )
+    return regions.select(*LAYER, *CELL, count, "name.*", "region_cells", "region_alerts")
 
 
 def distance_rings(alerts: DataFrame, cities: DataFrame, last_ring: int = 50) -> DataFrame:

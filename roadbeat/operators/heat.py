@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from roadbeat.functions.geo import MAX_MAP_LATITUDE, map_position
 from roadbeat.kernels.tile_image import TILE_PX, draw_tiles
 from roadbeat.operators.cleaning import usable
+from roadbeat.operators.grid import LAYER
 from roadbeat.session import shuffle_width
+from roadbeat.workspace import materialise
 
 # The zoom at which the hotspot map opens, and how many pixels far one alert glows.
 MAP_ZOOM = 13
 HEAT_RADIUS_PX = 25
 
-LAYER = ("city", "type")
-
 
 def map_tile_pyramid(alerts: DataFrame, max_zoom: int = MAP_ZOOM) -> DataFrame:
     """The number and mean position of alerts per type and map tile, at every zoom up to `max_zoom`.
@@ -71,7 +71,7 @@ def render_heat_tiles(alerts: DataFrame, zoom: int = MAP_ZOOM, radius_px: int =
     A tile is drawn from pixel counts, of which it has a fixed number at most, however many alerts
     lie on it. All tiles of a layer share one colour scale, up to `peak_heat`, so they join seamlessly.
     """
-    pixels = count_pixels(alerts, zoom)
+    pixels = materialise(count_pixels(alerts, zoom))
     heat = smoothed_heat(pixels, radius_px, step_px=max(1, radius_px * 2 // 3))
     peaks = heat.groupBy(*LAYER).agg(F.max("heat").alias("peak_heat"))
 

@@ -47,6 +47,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("place_in_key", place).where(F.col("place_in_key") == 1).drop("place_in_key")
 
 
+def with_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
+    summed = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.join(summed, list(group))
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `others`. Here null equals null."""
     taken = others.select(*(F.col(column).alias(f"taken_{column}") for column in key))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import is_weekend, weekday_name
 from roadbeat.operators.counts import project_count_rows
 from roadbeat.operators.sequences import number_rows, slice_in_order
+from roadbeat.workspace import materialise
 
 
 def alert_timeline(alerts: DataFrame) -> DataFrame:
@@ -25,11 +26,16 @@ def weekday_hour_profile(alerts: DataFrame) -> DataFrame:
 
     The mean is over the dates on which the city had any alert, so that outages do not lower it.
     """
-    rows = project_count_rows(alerts).withColumn("weekday", weekday_name("date"))
-    days = rows.groupBy("city", "weekday").agg(F.count_distinct("date").alias("days"))
-    hours = rows.groupBy("city", "type", "weekday", "hour").agg(F.count("*").alias("alerts"))
+    counts = project_count_rows(alerts).groupBy("city", "type", "date", "hour").count()
+    dates = F.collect_set("date").over(Window.partitionBy("city", "weekday"))
+    hours = (
+        counts.withColumn("weekday", weekday_name("date"))
+        .withColumn("days", F.size(dates).cast("long"))
+        .groupBy("city", "type", "weekday", "hour", "days")
+        .agg(F.sum("count").alias("alerts"))
+    )
     busiest_first = Window.partitionBy("city", "type", "weekday").orderBy(F.desc("alerts"), "hour")
-    return hours.join(days, ["city", "weekday"]).select(
+    return hours.select(
         "city",
         "type",
         "weekday",
@@ -67,6 +73,7 @@ def daily_count_anomalies(type_counts: DataFrame, threshold: float = 5.0) -> Dat
     Working days and weekends are judged apart. The median and the median absolute deviation are
     used because the storms that are to be found would distort a mean.
     """
+    type_counts = materialise(type_counts)
     dates = type_counts.select("city", "date").distinct()
     types = type_counts.select("city", "type").distinct()
     with_zeros = dates.join(types, "city").join(type_counts, ["city", "type", "date"], "left").fillna(0, "count")

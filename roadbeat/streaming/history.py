@@ -6,10 +6,10 @@ alerts. Nothing is cleaned or counted again, and only the rows that change are w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.jobs.serving import apply_count_changes
+from roadbeat.jobs.serving import refresh_counts
 from roadbeat.operators.cleaning import clean_alerts, first_local_times, rejected_sightings, usable
 from roadbeat.operators.counts import count_by_type
-from roadbeat.operators.merging import count_changes, count_shifts, earlier_than_stored
+from roadbeat.operators.merging import earlier_than_stored
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.stores import cleaned_table, serving_table
 from roadbeat.sources.table import Batch, Layout
@@ -61,7 +61,7 @@ class DailyCounts(StreamJob):
             alerts = earlier_than_stored(alerts, self.first_seen.read(), ["time_stamp"])
         with self.first_seen.staging(alerts, batch) as changed:
             if has_history:
-                apply_count_changes(count_changes(self.counts.read(), count_shifts(changed)), self.counts, batch)
+                refresh_counts(changed, self.counts, batch)
             else:
                 self.counts.upsert(count_by_type(changed), batch)
 

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that take effect exactly once."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadbeat.sources.filesystem import Location
 from roadbeat.sources.table import Batch, Layout, Table
 
 DEFAULT_INTERVAL_S = 2
@@ -16,6 +18,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._checkpoint = Location(spark, folder) / "checkpoint"
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -32,6 +35,9 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, then end and return the result."""
         self._start(stream, availableNow=True).awaitTermination()
+        if not (self._checkpoint / "commits/*").last_match():
+            # No file has ever arrived. An empty batch creates the tables, so that they can be read.
+            self.process(self.spark.createDataFrame([], stream.schema), Batch(self.folder, 0))
         return self.result()
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
@@ -39,10 +45,10 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", self._checkpoint.path)
         return writer.trigger(**trigger).start()
 
     def _handle(self, rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, and so tells a restart from a new stream.
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(rows, Batch(stream_id or self.folder, number))
+        stream_id = json.loads((self._checkpoint / "metadata").read_text())["id"]
+        self.process(rows, Batch(stream_id, number))

@@ -40,8 +40,7 @@ def test_the_history_path_step_by_step(roadbeat):
 
     roadbeat("publish --files @sunday --city seattle --topics @topics --quarantine @bad-lines")
     roadbeat("archive --topics @topics --output @raw")
-    changes = roadbeat("merge --archive @raw/archive --alerts @alerts --quarantine @bad-alerts --serving @s")
-    assert sorted((row["date"], row["action"]) for row in changes) == [("2016-01-24", "insert"), ("2016-01-25", "delete")]
+    roadbeat("merge --archive @raw/archive --alerts @alerts --quarantine @bad-alerts --serving @s")
     assert ranking() == [("atlanta", 2)]
     assert sum(row["rows_kept"] for row in roadbeat("compact --archive @raw/archive --output @daily")) == 3
 

@@ -147,3 +147,8 @@ def test_the_live_table_quarantines_with_a_reason_and_expires_for_readers(spark,
     ]
     assert [row.payload for row in rejected[3:]] == payloads[1:]
     assert [job.active(now).count() for now in (1299.9, 1300)] == [1, 0]
+
+
+def test_a_stream_without_any_file_gives_an_empty_result(spark, tmp_path):
+    (tmp_path / "observations.parquet").mkdir()
+    assert all_plans()["stream_surge_alarms"](spark, str(tmp_path)).collect() == []
