@@ -7,10 +7,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadbeat.functions.clock import ALL_DAY
 from roadbeat.operators.cities import attach_city_centre
 from roadbeat.operators.counts import lookup_date_city, lookup_date_type, rank_cities, sort_counts, subtype_drilldown
 from roadbeat.operators.hotspots import filter_time_of_day, lookup_hotspots
 from roadbeat.sources.stores import order_by_serving_key, serving_table
+from roadbeat.sources.table import Table
 
 
 class Pages:
@@ -22,12 +24,13 @@ class Pages:
 
     def ranking(self, date: datetime.date | str | None = None, type_: str | None = None) -> DataFrame:
         """The cities by their number of alerts of one type on one date, most first."""
-        counts = lookup_date_type(self._read("date_and_type"), date, type_)
+        counts = self._table("date_and_type").read(lambda rows: lookup_date_type(rows, date, type_))
         return rank_cities(counts).orderBy("date", "type", "position")
 
     def drilldown(self, date: datetime.date | str | None = None, city: str | None = None) -> DataFrame:
         """One city's alerts of one date by type, with the subtypes nested under each."""
-        return sort_counts(subtype_drilldown(lookup_date_city(self._read("date_and_city"), date, city)))
+        counts = self._table("date_and_city").read(lambda rows: lookup_date_city(rows, date, city))
+        return sort_counts(subtype_drilldown(counts))
 
     def hotspots(
         self,
@@ -35,13 +38,15 @@ class Pages:
         city: str | None = None,
         type_: str | None = None,
         weekday: str | None = None,
-        time_of_day: str | None = None,
+        time_of_day: str = ALL_DAY,
     ) -> DataFrame:
         """The points of one hotspot map over all dates, with the centre of that map."""
-        points = lookup_hotspots(self._read("hotspots", city=city), city, type_, weekday)
-        if time_of_day is not None:
-            points = filter_time_of_day(points, time_of_day)
+
+        def on_map(points: DataFrame) -> DataFrame:
+            return filter_time_of_day(lookup_hotspots(points, city, type_, weekday), time_of_day)
+
+        points = self._table("hotspots").read(on_map, city=city)
         return order_by_serving_key(attach_city_centre(points, cities), "hotspots")
 
-    def _read(self, name: str, **lookup: object) -> DataFrame:
-        return serving_table(self._spark, self._folder, name).read(**lookup)
+    def _table(self, name: str) -> Table:
+        return serving_table(self._spark, self._folder, name)

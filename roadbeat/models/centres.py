@@ -60,7 +60,8 @@ def _start_positions(accidents: DataFrame, sites: int) -> DataFrame:
         squeeze = cells["squeeze"].iloc[0]
         points = cells["lat"].to_numpy() + 1j * squeeze * cells["lng"].to_numpy()
         centres = weighted_k_means(points, cells["weight"].to_numpy(), sites)
-        return pd.DataFrame({"city": cells["city"].iloc[0], "site_lat": centres.real, "site_lng": centres.imag / squeeze})
+        city = cells["city"].iloc[0]
+        return pd.DataFrame({"city": city, "site_lat": centres.real, "site_lng": centres.imag / squeeze})
 
     return summary.groupBy("city").applyInPandas(fit, "city string, site_lat double, site_lng double")
 

@@ -88,7 +88,11 @@ def misplaced_alerts(alerts: DataFrame, cities: DataFrame, max_distance_m: float
     )
     measured = evaluate_once(suspects, nearest=F.array_min(distances("lat", "lng")))
     return measured.select(
-        *ALERT_KEY, reason.alias("reason"), F.col("nearest.city").alias("nearest_city"), nearest_m.alias("nearest_m"), own_m
+        *ALERT_KEY,
+        reason.alias("reason"),
+        F.col("nearest.city").alias("nearest_city"),
+        nearest_m.alias("nearest_m"),
+        own_m,
     ).where(F.col("reason").isNotNull())
 
 

@@ -19,6 +19,7 @@ from roadbeat.functions.clock import (
 from roadbeat.functions.json_values import json_kind, sealed_value
 from roadbeat.operators.cities import attach_time_zone
 from roadbeat.operators.decoding import parse_objects, parse_snapshots
+from roadbeat.operators.live import flatten_live_alerts
 from roadbeat.operators.relational import evaluate_once
 from roadbeat.operators.sequences import number_rows, slice_in_order
 from roadbeat.schemas import MESSAGE_KEY
@@ -90,6 +91,13 @@ def message_lag_report(messages: DataFrame, stale_s: int = LIVE_TTL_S) -> DataFr
     )
 
 
+def live_intake_report(messages: DataFrame) -> DataFrame:
+    """Per topic, how many alerts the live table accepts, and how many messages or alerts it rejects for each reason."""
+    level = F.when(F.col("position").isNull(), "message").otherwise("alert")
+    outcome = F.coalesce("reason", F.lit("accepted"))
+    return flatten_live_alerts(messages).groupBy("topic", level.alias("level"), outcome.alias("outcome")).count()
+
+
 def daylight_saving_local_time(observations: DataFrame, cities: DataFrame) -> DataFrame:
     """Every poll's local standard time beside its civil time, and what daylight saving changes."""
     polls = observations.groupBy("city", "seen_at").agg(F.count("*").alias("observations"))

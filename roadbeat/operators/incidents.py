@@ -10,7 +10,7 @@ from roadbeat.functions.clock import period_of
 from roadbeat.operators.cleaning import located, usable
 from roadbeat.operators.graph import BLOCK_EDGES, spread_origins, with_component
 from roadbeat.operators.proximity import Measure, Neighbourhood, Reach, cube_of, near_pairs
-from roadbeat.operators.relational import first_per_key
+from roadbeat.operators.relational import first_per_key, with_totals
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.workspace import materialise
 
@@ -73,7 +73,8 @@ def accident_black_spots(alerts: DataFrame, reach: Reach = SAME_BLACK_SPOT, min_
     # In a full clique everyone is core. The other accidents lie so thinly that their pairs are few.
     sure = filed.join(full_cliques, ["clique", "city"], "left_semi").select(*PLACE, F.lit(True).alias("is_core"))
     unsure = filed.join(full_cliques, ["clique", "city"], "left_anti").select(*PLACE)
-    counted = near_pairs(unsure, accidents, reach).groupBy(*PLACE).agg((F.count("*") >= min_neighbours).alias("is_core"))
+    has_enough = F.count("*") >= min_neighbours
+    counted = near_pairs(unsure, accidents, reach).groupBy(*PLACE).agg(has_enough.alias("is_core"))
     judged = materialise(sure.unionByName(counted))
 
     cores = judged.where("is_core").select(*PLACE, F.lit(0).alias("at"))
@@ -167,7 +168,6 @@ def _chain_into_groups(points: DataFrame, reach: Reach) -> DataFrame:
     links = apart.select(node("clique").alias("src"), node("near_clique").alias("dst"))
     labelled = with_component(filed.withColumn("node", node("clique")), "node", links)
 
-    group = ["cube", "period", *reach.same]
     grouped = labelled.select(*points.columns, "component.cube", "component.period")
-    leads = grouped.groupBy(*group).agg(F.min(F.struct("at", "lat", "lng")).alias("lead"), F.count("*").alias("members"))
-    return grouped.join(leads, group).drop("cube", "period")
+    lead = F.min(F.struct("at", "lat", "lng"))
+    return with_totals(grouped, ["cube", "period", *reach.same], lead=lead, members=F.count("*")).drop("cube", "period")

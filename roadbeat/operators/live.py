@@ -8,13 +8,30 @@ from roadbeat.functions.geo import narrow_coordinates
 from roadbeat.functions.json_values import geojson_feature, json_text
 from roadbeat.functions.labels import impact_scale, marker_category, marker_title
 from roadbeat.operators.cities import attach_city_centre
-from roadbeat.operators.cleaning import usable
+from roadbeat.operators.cleaning import check_alerts, usable
+from roadbeat.operators.decoding import parse_snapshots
 from roadbeat.operators.relational import first_per_key, matching
+from roadbeat.operators.sequences import number_rows, slice_in_order
 from roadbeat.schemas import ALERT_KEY, LIVE_KEY
 
 LIVE_COLUMNS = (*LIVE_KEY, "numofthumbsup")
 
 
+def flatten_live_alerts(messages: DataFrame, time_fault: Column | None = None) -> DataFrame:
+    """Decode messages into one row per alert, as `check_alerts` does. The payload names the city.
+
+    `time_fault` gives further reasons to reject a message. A rejected message keeps its `payload`.
+    """
+    fault = (
+        F.when(~F.col("is_object"), "not_object")
+        .when(F.col("city").isNull(), "no_city")
+        .when(F.col("alerts").isNull(), "no_alerts")
+        .otherwise(time_fault)
+    )
+    snapshots = parse_snapshots(messages, "payload").withColumnRenamed("stated_city", "city").withColumn("fault", fault)
+    return check_alerts(snapshots.withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload"))))
+
+
 def with_live_key(sightings: DataFrame) -> DataFrame:
     """Put sightings into the form of the live key: no null subtype, and 32-bit coordinates."""
     return sightings.withColumns({"subtype": F.coalesce("subtype", F.lit("")), **narrow_coordinates()})
@@ -70,18 +87,21 @@ def with_impact(live: DataFrame, cities: DataFrame) -> DataFrame:
 
 def live_alerts_json(live: DataFrame, cities: DataFrame) -> DataFrame:
     """The API's JSON document for every city. A city without active alerts gets an empty list."""
-    return _lists_by_city(live, cities).select(
-        "city", F.size("alerts").cast("long").alias("alert_count"), _alerts_document().alias("document")
-    )
+    return _lists_by_city(live, cities).select("city", _list_size("alert_count"), _alerts_document())
+
+
+def live_alert_pages(live: DataFrame, page_size: int = 100) -> DataFrame:
+    """The API's documents cut into numbered pages, so that no row grows with the size of a city."""
+    numbered = number_rows(slice_in_order(live, LIVE_KEY), LIVE_KEY[:1], LIVE_KEY[1:])
+    pages = numbered.groupBy("city", F.ceil(F.col("position") / page_size).alias("page")).agg(_alert_list())
+    return pages.select("city", "page", _list_size("alert_count"), _alerts_document())
 
 
 def geojson_collection(live: DataFrame, cities: DataFrame) -> DataFrame:
     """A GeoJSON feature collection for every city. A city without active alerts gets no features."""
     features = F.transform("alerts", geojson_feature)
     document = json_text(F.struct(F.lit("FeatureCollection").alias("type"), features.alias("features")))
-    return _lists_by_city(live, cities).select(
-        "city", F.size("alerts").cast("long").alias("feature_count"), document.alias("document")
-    )
+    return _lists_by_city(live, cities).select("city", _list_size("feature_count"), document.alias("document"))
 
 
 def geojson_features(alerts: DataFrame) -> DataFrame:
@@ -93,12 +113,16 @@ def geojson_features(alerts: DataFrame) -> DataFrame:
 def _lists_by_city(live: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per city with its `alerts`. The time to live bounds a list; history never enters it."""
     everywhere = live.unionByName(cities.select("city"), allowMissingColumns=True)
-    return everywhere.groupBy("city").agg(_alert_list().alias("alerts"))
+    return everywhere.groupBy("city").agg(_alert_list())
 
 
 def _alert_list() -> Column:
     alert = F.struct("type", "subtype", "lat", "lng", "numofthumbsup")
-    return F.sort_array(F.collect_list(F.when(F.col("type").isNotNull(), alert)))
+    return F.sort_array(F.collect_list(F.when(F.col("type").isNotNull(), alert))).alias("alerts")
+
+
+def _list_size(name: str) -> Column:
+    return F.size("alerts").cast("long").alias(name)
 
 
 def _alerts_document() -> Column:
@@ -109,4 +133,4 @@ def _alerts_document() -> Column:
             *(alert[name].cast("double").alias(name) for name in ("lat", "lng")),
         )
 
-    return json_text(F.struct(F.transform("alerts", api_alert).alias("alerts")))
+    return json_text(F.struct(F.transform("alerts", api_alert).alias("alerts"))).alias("document")

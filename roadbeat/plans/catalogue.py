@@ -20,7 +20,20 @@ from roadbeat.plans import (
     streams,
 )
 
-AREAS = (ingest, cleaning, serving, counts, hotspots, live, episodes, quality, incidents, streams, estimates, predictions)
+AREAS = (
+    ingest,
+    cleaning,
+    serving,
+    counts,
+    hotspots,
+    live,
+    episodes,
+    quality,
+    incidents,
+    streams,
+    estimates,
+    predictions,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

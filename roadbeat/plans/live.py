@@ -12,6 +12,11 @@ def live_alerts_json(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
     return live.live_alerts_json(_active(spark, data_dir, as_of), read_table(spark, data_dir, "cities"))
 
 
+def live_alert_pages(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """Produce the API's documents in pages of 100 alerts, for cities too busy for a single document."""
+    return live.live_alert_pages(_active(spark, data_dir, as_of))
+
+
 def live_geojson(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Produce a GeoJSON feature collection of the active alerts for every city."""
     return live.geojson_collection(_active(spark, data_dir, as_of), read_table(spark, data_dir, "cities"))

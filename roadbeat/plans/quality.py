@@ -21,6 +21,11 @@ def message_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.message_lag_report(read_table(spark, data_dir, "topic_messages"))
 
 
+def live_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per topic what the live table accepts and what it rejects, by reason."""
+    return feed_quality.live_intake_report(read_table(spark, data_dir, "topic_messages"))
+
+
 def daylight_saving_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every poll its true civil time beside the standard time that cleaning uses."""
     return feed_quality.daylight_saving_local_time(*read_tables(spark, data_dir, "observations", "cities"))

@@ -4,8 +4,8 @@ WITH elements AS (
     FROM archived_snapshots
 ), parsed AS (
     SELECT *, [
-        CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(TRY_CAST(text AS DOUBLE))
-            THEN TRY_CAST(text AS DOUBLE) END
+        CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            AND isfinite(TRY_CAST(text AS DOUBLE)) THEN TRY_CAST(text AS DOUBLE) END
         FOR text IN [alert.latitude, alert.longitude, alert.numofthumbsup]
     ] AS numbers
     FROM elements

@@ -59,10 +59,12 @@ class MessageArchive:
     def snapshots(self) -> DataFrame:
         """The archived messages decoded, with `schemas.ARCHIVED_SNAPSHOTS`. The topic names the city."""
         decoded = parse_snapshots(self.read(), "payload")
-        return decoded.select("topic", F.timestamp_seconds("hour_start"), "time_stamp", "alerts").toDF(*schemas.SNAPSHOT_COLUMNS)
+        snapshots = decoded.select("topic", F.timestamp_seconds("hour_start"), "time_stamp", "alerts")
+        return snapshots.toDF(*schemas.SNAPSHOT_COLUMNS)
 
     def _append(self, filed: DataFrame) -> None:
-        arranged = arrange_in_folders(filed.withColumn("hour", format_hour("hour_start", "T")), self._FOLDERS, ["msg_offset"])
+        labelled = filed.withColumn("hour", format_hour("hour_start", "T"))
+        arranged = arrange_in_folders(labelled, self._FOLDERS, ["msg_offset"])
         append_to_folders(arranged.drop("hour"), self._root.path, self._FOLDERS)
 
 

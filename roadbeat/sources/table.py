@@ -10,7 +10,7 @@ import json
 import time
 import uuid
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -32,6 +32,8 @@ MAX_PARTS = 8
 # How long a reader may go on using a version after it was superseded.
 READER_GRACE_S = 3600
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """A micro-batch of one stream. A table takes each batch once, however often it is replayed."""
@@ -92,19 +94,23 @@ class Table:
         """Whether `batch` has been written to this table already."""
         return batch is not None and self._current().batches.get(batch.stream_id, -1) >= batch.number
 
-    def read(self, **lookup: object) -> DataFrame:
-        """The current rows, or those whose columns have the values in `lookup`."""
+    def read(self, narrow: KeyFilter | None = None, **key: object) -> DataFrame:
+        """The current rows, or those that pass `narrow` and have the given key values; None matches all.
+
+        Both may look at key columns only, which lets them apply to every folder before the folders meet.
+        """
         version = self._current()
         if not version.parts:
             raise FileNotFoundError(f"there is no table at {self._root.path}")
-        lookup = {column: value for column, value in lookup.items() if value is not None}
-        rows = self._read_part(version, version.parts[0], lookup)
-        if len(version.parts) > 1:
-            changes = self._combine(version, version.parts[1:], lookup)
+        key = {column: value for column, value in key.items() if value is not None}
+        frames = [matching(self._read_part(version, part, key), **key) for part in version.parts]
+        rows, *later = map(narrow, frames) if narrow else frames
+        if later:
+            changes = self._newest_rows(later)
             if self.layout.key:
                 rows = without_keys(rows, changes, self.layout.key)
             rows = rows.unionByName(_present(changes))
-        return matching(rows, **lookup).drop(DELETED)
+        return rows.drop(DELETED)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first version; refuse if there is one."""
@@ -153,9 +159,8 @@ class Table:
         schema = StructType.fromJson(version.schema).add(DELETED, "boolean")
         return read_folders(self.spark, f"{self._root.path}/{part}", schema, self.layout.folders, lookup)
 
-    def _combine(self, version: _Version, parts: Sequence[str], lookup: Mapping[str, object]) -> DataFrame:
-        """The newest row of every key in `parts`, deletions included."""
-        frames = [self._read_part(version, part, lookup) for part in parts]
+    def _newest_rows(self, frames: Sequence[DataFrame]) -> DataFrame:
+        """The last row of every key in `frames`, deletions included."""
         if len(frames) == 1 or not self.layout.key:
             return union_all(frames)
         numbered = union_all(frame.withColumn("part_no", F.lit(n)) for n, frame in enumerate(frames))
@@ -192,7 +197,7 @@ class Table:
         first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), None)
         if first is None:
             return
-        rows = self._combine(version, version.parts[first:], {})
+        rows = self._newest_rows([self._read_part(version, part, {}) for part in version.parts[first:]])
         if first == 0:
             rows = _present(rows)
         if not self.layout.folders:

@@ -56,7 +56,7 @@ class AccidentJamMatches(StreamJob):
     def _match(self, sightings: DataFrame) -> DataFrame:
         is_jam = F.col("type") == "JAM"
         shown_until = F.col("last_seen") + self._reach.window_s - 1
-        accidents = sightings.where(~is_jam).select(*PLACE, F.col("first_seen").alias("since"), shown_until.alias("until"))
+        accidents = sightings.where(~is_jam).select(*PLACE, "first_seen", shown_until).toDF(*PLACE, "since", "until")
         jams = Neighbourhood(sightings.where(is_jam).select(*PLACE, F.col("first_seen").alias("at")), self._reach)
         first, last = Measure("least", "near_at"), Measure("greatest", "near_at")
         return jams.summarise(accidents, PLACE, first_match=first, last_match=last)

@@ -38,7 +38,7 @@ class HeavyCells(StreamJob):
             if cells > self._counters:
                 excess = merged.orderBy(F.desc("counter")).limit(self._counters + 1).agg(F.min("counter")).first()[0]
             kept = merged.select(*CELL, (F.col("counter") - excess).alias("counter")).where(F.col("counter") > 0)
-            self.summary.replace(kept.repartition(1), batch, total=self._total() + new)
+            self.summary.replace(kept.hint("rebalance"), batch, total=self._total() + new)
 
     def result(self) -> DataFrame:
         """The heavy cells with their estimated sightings, and the exact total of all cells."""
@@ -46,7 +46,8 @@ class HeavyCells(StreamJob):
         return (
             self.summary.read()
             .where(F.col("counter") >= total * self._min_share / 2)
-            .select(*CELL, F.col("counter").alias("approx_observations"), F.lit(total).cast("long").alias("total_observations"))
+            .withColumnRenamed("counter", "approx_observations")
+            .withColumn("total_observations", F.lit(total).cast("long"))
         )
 
     def _total(self) -> int:

@@ -5,13 +5,11 @@ The table holds one time to live's worth of keys, so each batch writes it anew a
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import LIVE_TTL_S
-from roadbeat.operators.cleaning import check_alerts
-from roadbeat.operators.decoding import parse_snapshots
-from roadbeat.operators.live import LIVE_COLUMNS, with_live_key
+from roadbeat.operators.live import LIVE_COLUMNS, flatten_live_alerts, with_live_key
 from roadbeat.operators.relational import first_per_key
 from roadbeat.schemas import LIVE_KEY, MESSAGE_COLUMNS, MESSAGE_KEY
 from roadbeat.sources.table import Batch, Layout
@@ -24,21 +22,6 @@ _MICROS = 1_000_000
 MAX_CLOCK_LEAD_S = 60
 
 
-def flatten_live_alerts(messages: DataFrame, time_fault: Column | None = None) -> DataFrame:
-    """Decode messages into one row per alert, as `check_alerts` does. The payload names the city.
-
-    `time_fault` gives further reasons to reject a message. A rejected message keeps its `payload`.
-    """
-    fault = (
-        F.when(~F.col("is_object"), "not_object")
-        .when(F.col("city").isNull(), "no_city")
-        .when(F.col("alerts").isNull(), "no_alerts")
-        .otherwise(time_fault)
-    )
-    snapshots = parse_snapshots(messages, "payload").withColumnRenamed("stated_city", "city").withColumn("fault", fault)
-    return check_alerts(snapshots.withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload"))))
-
-
 class _LiveTableJob(StreamJob):
     """Every live row has a `clock_us`. It expires when the table's clock is a time to live ahead of that."""
 

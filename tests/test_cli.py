@@ -30,7 +30,8 @@ def roadbeat(spark, tmp_path, capsys):
 
 def test_the_history_path_step_by_step(roadbeat):
     def ranking():
-        return [(row["city"], row["count"]) for row in roadbeat("ranking --serving @s --date 2016-01-25 --type accident")]
+        rows = roadbeat("ranking --serving @s --date 2016-01-25 --type accident")
+        return [(row["city"], row["count"]) for row in rows]
 
     roadbeat("publish --files @monday --topics @topics --quarantine @bad-lines")
     roadbeat("archive --topics @topics --output @raw")

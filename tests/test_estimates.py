@@ -53,7 +53,8 @@ def test_distinct_alerts_at_every_level(spark, data_dir):
 def test_distinct_alerts_of_rolling_weeks(spark, data_dir):
     truth = exact(
         data_dir,
-        f"WITH o AS (SELECT DISTINCT city, type, lat, lng, make_timestamp(seen_at * 1000000)::DATE AS day FROM {USABLE}) "
+        "WITH o AS (SELECT DISTINCT city, type, lat, lng, make_timestamp(seen_at * 1000000)::DATE AS day "
+        f"FROM {USABLE}) "
         "SELECT city, type, w.day, count(DISTINCT o.day), count(DISTINCT (lat, lng)) "
         "FROM (SELECT DISTINCT city, type, day FROM o) w JOIN o USING (city, type) "
         "WHERE w.day - o.day BETWEEN 0 AND 6 GROUP BY ALL",
@@ -76,7 +77,8 @@ def test_vote_quantiles(spark, data_dir):
     for row in rows:
         (votes,) = truth[row[:2]]
         assert (row.observations, row.max_votes) == (len(votes), votes[-1])
-        assert is_quantile(row.p50, votes, 0.5) and is_quantile(row.p90, votes, 0.9) and is_quantile(row.p99, votes, 0.99)
+        assert is_quantile(row.p50, votes, 0.5)
+        assert is_quantile(row.p90, votes, 0.9) and is_quantile(row.p99, votes, 0.99)
 
 
 def test_map_extent(spark, data_dir):

@@ -13,6 +13,7 @@ def evaluate(spark, expressions, **columns):
 
 
 def test_only_decimal_text_is_a_number(spark):
+    unreadable = ["", " ", "NaN", "Infinity", "1e999", "1.5d", "0x1p3", "1 2", "1.2.3", "--1", "e", "1\n"]
     cases = {
         "1.5": (1.5, 1),
         "  -2.9 ": (-2.9, -2),
@@ -21,7 +22,7 @@ def test_only_decimal_text_is_a_number(spark):
         "2147483647.9": (2147483647.9, 2147483647),
         "-2147483648.9": (-2147483648.9, -2147483648),
         "2147483648": (2147483648.0, None),
-        **dict.fromkeys(["", " ", "NaN", "Infinity", "1e999", "1.5d", "0x1p3", "1 2", "1.2.3", "--1", "e", "1\n"], (None, None)),
+        **dict.fromkeys(unreadable, (None, None)),
     }
     read = [numbers.finite(numbers.decimal_number("text")), numbers.whole_number("text")]
     assert evaluate(spark, read, text=list(cases)) == list(cases.values())
@@ -34,9 +35,11 @@ def test_calendar_arithmetic_agrees_with_python(spark, epochs):
     epochs = [*epochs, 1457836200]
     moments = [datetime.datetime.fromtimestamp(epoch, datetime.UTC) for epoch in epochs]
     date = clock.date_of("epoch")
-    parts = [date, clock.hour_of("epoch"), clock.format_minute("epoch"), clock.weekday_name(date), clock.is_weekend(date)]
+    of_date = [date, clock.weekday_name(date), clock.is_weekend(date)]
+    parts = [*of_date, clock.hour_of("epoch"), clock.format_minute("epoch")]
     assert evaluate(spark, parts, epoch=epochs) == [
-        (moment.date(), moment.hour, f"{moment:%Y-%m-%d %H:%M}", f"{moment:%A}", moment.weekday() > 4) for moment in moments
+        (moment.date(), f"{moment:%A}", moment.weekday() > 4, moment.hour, f"{moment:%Y-%m-%d %H:%M}")
+        for moment in moments
     ]
 
 
@@ -78,5 +81,6 @@ def test_title_and_impact(spark):
 
 def test_distances_across_the_date_line_and_to_the_far_side(spark):
     distance = geo.distance_m("a", "b", "c", "d").cast("long")
-    found = evaluate(spark, [distance], a=[0.0, 41.2, 1.0], b=[179.5, -74.9, 1.0], c=[0.0, -41.2, None], d=[-179.5, 105.1, 1.0])
+    starts, ends = {"a": [0.0, 41.2, 1.0], "b": [179.5, -74.9, 1.0]}, {"c": [0.0, -41.2, None], "d": [-179.5, 105.1, 1]}
+    found = evaluate(spark, [distance], **starts, **ends)
     assert found == [(111194,), (20015086,), (None,)]

@@ -8,30 +8,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadbeat import schemas
+from roadbeat.jobs import cleaning as cleaning_jobs
 from roadbeat.jobs.history import HistoryRun
 from roadbeat.jobs.ingest import compact_archive
 from roadbeat.jobs.serving import upsert_serving_table
 from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.decoding import tag_city
+from roadbeat.operators.merging import with_true_time
 from roadbeat.plans import cleaning, ingest, serving
 from roadbeat.session import session_setting
 from roadbeat.sources.archive import MessageArchive, scan_snapshots
 from roadbeat.sources.collectors import scan_raw_lines
 from roadbeat.sources.dataset import read_table, read_tables
-from roadbeat.sources.stores import DAILY_ARCHIVE, scan_alerts, serving_table
+from roadbeat.sources.stores import DAILY_ARCHIVE, scan_alerts, serving_table, write_alerts
 from roadbeat.sources.table import Table
 from roadbeat.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
 from tests.comparing import assert_matches_sql, assert_same_frames
 from tests.frames import frame
 from tests.odd_data import instant
+from tests.stopping import stop_after
 
 
 def column_in_file_order(folder, name):
-    return [value for file in sorted(folder.glob("*.parquet")) for value in pq.ParquetFile(file).read()[name].to_pylist()]
+    files = map(pq.ParquetFile, sorted(folder.glob("*.parquet")))
+    return [value for file in files for value in file.read()[name].to_pylist()]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    lines = {"one/a.txt": [f"line {n}\rstill {n}" * (n % 3) for n in range(900)], "two +/a.txt": ["x"], "two +/b.txt": ["y"]}
+    long_file = [f"line {n}\rstill {n}" * (n % 3) for n in range(900)]
+    lines = {"one/a.txt": long_file, "two +/a.txt": ["x"], "two +/b.txt": ["y"]}
     for name, texts in {**lines, "one/notes.md": ["no feed"]}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("".join(f"{text}\n" for text in texts))
@@ -73,20 +78,22 @@ def test_the_archive_ignores_what_a_killed_job_left_behind(spark, tmp_path):
 
     archive = MessageArchive(spark, str(tmp_path / "archive"))
     archive.add(messages)
+    archive.add(messages)
     assert archive.read().count() == 1
     assert (tmp_path / "archive" / "topic_dir=a" / "hour_dir=1970-01-01T01").is_dir()
 
 
 def test_a_json_archive_is_read_by_city_and_hour(spark, tmp_path):
     # The second line is cut off on purpose.
-    text = '{"city": "stale", "time_stamp": "5.5", "alerts": [{"type": "JAM", "latitude": 1.5, "longitude": "2"}]}\n{"ti\n'
+    alert = {"type": "JAM", "latitude": 1.5, "longitude": "2"}
+    text = json.dumps({"city": "stale", "time_stamp": "5.5", "alerts": [alert]}) + '\n{"ti\n'
     for city in ("new york", "dc"):
         folder = tmp_path / city / "hourly" / "2016" / "03" / "13" / "02"
         folder.mkdir(parents=True)
         (folder / "part-0").write_text(text)
 
-    snapshots = scan_snapshots(spark, str(tmp_path), ["new york"]).withColumn("archive_hour", F.unix_seconds("archive_hour"))
-    assert snapshots.collect() == [
+    snapshots = scan_snapshots(spark, str(tmp_path), ["new york"])
+    assert snapshots.withColumn("archive_hour", F.unix_seconds("archive_hour")).collect() == [
         ("new york", 1457834400, 5.5, [("JAM", None, "1.5", "2", None)]),
         ("new york", 1457834400, None, None),
     ]
@@ -119,6 +126,23 @@ def test_merging_again_changes_nothing_and_the_counts_follow(spark, odd_dir, tmp
     assert_same_frames(serving_table(spark, str(tmp_path), "date_and_type").read(), count_by_type(merged))
 
 
+def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir, tmp_path, monkeypatch):
+    stored, snapshots, cities = read_tables(spark, str(odd_dir), "stored_alerts", "archived_snapshots", "cities")
+    alerts_path = str(tmp_path / "alerts")
+    write_alerts(with_true_time(stored, cities), alerts_path)
+    counts = upsert_serving_table(stored, str(tmp_path), "date_and_type")
+
+    def merge():
+        cleaning_jobs.merge_snapshots(snapshots, cities, alerts_path, str(tmp_path / "quarantine"), counts)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        stop_after(patch, cleaning_jobs, "refresh_counts")
+        merge()
+    assert_same_frames(scan_alerts(spark, alerts_path).select(*stored.columns), stored)
+    merge()
+    assert_same_frames(counts.read(), count_by_type(scan_alerts(spark, alerts_path)))
+
+
 @pytest.mark.parametrize("plan", [serving.load_date_and_type, serving.load_date_and_city, serving.load_hotspots])
 def test_loading_twice_is_loading_once(spark, odd_dir, tmp_path, plan):
     plan(spark, str(odd_dir), str(tmp_path))
@@ -142,11 +166,8 @@ def test_compaction_can_be_repeated_and_leaves_nothing_to_remove(spark, odd_dir,
 def test_a_stopped_history_run_goes_on_after_its_last_finished_stage(spark, odd_dir, tmp_path, monkeypatch):
     lines, cities = read_tables(spark, str(odd_dir), "feed_lines", "cities")
 
-    def stop(*args):
-        raise RuntimeError("stopped on purpose")
-
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Table, "create", stop)
+        stop_after(patch, Table, "create")
         HistoryRun(lines, cities, str(tmp_path)).run()
 
     resumed = HistoryRun(lines, cities, str(tmp_path))

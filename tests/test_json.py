@@ -110,6 +110,15 @@ def test_api_documents(spark, data_dir):
     }
 
 
+def test_pages_add_up_to_the_api_documents(spark, data_dir):
+    rows = live.live_alert_pages(spark, str(data_dir)).collect()
+    assert {(row.city, row.page): (row.alert_count, json.loads(row.document)) for row in rows} == {
+        (city, first // 100 + 1): (len(alerts[first : first + 100]), {"alerts": alerts[first : first + 100]})
+        for city, alerts in active_by_city(data_dir).items()
+        for first in range(0, len(alerts), 100)
+    }
+
+
 def test_geojson_collections(spark, data_dir):
     rows = live.live_geojson(spark, str(data_dir)).collect()
     assert {row.city: (row.feature_count, json.loads(row.document)) for row in rows} == {

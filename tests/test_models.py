@@ -57,7 +57,8 @@ def test_inferred_subtypes_beat_the_commonest_one(spark, large_dir):
     rows = predictions.infer_missing_subtypes(spark, str(large_dir)).where("role = 'held_out'").toPandas()
     commonest = run_sql(
         large_dir,
-        f"SELECT type, mode(subtype) AS guess FROM stored_alerts WHERE subtype <> '' AND time_stamp < {CUT_OFF} GROUP BY 1",
+        "SELECT type, mode(subtype) AS guess FROM stored_alerts "
+        f"WHERE subtype <> '' AND time_stamp < {CUT_OFF} GROUP BY type",
     )
     rows = rows.merge(commonest.to_pandas(), on="type", how="left")
     assert len(rows) >= 10000
@@ -131,8 +132,8 @@ def assert_good_sites(sites, alerts, cities):
     """Check every city's sites against a plain assignment of its accidents."""
     for city, *_, centre_lat, centre_lng in cities:
         squeeze = math.cos(math.radians(centre_lat))
-        points = np.array([(lat, lng) for name, _, lat, lng, *_, type_, _ in alerts if (name, type_) == (city, "ACCIDENT")])
-        points = points.reshape(-1, 2)
+        points = [(lat, lng) for name, _, lat, lng, *_, type_, _ in alerts if (name, type_) == (city, "ACCIDENT")]
+        points = np.reshape(points, (-1, 2))
         points = points[(np.abs(points - (centre_lat, centre_lng)) <= 1).all(axis=1)]
         rows = sorted(row for row in sites if row.city == city)
         assert [row.site for row in rows] == list(range(1, min(len(points), 8) + 1))

@@ -4,9 +4,16 @@ from roadbeat.plans import sql
 from roadbeat.plans.catalogue import all_plans
 from tests.comparing import assert_same_table, run_sql
 
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_statement(spark, data_dir, name):
+def test_plan_matches_its_statement(spark, data_dir, capsys, name):
     expected = run_sql(data_dir, sql.statement(name))
     assert expected.num_rows > 0
-    assert_same_table(all_plans()[name](spark, str(data_dir)).toArrow(), expected)
+    result = all_plans()[name](spark, str(data_dir))
+    assert_same_table(result.toArrow(), expected)
+
+    result.explain()
+    plan = capsys.readouterr().out
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]

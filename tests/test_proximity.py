@@ -79,7 +79,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, block_edges):
     links = frame(spark, "src bigint, dst bigint", edges).select(as_node("src"), as_node("dst"))
     labelled = with_component(spark.range(1700).select(as_node("id")), "id", links, block_edges)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("id.id")).alias("members")).collect()
-    assert sorted(row.members for row in found) == sorted(components_by_search([*edges, *zip(range(1700), range(1700))]))
+    expected = components_by_search([*edges, *((node, node) for node in range(1700))])
+    assert sorted(row.members for row in found) == sorted(expected)
 
 
 @pytest.mark.parametrize("block_edges", [200, 10_000])

@@ -18,6 +18,7 @@ from roadbeat.streaming.windows import SurgeAlarms
 from tests.comparing import assert_matches_sql, assert_same_frames
 from tests.frames import frame
 from tests.odd_data import instant, write_tables
+from tests.stopping import stop_after
 
 SOURCES = {
     "archive_topics_hourly": "topic_messages",
@@ -44,17 +45,6 @@ def deliveries(tables, source, folder, count):
         yield
 
 
-def stop_after(monkeypatch, owner, method):
-    """Let a method do its work once more, and then stop the job."""
-    original = getattr(owner, method)
-
-    def stopping(*args, **kwargs):
-        original(*args, **kwargs)
-        raise RuntimeError("stopped on purpose")
-
-    monkeypatch.setattr(owner, method, stopping)
-
-
 @pytest.mark.parametrize("name", SOURCES)
 def test_batches_order_and_stops_do_not_change_the_result(spark, odd_tables, odd_dir, tmp_path, monkeypatch, name):
     def run():
@@ -108,13 +98,15 @@ def jam(seen_at, lat=41.25):
 def test_a_late_sighting_withdraws_the_events_that_it_disproves(spark, tmp_path):
     job = AlertLifecycle(spark, str(tmp_path), clock=10_000)
     before, after = feed(job, schemas.OBSERVATIONS, [jam(1000), jam(1300)], [jam(1100)])
-    assert [row[-2:] for row in before] == [("appeared", 1000), ("appeared", 1300), ("expired", 1300), ("expired", 1600)]
+    two_stays = [("appeared", 1000), ("appeared", 1300), ("expired", 1300), ("expired", 1600)]
+    assert [row[-2:] for row in before] == two_stays
     assert [row[-2:] for row in after] == [("appeared", 1000), ("expired", 1600)]
 
 
 def test_late_sightings_that_raise_the_baseline_withdraw_an_alarm(spark, tmp_path):
     surge = [jam(0), *(jam(3600, lat=n) for n in range(6))]
-    before, after = feed(SurgeAlarms(spark, str(tmp_path)), schemas.OBSERVATIONS, surge, [jam(5, lat=n) for n in range(3)])
+    late = [jam(5, lat=n) for n in range(3)]
+    before, after = feed(SurgeAlarms(spark, str(tmp_path)), schemas.OBSERVATIONS, surge, late)
     assert before == [("port_averlin", "JAM", 3600, 6, 1.0)]
     assert after == []
 

@@ -31,7 +31,8 @@ def test_a_long_run_of_changes_agrees_with_a_dictionary(spark, tmp_path):
         changes = [("a", str(key), step, rng.random() < 0.3) for key in rng.sample(range(12), 4)]
         table.upsert(frame(spark, f"{SCHEMA}, {DELETED} boolean", changes))
         model |= {key: None if deleted else count for _, key, count, deleted in changes}
-    assert sorted(table.read().select("type", "count").collect()) == sorted(i for i in model.items() if i[1] is not None)
+    expected = [(key, count) for key, count in model.items() if count is not None]
+    assert sorted(table.read().select("type", "count").collect()) == sorted(expected)
     assert len(list(tmp_path.glob("rows-*"))) <= MAX_PARTS
 
 
