@@ -1,4 +1,4 @@
-"""Each grid cell's chance of an accident next week, by the empirical Bayes method of road safety."""
+"""Each grid cell's chance of an accident next week: how busy it will be, times its share of accidents."""
 
 import datetime
 
@@ -10,35 +10,38 @@ from roadbeat.operators.grid import CELL, in_cells
 from roadbeat.operators.relational import with_totals
 from roadbeat.workspace import materialise
 
-# The shape of the gamma prior: how many accidents a cell needs before its own record weighs half.
-PRIOR_ACCIDENTS = 4.0
+# A cell's share of days with an accident leans on its city's as if that were this many days of its own.
+PRIOR_DAYS = 50
 
 
 def accident_risk_cells(alerts: DataFrame, week_from: datetime.date, training_weeks: int = 4) -> DataFrame:
     """The `risk` of an accident in the week from `week_from`, for every cell with alerts in the weeks before.
 
-    A cell's other alerts measure its traffic, which gives the accidents to expect there. Its own
-    accidents then correct that expectation, the more the busier the cell is.
+    The model counts days and not alerts, because one incident is often reported several times.
     """
-    day = F.datediff(date_of("time_stamp"), F.lit(week_from))
-    is_past, is_accident = day < 0, F.col("type") == "ACCIDENT"
+    day, accidents = F.col("day"), F.col("accidents")
     cells = materialise(
         in_cells(alerts)
+        .withColumn("day", F.datediff(date_of("time_stamp"), F.lit(week_from)))
         .where(day.between(-7 * training_weeks, 6))
+        .groupBy("city", *CELL, day)
+        .agg(F.count_if(F.col("type") == "ACCIDENT").alias("accidents"))
         .groupBy("city", *CELL)
         .agg(
-            F.count_if(is_past & is_accident).alias("past_accidents"),
-            F.count_if(is_past & ~is_accident).alias("past_others"),
-            F.bool_or(~is_past & is_accident).alias("had_accident"),
+            F.count_if(day < 0).alias("busy_days"),
+            F.count_if((day < 0) & (accidents > 0)).alias("accident_days"),
+            F.sum(F.when(day < 0, accidents)).alias("past_accidents"),
+            F.bool_or((day >= 0) & (accidents > 0)).alias("had_accident"),
         )
-        .where(F.col("past_accidents") + F.col("past_others") > 0)
+        .where(F.col("busy_days") > 0)
     )
-    traffic = F.col("past_others") + 1
-    rated = with_totals(cells, ["city"], per_traffic=(F.sum("past_accidents") + 1) / F.sum(traffic))
-    expected = traffic * F.col("per_traffic")
-
-    # With a gamma prior on the weekly rate, next week's number of accidents is negative binomial.
-    shape = PRIOR_ACCIDENTS + F.col("past_accidents")
-    weeks = training_weeks * (1 + PRIOR_ACCIDENTS / expected)
-    risk = 1 - F.pow(weeks / (weeks + 1), shape)
-    return rated.select("city", *CELL, "past_accidents", "had_accident", risk.alias("risk"))
+    # A cell is known only because it had an alert, so its record overstates it. The overstatement is
+    # estimated from the cells that were busy once and twice (absolute discounting, Ney et al., 1994).
+    busy = F.col("busy_days")
+    once, twice = F.count_if(busy == 1), F.count_if(busy == 2)
+    rated = with_totals(
+        cells, ["city"], discount=once / (once + 2 * twice + 1), city_share=F.sum("accident_days") / F.sum(busy)
+    )
+    share = (F.col("accident_days") + PRIOR_DAYS * F.col("city_share")) / (busy + PRIOR_DAYS)
+    daily_chance = share * (busy - F.col("discount")) / (7 * training_weeks)
+    return rated.select("city", *CELL, "past_accidents", "had_accident", (1 - F.pow(1 - daily_chance, 7)).alias("risk"))

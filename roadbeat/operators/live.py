@@ -17,19 +17,20 @@ from roadbeat.schemas import ALERT_KEY, LIVE_KEY
 LIVE_COLUMNS = (*LIVE_KEY, "numofthumbsup")
 
 
-def flatten_live_alerts(messages: DataFrame, time_fault: Column | None = None) -> DataFrame:
+def flatten_live_alerts(messages: DataFrame, other_fault: Column | None = None) -> DataFrame:
     """Decode messages into one row per alert, as `check_alerts` does. The payload names the city.
 
-    `time_fault` gives further reasons to reject a message. A rejected message keeps its `payload`.
+    `other_fault` gives further reasons to reject a message. A rejected message keeps its `payload`.
     """
     fault = (
         F.when(~F.col("is_object"), "not_object")
         .when(F.col("city").isNull(), "no_city")
         .when(F.col("alerts").isNull(), "no_alerts")
-        .otherwise(time_fault)
+        .otherwise(other_fault)
     )
     snapshots = parse_snapshots(messages, "payload").withColumnRenamed("stated_city", "city").withColumn("fault", fault)
-    return check_alerts(snapshots.withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload"))))
+    snapshots = snapshots.withColumn("payload", F.when(F.col("fault").isNotNull(), F.col("payload")))
+    return check_alerts(snapshots.drop("is_object", "alert_count"))
 
 
 def with_live_key(sightings: DataFrame) -> DataFrame:

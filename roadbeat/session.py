@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same plans in every batch. With the default of 100, their code is compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -20,6 +20,10 @@ class StreamJob(ABC):
         self.folder = folder
         self._checkpoint = Location(spark, folder) / "checkpoint"
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row work before `process`. It is part of the stream's plan, and so is built only once."""
+        return stream
+
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Apply one micro-batch. After a failure Spark hands in the same batch again."""
@@ -37,7 +41,7 @@ class StreamJob(ABC):
         self._start(stream, availableNow=True).awaitTermination()
         if not (self._checkpoint / "commits/*").last_match():
             # No file has ever arrived. An empty batch creates the tables, so that they can be read.
-            self.process(self.spark.createDataFrame([], stream.schema), Batch(self.folder, 0))
+            self.process(self.prepare(self.spark.createDataFrame([], stream.schema)), Batch(self.folder, 0))
         return self.result()
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
@@ -45,8 +49,8 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self._handle).option("checkpointLocation", self._checkpoint.path)
-        return writer.trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self._handle)
+        return writer.option("checkpointLocation", self._checkpoint.path).trigger(**trigger).start()
 
     def _handle(self, rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, and so tells a restart from a new stream.

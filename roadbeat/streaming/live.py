@@ -21,10 +21,16 @@ _MICROS = 1_000_000
 # A snapshot may be dated this far after its own arrival before its clock counts as wrong.
 MAX_CLOCK_LEAD_S = 60
 
+# Stands as the reason of a snapshot without any alert. It is no reject, but shows that time has passed.
+_HEARTBEAT = "heartbeat"
+
 
 class _LiveTableJob(StreamJob):
     """Every live row has a `clock_us`. It expires when the table's clock is a time to live ahead of that."""
 
+    # Among a key's rows with the same clock, the one that is greatest in these columns wins.
+    tie_breakers: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str, ttl_s: int = LIVE_TTL_S):
         super().__init__(spark, folder)
         self.live = self.table("live", Layout(key=LIVE_KEY, order=LIVE_KEY))
@@ -33,37 +39,28 @@ class _LiveTableJob(StreamJob):
 
     @abstractmethod
     def _flatten(self, messages: DataFrame) -> DataFrame:
-        """The checked alerts of the messages, with their `clock_us`."""
-
-    @abstractmethod
-    def _ticks(self, messages: DataFrame, accepted: DataFrame) -> DataFrame:
-        """The rows whose `clock_us` moves the table's clock."""
+        """The checked alerts of the messages, each with its `clock_us` and whether it `moves_clock`."""
 
-    @abstractmethod
-    def _tie_breakers(self) -> list[str]:
-        """Among a key's rows with the same clock, the one that is greatest in these columns wins."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Decode and check the messages. Only a rejected alert keeps its raw values."""
+        return self._flatten(stream).withColumn("alert", F.when(F.col("reason").isNotNull(), F.col("alert")))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Quarantine what is unusable, upsert the rest and drop what has expired."""
-        if self.live.holds(batch):
-            return
-        is_rejected = F.col("reason").isNotNull()
-        ranking = ["clock_us", *self._tie_breakers()]
-        stored = list(dict.fromkeys([*LIVE_COLUMNS, *ranking]))
-        flattened = self._flatten(rows).withColumn("alert", F.when(is_rejected, F.col("alert")))
-        with cached(flattened) as alerts:
-            rejected = alerts.where(is_rejected).select(*MESSAGE_COLUMNS, "position", "reason", "alert")
-            self.quarantine.append(rejected, batch)
-
-            accepted = alerts.where(~is_rejected)
-            newest = self._ticks(rows, accepted).agg(F.max("clock_us")).first()[0]
-            clock_us = max(newest or 0, self.live.notes().get("clock_us", 0))
-
-            writes = with_live_key(accepted).select(*stored)
-            if self.live.exists():
-                writes = writes.unionByName(self.live.read())
-            winners = first_per_key(self._unexpired(writes, clock_us), LIVE_KEY, list(map(F.desc_nulls_last, ranking)))
-            self.live.replace(winners, batch, clock_us=clock_us)
+        """Upsert the usable alerts and drop what has expired. Readers need not wait for the quarantine."""
+        with cached(rows) as alerts:
+            self._write_live_table(alerts, batch)
+            rejected = alerts.where(F.col("reason") != _HEARTBEAT)
+            self.quarantine.append(rejected.select(*MESSAGE_COLUMNS, "position", "reason", "alert"), batch)
+
+    def _write_live_table(self, alerts: DataFrame, batch: Batch) -> None:
+        newest = alerts.where("moves_clock").agg(F.max("clock_us")).first()[0]
+        clock_us = max(newest or 0, self.live.notes().get("clock_us", 0))
+        ranking = ["clock_us", *self.tie_breakers]
+        writes = with_live_key(alerts.where(F.col("reason").isNull())).select(*dict.fromkeys([*LIVE_COLUMNS, *ranking]))
+        if self.live.exists():
+            writes = writes.unionByName(self.live.read())
+        winners = first_per_key(self._unexpired(writes, clock_us), LIVE_KEY, list(map(F.desc_nulls_last, ranking)))
+        self.live.replace(winners, batch, clock_us=clock_us)
 
     def active(self, now: float | None = None, city: str | None = None) -> DataFrame:
         """The live alerts of one city or of all. A silent stream expires nothing, so readers pass `now`."""
@@ -77,23 +74,22 @@ class _LiveTableJob(StreamJob):
 class LiveByArrival(_LiveTableJob):
     """The last write wins and restarts a row's life, whatever time its snapshot states."""
 
+    tie_breakers = (*MESSAGE_KEY, "position")
+
     def result(self) -> DataFrame:
         """The live alerts, each with the arrival of the message that wrote it last."""
         return self.live.read().select(*LIVE_COLUMNS, F.timestamp_micros("clock_us").alias("written_at"))
 
     def _flatten(self, messages: DataFrame) -> DataFrame:
-        return flatten_live_alerts(messages).withColumn("clock_us", F.unix_micros("arrived_at"))
-
-    def _ticks(self, messages: DataFrame, accepted: DataFrame) -> DataFrame:
-        return messages.withColumn("clock_us", F.unix_micros("arrived_at"))
-
-    def _tie_breakers(self) -> list[str]:
-        return [*MESSAGE_KEY, "position"]
+        alerts = flatten_live_alerts(messages, F.when(F.array_size("alerts") == 0, _HEARTBEAT))
+        return alerts.withColumns({"clock_us": F.unix_micros("arrived_at"), "moves_clock": F.lit(True)})
 
 
 class LiveByEventTime(_LiveTableJob):
     """The latest snapshot wins, so a replayed or late message never revives or overwrites an alert."""
 
+    tie_breakers = ("numofthumbsup",)
+
     def result(self) -> DataFrame:
         """The live alerts, each with the time of the snapshot that it was last seen in."""
         return self.live.read().select(*LIVE_COLUMNS, F.floor(F.col("clock_us") / _MICROS).alias("seen_at"))
@@ -103,10 +99,6 @@ class LiveByEventTime(_LiveTableJob):
         # A single snapshot from the future would expire everything else.
         is_ahead = seen_at > F.unix_seconds("arrived_at") + MAX_CLOCK_LEAD_S
         fault = F.when(seen_at.isNull() | (seen_at < 0), "bad_time").when(is_ahead, "future_time")
-        return flatten_live_alerts(messages, fault).withColumn("clock_us", F.try_multiply(seen_at, F.lit(_MICROS)))
-
-    def _ticks(self, messages: DataFrame, accepted: DataFrame) -> DataFrame:
-        return accepted
-
-    def _tie_breakers(self) -> list[str]:
-        return ["numofthumbsup"]
+        return flatten_live_alerts(messages, fault).withColumns(
+            {"clock_us": F.try_multiply(seen_at, F.lit(_MICROS)), "moves_clock": F.col("reason").isNull()}
+        )

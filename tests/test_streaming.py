@@ -87,7 +87,7 @@ def test_the_cleaning_stream_quarantines_what_the_batch_job_does(spark, odd_dir,
 def feed(job, schema, *batches):
     """Hand batches of rows to a job, and yield its sorted result after each."""
     for number, rows in enumerate(batches):
-        job.process(frame(job.spark, schema, rows), Batch("test", number))
+        job.process(job.prepare(frame(job.spark, schema, rows)), Batch("test", number))
         yield sorted(job.result().collect())
 
 
@@ -144,3 +144,12 @@ def test_the_live_table_quarantines_with_a_reason_and_expires_for_readers(spark,
 def test_a_stream_without_any_file_gives_an_empty_result(spark, tmp_path):
     (tmp_path / "observations.parquet").mkdir()
     assert all_plans()["stream_surge_alarms"](spark, str(tmp_path)).collect() == []
+
+
+def test_an_empty_snapshot_lets_alerts_expire_and_is_no_reject(spark, tmp_path):
+    listed = '{"city": "a", "alerts": [{"type": "JAM", "latitude": 1, "longitude": 2}]}'
+    texts = {1000: listed, 1299: '{"city": "a", "alerts": []}', 1300: '{"city": "a", "alerts": []}'}
+    job = LiveByArrival(spark, str(tmp_path))
+    results = feed(job, schemas.TOPIC_MESSAGES, *([("a", time, instant(time), text)] for time, text in texts.items()))
+    assert list(map(len, results)) == [1, 1, 0]
+    assert job.quarantine.read().isEmpty()
