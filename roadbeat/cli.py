@@ -9,13 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import LIVE_TTL_S, TIMES_OF_DAY, WEEKDAYS
+from roadbeat.functions.clock import ALL_DAY, LIVE_TTL_S, TIMES_OF_DAY, WEEKDAYS
 from roadbeat.functions.json_values import json_text
 from roadbeat.jobs.cleaning import clean_history, merge_snapshots
 from roadbeat.jobs.history import HistoryRun
 from roadbeat.jobs.ingest import compact_archive, publish_snapshots
 from roadbeat.jobs.pages import Pages
-from roadbeat.jobs.serving import SERVING_ROWS, upsert_serving_table
+from roadbeat.jobs.serving import SERVING_ROWS, rebuild_serving_table, upsert_serving_table
 from roadbeat.operators.live import geojson_collection, live_alerts_json, lookup_live_city, with_impact, with_markers
 from roadbeat.plans.catalogue import all_plans
 from roadbeat.session import build_session
@@ -25,6 +25,7 @@ from roadbeat.sources.collectors import scan_raw_lines
 from roadbeat.sources.stores import scan_alerts, serving_table
 from roadbeat.sources.topics import FolderTopics, KafkaTopics, Topics
 from roadbeat.streaming.archive import ArchiveHourly
+from roadbeat.streaming.history import CleanAlerts
 from roadbeat.streaming.job import DEFAULT_INTERVAL_S
 from roadbeat.streaming.live import LiveByArrival, LiveByEventTime
 
@@ -66,9 +67,16 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_snapshots(_snapshots(spark, args), read_cities(spark, args.cities), args.alerts, args.quarantine, counts)
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the archive's files that are new since the last update into the table of alerts."""
+    job = CleanAlerts(spark, args.output, read_cities(spark, args.cities), args.alerts)
+    job.catch_up(MessageArchive(spark, args.archive).stream_snapshots())
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a serving table from the cleaned alerts."""
-    upsert_serving_table(scan_alerts(spark, args.alerts), args.serving, args.table)
+    write = rebuild_serving_table if args.rebuild else upsert_serving_table
+    write(scan_alerts(spark, args.alerts), args.serving, args.table)
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,7 +148,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--daylight-saving", action="store_true", help="use civil time instead of standard time")
     options = _add_archive(add(merge, "alerts", "quarantine"))
     options.add_argument("--serving", metavar="FOLDER", help="also refresh the date_and_type table in this folder")
-    add(load, "alerts", "serving").add_argument("table", choices=SERVING_ROWS)
+    add(update, "archive", "alerts", "output")
+    options = add(load, "alerts", "serving")
+    options.add_argument("table", choices=SERVING_ROWS)
+    options.add_argument("--rebuild", action="store_true", help="replace the table instead of upserting into it")
     _add_city_list(add(history, "files", "output"))
 
     options = _add_topics(add(live, "output"))
@@ -153,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_values(add(drilldown, "serving"), "date", "city")
     options = _add_values(add(hotspots, "serving"), "city", "type")
     options.add_argument("--weekday", choices=WEEKDAYS)
-    options.add_argument("--time", choices=TIMES_OF_DAY, metavar="LABEL", help="such as '5pm' or 'morning (6am-12pm)'")
+    options.add_argument("--time", choices=TIMES_OF_DAY, default=ALL_DAY, metavar="LABEL", help="one of %(choices)s")
     options = _add_values(add(active, "live"), "city")
     options.add_argument("--view", choices=LIVE_VIEWS, default="json")
     options.add_argument("--ttl", type=int, default=LIVE_TTL_S, metavar="SECONDS")

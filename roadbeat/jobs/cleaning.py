@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from roadbeat.jobs.serving import refresh_counts
 from roadbeat.operators.cleaning import clean_alerts, rejected_sightings
+from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.merging import earlier_than_stored
 from roadbeat.sources.stores import cleaned_table, write_alerts
 from roadbeat.sources.table import Table
@@ -34,9 +35,17 @@ def merge_snapshots(
     """
     spark = snapshots.sparkSession
     table = cleaned_table(spark, alerts_path)
-    change = table.next_change()
     with table.staging(earlier_than_stored(clean_alerts(snapshots, cities), table.read(), ["time_stamp"])) as changed:
-        Table(spark, quarantine_path).append(rejected_sightings(snapshots, cities), change)
+        Table(spark, quarantine_path).append(rejected_sightings(snapshots, cities))
         if counts is not None:
-            refresh_counts(changed, counts, change)
+            _follow_merge(changed, table, counts)
     return changed
+
+
+def _follow_merge(changed: DataFrame, alerts: Table, counts: Table) -> None:
+    if counts.holds(alerts.next_change()):
+        # A merge was stopped after it had moved the counts, and it may have had other snapshots.
+        counts.replace(count_by_type(alerts.read()))
+        refresh_counts(changed, counts)
+    else:
+        refresh_counts(changed, counts, alerts.next_change())

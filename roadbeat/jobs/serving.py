@@ -22,6 +22,13 @@ def upsert_serving_table(alerts: DataFrame, folder: str, name: str) -> Table:
     return table
 
 
+def rebuild_serving_table(alerts: DataFrame, folder: str, name: str) -> Table:
+    """Make the serving table `name` anew, which also drops the rows of alerts that a merge has moved."""
+    table = serving_table(alerts.sparkSession, folder, name)
+    table.replace(SERVING_ROWS[name](alerts))
+    return table
+
+
 def refresh_counts(changed_alerts: DataFrame, counts: Table, batch: Batch | None = None) -> DataFrame:
     """Make the `date_and_type` table follow changed alerts, without counting the history again.
 

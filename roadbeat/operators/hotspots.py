@@ -50,8 +50,8 @@ def filter_time_of_day(points: DataFrame, label: str) -> DataFrame:
 def hotspot_map_points(alerts: DataFrame, cities: DataFrame) -> DataFrame:
     """The numbered point list of every map that the menus can ask for, with the map's centre."""
     points = distinct_points(alerts.join(cities, "city", "left_semi"))
-    # Sliced before the points are tripled: each of a point's three lists is in the same order.
-    sliced = slice_in_order(points, (*MAP_KEY, *POINT_KEY))
+    # A point's three lists have the same order, so it is sliced and shuffled before it is tripled.
+    sliced = slice_in_order(points, (*MAP_KEY, *POINT_KEY)).repartition("slice", *MAP_KEY)
     listed = sliced.withColumn("time_of_day", F.explode(times_of_day("hour")))
     numbered = number_rows(listed, (*MAP_KEY, "time_of_day"), POINT_KEY)
     return attach_city_centre(numbered.select(*MAP_KEY, "time_of_day", "position", "lat", "lng"), cities)

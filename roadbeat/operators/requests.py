@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import ALL_DAY, LIVE_TTL_S, TIMES_OF_DAY, WEEKDAYS, times_of_day
+from roadbeat.functions.clock import ALL_DAY, LIVE_TTL_S, TIMES_OF_DAY, WEEKDAYS, period_of, times_of_day
 from roadbeat.functions.labels import normalise_type
 from roadbeat.operators.cities import attach_city_centre
 from roadbeat.operators.counts import MAIN_TYPES, subtype_drilldown
 from roadbeat.operators.hotspots import MAP_KEY
 from roadbeat.operators.live import live_sightings
 from roadbeat.operators.replay import live_spans, live_totals
+from roadbeat.workspace import materialise
 
 LIVE_ROUTES = ("api", "api_geojson")
 
@@ -94,7 +95,12 @@ def answer_live_requests(requests: DataFrame, observations: DataFrame, ttl_s: in
     asked = _on_route(requests, *LIVE_ROUTES).select(
         "request_id", F.col("city_arg").alias("city"), F.unix_seconds("requested_at").alias("as_of")
     )
-    answers = live_totals(live_spans(live_sightings(observations), ttl_s), asked).where("is_asked")
+    # Only the sightings of a request's own slot and of the one before can be live at its instant.
+    slot = period_of("as_of", ttl_s)
+    watched = materialise(asked.select("city", F.explode(F.array(slot - 1, slot)).alias("slot")).distinct())
+    sightings = live_sightings(observations).withColumn("slot", period_of("seen_at", ttl_s))
+    spans = live_spans(sightings.join(watched, ["slot", "city"], "left_semi"), ttl_s)
+    answers = live_totals(spans, asked).where("is_asked")
     return asked.join(answers, ["city", "as_of"], "left").select(
         "request_id", "as_of", *(F.coalesce(total, F.lit(0)).alias(total) for total in ("live_alerts", "total_votes"))
     )

@@ -11,7 +11,7 @@ from roadbeat.functions.clock import HOUR_S, format_hour, period_start, poll_sec
 from roadbeat.operators.decoding import parse_snapshots
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.sources.filesystem import Location
-from roadbeat.sources.folders import append_to_folders, arrange_in_folders, read_folders
+from roadbeat.sources.folders import append_to_folders, arrange_in_folders, read_folders, stream_folders
 from roadbeat.workspace import cached
 
 
@@ -50,17 +50,17 @@ class MessageArchive:
     def read(self, hours: TimeRanges | None = None) -> DataFrame:
         """All archived messages, or those whose `hour_start` lies in the given ranges."""
         schema = StructType.fromDDL(self._SCHEMA)
-        patterns = None
-        if hours is not None:
-            patterns = [f"*/hour_dir={date}T*" for date in hours.dates()]
+        patterns = None if hours is None else [f"*/hour_dir={date}T*" for date in hours.dates()]
         rows = read_folders(self.spark, self._root.path, schema, self._FOLDERS, patterns=patterns)
         return rows if hours is None else rows.where(hours.hold("hour_start"))
 
     def snapshots(self) -> DataFrame:
         """The archived messages decoded, with `schemas.ARCHIVED_SNAPSHOTS`. The topic names the city."""
-        decoded = parse_snapshots(self.read(), "payload")
-        snapshots = decoded.select("topic", F.timestamp_seconds("hour_start"), "time_stamp", "alerts")
-        return snapshots.toDF(*schemas.SNAPSHOT_COLUMNS)
+        return _as_snapshots(self.read())
+
+    def stream_snapshots(self) -> DataFrame:
+        """The same as a stream, which takes each file once, in whatever hour's folder it appears."""
+        return _as_snapshots(stream_folders(self.spark, self._root.path, self._SCHEMA))
 
     def _append(self, filed: DataFrame) -> None:
         labelled = filed.withColumn("hour", format_hour("hour_start", "T"))
@@ -81,3 +81,9 @@ def scan_snapshots(spark: SparkSession, root: str, cities: Sequence[str] = ()) -
     archive_hour = F.try_make_timestamp(year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
     filed = lines.select("value", city.alias("city"), archive_hour.alias("archive_hour"))
     return parse_snapshots(filed, "value").select(*schemas.SNAPSHOT_COLUMNS)
+
+
+def _as_snapshots(archived: DataFrame) -> DataFrame:
+    decoded = parse_snapshots(archived, "payload")
+    snapshots = decoded.select("topic", F.timestamp_seconds("hour_start"), "time_stamp", "alerts")
+    return snapshots.toDF(*schemas.SNAPSHOT_COLUMNS)

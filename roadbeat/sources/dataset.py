@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadbeat import schemas
 from roadbeat.session import core_count
 from roadbeat.sources.filesystem import Location
+from roadbeat.sources.folders import default_batch_bytes
 
 TABLE_SCHEMAS = {
     "cities": schemas.CITIES,
@@ -42,11 +43,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return _use_all_cores(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
 
 
-def default_batch_bytes(spark: SparkSession) -> int:
-    """128 MB per core, so that a long backlog is worked off in steps that a restart need not repeat."""
-    return core_count(spark) * (128 << 20)
-
-
 def _use_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     if name not in _JSON_TABLES:
         return rows

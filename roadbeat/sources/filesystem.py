@@ -22,6 +22,10 @@ class Location:
         """Whether anything is here."""
         return self._files.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names in this folder; none if it is absent."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
     def last_match(self) -> str | None:
         """The greatest name that matches this path, read as a pattern with wildcards; None if none does."""
         matches = self._files.globStatus(self._path)

@@ -76,3 +76,14 @@ def read_folders(
         if column in (lookup or {}):
             rows = rows.where(F.col(partition) == folder_name(F.lit(lookup[column])))
     return rows.drop(*partitions)
+
+
+def stream_folders(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files in all folders under `path`, as a stream."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=default_batch_bytes(spark))
+    return reader.schema(schema).parquet(path)
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """128 MB per core, so that a long backlog is worked off in steps that a restart need not repeat."""
+    return core_count(spark) * (128 << 20)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.schemas import ALERT_KEY
+from roadbeat.operators.relational import matching
+from roadbeat.schemas import ALERT_KEY, STORED_ALERTS
 from roadbeat.sources.table import Layout, Table
 
 CLEANED_ALERTS = Layout(key=ALERT_KEY, folders=("city",), order=("time_stamp", "lat", "lng"))
@@ -32,8 +33,11 @@ def write_alerts(alerts: DataFrame, path: str) -> None:
 
 
 def scan_alerts(spark: SparkSession, path: str, city: str | None = None) -> DataFrame:
-    """The cleaned alerts of one city, or of all."""
-    return cleaned_table(spark, path).read(city=city)
+    """The cleaned alerts of one city or of all. `path` may also hold plain Parquet files with their columns."""
+    table = cleaned_table(spark, path)
+    if table.exists() or not table.has_other_content():
+        return table.read(city=city)
+    return matching(spark.read.schema(STORED_ALERTS).parquet(path, recursiveFileLookup=True), city=city)
 
 
 def serving_table(spark: SparkSession, folder: str, name: str) -> Table:

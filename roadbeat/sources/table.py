@@ -32,6 +32,9 @@ MAX_PARTS = 8
 # How long a reader may go on using a version after it was superseded.
 READER_GRACE_S = 3600
 
+_VERSIONS = "_versions"
+_PART_PREFIX = "rows-"
+
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -51,6 +54,9 @@ class Layout:
     order: tuple[str, ...] = ()
 
 
+LOG = Layout()
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = -1
@@ -63,9 +69,7 @@ class _Version:
 class Table:
     """A versioned Parquet table at `path`."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, layout: Layout = Layout(), grace_s: float = READER_GRACE_S
-    ):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = LOG, grace_s: float = READER_GRACE_S):
         self.spark = spark
         self.layout = layout
         self._root = Location(spark, path)
@@ -77,10 +81,14 @@ class Table:
         """Whether a version has been published."""
         return bool(self._current().parts)
 
+    def has_other_content(self) -> bool:
+        """Whether the path holds anything that no table has written."""
+        return any(not name.startswith((_VERSIONS, _PART_PREFIX)) for name in self._root.names())
+
     def require_absent(self) -> None:
-        """Raise `FileExistsError` if the table exists."""
-        if self.exists():
-            raise FileExistsError(f"there is a table at {self._root.path} already")
+        """Raise `FileExistsError` if the path is taken. What a stopped first write left does not count."""
+        if self.exists() or self.has_other_content():
+            raise FileExistsError(f"{self._root.path} is in use already")
 
     def notes(self) -> dict[str, int]:
         """The figures that the writer stored with the current version, such as its clock."""
@@ -151,7 +159,7 @@ class Table:
         self.upsert(rows, batch)
 
     def _current(self) -> _Version:
-        versions = self._root / "_versions"
+        versions = self._root / _VERSIONS
         name = (versions / "*.json").last_match()
         return _Version(**json.loads((versions / name).read_text())) if name else _Version()
 
@@ -172,7 +180,7 @@ class Table:
             rows = arrange_in_folders(rows, folders, order)
         elif order:
             rows = rows.sortWithinPartitions(*order)
-        part = f"rows-{uuid.uuid4().hex}"
+        part = _PART_PREFIX + uuid.uuid4().hex
         location = self._root / part
         rows.write.partitionBy(*folder_columns(folders)).parquet(location.path)
         self._own_files[part] = location
@@ -214,7 +222,7 @@ class Table:
     ) -> None:
         batches = previous.batches | ({batch.stream_id: batch.number} if batch else {})
         version = _Version(previous.number + 1, schema, parts, batches, {**previous.notes, **(notes or {})})
-        name = f"_versions/{version.number:012d}.json"
+        name = f"{_VERSIONS}/{version.number:012d}.json"
         location = self._root / name
         location.create_text(json.dumps(asdict(version)))
         self._own_files[name] = location

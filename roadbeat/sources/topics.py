@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadbeat import schemas
-from roadbeat.sources.dataset import default_batch_bytes
+from roadbeat.session import core_count
 from roadbeat.sources.filesystem import Location
-from roadbeat.sources.folders import append_to_folders, arrange_in_folders, read_folders
+from roadbeat.sources.folders import append_to_folders, arrange_in_folders, read_folders, stream_folders
 
 LINE_ORDER = ("file_path", "line_no")
 
+# The most that one batch takes from Kafka.
+_MESSAGES_PER_CORE = 200_000
+
 
 class FolderTopics:
     """Topics as Parquet files, one folder per topic. Every message remembers the line it came from."""
@@ -43,9 +46,7 @@ class FolderTopics:
 
     def stream(self) -> DataFrame:
         """The messages of all topics as one stream."""
-        reader = self.spark.readStream.schema(schemas.TOPIC_MESSAGES)
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=default_batch_bytes(self.spark))
-        return reader.parquet(self._root.path)
+        return stream_folders(self.spark, self._root.path, schemas.TOPIC_MESSAGES)
 
 
 class KafkaTopics:
@@ -62,7 +63,14 @@ class KafkaTopics:
 
     def stream(self) -> DataFrame:
         """The messages of all topics as one stream."""
-        options = {**self._connection, "subscribe": ",".join(self._topics), "startingOffsets": "earliest"}
+        options = {
+            **self._connection,
+            "subscribe": ",".join(self._topics),
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": _MESSAGES_PER_CORE * core_count(self.spark),
+            # A city's topic usually has one partition, which would otherwise be one task.
+            "minPartitions": core_count(self.spark),
+        }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadbeat.sources.filesystem import Location
-from roadbeat.sources.table import Batch, Layout, Table
+from roadbeat.sources.table import LOG, Batch, Layout, Table
 
 DEFAULT_INTERVAL_S = 2
 
@@ -44,7 +44,7 @@ class StreamJob(ABC):
             self.process(self.prepare(self.spark.createDataFrame([], stream.schema)), Batch(self.folder, 0))
         return self.result()
 
-    def table(self, name: str, layout: Layout = Layout()) -> Table:
+    def table(self, name: str, layout: Layout = LOG) -> Table:
         """A table in the job's folder."""
         return Table(self.spark, f"{self.folder}/{name}", layout)
 

@@ -52,6 +52,13 @@ def test_the_history_path_in_one_go(roadbeat):
     assert accidents["subtypes"] == [{"subtype": "ACCIDENT", "count": 2}]
     (point,) = roadbeat("hotspots --serving @run/serving --city seattle --weekday Monday --time 5am")
     assert (point["lat"], point["centre_lat"]) == (47.61, 47.606209)
+    assert len(roadbeat("hotspots --serving @run/serving")) == 3
+
+    roadbeat("publish --files @sunday --topics @later --quarantine @bad-lines")
+    roadbeat("archive --topics @later --output @run")
+    roadbeat("update --archive @run/archive --alerts @run/alerts --output @updates")
+    roadbeat("load date_and_city --rebuild --alerts @run/alerts --serving @run/serving")
+    assert [row["date"] for row in roadbeat("drilldown --serving @run/serving --city seattle")] == ["2016-01-24"]
 
 
 def test_the_live_path(roadbeat):

@@ -80,7 +80,9 @@ def test_the_archive_ignores_what_a_killed_job_left_behind(spark, tmp_path):
     archive.add(messages)
     archive.add(messages)
     assert archive.read().count() == 1
-    assert (tmp_path / "archive" / "topic_dir=a" / "hour_dir=1970-01-01T01").is_dir()
+    archive.add(frame(spark, schemas.TOPIC_MESSAGES, [("a", 2, instant(9 * 86400), None)]))
+    hours = sorted(folder.name for folder in tmp_path.glob("archive/topic_dir=a/*"))
+    assert hours == ["hour_dir=1970-01-01T01", "hour_dir=1970-01-10T00"]
 
 
 def test_a_json_archive_is_read_by_city_and_hour(spark, tmp_path):
@@ -132,14 +134,14 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir
     write_alerts(with_true_time(stored, cities), alerts_path)
     counts = upsert_serving_table(stored, str(tmp_path), "date_and_type")
 
-    def merge():
-        cleaning_jobs.merge_snapshots(snapshots, cities, alerts_path, str(tmp_path / "quarantine"), counts)
+    def merge(new):
+        cleaning_jobs.merge_snapshots(new, cities, alerts_path, str(tmp_path / "quarantine"), counts)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         stop_after(patch, cleaning_jobs, "refresh_counts")
-        merge()
+        merge(snapshots.where("city = 'next_door'"))
     assert_same_frames(scan_alerts(spark, alerts_path).select(*stored.columns), stored)
-    merge()
+    merge(snapshots)
     assert_same_frames(counts.read(), count_by_type(scan_alerts(spark, alerts_path)))
 
 
@@ -149,6 +151,14 @@ def test_loading_twice_is_loading_once(spark, odd_dir, tmp_path, plan):
     assert_matches_sql(plan(spark, str(odd_dir), str(tmp_path)), odd_dir, plan.__name__)
 
 
+def test_plain_parquet_alerts_can_be_read_but_are_never_written_over(spark, odd_dir, tmp_path):
+    stored = read_table(spark, str(odd_dir), "stored_alerts")
+    stored.write.parquet(str(tmp_path / "some_city"))
+    assert_same_frames(scan_alerts(spark, str(tmp_path)), stored)
+    with pytest.raises(FileExistsError):
+        write_alerts(stored, str(tmp_path))
+
+
 def test_an_unknown_serving_table_is_refused(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="unknown serving table"):
         upsert_serving_table(read_table(spark, str(odd_dir), "stored_alerts"), str(tmp_path), "hourly")
