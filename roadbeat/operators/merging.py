@@ -9,6 +9,7 @@ from roadbeat.functions.clock import date_of
 from roadbeat.operators.cities import attach_time_zone
 from roadbeat.operators.cleaning import CLEANED_COLUMNS
 from roadbeat.schemas import ALERT_KEY
+from roadbeat.workspace import materialise
 
 COUNT_KEY = ("date", "type", "city")
 
@@ -19,6 +20,16 @@ def with_true_time(stored: DataFrame, cities: DataFrame) -> DataFrame:
     return zoned.withColumn("seen_at", F.col("time_stamp") - F.col("utc_offset_s")).select(*CLEANED_COLUMNS)
 
 
+def beside_stored(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join new rows with a stored table that may be far larger.
+
+    A plain left join would shuffle the stored table. Here the new rows are written first, so that
+    Spark knows their size. If they are few, it broadcasts their keys and only scans the table.
+    """
+    new = materialise(new)
+    return new.join(stored.join(new, list(key), "left_semi"), list(key), "left")
+
+
 def earlier_than_stored(candidates: DataFrame, stored: DataFrame, compare: Sequence[str]) -> DataFrame:
     """The candidates that are new, or that come strictly before the stored row of their alert.
 
@@ -32,7 +43,7 @@ def earlier_than_stored(candidates: DataFrame, stored: DataFrame, compare: Seque
         return F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(parts)))
 
     values, replaced = F.struct(*compare), F.col("replaced")
-    paired = candidates.join(stored.select(*ALERT_KEY, values.alias("replaced")), list(ALERT_KEY), "left")
+    paired = beside_stored(candidates, stored.select(*ALERT_KEY, values.alias("replaced")), ALERT_KEY)
     return paired.where(replaced.isNull() | (rank(values) < rank(replaced)))
 
 

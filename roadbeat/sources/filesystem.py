@@ -59,3 +59,4 @@ class Location:
     def remove(self) -> None:
         """Remove this file or folder. Callers use it only on what they have just made themselves."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

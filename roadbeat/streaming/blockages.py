@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import LIVE_TTL_S, period_start
 from roadbeat.operators.incidents import PLACE, of_type
+from roadbeat.operators.merging import beside_stored
 from roadbeat.operators.proximity import Measure, Neighbourhood, Reach
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.schemas import ALERT_KEY
@@ -66,7 +67,7 @@ class AccidentJamMatches(StreamJob):
         stored = self.matches.read().withColumnsRenamed({"first_match": "stored_first", "last_match": "stored_last"})
         is_known = (F.col("stored_first") <= F.col("first_match")) & (F.col("stored_last") >= F.col("last_match"))
         return (
-            found.join(stored, list(PLACE), "left")
+            beside_stored(found, stored, PLACE)
             .where(~is_known.eqNullSafe(True))
             .select(
                 *PLACE,

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadbeat.sources.filesystem import Location
 from roadbeat.sources.table import LOG, Batch, Layout, Table
+from roadbeat.workspace import work_scope
 
 DEFAULT_INTERVAL_S = 2
 
@@ -55,4 +56,5 @@ class StreamJob(ABC):
     def _handle(self, rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, and so tells a restart from a new stream.
         stream_id = json.loads((self._checkpoint / "metadata").read_text())["id"]
-        self.process(rows, Batch(stream_id, number))
+        with work_scope():
+            self.process(rows, Batch(stream_id, number))

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from roadbeat.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders_of_scope: ContextVar[list[Location]] = ContextVar("folders_of_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -29,12 +32,26 @@ def _local_session_folder() -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder inside the shared one. It is removed when the application ends."""
+    """Make a new, empty folder inside the shared one. It lasts as long as its `work_scope`, or the application."""
     folder = Location(spark, shared_folder(spark)) / f"roadbeat-{purpose}-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
+    _folders_of_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Remove the work folders that a block makes when it ends, so that an endless stream piles up none."""
+    made: list[Location] = []
+    token = _folders_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _folders_of_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` by writing them to the shared folder and reading them back.
 

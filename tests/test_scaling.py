@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from roadbeat.jobs.pages import Pages
 from roadbeat.operators.cleaning import clean_alerts, dedupe_within_days
+from roadbeat.operators.merging import beside_stored
 from roadbeat.operators.sequences import number_rows, slice_in_order
 from roadbeat.operators.time_ranges import MAX_RANGES, TimeRanges
 from roadbeat.plans import counts, live, serving
 from roadbeat.session import session_setting
 from roadbeat.sources.cities import us_metro_areas
 from roadbeat.sources.dataset import read_table, read_tables
-from roadbeat.workspace import materialise, shared_folder
+from roadbeat.workspace import materialise, shared_folder, work_scope
 from tests.comparing import assert_same_frames
 from tests.frames import frame
 
@@ -90,9 +92,21 @@ def test_time_ranges_pass_every_time_of_the_batch_and_skip_the_widest_gaps(spark
     assert batch.where(TimeRanges.of(batch.limit(0), "time").hold("time")).isEmpty()
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    (file,) = materialise(spark.range(1, numPartitions=1)).inputFiles()
-    assert Path(shared_folder(spark)).name in Path(file).parts
+def test_intermediate_results_go_to_the_shared_folder_and_end_with_their_scope(spark):
+    lasting = materialise(spark.range(1))
+    with work_scope():
+        (uri,) = materialise(spark.range(1, numPartitions=1)).inputFiles()
+        file = Path(urlparse(uri).path)
+        assert file.exists() and file.is_relative_to(urlparse(shared_folder(spark)).path)
+    assert not file.exists()
+    assert lasting.count() == 1
+
+
+def test_a_small_merge_does_not_shuffle_a_large_stored_table(spark, plan_of):
+    stored = spark.range(10**12).withColumn("stored", F.lit(True))
+    steps = nodes(plan_of(beside_stored(spark.range(5), stored, ["id"])))
+    after_stored_scan = steps[steps.index("Range") :]
+    assert "Exchange" not in after_stored_scan[: after_stored_scan.index("BroadcastHashJoin")]
 
 
 def test_a_cluster_session_must_name_a_shared_folder():
