@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,8 +138,10 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        options.add_argument("--cities", metavar="PARQUET", help="a city table to use instead of the built-in one")
-        options.add_argument("--save", metavar="FOLDER", help="write any result as Parquet instead of printing it")
+        if command not in (compact, load, ranking, drilldown, run):
+            options.add_argument("--cities", metavar="PARQUET", help="a city table to use instead of the built-in one")
+        if inspect.signature(command).return_annotation is DataFrame:
+            options.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of printing it")
         return options
 
     _add_city_list(_add_topics(add(publish, "files", "quarantine")))
@@ -187,7 +190,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"roadbeat {args.command.__name__}")
     try:
         result = args.command(spark, args)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"roadbeat: {error}\n")
     if result is not None and args.save:
         result.write.parquet(args.save)

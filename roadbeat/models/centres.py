@@ -36,7 +36,7 @@ def accident_centres(alerts: DataFrame, cities: DataFrame, sites: int = 8, max_d
     )
     positions, done = _start_positions(accidents, sites), None
     while True:
-        clusters = materialise(_judge(_assign(accidents, positions), sites))
+        clusters = materialise(_mark_settled(_assign(accidents, positions), sites))
         settled, unsettled = clusters.where("is_settled"), clusters.where(~F.col("is_settled"))
         done = settled if done is None else done.unionByName(settled)
         if unsettled.isEmpty():
@@ -93,7 +93,7 @@ def _assign(accidents: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def _judge(clusters: DataFrame, sites: int) -> DataFrame:
+def _mark_settled(clusters: DataFrame, sites: int) -> DataFrame:
     """Number each city's sites, and say whether the city has all its sites and is close enough to a rest."""
     city = Window.partitionBy("city")
     saving = F.sum(F.col("accidents") * _squared_distance(F.col("north"), F.col("east"))).over(city)

@@ -72,10 +72,10 @@ def usable_sightings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
 
 def rejected_sightings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """Every snapshot or alert that cleaning rejects, with the reason and the original values."""
-    judged = _with_fault(snapshots, cities)
-    judged = judged.withColumn("rejected_list", F.when(F.col("fault").isNotNull(), F.col("alerts")))
+    checked = _with_fault(snapshots, cities)
+    checked = checked.withColumn("rejected_list", F.when(F.col("fault").isNotNull(), F.col("alerts")))
     return (
-        check_alerts(judged)
+        check_alerts(checked)
         .where(F.col("reason").isNotNull())
         .select("city", "archive_hour", "time_stamp", "position", "reason", "alert", "rejected_list")
     )

@@ -28,16 +28,15 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, block_edges: in
     return _relabel(rows, node, _components(edges, block_edges, level=0))
 
 
-def spread_origins(seeds: DataFrame, edges: DataFrame, size: int, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def spread_origins(seeds: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Carry the (`hops`, `origin`) of each seed `node` along directed edges, as far as its block goes.
 
     Every node reached is offered the fewest hops, and among those the least origin, that its block
-    can show. Each offer is a true path, but a shorter one may run through another block. `size` is
-    the number of seeds and edges together.
+    can show. Each offer is a true path, but a shorter one may run through another block.
     """
     loops = seeds.select(F.col("node").alias("src"), F.col("node").alias("dst"), "hops", "origin")
     rows = loops.unionByName(edges.select("src", "dst"), allowMissingColumns=True)
-    return _map_blocks(rows, size, block_edges, spread_in_block, seeds.select("node", "hops", "origin").schema)
+    return _map_blocks(rows, rows.count(), block_edges, spread_in_block, seeds.select("node", "hops", "origin").schema)
 
 
 def _components(edges: DataFrame, block_edges: int, level: int) -> DataFrame:

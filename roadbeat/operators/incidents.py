@@ -1,6 +1,5 @@
-"""Relating alerts that lie close together: incidents, black spots, and the jams that accidents cause."""
+"""Relating alerts that lie close together: incidents, black spots, and the jams that follow accidents."""
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +7,9 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import period_of
 from roadbeat.operators.cleaning import located, usable
-from roadbeat.operators.graph import BLOCK_EDGES, spread_origins, with_component
+from roadbeat.operators.graph import with_component
 from roadbeat.operators.proximity import Measure, Neighbourhood, Reach, cube_of, near_pairs
-from roadbeat.operators.relational import first_per_key, with_totals
+from roadbeat.operators.relational import with_totals
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.workspace import materialise
 
@@ -18,7 +17,6 @@ PLACE = ("city", "lat", "lng")
 
 # How near in space and time two alerts must be to count as related.
 JAM_AFTER_ACCIDENT = Reach(radius_m=500, window_s=1800)
-CASCADE_STEP = Reach(radius_m=500, window_s=900)
 SAME_INCIDENT = Reach(radius_m=100, window_s=600, same=("city", "type"))
 SAME_BLACK_SPOT = Reach(radius_m=100)
 
@@ -75,11 +73,11 @@ def accident_black_spots(alerts: DataFrame, reach: Reach = SAME_BLACK_SPOT, min_
     unsure = filed.join(full_cliques, ["clique", "city"], "left_anti").select(*PLACE)
     has_enough = F.count("*") >= min_neighbours
     counted = near_pairs(unsure, accidents, reach).groupBy(*PLACE).agg(has_enough.alias("is_core"))
-    judged = materialise(sure.unionByName(counted))
+    sorted_out = materialise(sure.unionByName(counted))
 
-    cores = judged.where("is_core").select(*PLACE, F.lit(0).alias("at"))
+    cores = sorted_out.where("is_core").select(*PLACE, F.lit(0).alias("at"))
     spots = materialise(_chain_into_groups(cores, reach).select(*PLACE, "lead"))
-    others = judged.where(~F.col("is_core")).select(*PLACE)
+    others = sorted_out.where(~F.col("is_core")).select(*PLACE)
     borders = near_pairs(others, spots, reach).groupBy(*PLACE).agg(F.min("near_lead").alias("lead"))
     outer_role = F.when(F.col("lead").isNull(), "noise").otherwise("border")
     return (
@@ -89,61 +87,6 @@ def accident_black_spots(alerts: DataFrame, reach: Reach = SAME_BLACK_SPOT, min_
     )
 
 
-def jam_cascades(alerts: DataFrame, reach: Reach = CASCADE_STEP, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """Every jam that a chain of ever later jams ties to an accident, with the fewest `hops` and that origin.
-
-    Each pass takes one exact step from whatever changed in the last, and stops if that improves
-    nothing. It then runs ahead along the stored links, so that long chains take few passes.
-    """
-    node = F.struct("city", "time_stamp", "lat", "lng", (F.col("type") == "JAM").alias("is_jam"))
-    nodes = of_type(alerts, "ACCIDENT", "JAM").select(node.alias("node"))
-    jams = nodes.where("node.is_jam")
-
-    causes = Neighbourhood(_as_causes(nodes), reach)
-    pairs = causes.scattered_pairs(_as_effects(jams, reach))
-    links = materialise(pairs.select(F.col("near_node").alias("src"), F.col("node").alias("dst")))
-    link_count = links.count()
-
-    def step(frontier: DataFrame, open_jams: DataFrame) -> DataFrame:
-        offers = frontier.select("node", F.struct((F.col("hops") + 1).alias("hops"), "origin").alias("offer"))
-        if causes.has_crowds:
-            search = Neighbourhood(_as_causes(offers), reach)
-            return search.summarise(_as_effects(open_jams, reach), ["node"], offer=Measure("least", "near_offer"))
-        along_links = links.join(offers, F.col("src") == F.col("node"))
-        return along_links.groupBy(F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
-
-    origin = F.struct("node.time_stamp", "node.lat", "node.lng")
-    accidents = nodes.where(~F.col("node.is_jam"))
-    known = accidents.select("node", F.lit(0).alias("hops"), origin.alias("origin"), F.lit(True).alias("changed"))
-    for steps_taken in itertools.count():
-        open_jams = jams.join(known.where(F.col("hops") <= steps_taken), "node", "left_anti")
-        compared = step(known.where("changed"), open_jams).join(known, "node", "left")
-        is_better = F.col("hops").isNull() | (F.col("offer") < F.struct("hops", "origin"))
-        seeds = materialise(compared.where(is_better).select("node", "offer.*"))
-        seed_count = seeds.count()
-        if seed_count == 0:
-            break
-        offered = spread_origins(seeds, links.where("src.is_jam"), seed_count + link_count, block_edges)
-        both = known.withColumn("changed", F.lit(False)).unionByName(offered.withColumn("changed", F.lit(True)))
-        known = materialise(first_per_key(both, ["node"], ["hops", "origin", "changed"]))
-
-    return known.where("node.is_jam").select(
-        *(F.col(f"node.{name}") for name in PLACE),
-        "hops",
-        *(F.col(f"origin.{name}").alias(f"origin_{name}") for name in ("time_stamp", "lat", "lng")),
-    )
-
-
-def _as_causes(nodes: DataFrame) -> DataFrame:
-    return nodes.select("*", *(f"node.{name}" for name in PLACE), F.col("node.time_stamp").alias("at"))
-
-
-def _as_effects(nodes: DataFrame, reach: Reach) -> DataFrame:
-    time = F.col("node.time_stamp")
-    place = (f"node.{name}" for name in PLACE)
-    return nodes.select("node", *place, (time - reach.window_s).alias("since"), (time - 1).alias("until"))
-
-
 def _with_clique(points: DataFrame, reach: Reach) -> DataFrame:
     """Add `clique`: a cell so small that all its points are within reach of each other."""
     cube = cube_of(0.999 * reach.radius_m / math.sqrt(3)).alias("cube")

@@ -32,9 +32,9 @@ _SALTS = ["probe_block", "target_block"]
 
 @dataclass(frozen=True)
 class Reach:
-    """Which targets are near a probe: those within `radius_m` that agree in the `same` columns.
+    """What counts as near: within `radius_m`, equal in the `same` columns, and about `window_s` apart at most.
 
-    The other fields only affect speed. `window_s` is the usual length of a probe's time range. A
+    Callers derive each probe's exact time range from `window_s`. The last two fields only affect speed: a
     cell with more than `crowd` targets is crowded, and a task gets about `block` of its probes and targets.
     """
 

@@ -70,7 +70,7 @@ def daily_trend(type_counts: DataFrame) -> DataFrame:
 def daily_count_anomalies(type_counts: DataFrame, threshold: float = 5.0) -> DataFrame:
     """The days whose count lies more than `threshold` robust deviations from the typical one.
 
-    Working days and weekends are judged apart. The median and the median absolute deviation are
+    Working days and weekends are separate series. The median and the median absolute deviation are
     used because the storms that are to be found would distort a mean.
     """
     type_counts = materialise(type_counts)

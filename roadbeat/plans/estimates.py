@@ -24,7 +24,7 @@ def approx_weekly_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of votes per city and type, to judge which impact sizes are unusual."""
+    """Estimate the spread of votes per city and type, to tell which impact sizes are unusual."""
     return sketches.approx_vote_quantiles(read_table(spark, data_dir, "observations"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.operators import incidents
+from roadbeat.operators import cascades, incidents
 from roadbeat.sources.dataset import read_table
 
 
@@ -23,4 +23,4 @@ def accident_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jam_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how jams spread from accidents, hop by hop, and attribute each such jam to an accident."""
-    return incidents.jam_cascades(read_table(spark, data_dir, "stored_alerts"))
+    return cascades.jam_cascades(read_table(spark, data_dir, "stored_alerts"))

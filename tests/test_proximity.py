@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadbeat import schemas
-from roadbeat.operators import incidents
+from roadbeat.operators import cascades, incidents
 from roadbeat.operators.graph import with_component
 from roadbeat.operators.proximity import Measure, Neighbourhood, Reach
 from roadbeat.sources.dataset import read_table, stream_table
@@ -18,10 +18,10 @@ from tests.frames import frame
 from tests.odd_data import stored_alert
 
 REACHES = {
-    "accident_jam_links": incidents.JAM_AFTER_ACCIDENT,
-    "incident_groups": incidents.SAME_INCIDENT,
-    "accident_black_spots": incidents.SAME_BLACK_SPOT,
-    "jam_cascades": incidents.CASCADE_STEP,
+    incidents.accident_jam_links: incidents.JAM_AFTER_ACCIDENT,
+    incidents.incident_groups: incidents.SAME_INCIDENT,
+    incidents.accident_black_spots: incidents.SAME_BLACK_SPOT,
+    cascades.jam_cascades: cascades.CASCADE_STEP,
 }
 
 
@@ -29,10 +29,10 @@ def crowded(reach):
     return dataclasses.replace(reach, crowd=3, block=20)
 
 
-@pytest.mark.parametrize("name", REACHES)
-def test_searching_crowds_gives_the_answer_of_all_pairs(spark, odd_dir, name):
+@pytest.mark.parametrize("operator", REACHES)
+def test_searching_crowds_gives_the_answer_of_all_pairs(spark, odd_dir, operator):
     alerts = read_table(spark, str(odd_dir), "stored_alerts")
-    assert_matches_sql(getattr(incidents, name)(alerts, crowded(REACHES[name])), odd_dir, name)
+    assert_matches_sql(operator(alerts, crowded(REACHES[operator])), odd_dir, operator.__name__)
 
 
 def test_matching_a_stream_in_crowds(spark, odd_dir, tmp_path):
@@ -88,5 +88,5 @@ def test_a_cascade_of_hundreds_of_hops(spark, block_edges):
     chain = [stored_alert("a", "JAM" if n else "ACCIDENT", 0.004 * n, 0.0, 900 * n) for n in range(500)]
     shortcut = stored_alert("a", "ACCIDENT", 0.004 * 400, 0.0, 900 * 400 - 1)
     alerts = frame(spark, schemas.STORED_ALERTS, [*chain, shortcut])
-    found = incidents.jam_cascades(alerts, block_edges=block_edges).orderBy("lat").select("hops", "origin_time_stamp")
+    found = cascades.jam_cascades(alerts, block_edges=block_edges).orderBy("lat").select("hops", "origin_time_stamp")
     assert found.collect() == [(n, 0) for n in range(1, 400)] + [(n, 900 * 400 - 1) for n in range(1, 101)]
