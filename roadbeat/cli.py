@@ -65,12 +65,13 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge an archive into an existing table of alerts."""
     counts = serving_table(spark, args.serving, "date_and_type") if args.serving else None
-    merge_snapshots(_snapshots(spark, args), read_cities(spark, args.cities), args.alerts, args.quarantine, counts)
+    cities = read_cities(spark, args.cities)
+    merge_snapshots(_snapshots(spark, args), cities, args.alerts, args.quarantine, args.daylight_saving, counts)
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the archive's files that are new since the last update into the table of alerts."""
-    job = CleanAlerts(spark, args.output, read_cities(spark, args.cities), args.alerts)
+    job = CleanAlerts(spark, args.output, read_cities(spark, args.cities), args.alerts, args.daylight_saving)
     job.catch_up(MessageArchive(spark, args.archive).stream_snapshots())
 
 
@@ -147,11 +148,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_city_list(_add_topics(add(publish, "files", "quarantine")))
     _add_topics(add(archive, "output"))
     _add_archive(add(compact, "output"))
-    options = _add_archive(add(clean, "alerts", "quarantine"))
-    options.add_argument("--daylight-saving", action="store_true", help="use civil time instead of standard time")
-    options = _add_archive(add(merge, "alerts", "quarantine"))
+    _add_clock(_add_archive(add(clean, "alerts", "quarantine")))
+    options = _add_clock(_add_archive(add(merge, "alerts", "quarantine")))
     options.add_argument("--serving", metavar="FOLDER", help="also refresh the date_and_type table in this folder")
-    add(update, "archive", "alerts", "output")
+    _add_clock(add(update, "archive", "alerts", "output"))
     options = add(load, "alerts", "serving")
     options.add_argument("table", choices=SERVING_ROWS)
     options.add_argument("--rebuild", action="store_true", help="replace the table instead of upserting into it")
@@ -210,6 +210,11 @@ def _add_city_list(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return options
 
 
+def _add_clock(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--daylight-saving", action="store_true", help="the table is in civil, not standard time")
+    return options
+
+
 def _add_topics(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     place = options.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics", metavar="FOLDER", help="topics kept in a folder")

@@ -26,7 +26,12 @@ def clean_history(
 
 
 def merge_snapshots(
-    snapshots: DataFrame, cities: DataFrame, alerts_path: str, quarantine_path: str, counts: Table | None = None
+    snapshots: DataFrame,
+    cities: DataFrame,
+    alerts_path: str,
+    quarantine_path: str,
+    daylight_saving: bool = False,
+    counts: Table | None = None,
 ) -> DataFrame:
     """Merge snapshots into the cleaned table. A sighting replaces a stored one only if it is earlier.
 
@@ -35,7 +40,8 @@ def merge_snapshots(
     """
     spark = snapshots.sparkSession
     table = cleaned_table(spark, alerts_path)
-    with table.staging(earlier_than_stored(clean_alerts(snapshots, cities), table.read(), ["time_stamp"])) as changed:
+    candidates = clean_alerts(snapshots, cities, daylight_saving)
+    with table.staging(earlier_than_stored(candidates, table.read(), ["seen_at", "time_stamp"])) as changed:
         Table(spark, quarantine_path).append(rejected_sightings(snapshots, cities))
         if counts is not None:
             _follow_merge(changed, table, counts)

@@ -11,7 +11,7 @@ from roadbeat.sources.table import Layout, Table
 from roadbeat.sources.topics import LINE_ORDER, Topics
 from roadbeat.workspace import cached
 
-REJECTED_LINES = Layout(key=LINE_ORDER)
+REJECTED_LINES = Layout(key=LINE_ORDER, is_sparse=True)
 
 
 def publish_snapshots(lines: DataFrame, topics: Topics, quarantine_path: str) -> None:

@@ -14,6 +14,9 @@ from roadbeat.workspace import materialise
 # All higher vote counts are treated as this one.
 MAX_VOTES = 8
 
+# Subtypes are free text. One with a smaller share of its type is taken for a stray value and not learned.
+MIN_SHARE = 0.005
+
 # A feature's value is trusted halfway once it has this many alerts. A city says little, and so needs many.
 PRIOR_ALERTS = {"hour_of_week": 10, "votes": 10, "city": 1000}
 
@@ -52,7 +55,8 @@ def _likeliest_subtypes(contexts: DataFrame, counts: DataFrame) -> DataFrame:
     prior = F.col("prior")
     priors = total("of_subtype", "subtype").join(total("of_type"), "type")
     priors = priors.select("type", "subtype", (F.col("of_subtype") / F.col("of_type")).alias("prior"))
-    scored = contexts.join(priors, "type").withColumn("score", prior)
+    classes = priors.where(prior >= MIN_SHARE).union(first_per_key(priors, ["type"], [prior.desc(), "subtype"]))
+    scored = contexts.join(classes.distinct(), "type").withColumn("score", prior)
     for feature, weight in PRIOR_ALERTS.items():
         # The smoothed P(feature | subtype), up to a factor that all subtypes of a context share.
         likelihood = F.coalesce("together", F.lit(0)) / prior + weight

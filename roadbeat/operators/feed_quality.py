@@ -41,11 +41,12 @@ def feed_field_profile(lines: DataFrame) -> DataFrame:
     objects = parse_objects(lines, "line_text")
 
     # In a line's sorted list a field's first mention is easy to spot, so lines need no shuffle of their own.
-    is_first_in_line = ~F.get("fields", F.col("place") - 1).eqNullSafe(F.col("entry"))
+    def mark_first(entry: Column, place: Column) -> Column:
+        return entry.withField("is_first", ~F.get("fields", place - 1).eqNullSafe(entry))
+
     return (
         evaluate_once(objects, fields=F.sort_array(F.concat(of_snapshot, of_alerts)))
-        .select("fields", F.posexplode("fields").alias("place", "entry"))
-        .select("entry.*", is_first_in_line.alias("is_first"))
+        .select(F.inline(F.transform("fields", mark_first)))
         .groupBy("level", "field", "kind")
         .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("lines"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from roadbeat.functions import ColumnOrName, as_column
-from roadbeat.session import core_count, session_setting, shuffle_width
+from roadbeat.session import core_count, session_setting
 from roadbeat.sources.filesystem import Location
 
 _SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
@@ -38,7 +38,7 @@ def arrange_in_folders(rows: DataFrame, folders: Sequence[str], order: Sequence[
     partitions = folder_columns(folders)
     return (
         rows.withColumns(dict(zip(partitions, map(folder_name, folders))))
-        .repartitionByRange(shuffle_width(rows.sparkSession), *partitions, *order)
+        .repartitionByRange(*partitions, *order)
         .sortWithinPartitions(*partitions, *order)
     )
 
@@ -48,7 +48,9 @@ def append_to_folders(arranged: DataFrame, path: str, folders: Sequence[str]) ->
     # Jobs stage their files by attempt number. With a number of its own, this job cannot
     # commit the files that a killed one left behind, which would store their rows twice.
     writer = arranged.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
-    writer.mode("append").partitionBy(*folder_columns(folders)).parquet(path)
+    # Opening files is slow, so even a few rows are worth all cores if they go into many folders.
+    with session_setting(arranged.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k"):
+        writer.mode("append").partitionBy(*folder_columns(folders)).parquet(path)
 
 
 def read_folders(

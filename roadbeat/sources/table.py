@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from roadbeat.operators.relational import first_per_key, matching, union_all, without_keys
 from roadbeat.sources.filesystem import Location
-from roadbeat.sources.folders import arrange_in_folders, folder_columns, read_folders
+from roadbeat.sources.folders import append_to_folders, arrange_in_folders, read_folders
 
 # An upserted row with this column set to true removes its key from the table.
 DELETED = "deleted"
@@ -47,14 +47,18 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored. A table without a `key` is a log: rows are only ever added."""
+    """How a table is stored. A table without a `key` is a log: rows are only ever added.
+
+    A table `is_sparse` if it gets a few rows from each of many tasks. They are then gathered into few files.
+    """
 
     key: tuple[str, ...] = ()
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    is_sparse: bool = False
 
 
-LOG = Layout()
+LOG = Layout(is_sparse=True)
 
 
 @dataclass(frozen=True)
@@ -176,13 +180,16 @@ class Table:
 
     def _write_part(self, rows: DataFrame) -> str:
         folders, order = self.layout.folders, self.layout.order
-        if folders:
-            rows = arrange_in_folders(rows, folders, order)
-        elif order:
-            rows = rows.sortWithinPartitions(*order)
         part = _PART_PREFIX + uuid.uuid4().hex
         location = self._root / part
-        rows.write.partitionBy(*folder_columns(folders)).parquet(location.path)
+        if folders:
+            append_to_folders(arrange_in_folders(rows, folders, order), location.path, folders)
+        elif order:
+            rows.sortWithinPartitions(*order).write.parquet(location.path)
+        elif self.layout.is_sparse:
+            rows.hint("rebalance").write.parquet(location.path)
+        else:
+            rows.write.parquet(location.path)
         self._own_files[part] = location
         return part
 

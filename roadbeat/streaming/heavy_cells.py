@@ -20,7 +20,7 @@ class HeavyCells(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, min_share: float = 0.002):
         super().__init__(spark, folder)
-        self.summary = self.table("summary", Layout(key=CELL))
+        self.summary = self.table("summary", Layout(key=CELL, is_sparse=True))
         self._min_share = min_share
         self._counters = math.ceil(4 / min_share)
 
@@ -38,7 +38,7 @@ class HeavyCells(StreamJob):
             if cells > self._counters:
                 excess = merged.orderBy(F.desc("counter")).limit(self._counters + 1).agg(F.min("counter")).first()[0]
             kept = merged.select(*CELL, (F.col("counter") - excess).alias("counter")).where(F.col("counter") > 0)
-            self.summary.replace(kept.hint("rebalance"), batch, total=self._total() + new)
+            self.summary.replace(kept, batch, total=self._total() + new)
 
     def result(self) -> DataFrame:
         """The heavy cells with their estimated sightings, and the exact total of all cells."""

@@ -19,16 +19,24 @@ from roadbeat.streaming.job import StreamJob
 class CleanAlerts(StreamJob):
     """Merges a stream of archived snapshots into a cleaned table, which a batch run may have begun."""
 
-    def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, alerts_path: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        cities: DataFrame,
+        alerts_path: str | None = None,
+        daylight_saving: bool = False,
+    ):
         super().__init__(spark, folder)
         self.alerts = cleaned_table(spark, alerts_path or f"{folder}/alerts")
         self.quarantine = self.table("quarantine")
         self._cities = cities
+        self._daylight_saving = daylight_saving
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Upsert the batch's new alerts, and the sightings that beat a stored one."""
         self.quarantine.append(rejected_sightings(rows, self._cities), batch)
-        alerts = clean_alerts(rows, self._cities)
+        alerts = clean_alerts(rows, self._cities, self._daylight_saving)
         if self.alerts.exists():
             compare = ["seen_at", "subtype", "numofthumbsup"]
             alerts = earlier_than_stored(alerts, self.alerts.read(), compare).drop("replaced")

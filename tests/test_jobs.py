@@ -135,7 +135,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir
     counts = upsert_serving_table(stored, str(tmp_path), "date_and_type")
 
     def merge(new):
-        cleaning_jobs.merge_snapshots(new, cities, alerts_path, str(tmp_path / "quarantine"), counts)
+        cleaning_jobs.merge_snapshots(new, cities, alerts_path, str(tmp_path / "quarantine"), counts=counts)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         stop_after(patch, cleaning_jobs, "refresh_counts")
