@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from roadbeat.jobs.serving import refresh_counts
-from roadbeat.operators.cleaning import clean_alerts, rejected_sightings
+from roadbeat.operators.cleaning import sift_snapshots
 from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.merging import earlier_than_stored
 from roadbeat.sources.stores import cleaned_table, write_alerts
@@ -13,15 +13,16 @@ from roadbeat.sources.table import Table
 def clean_history(
     snapshots: DataFrame, cities: DataFrame, alerts_path: str, quarantine_path: str, daylight_saving: bool = False
 ) -> Table:
-    """Clean archived snapshots into a new table, and quarantine what is unusable.
+    """Clean archived snapshots into a new table, and quarantine each unusable snapshot or alert once.
 
     Raises `FileExistsError`, before any work is done, if there is a table at `alerts_path`.
     """
     spark = snapshots.sparkSession
     table = cleaned_table(spark, alerts_path)
     table.require_absent()
-    Table(spark, quarantine_path).replace(rejected_sightings(snapshots, cities))
-    write_alerts(clean_alerts(snapshots, cities, daylight_saving), alerts_path)
+    alerts, rejects = sift_snapshots(snapshots, cities, daylight_saving)
+    Table(spark, quarantine_path).replace(rejects)
+    write_alerts(alerts, alerts_path)
     return table
 
 
@@ -40,9 +41,9 @@ def merge_snapshots(
     """
     spark = snapshots.sparkSession
     table = cleaned_table(spark, alerts_path)
-    candidates = clean_alerts(snapshots, cities, daylight_saving)
+    candidates, rejects = sift_snapshots(snapshots, cities, daylight_saving)
     with table.staging(earlier_than_stored(candidates, table.read(), ["seen_at", "time_stamp"])) as changed:
-        Table(spark, quarantine_path).append(rejected_sightings(snapshots, cities))
+        Table(spark, quarantine_path).append(rejects)
         if counts is not None:
             _follow_merge(changed, table, counts)
     return changed

@@ -14,7 +14,6 @@ from roadbeat.sources.archive import MessageArchive
 from roadbeat.sources.filesystem import Location
 from roadbeat.sources.stores import cleaned_table, serving_table
 from roadbeat.sources.topics import FolderTopics
-from roadbeat.workspace import cached
 
 _log = logging.getLogger(__name__)
 
@@ -74,8 +73,8 @@ class HistoryRun:
 
     def _clean(self) -> None:
         if not self.alerts.exists():
-            with cached(self.archive.snapshots()) as snapshots:
-                clean_history(snapshots, self._cities, f"{self._folder}/alerts", f"{self._folder}/quarantine/alerts")
+            paths = f"{self._folder}/alerts", f"{self._folder}/quarantine/alerts"
+            clean_history(self.archive.snapshots(), self._cities, *paths)
 
     def _load(self, name: str) -> None:
         upsert_serving_table(self.alerts.read(), f"{self._folder}/serving", name)

@@ -11,9 +11,11 @@ from roadbeat.functions.numbers import cast_numerics, finite
 from roadbeat.operators.cities import attach_time_zone, with_local_date
 from roadbeat.operators.relational import evaluate_once, first_per_key, union_all
 from roadbeat.schemas import ALERT_KEY, SNAPSHOT_COLUMNS
+from roadbeat.workspace import materialise
 
 SIGHTING_COLUMNS = (*ALERT_KEY, "subtype", "numofthumbsup", "seen_at")
 CLEANED_COLUMNS = (*SIGHTING_COLUMNS, "time_stamp", "datetime", "weekday")
+REJECT_COLUMNS = ("city", "archive_hour", "time_stamp", "position", "reason", "alert", "rejected_list")
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -66,19 +68,12 @@ def check_alerts(snapshots: DataFrame) -> DataFrame:
 
 def usable_sightings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """The sightings that cleaning accepts: a known city, a plausible time, a type and a point."""
-    checked = check_alerts(_with_fault(snapshots, cities))
-    return checked.where(F.col("reason").isNull()).select(*SIGHTING_COLUMNS)
+    return _check_archive(snapshots, cities).where(F.col("reason").isNull()).select(*SIGHTING_COLUMNS)
 
 
 def rejected_sightings(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     """Every snapshot or alert that cleaning rejects, with the reason and the original values."""
-    checked = _with_fault(snapshots, cities)
-    checked = checked.withColumn("rejected_list", F.when(F.col("fault").isNotNull(), F.col("alerts")))
-    return (
-        check_alerts(checked)
-        .where(F.col("reason").isNotNull())
-        .select("city", "archive_hour", "time_stamp", "position", "reason", "alert", "rejected_list")
-    )
+    return _check_archive(snapshots, cities).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def survival_order(time: str = "seen_at") -> list[Column]:
@@ -119,6 +114,20 @@ def clean_alerts(snapshots: DataFrame, cities: DataFrame, daylight_saving: bool
     return with_local_time(dedupe_alerts(usable_sightings(snapshots, cities)), cities, daylight_saving)
 
 
+def sift_snapshots(
+    snapshots: DataFrame, cities: DataFrame, daylight_saving: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `clean_alerts` and the distinct rows of `rejected_sightings`, from one scan of the archive.
+
+    A reject goes through the deduplication as a key of its own, and the far smaller outcome is stored.
+    """
+    reject = F.when(F.col("reason").isNotNull(), F.struct(*REJECT_COLUMNS))
+    checked = _check_archive(snapshots, cities).select(*SIGHTING_COLUMNS, reject.alias("reject"))
+    sifted = materialise(dedupe_alerts(checked, (*ALERT_KEY, "reject")))
+    is_alert = F.col("reject.reason").isNull()
+    return with_local_time(sifted.where(is_alert), cities, daylight_saving), sifted.where(~is_alert).select("reject.*")
+
+
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """One copy of every snapshot, under the first hour it was archived in. Nothing is validated."""
     copies = snapshots.groupBy("time_stamp", "city", "alerts")
@@ -141,14 +150,15 @@ def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _with_fault(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
+def _check_archive(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("utc_offset_s").isNull(), "unknown_city")
         .when(F.col("seen_at").isNull(), "bad_time")
         .when(F.col("alerts").isNull(), "no_alerts")
     )
     zoned = attach_time_zone(snapshots, cities, "left")
-    return zoned.withColumn("seen_at", poll_second("time_stamp")).withColumn("fault", fault)
+    marked = zoned.withColumn("seen_at", poll_second("time_stamp")).withColumn("fault", fault)
+    return check_alerts(marked.withColumn("rejected_list", F.when(F.col("fault").isNotNull(), F.col("alerts"))))
 
 
 def _alert_fields() -> dict[str, Column]:

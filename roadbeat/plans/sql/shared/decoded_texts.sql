@@ -6,7 +6,10 @@ WITH texts AS (
     UNION ALL BY NAME
     SELECT 'topics' AS source, topic, msg_offset, arrived_at, payload AS text FROM topic_messages
 ), objects AS (
-    SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text::JSON END AS doc FROM texts
+    -- DuckDB also takes a bare NaN or Infinity and a trailing comma, none of which is JSON.
+    SELECT *, regexp_matches(regexp_replace(text, '"(\\.|[^"\\])*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]') AS is_lax,
+        CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') AND NOT is_lax THEN text::JSON END AS doc
+    FROM texts
 )
 SELECT *, epoch_us(arrived_at) // 1000000 AS arrived,
     CASE WHEN json_type(doc, '$.city') = 'VARCHAR' THEN doc ->> '$.city' END AS city,

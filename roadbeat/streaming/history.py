@@ -7,7 +7,7 @@ alerts. Nothing is cleaned or counted again, and only the rows that change are w
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.jobs.serving import refresh_counts
-from roadbeat.operators.cleaning import clean_alerts, first_local_times, rejected_sightings, usable
+from roadbeat.operators.cleaning import first_local_times, sift_snapshots, usable
 from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.merging import earlier_than_stored
 from roadbeat.schemas import ALERT_KEY
@@ -35,8 +35,8 @@ class CleanAlerts(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Upsert the batch's new alerts, and the sightings that beat a stored one."""
-        self.quarantine.append(rejected_sightings(rows, self._cities), batch)
-        alerts = clean_alerts(rows, self._cities, self._daylight_saving)
+        alerts, rejects = sift_snapshots(rows, self._cities, self._daylight_saving)
+        self.quarantine.append(rejects, batch)
         if self.alerts.exists():
             compare = ["seen_at", "subtype", "numofthumbsup"]
             alerts = earlier_than_stored(alerts, self.alerts.read(), compare).drop("replaced")

@@ -34,8 +34,9 @@ VOTES = [0, 0, 1, 1, 2, 7, None, -1, 65535, 2**31 - 1, -(2**31)]
 POINTS = [
     *[(41.2, -74.9)] * 8,
     *((41.2000001, -74.9), (41.2005, -74.9005), (41.203, -74.9), (41.29, -74.81), (34.3, -111.2)),
-    *((0.0, 0.0), (52.0, 180.0), (52.0, -179.9999), (90.0, 10.0), (89.9999, -170.0), (-85.0, -180.0)),
-    *((-74.9, 41.2), (-111.2, 34.3), (41.2, 285.1), (NAN, -74.9)),
+    *((0.0, 0.0), (-0.0, 0.0), (-1e-60, 0.0)),
+    *((52.0, 180.0), (52.0, -179.9999), (90.0, 10.0), (89.9999, -170.0), (-85.0, -180.0)),
+    *((-74.9, 41.2), (-111.2, 34.3), (41.2, 285.1), (1e30, float("-inf")), (NAN, -74.9)),
 ]
 
 # UTC midnight, local midnight, the start of daylight saving, the live instant, and the ends of time.
@@ -112,6 +113,8 @@ def _stored_alerts(rng):
             point = (rng.gauss(lat, spread), (rng.gauss(lng, spread) + 180) % 360 - 180)
             time = rng.choice([1707696000 + rng.randrange(35 * 86400), 1709594000 + 60 * rng.randrange(90)])
             alerts[city, rng.choice(TYPES[:11]), *point] = time
+    # A building site that opens in the last week.
+    alerts |= {("port_averlin", "HAZARD", 41.5 + n / 10**5, -74.5): 1710400000 + n for n in range(8)}
     return [stored_alert(*key, time, rng.choice(SUBTYPES), rng.choice(VOTES)) for key, time in alerts.items()]
 
 

@@ -12,6 +12,7 @@ from roadbeat.jobs import cleaning as cleaning_jobs
 from roadbeat.jobs.history import HistoryRun
 from roadbeat.jobs.ingest import compact_archive
 from roadbeat.jobs.serving import upsert_serving_table
+from roadbeat.operators.cleaning import rejected_sightings
 from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.decoding import tag_city
 from roadbeat.operators.merging import with_true_time
@@ -109,7 +110,8 @@ def test_the_cleaned_table_is_filed_by_city_in_time_order_and_never_overwritten(
     assert len(times) > 20 and times == sorted(times)
 
     rejected = Table(spark, str(tmp_path / "quarantine")).read()
-    assert_matches_sql(rejected.drop("alert", "rejected_list"), odd_dir, "quarantine_snapshots")
+    snapshots, cities = read_tables(spark, str(odd_dir), "archived_snapshots", "cities")
+    assert_same_frames(rejected, rejected_sightings(snapshots, cities).distinct())
     assert "unknown" in {row.latitude for row in rejected.select("alert.latitude").collect()}
     with pytest.raises(FileExistsError):
         cleaning.clean_alert_history(spark, str(odd_dir), str(tmp_path))

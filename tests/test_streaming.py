@@ -77,11 +77,11 @@ def test_a_followed_stream_takes_files_as_they_come(spark, odd_tables, odd_dir,
     assert_matches_sql(job.result(), odd_dir, "stream_live_table")
 
 
-def test_the_cleaning_stream_quarantines_what_the_batch_job_does(spark, odd_dir, tmp_path):
+def test_the_cleaning_stream_quarantines_every_distinct_reject(spark, odd_dir, tmp_path):
     snapshots, cities = read_tables(spark, str(odd_dir), "archived_snapshots", "cities")
     job = CleanAlerts(spark, str(tmp_path), cities)
     job.catch_up(stream_table(spark, str(odd_dir), "archived_snapshots"))
-    assert_same_frames(job.quarantine.read(), rejected_sightings(snapshots, cities))
+    assert_same_frames(job.quarantine.read(), rejected_sightings(snapshots, cities).distinct())
 
 
 def feed(job, schema, *batches):
