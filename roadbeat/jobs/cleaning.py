@@ -7,7 +7,7 @@ from roadbeat.operators.cleaning import sift_snapshots
 from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.merging import earlier_than_stored
 from roadbeat.sources.stores import cleaned_table, write_alerts
-from roadbeat.sources.table import Table
+from roadbeat.sources.table import Batch, Table
 
 
 def clean_history(
@@ -15,13 +15,13 @@ def clean_history(
 ) -> Table:
     """Clean archived snapshots into a new table, and quarantine each unusable snapshot or alert once.
 
-    Raises `FileExistsError`, before any work is done, if there is a table at `alerts_path`.
+    Raises `FileExistsError`, before any work is done, if `alerts_path` is in use.
     """
     spark = snapshots.sparkSession
     table = cleaned_table(spark, alerts_path)
     table.require_absent()
     alerts, rejects = sift_snapshots(snapshots, cities, daylight_saving)
-    Table(spark, quarantine_path).replace(rejects)
+    Table(spark, quarantine_path).append(rejects)
     write_alerts(alerts, alerts_path)
     return table
 
@@ -50,9 +50,10 @@ def merge_snapshots(
 
 
 def _follow_merge(changed: DataFrame, alerts: Table, counts: Table) -> None:
-    if counts.holds(alerts.next_change()):
+    merge = Batch("merge", alerts.version())
+    if counts.holds(merge):
         # A merge was stopped after it had moved the counts, and it may have had other snapshots.
         counts.replace(count_by_type(alerts.read()))
         refresh_counts(changed, counts)
     else:
-        refresh_counts(changed, counts, alerts.next_change())
+        refresh_counts(changed, counts, merge)

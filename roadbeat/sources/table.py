@@ -98,9 +98,9 @@ class Table:
         """The figures that the writer stored with the current version, such as its clock."""
         return self._current().notes
 
-    def next_change(self) -> Batch:
-        """Names this table's next change, so that a table derived from it can follow that change once."""
-        return Batch(self._root.path, self._current().number + 1)
+    def version(self) -> int:
+        """The number of the current version. It rises with every write."""
+        return self._current().number
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether `batch` has been written to this table already."""
