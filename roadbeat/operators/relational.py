@@ -47,10 +47,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("place_in_key", place).where(F.col("place_in_key") == 1).drop("place_in_key")
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join in which the other side may have a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate would lend the join its own partitioning, so its rows are dealt out once more.
+    """
+    return summary.hint("rebalance")
+
+
 def with_totals(rows: DataFrame, group: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group in one task."""
     summed = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(summed, list(group))
+    return rows.join(splittable(summed), list(group))
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
