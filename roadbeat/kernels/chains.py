@@ -12,19 +12,23 @@ def roots_in_block(block: pa.Table, level: int) -> pa.Table:
     nodes, src, dst = _numbered_edges(block)
     # All blocks prefer the same roots, in an order that is drawn anew on each level. Whatever the
     # shape of the graph, a steady share of its nodes then drops out from one level to the next.
-    hashes = pd.util.hash_pandas_object(pa.Table.from_struct_array(nodes).to_pandas(), index=False).to_numpy()
+    hashes = pd.util.hash_pandas_object(pa.table({"node": nodes}).flatten().to_pandas(), index=False).to_numpy()
     preferred = np.argsort(pd.util.hash_array(hashes ^ np.uint64(level)), kind="stable")
     standing = np.argsort(preferred)
+    root = unite(np.arange(len(nodes)), standing[src], standing[dst])
+    return pa.table({"member": nodes, "root": nodes.take(preferred[root[standing]])})
+
 
-    root = np.arange(len(nodes))
-    src, dst = standing[src], standing[dst]
+def unite(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Given the least node connected to each node, the same after adding edges from `src` to `dst`."""
+    root, src, dst = root.copy(), root[src], root[dst]
     while len(src):
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
         while not np.array_equal(root[root], root):
             root = root[root]
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
-    return pa.table({"member": nodes, "root": nodes.take(preferred[root[standing]])})
+    return root
 
 
 def spread_in_block(block: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Following chains of any length in a graph of (`src`, `dst`) edges whose nodes are structs.
+"""Following chains of any length in a graph of (`src`, `dst`) edges whose nodes are numbers or structs.
 
 One Spark job per step would take as many jobs as the longest chain has links. Instead the edges are
 cut into blocks of neighbouring nodes, every task follows the chains within its block in numpy, and
@@ -9,23 +9,33 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadbeat.kernels.chains import roots_in_block, spread_in_block
+from roadbeat.session import shuffle_width
 from roadbeat.workspace import materialise
 
-# The edges that a task is meant to get. It never holds much more than twice as many in memory.
+# The most edges that a task is meant to get. It never holds much more than twice as many in memory.
 BLOCK_EDGES = 500_000
 
+# The least number of tasks falls by this factor from one level to the next, as in a tree of merges.
+_FAN_IN = 16
+
+
+def components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Every node of an edge as a `member`, with one `root` for all nodes that are connected."""
+    edges = materialise(edges.select("src", "dst"))
+    return _components(edges, edges.count(), shuffle_width(edges.sparkSession), block_edges, level=0)
+
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Add `component`: one node that stands for all nodes connected to the row's `node`.
 
     Which node that is has no meaning. A node without edges stands for itself.
     """
-    return _relabel(rows, node, _components(edges, block_edges, level=0))
+    return _relabel(rows, node, components(edges, block_edges))
 
 
 def spread_origins(seeds: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -36,26 +46,30 @@ def spread_origins(seeds: DataFrame, edges: DataFrame, block_edges: int = BLOCK_
     """
     loops = seeds.select(F.col("node").alias("src"), F.col("node").alias("dst"), "hops", "origin")
     rows = loops.unionByName(edges.select("src", "dst"), allowMissingColumns=True)
-    return _map_blocks(rows, rows.count(), block_edges, spread_in_block, seeds.select("node", "hops", "origin").schema)
+    blocks = max(1, math.ceil(rows.count() / block_edges))
+    return _map_blocks(rows, blocks, block_edges, spread_in_block, seeds.select("node", "hops", "origin").schema)
 
 
-def _components(edges: DataFrame, block_edges: int, level: int) -> DataFrame:
-    """The `root` of every `member` of an edge.
+def _components(edges: DataFrame, size: int, tasks: int, block_edges: int, level: int) -> DataFrame:
+    """The `root` of every `member` of `size` edges, found in `tasks` blocks or more.
 
     Each block shrinks its connected nodes to one root. A node that lies in several blocks ties their
-    roots together, and these ties are a much smaller graph that is solved in the same way.
+    roots together. These ties are a much smaller graph, solved in the same way until none remain.
     """
-    edges = materialise(edges.select("src", "dst"))
-    size = edges.count()
+    blocks = max(tasks, math.ceil(size / block_edges))
     schema = edges.toDF("member", "root").schema
-    local = materialise(_map_blocks(edges, size, block_edges, lambda block: roots_in_block(block, level), schema))
-    if size <= block_edges:
-        return local
-    chosen = local.groupBy("member").agg(F.min("root").alias("chosen"))
-    ties = local.join(chosen, "member").where(F.col("root") != F.col("chosen")).select("root", "chosen").distinct()
-    tied_roots = _components(ties.toDF("src", "dst"), block_edges, level + 1)
-    labelled = _relabel(chosen.withColumnRenamed("member", "node"), "chosen", tied_roots)
-    return materialise(labelled.select("node", "component").toDF("member", "root"))
+    local = _map_blocks(edges, blocks, block_edges, lambda block: roots_in_block(block, level), schema)
+    # Even a hub has only one row per block, so this window is small.
+    by_member = Window.partitionBy("member").orderBy("root")
+    ranked = local.withColumns({"chosen": F.first("root").over(by_member), "place": F.row_number().over(by_member)})
+    ranked = materialise(ranked)
+    chosen = ranked.where(F.col("place") == 1).select(F.col("member").alias("node"), "chosen")
+
+    ties = ranked.where(F.col("root") != F.col("chosen")).select("root", "chosen").distinct().toDF("src", "dst")
+    if not (tie_count := ties.count()):
+        return chosen.toDF("member", "root")
+    tied_roots = _components(ties, tie_count, math.ceil(tasks / _FAN_IN), block_edges, level + 1)
+    return _relabel(chosen, "chosen", tied_roots).select("node", "component").toDF("member", "root")
 
 
 def _relabel(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
@@ -64,7 +78,7 @@ def _relabel(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
 
 
 def _map_blocks(
-    edges: DataFrame, size: int, block_edges: int, solve: Callable[[pa.Table], pa.Table], schema: StructType
+    edges: DataFrame, blocks: int, block_edges: int, solve: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """Apply `solve` to blocks of edges. Ranges keep neighbours together, yet split the edges of a hub."""
 
@@ -78,5 +92,5 @@ def _map_blocks(
         if held:
             yield from solve(pa.Table.from_batches(held)).to_batches()
 
-    blocks = edges.repartitionByRange(max(1, math.ceil(size / block_edges)), "src", "dst")
-    return blocks.mapInArrow(solve_blocks, schema.toNullable())
+    ranges = edges.repartitionByRange(blocks, "src", "dst") if blocks > 1 else edges.repartition(1)
+    return ranges.mapInArrow(solve_blocks, schema.toNullable())
