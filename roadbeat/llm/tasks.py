@@ -81,6 +81,8 @@ class ChunkMemo:
         """The results of all chunks as one array of bytes, and the offsets of the texts in it."""
         data, text_offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(lengths_of(texts))
         is_cut = np.append(self._find_starts(data), True)
+        # What follows a text's last byte belongs to the next text, and is no reason to cut there.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
