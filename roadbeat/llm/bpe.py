@@ -20,7 +20,6 @@ from roadbeat.llm.transducer import MergeTransducer
 from roadbeat.llm.vocabulary import SPLIT_PATTERN, read_ranks, sure_piece_starts
 
 _TOKEN_IDS = pa.list_(pa.int32())
-_ROUND_TRIP = pa.struct([("token_ids", _TOKEN_IDS), ("decoded", pa.string())])
 
 _IDS_PER_BLOCK = 1 << 20
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
@@ -56,17 +55,17 @@ def decode_tokens(rows: DataFrame, ranks_path: str | Path) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-def encode_and_decode(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
-    """`encode_texts` and then `decode_tokens`, in one visit to Python."""
-    tokens = read_ranks(ranks_path)
+def encode_and_decode(docs: DataFrame, ranks_path: str | Path, decoded: str = "decoded") -> DataFrame:
+    """`encode_texts` and then `decode_tokens` into the column `decoded`, in one visit to Python."""
+    tokens, both = read_ranks(ranks_path), pa.struct([("token_ids", _TOKEN_IDS), (decoded, pa.string())])
     coders = once_per_worker(docs.sparkSession, lambda tokens: (_encoder(tokens), _ListDecoder(tokens)), tokens)
 
     def round_trip(texts: list[bytes]) -> pa.Array:
         encode, decode = coders()
         token_ids = encode(texts)
-        return pa.StructArray.from_arrays([token_ids, decode(token_ids)], type=_ROUND_TRIP)
+        return pa.StructArray.from_arrays([token_ids, decode(token_ids)], type=both)
 
-    return with_fields(docs, map_texts(round_trip, _ROUND_TRIP, "text"))
+    return with_fields(docs, map_texts(round_trip, both, "text"))
 
 
 def _encoder(tokens: list[bytes]) -> Callable[[list[bytes]], pa.ListArray]:

@@ -23,6 +23,11 @@ class MergeTransducer:
         self._most_moves = most_moves
         self._forget()
 
+    @property
+    def state_count(self) -> int:
+        """How many states have been made."""
+        return len(self._states)
+
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece of text."""
         if piece in self._ids:
