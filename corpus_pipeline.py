@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.bpe import encode_and_decode
 from roadbeat.llm.decontamination import drop_contaminated
+from roadbeat.llm.frames import spare_name
 from roadbeat.llm.language import keep_identified, train_language_model
 from roadbeat.llm.lines import without_repeated_lines
 from roadbeat.llm.minhash import drop_near_duplicates
@@ -40,9 +41,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, their number `n_tokens`, and `round_trip`: whether they decode to the text again."""
-    encoded = encode_and_decode(docs, tokenizer_file(BYTE_BPE_RANKS))
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop("decoded")
+    decoded = spare_name(docs, "decoded")
+    encoded = encode_and_decode(docs, tokenizer_file(BYTE_BPE_RANKS), decoded)
+    round_trip = F.col(decoded) == F.coalesce("text", F.lit(""))
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip}).drop(decoded)
 
 
 STAGES = [
