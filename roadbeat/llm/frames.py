@@ -7,6 +7,9 @@ from roadbeat.operators.relational import top_per_group
 
 _LOTS = 1 << 52
 
+# A sieve has at most this many rows of 64 bits, so it can always be broadcast.
+_SIEVE_WORDS = 1 << 20
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name like `name` that no column of `rows` has, for a column that is dropped again."""
@@ -30,6 +33,19 @@ def join_findings(rows: DataFrame, findings: DataFrame, **key: Column) -> tuple[
     return rows.join(packed, [value == F.col(name)[column] for column, value in key.items()], "left"), name
 
 
+def with_id_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is in `wanted`.
+
+    A sieve of fixed size, with one bit set for each wanted id, drops most other documents before their
+    texts are shuffled. The join after it is exact, so a sieve that is too full costs only time.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(_SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = docs.join(F.broadcast(sieve), (word == sieve.word) & (sieve.bits.bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(wanted, "doc_id", "left_semi")
+
+
 def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """At most `limit` rows of every `label`, drawn by a hash of `doc_id`. A smaller class is taken whole.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import hash_in_order, hash_words, lengths_of, offsets_of, run_starts, scramble, windows_of
 from roadbeat.llm.clusters import smallest_reachable, with_component_id
-from roadbeat.llm.frames import join_findings
+from roadbeat.llm.frames import join_findings, with_id_among
 from roadbeat.llm.tasks import map_texts, utf8
 from roadbeat.operators.relational import splittable
 from roadbeat.workspace import materialise
@@ -60,7 +60,7 @@ def near_duplicate_groups(
 
     stars = materialise(_stars(originals))
     wanted = stars.select(F.explode(F.array("centre", "leaf")).alias("doc_id")).distinct()
-    candidates = materialise(texts.join(wanted, "doc_id", "left_semi").distinct())
+    candidates = materialise(with_id_among(texts, wanted).distinct())
     groups = smallest_reachable(_confirmed(stars, candidates, shingle_words, min_percent))
     more = materialise(_links_between_leaves(stars, groups, candidates, shingle_words, min_percent, block_bytes))
 
