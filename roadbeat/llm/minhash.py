@@ -26,7 +26,7 @@ from roadbeat.operators.relational import splittable
 from roadbeat.workspace import materialise
 
 # The text on each side of a block in which leaves are compared.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("content", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 _LINKS = "src long, dst long"
@@ -185,9 +185,9 @@ def _links_between_leaves(
         "text",
         (is_stray & (F.col("meeting")[0] == own("stray_blocks"))).alias("is_stray"),
     )
-    return dealt.groupBy("centre", "meeting").applyInArrow(
-        lambda block: _link_strays(block, shingle_words, min_percent), _LINKS
-    )
+    # Without a shuffle of their own, all meetings of a star would stay in the task that joined it.
+    blocks = dealt.repartition("centre", "meeting").groupBy("centre", "meeting")
+    return blocks.applyInArrow(lambda block: _link_strays(block, shingle_words, min_percent), _LINKS)
 
 
 def _link_strays(block: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:
