@@ -1,4 +1,4 @@
-"""How jams spread from accidents: a breadth-first search over alerts that follow each other closely."""
+"""How jams spread from accidents: shortest paths over alerts that follow each other closely."""
 
 import itertools
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.operators.graph import BLOCK_EDGES, spread_origins
 from roadbeat.operators.incidents import PLACE, of_type
-from roadbeat.operators.proximity import Measure, Neighbourhood, Reach
+from roadbeat.operators.proximity import Measure, Reach, cube_of, summarise_near
 from roadbeat.operators.relational import first_per_key
 from roadbeat.workspace import materialise
 
@@ -20,26 +20,28 @@ _ORIGIN = ("time_stamp", "lat", "lng")
 def jam_cascades(alerts: DataFrame, reach: Reach = CASCADE_STEP, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every jam that a chain of ever later jams ties to an accident, with the fewest `hops` and that origin.
 
-    Each pass takes one exact step from whatever changed in the last, and stops if that improves
-    nothing. It then runs ahead along the stored links, so that long chains take few passes.
+    A jam in a crowd has too many causes to store, so every jam keeps links to only its likeliest ones.
+    Each pass runs ahead along these links for any number of hops. It then takes one exact step, over all
+    causes, from whatever has changed, and the search ends when that improves nothing.
     """
     node = F.struct("city", *_ORIGIN, (F.col("type") == "JAM").alias("is_jam"))
-    nodes = of_type(alerts, "ACCIDENT", "JAM").select(node.alias("node"))
-    jams, accidents = nodes.where("node.is_jam"), nodes.where(~F.col("node.is_jam"))
-    links = _Links(nodes, jams, reach, block_edges)
+    links = materialise(_likely_links(of_type(alerts, "ACCIDENT", "JAM").select(node.alias("node")), reach))
+    caused_jams = _as_effects(links.select(F.col("dst").alias("node")).distinct(), reach)
 
     origin = F.struct(*(f"node.{name}" for name in _ORIGIN))
-    known = accidents.withColumns({"hops": F.lit(0), "origin": origin, "changed": F.lit(True)})
-    for steps_taken in itertools.count():
-        open_jams = jams.join(known.where(F.col("hops") <= steps_taken), "node", "left_anti")
-        compared = links.step(known.where("changed"), open_jams).join(known, "node", "left")
+    seeds = of_type(alerts, "ACCIDENT").select(node.alias("node")).withColumns({"hops": F.lit(0), "origin": origin})
+    known = seeds.limit(0)
+    for passes in itertools.count():
+        offered = spread_origins(seeds, links, passes, block_edges).withColumn("changed", F.lit(True))
+        both = known.withColumn("changed", F.lit(False)).unionByName(offered)
+        known = materialise(first_per_key(both, ["node"], ["hops", "origin", "changed"]))
+
+        offers = known.where("changed").select("node", F.struct((F.col("hops") + 1).alias("hops"), "origin").alias("offer"))
+        best = summarise_near(caused_jams, _as_causes(offers), reach, ["node"], offer=Measure("least", "near_offer"))
         is_better = F.col("hops").isNull() | (F.col("offer") < F.struct("hops", "origin"))
-        seeds = materialise(compared.where(is_better).select("node", "offer.*"))
+        seeds = materialise(best.join(known, "node", "left").where(is_better).select("node", "offer.*"))
         if seeds.isEmpty():
             break
-        offered = links.run_ahead(seeds).withColumn("changed", F.lit(True))
-        both = known.withColumn("changed", F.lit(False)).unionByName(offered)
-        known = materialise(first_per_key(both, ["node"], ["hops", "origin", "changed"]))
 
     return known.where("node.is_jam").select(
         *(f"node.{name}" for name in PLACE),
@@ -48,34 +50,18 @@ def jam_cascades(alerts: DataFrame, reach: Reach = CASCADE_STEP, block_edges: in
     )
 
 
-class _Links:
-    """Which alert leads to which jam. Links are stored, except in crowds, where there would be too many."""
-
-    def __init__(self, nodes: DataFrame, jams: DataFrame, reach: Reach, block_edges: int):
-        self._reach, self._block_edges = reach, block_edges
-        causes = self._as_causes(nodes)
-        pairs = causes.scattered_pairs(self._as_effects(jams))
-        self._stored = materialise(pairs.select("near_node", "node").toDF("src", "dst"))
-        self._is_complete = not causes.has_crowds
-
-    def step(self, frontier: DataFrame, open_jams: DataFrame) -> DataFrame:
-        """The best `offer` of hops and origin that each open jam gets from the frontier in one step."""
-        offers = frontier.select("node", F.struct((F.col("hops") + 1).alias("hops"), "origin").alias("offer"))
-        if self._is_complete:
-            along_links = self._stored.join(offers, F.col("src") == F.col("node"))
-            return along_links.groupBy(F.col("dst").alias("node")).agg(F.min("offer").alias("offer"))
-        best = Measure("least", "near_offer")
-        return self._as_causes(offers).summarise(self._as_effects(open_jams), ["node"], offer=best)
-
-    def run_ahead(self, seeds: DataFrame) -> DataFrame:
-        """The seeds, and true though perhaps not best offers for the jams that stored links lead to from them."""
-        between_jams = self._stored.where("src.is_jam")
-        return spread_origins(seeds, between_jams, self._block_edges)
-
-    def _as_causes(self, nodes: DataFrame) -> Neighbourhood:
-        place = (f"node.{name}" for name in PLACE)
-        return Neighbourhood(nodes.select("*", *place, F.col("node.time_stamp").alias("at")), self._reach)
-
-    def _as_effects(self, jams: DataFrame) -> DataFrame:
-        time, place = F.col("node.time_stamp"), (f"node.{name}" for name in PLACE)
-        return jams.select("node", *place, (time - self._reach.window_s).alias("since"), (time - 1).alias("until"))
+def _likely_links(nodes: DataFrame, reach: Reach) -> DataFrame:
+    """To each jam, a link from the earliest accident and the earliest jam that lead to it from each small patch."""
+    causes = _as_causes(nodes).withColumn("patch", 2 * cube_of(reach.radius_m / 4) + F.col("node.is_jam").cast("int"))
+    effects = _as_effects(nodes.where("node.is_jam"), reach)
+    earliest = summarise_near(effects, causes, reach, ["node", "near_patch"], src=Measure("least", "near_node"))
+    return earliest.select("src", F.col("node").alias("dst"))
+
+
+def _as_causes(nodes: DataFrame) -> DataFrame:
+    return nodes.select("*", *(f"node.{name}" for name in PLACE), F.col("node.time_stamp").alias("at"))
+
+
+def _as_effects(jams: DataFrame, reach: Reach) -> DataFrame:
+    time, place = F.col("node.time_stamp"), (f"node.{name}" for name in PLACE)
+    return jams.select("node", *place, (time - reach.window_s).alias("since"), (time - 1).alias("until"))

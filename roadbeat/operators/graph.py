@@ -27,7 +27,7 @@ _FAN_IN = 16
 def components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every node of an edge as a `member`, with one `root` for all nodes that are connected."""
     edges = materialise(edges.select("src", "dst"))
-    return _components(edges, edges.count(), shuffle_width(edges.sparkSession), block_edges, level=0)
+    return _components(edges, edges.count(), block_edges, level=0)
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -38,25 +38,26 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, block_edges: in
     return _relabel(rows, node, components(edges, block_edges))
 
 
-def spread_origins(seeds: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def spread_origins(seeds: DataFrame, edges: DataFrame, level: int, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Carry the (`hops`, `origin`) of each seed `node` along directed edges, as far as its block goes.
 
     Every node reached is offered the fewest hops, and among those the least origin, that its block
-    can show. Each offer is a true path, but a shorter one may run through another block.
+    can show. Each offer is a true path, but a shorter one may run through another block. A caller that
+    tries again raises the `level`, and so gets fewer and larger blocks.
     """
     loops = seeds.select(F.col("node").alias("src"), F.col("node").alias("dst"), "hops", "origin")
     rows = loops.unionByName(edges.select("src", "dst"), allowMissingColumns=True)
-    blocks = max(1, math.ceil(rows.count() / block_edges))
+    blocks = _block_count(edges, edges.count(), block_edges, level)
     return _map_blocks(rows, blocks, block_edges, spread_in_block, seeds.select("node", "hops", "origin").schema)
 
 
-def _components(edges: DataFrame, size: int, tasks: int, block_edges: int, level: int) -> DataFrame:
-    """The `root` of every `member` of `size` edges, found in `tasks` blocks or more.
+def _components(edges: DataFrame, size: int, block_edges: int, level: int) -> DataFrame:
+    """The `root` of every `member` of `size` edges.
 
     Each block shrinks its connected nodes to one root. A node that lies in several blocks ties their
     roots together. These ties are a much smaller graph, solved in the same way until none remain.
     """
-    blocks = max(tasks, math.ceil(size / block_edges))
+    blocks = _block_count(edges, size, block_edges, level)
     schema = edges.toDF("member", "root").schema
     local = _map_blocks(edges, blocks, block_edges, lambda block: roots_in_block(block, level), schema)
     # Even a hub has only one row per block, so this window is small.
@@ -68,10 +69,14 @@ def _components(edges: DataFrame, size: int, tasks: int, block_edges: int, level
     ties = ranked.where(F.col("root") != F.col("chosen")).select("root", "chosen").distinct().toDF("src", "dst")
     if not (tie_count := ties.count()):
         return chosen.toDF("member", "root")
-    tied_roots = _components(ties, tie_count, math.ceil(tasks / _FAN_IN), block_edges, level + 1)
+    tied_roots = _components(ties, tie_count, block_edges, level + 1)
     return _relabel(chosen, "chosen", tied_roots).select("node", "component").toDF("member", "root")
 
 
+def _block_count(edges: DataFrame, size: int, block_edges: int, level: int) -> int:
+    return math.ceil(max(shuffle_width(edges.sparkSession) / _FAN_IN**level, size / block_edges, 1))
+
+
 def _relabel(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots, F.col(node) == F.col("member"), "left")
     return joined.withColumn("component", F.coalesce("root", node)).drop("member", "root")

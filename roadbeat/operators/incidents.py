@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import period_of
 from roadbeat.operators.cleaning import located, usable
 from roadbeat.operators.graph import with_component
-from roadbeat.operators.proximity import Measure, Neighbourhood, Reach, cube_of, near_pairs
+from roadbeat.operators.proximity import Measure, Reach, cube_of, near_pairs, summarise_near
 from roadbeat.operators.relational import with_totals
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.workspace import materialise
@@ -30,9 +30,10 @@ def accident_jam_links(alerts: DataFrame, reach: Reach = JAM_AFTER_ACCIDENT) ->
     """Every accident with the number of jams that followed it nearby, the nearest and the first."""
     time = F.col("time_stamp")
     accidents = of_type(alerts, "ACCIDENT").select(*PLACE, time)
-    jams = Neighbourhood(of_type(alerts, "JAM").select(*PLACE, time.alias("at")), reach)
-    followers = jams.summarise(
+    followers = summarise_near(
         accidents.select(*PLACE, time.alias("since"), (time + reach.window_s).alias("until")),
+        of_type(alerts, "JAM").select(*PLACE, time.alias("at")),
+        reach,
         PLACE,
         jams=Measure("count"),
         nearest_m=Measure("nearest"),
@@ -96,13 +97,13 @@ def _with_clique(points: DataFrame, reach: Reach) -> DataFrame:
 def _chain_into_groups(points: DataFrame, reach: Reach) -> DataFrame:
     """Add the `lead` (first by time, then position) and the `members` of each point's chained group.
 
-    The graph joins cliques and not points. A crowd of any size is a few nodes, and two cliques need
-    only one near pair between them, so the search ends with the first that it finds.
+    The graph joins cliques and not points. A crowd of any size is a few nodes, and two cliques are
+    joined if they have any near pair between them.
     """
     filed = _with_clique(points, reach)
     at = F.col("at")
     looking_ahead = filed.withColumns({"since": at, "until": at + reach.window_s})
-    touching = Neighbourhood(filed, reach).summarise(looking_ahead, [*reach.same, "clique", "near_clique"])
+    touching = summarise_near(looking_ahead, filed, reach, [*reach.same, "clique", "near_clique"], pairs=Measure("count"))
 
     def node(clique: str) -> Column:
         return F.struct(*reach.same, f"{clique}.*")

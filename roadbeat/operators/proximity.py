@@ -5,44 +5,47 @@
 target carry the prefix `near_`.
 
 Targets are filed in a grid of cubes and periods, and a probe visits the few cells that its reach
-overlaps. In an ordinary cell a join compares it with every target. A crowded cell, such as a junction
-in a storm, is salted into blocks of bounded size instead. There a tree search takes whole boxes of
-targets at once and returns one pair per result. No join key ever has many rows on both sides.
+overlaps. Within a cell, targets that are close in space and time are packed into boxes, and those into
+blocks. Each knows its extent and a summary of its targets. A probe skips what lies out of its reach,
+takes the summary of what lies wholly within, and opens only what lies on the rim.
+
+Nothing is copied for a crowded cell, so the shuffle grows in proportion to the rows. Such a cell is few
+rows on the targets' side of the join, and adaptive execution splits its probes over tasks.
 """
 
 import functools
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal, NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from roadbeat.functions.clock import period_of
 from roadbeat.functions.geo import EARTH_RADIUS_M, chord_m, distance_m, earth_centred
-from roadbeat.kernels.crowds import CrowdSearch, Measure
-from roadbeat.session import shuffle_width
-from roadbeat.workspace import materialise
+from roadbeat.operators.relational import splittable
 
 _SPACE = ("x", "y", "z")
-_SALTS = ["probe_block", "target_block"]
+_AXES = (*_SPACE, "at")
+
+# Each step moves the upper half of a group of bits to the left, until 15 bits lie four places apart.
+_BIT_SPREADING = ((24, 0x000000FF000000FF), (12, 0x000F000F000F000F), (6, 0x0303030303030303), (3, 0x1111111111111111))
+_STEPS_ACROSS_CELL = 1 << 15
 
 
 @dataclass(frozen=True)
 class Reach:
     """What counts as near: within `radius_m`, equal in the `same` columns, and about `window_s` apart at most.
 
-    Callers derive each probe's exact time range from `window_s`. The last two fields only affect speed: a
-    cell with more than `crowd` targets is crowded, and a task gets about `block` of its probes and targets.
+    Callers derive each probe's exact time range from `window_s`. A box holds up to `fan_out` targets and a
+    block as many boxes, which only affects speed.
     """
 
     radius_m: float
     same: tuple[str, ...] = ("city",)
     window_s: int = 1
-    crowd: int = 256
-    block: int = 50_000
+    fan_out: int = 48
 
     @property
     def cube_m(self) -> float:
@@ -60,60 +63,52 @@ class Reach:
         return ["cube", "period", *self.same]
 
 
-class Neighbourhood:
-    """A set of targets, filed so that probes can ask about them. It runs one job to find the crowds."""
-
-    def __init__(self, targets: DataFrame, reach: Reach):
-        self._reach = reach
-        self._targets = _file_targets(targets, reach)
-        sizes = self._targets.groupBy(*reach.cell).count()
-        self._crowds = materialise(sizes.where(F.col("count") > reach.crowd))
-        self.has_crowds = not self._crowds.isEmpty()
-
-    def scattered_pairs(self, probes: DataFrame) -> DataFrame:
-        """Every probe with each of its near targets outside the crowds: a bounded number per probe."""
-        targets = self._targets.join(self._crowds, self._reach.cell, "left_anti") if self.has_crowds else self._targets
-        return _join_cells(_send_probes(probes, self._reach), targets, self._reach)
-
-    def summarise(self, probes: DataFrame, per: Sequence[str], **measures: Measure) -> DataFrame:
-        """What grouping all near pairs by `per` would give: one row per group, one column per measure.
-
-        `per` may name columns of the probes and `near_` columns of the targets. None may be null.
-        """
-        pairs = self.scattered_pairs(probes).withColumn("weight", F.lit(1).cast("long"))
-        if self.has_crowds:
-            pairs = pairs.unionByName(self._crowded_pairs(probes, per, measures, pairs.schema.toNullable()))
-        if not measures:
-            return pairs.select(*per).distinct()
-        return pairs.groupBy(*per).agg(*(_aggregate(measure).alias(name) for name, measure in measures.items()))
-
-    def _crowded_pairs(
-        self, probes: DataFrame, per: Sequence[str], measures: Mapping[str, Measure], schema: StructType
-    ) -> DataFrame:
-        """The pairs in the crowds that decide the measures."""
-        cell, chord = self._reach.cell, chord_m(self._reach.radius_m)
-        wanted = list(measures.values()) or [Measure("any")]
-        arrow_schema = to_arrow_schema(schema)
-
-        def search(block_probes: pa.Table, block_targets: pa.Table) -> pa.Table:
-            if not len(block_probes) or not len(block_targets):
-                return arrow_schema.empty_table()
-            sides = block_probes.drop_columns(_SALTS), block_targets.drop_columns(_SALTS)
-            pairs = pa.concat_tables(CrowdSearch(*sides, per, chord, measure).deciding_pairs() for measure in wanted)
-            return pairs.select(arrow_schema.names).cast(arrow_schema)
-
-        visitors = materialise(_send_probes(probes, self._reach).join(self._crowds, cell, "left_semi"))
-        needed = F.ceil(F.col("count") / self._reach.block)
-        probe_blocks = visitors.groupBy(*cell).count().select(*cell, needed.alias("probe_blocks"))
-        blocks = materialise(probe_blocks.join(self._crowds.select(*cell, needed.alias("target_blocks")), cell))
-        salted_probes = _salt(visitors, blocks, cell, "probe", "target")
-        salted_targets = _salt(self._targets, blocks, cell, "target", "probe")
-        return salted_probes.cogroup(salted_targets).applyInArrow(search, schema)
+class Measure(NamedTuple):
+    """Something to know about near targets: their number, the least distance, or an extreme of a `near_` column."""
+
+    kind: Literal["count", "nearest", "least", "greatest"]
+    column: str | None = None
+
+    @property
+    def combine(self) -> Callable[[Column], Column]:
+        """The aggregate that turns the values of parts into that of the whole."""
+        return {"count": F.sum, "nearest": F.min, "least": F.min, "greatest": F.max}[self.kind]
+
+    def of_target(self) -> Column:
+        """The summary of a single target. For a distance it is a sample: the place of one of the targets."""
+        if self.kind == "nearest":
+            return F.struct(*(F.col(f"near_{name}").alias(name) for name in (*_SPACE, "lat", "lng")))
+        return F.lit(1).cast("long") if self.kind == "count" else F.col(self.column)
+
+    def for_probe(self, summary: Column) -> Column:
+        """What a summary of near targets contributes to a probe's result."""
+        return distance_m("lat", "lng", summary.lat, summary.lng) if self.kind == "nearest" else summary
+
+
+def summarise_near(
+    probes: DataFrame, targets: DataFrame, reach: Reach, per: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """What grouping all near pairs by `per` would give: one row per group, one column per measure.
+
+    `per` may name columns of the probes and `near_` columns of the targets. None may be null. One
+    measure may be a distance, if `per` names columns of the probes only.
+    """
+    blocks = _pack(_file_targets(targets, reach), reach, [name for name in per if name.startswith("near_")], measures)
+    sample = next((name for name, measure in measures.items() if measure.kind == "nearest"), None)
+    if sample:
+        # A first search looks only into boxes around the probe. No box beyond what it finds has a nearer target.
+        glance = _search(probes.withColumn("bound", F.lit(0.0)), blocks, reach, sample)
+        bounds = glance.groupBy(*per).agg(F.min(_squared_distance(F.col("summary")[sample])).alias("bound"))
+        probes = probes.join(splittable(bounds), list(per))
+    results = (measure.combine(measure.for_probe(F.col("summary")[name])).alias(name) for name, measure in measures.items())
+    return _search(probes, blocks, reach, sample).groupBy(*per).agg(*results)
 
 
 def near_pairs(probes: DataFrame, targets: DataFrame, reach: Reach) -> DataFrame:
     """Every probe with each of its near targets. Only for probes that are known to lie thinly."""
-    return _join_cells(_send_probes(probes, reach), _file_targets(targets, reach), reach)
+    target = {axis: F.col(f"near_{axis}") for axis in _AXES}
+    pairs = _send_probes(probes, reach).join(_file_targets(targets, reach), reach.cell)
+    return pairs.where(_Extent(target, target, reach).is_touched())
 
 
 def cube_of(side_m: float) -> Column:
@@ -152,27 +147,88 @@ def _send_probes(probes: DataFrame, reach: Reach) -> DataFrame:
     return sent.withColumns({"cube": cube, "period": F.explode(periods)}).drop(*indexes)
 
 
-def _join_cells(sent_probes: DataFrame, filed_targets: DataFrame, reach: Reach) -> DataFrame:
-    x, y, z = (F.col(axis) - F.col(f"near_{axis}") for axis in _SPACE)
-    in_time = F.col("near_at").between(F.col("since"), F.col("until"))
-    in_space = x * x + y * y + z * z <= chord_m(reach.radius_m) ** 2
-    return sent_probes.join(filed_targets, reach.cell).where(in_time & in_space)
+def _with_curve_position(filed: DataFrame, reach: Reach) -> DataFrame:
+    """Add `curve`: the place on a Z-shaped curve through the cell, on which near targets mostly lie together."""
+    sides = {**dict.fromkeys(_SPACE, reach.cube_m), "at": reach.period_s}
+    steps = {
+        f"step_{axis}": F.pmod(F.floor(F.col(f"near_{axis}") / side * _STEPS_ACROSS_CELL), F.lit(_STEPS_ACROSS_CELL))
+        for axis, side in sides.items()
+    }
+    filed = filed.withColumns(steps)
+    for shift, mask in _BIT_SPREADING:
+        filed = filed.withColumns({name: F.expr(f"({name} | shiftleft({name}, {shift})) & {mask}") for name in steps})
+    return filed.withColumn("curve", sum(F.shiftleft(name, place) for place, name in enumerate(steps))).drop(*steps)
+
+
+def _pack(filed: DataFrame, reach: Reach, apart: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """One row per block, whose `parts` are boxes, whose `parts` are targets. None mixes values of `apart`."""
+    group = [*reach.cell, *apart]
+    summary = F.struct(*(measure.of_target().alias(name) for name, measure in measures.items()))
+    place = F.struct(*(F.col(f"near_{axis}").alias(axis) for axis in _AXES))
+    points = _with_curve_position(filed, reach).select(*group, "curve", place.alias("low"), summary.alias("summary"))
+    # Ranges split a hot cell over tasks. With all columns in the order, a repeated task numbers its rows alike.
+    ordered = points.repartitionByRange(*points.columns).sortWithinPartitions(*points.columns)
+    box = F.expr(f"monotonically_increasing_id() DIV {reach.fan_out}")
+    numbered = ordered.withColumn("box", box).withColumn("block", F.expr(f"box DIV {reach.fan_out}"))
+
+    def gathered(*fields: str) -> list[Column]:
+        high = "high" if "high" in fields else "low"
+        return [
+            F.struct(*(F.min(f"low.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+            F.struct(*(F.max(f"{high}.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+            F.struct(*(m.combine(f"summary.{name}").alias(name) for name, m in measures.items())).alias("summary"),
+            F.collect_list(F.struct(*fields)).alias("parts"),
+        ]
+
+    boxes = numbered.repartition(*group, "block").groupBy(*group, "block", "box").agg(*gathered("low", "summary"))
+    return boxes.groupBy(*group, "block").agg(*gathered("low", "high", "summary", "parts")).drop("block")
+
+
+def _search(probes: DataFrame, blocks: DataFrame, reach: Reach, sample: str | None) -> DataFrame:
+    """Each probe with rows of `summary` that together stand for each of its near targets exactly once.
+
+    With a `sample`, a box is also opened if it lies within the probe's `bound` and may hold a nearer target.
+    """
+    extent = _Extent(F.col("low"), F.col("high"), reach)
+    must_open = ~extent.is_within()
+    if sample:
+        gap = extent.squared_gap()
+        must_open |= (gap <= F.col("bound")) & (gap < _squared_distance(F.col("summary")[sample]))
 
+    part = F.col("part")
+    found = _send_probes(probes, reach).join(blocks, reach.cell).where(extent.is_touched())
+    for high, fields in ((part.high, ("low", "high", "parts")), (part.low, ())):
+        found = found.withColumn("part", F.explode_outer(F.when(must_open, F.col("parts"))))
+        found = found.where(part.isNull() | _Extent(part.low, high, reach).is_touched())
+        found = found.withColumns({"summary": F.coalesce(part.summary, "summary"), **{name: part[name] for name in fields}})
+    return found
 
-def _salt(rows: DataFrame, blocks: DataFrame, cell: list[str], own: str, other: str) -> GroupedData:
-    """Put each row of a crowded cell into one block of its own side, and send it to every block of the other."""
-    salts = {
-        f"{own}_block": F.pmod(F.xxhash64(*rows.columns), f"{own}_blocks"),
-        f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
-    }
-    salted = rows.join(blocks, cell).withColumns(salts).select(*rows.columns, *_SALTS)
-    # Searching costs far more than the rows weigh, so the tasks must not be merged by size.
-    return salted.repartition(2 * shuffle_width(rows.sparkSession), *cell, *_SALTS).groupBy(*cell, *_SALTS)
 
+def _sum_of_squares(lengths: Sequence[Column]) -> Column:
+    return functools.reduce(operator.add, (F.pow(length, 2) for length in lengths))
+
+
+def _squared_distance(place: Column) -> Column:
+    return _sum_of_squares([F.col(axis) - place[axis] for axis in _SPACE])
+
+
+@dataclass(frozen=True)
+class _Extent:
+    """The least and greatest coordinates of some targets, as a probe sees them."""
+
+    low: Column | Mapping[str, Column]
+    high: Column | Mapping[str, Column]
+    reach: Reach
+
+    def squared_gap(self) -> Column:
+        sides = [F.greatest(self.low[axis] - F.col(axis), F.col(axis) - self.high[axis], F.lit(0.0)) for axis in _SPACE]
+        return _sum_of_squares(sides)
+
+    def is_touched(self) -> Column:
+        in_time = (self.high["at"] >= F.col("since")) & (self.low["at"] <= F.col("until"))
+        return in_time & (self.squared_gap() <= chord_m(self.reach.radius_m) ** 2)
 
-def _aggregate(measure: Measure) -> Column:
-    if measure.kind == "count":
-        return F.sum("weight")
-    if measure.kind == "nearest":
-        return F.min(distance_m("lat", "lng", "near_lat", "near_lng"))
-    return F.min(measure.column) if measure.kind == "least" else F.max(measure.column)
+    def is_within(self) -> Column:
+        in_time = (self.low["at"] >= F.col("since")) & (self.high["at"] <= F.col("until"))
+        sides = [F.greatest(F.col(axis) - self.low[axis], self.high[axis] - F.col(axis)) for axis in _SPACE]
+        return in_time & (_sum_of_squares(sides) <= chord_m(self.reach.radius_m) ** 2)

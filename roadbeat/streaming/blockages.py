@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import LIVE_TTL_S, period_start
 from roadbeat.operators.incidents import PLACE, of_type
 from roadbeat.operators.merging import beside_stored
-from roadbeat.operators.proximity import Measure, Neighbourhood, Reach
+from roadbeat.operators.proximity import Measure, Reach, summarise_near
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.table import Batch, Layout
@@ -58,9 +58,9 @@ class AccidentJamMatches(StreamJob):
         is_jam = F.col("type") == "JAM"
         shown_until = F.col("last_seen") + self._reach.window_s - 1
         accidents = sightings.where(~is_jam).select(*PLACE, "first_seen", shown_until).toDF(*PLACE, "since", "until")
-        jams = Neighbourhood(sightings.where(is_jam).select(*PLACE, F.col("first_seen").alias("at")), self._reach)
+        jams = sightings.where(is_jam).select(*PLACE, F.col("first_seen").alias("at"))
         first, last = Measure("least", "near_at"), Measure("greatest", "near_at")
-        return jams.summarise(accidents, PLACE, first_match=first, last_match=last)
+        return summarise_near(accidents, jams, self._reach, PLACE, first_match=first, last_match=last)
 
     def _widened(self, found: DataFrame) -> DataFrame:
         """The matches in `found` that add to the stored ones, joined up with them."""

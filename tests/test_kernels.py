@@ -1,6 +1,5 @@
-"""The numpy that runs inside tasks, against all pairs. Small whole numbers make ties and exact limits common."""
+"""The numpy that runs inside tasks, against a plain search. Small whole numbers make ties common."""
 
-import collections
 import math
 
 import pyarrow as pa
@@ -8,61 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadbeat.kernels.chains import spread_in_block
-from roadbeat.kernels.crowds import CrowdSearch, Measure
-
-RADIUS, WINDOW = 5, 3
 
 points = st.lists(st.tuples(*[st.integers(0, 9)] * 5), min_size=1, max_size=40)
 many_cases = settings(max_examples=150, deadline=None, database=None)
 
 
-def sides(probes, targets):
-    """Probes and targets as rows, and all their near pairs."""
-    probes = [
-        {"id": n, "x": x, "y": y, "z": z, "since": time, "until": time + WINDOW, "kind": value % 3}
-        for n, (x, y, z, time, value) in enumerate(probes)
-    ]
-    targets = [dict(zip(("near_x", "near_y", "near_z", "near_at", "near_value"), target)) for target in targets]
-    pairs = [probe | target for probe in probes for target in targets]
-    near = [pair for pair in pairs if distance(pair) <= RADIUS and pair["since"] <= pair["near_at"] <= pair["until"]]
-    return pa.Table.from_pylist(probes), pa.Table.from_pylist(targets), near
-
-
-def distance(pair):
-    return math.sqrt(sum((pair[axis] - pair[f"near_{axis}"]) ** 2 for axis in "xyz"))
-
-
-def per_probe(pairs, combine, value):
-    values = collections.defaultdict(list)
-    for pair in pairs:
-        values[pair["id"]].append(value(pair))
-    return {probe: combine(found) for probe, found in values.items()}
-
-
-@many_cases
-@given(points, points)
-def test_deciding_pairs_give_every_measure(probes, targets):
-    probes, targets, near = sides(probes, targets)
-    for measure, combine, value in [
-        (Measure("count"), sum, lambda pair: pair.get("weight", 1)),
-        (Measure("nearest"), min, distance),
-        (Measure("least", "near_value"), min, lambda pair: pair["near_value"]),
-        (Measure("greatest", "near_value"), max, lambda pair: pair["near_value"]),
-    ]:
-        deciding = CrowdSearch(probes, targets, ["id"], RADIUS, measure).deciding_pairs().to_pylist()
-        assert per_probe(deciding, combine, value) == per_probe(near, combine, value)
-        assert all({name: pair[name] for name in pair if name != "weight"} in near for pair in deciding)
-
-
-@many_cases
-@given(points, points)
-def test_one_pair_is_found_for_every_two_groups_that_touch(probes, targets):
-    probes, targets, near = sides(probes, targets)
-    deciding = CrowdSearch(probes, targets, ["kind", "near_value"], RADIUS, Measure("any")).deciding_pairs().to_pylist()
-    touching = {(pair["kind"], pair["near_value"]) for pair in near}
-    assert sorted((pair["kind"], pair["near_value"]) for pair in deciding) == sorted(touching)
-
-
 @many_cases
 @given(points, points)
 def test_origins_spread_along_the_fewest_hops(edges, seeds):

@@ -1,8 +1,9 @@
-"""The paths that only crowded data takes, forced on small data by tiny limits."""
+"""Neighbours, groups and cascades in crowded data."""
 
 import collections
 import dataclasses
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from roadbeat import schemas
 from roadbeat.operators import cascades, incidents
 from roadbeat.operators.graph import with_component
-from roadbeat.operators.proximity import Measure, Neighbourhood, Reach
+from roadbeat.operators.proximity import Measure, Reach, summarise_near
 from roadbeat.sources.dataset import read_table, stream_table
 from roadbeat.streaming.blockages import JAM_BESIDE_ACCIDENT, AccidentJamMatches
 from tests.comparing import assert_matches_sql
 from tests.frames import frame
+from tests.metrics import shuffles_of
 from tests.odd_data import stored_alert
 
 REACHES = {
@@ -26,7 +28,8 @@ REACHES = {
 
 
 def crowded(reach):
-    return dataclasses.replace(reach, crowd=3, block=20)
+    """With such small boxes, even the odd tables fill many blocks per cell."""
+    return dataclasses.replace(reach, fan_out=2)
 
 
 @pytest.mark.parametrize("operator", REACHES)
@@ -47,10 +50,37 @@ def test_a_crowd_with_billions_of_near_pairs_is_counted_exactly(spark):
         row, F.lit("a").alias("city"), (41.2 + row / 10**9).alias("lat"), F.lit(-74.9).alias("lng")
     )
     measures = {"near": Measure("count"), "least": Measure("least", "near_id"), "nearest": Measure("nearest")}
-    summary = Neighbourhood(points, Reach(radius_m=100)).summarise(points, ["id"], **measures)
+    summary = summarise_near(points, points, Reach(radius_m=100), ["id"], **measures)
     assert summary.groupBy(*measures).count().collect() == [(size, 0, 0.0, size)]
 
 
+def junction(spark, size, seconds, degrees=0.004):
+    """Made-up alerts, one in ten an accident, strewn over a square and a stretch of time."""
+    rng = random.Random(size)
+    places = [(41.2 + degrees * rng.random(), -74.9 + degrees * rng.random(), rng.randrange(seconds)) for _ in range(size)]
+    rows = [stored_alert("a", "JAM" if n % 10 else "ACCIDENT", *place) for n, place in enumerate(places)]
+    return frame(spark, schemas.STORED_ALERTS, rows)
+
+
+@pytest.mark.parametrize("operator", REACHES)
+def test_a_busy_junction_gives_the_answer_of_all_pairs(spark, tmp_path, operator):
+    junction(spark, 2500, 9000, 0.02).write.parquet(str(tmp_path / "stored_alerts.parquet"))
+    assert_matches_sql(operator(read_table(spark, str(tmp_path), "stored_alerts")), tmp_path, operator.__name__)
+
+
+def test_the_shuffle_grows_in_proportion_to_a_junction(spark):
+    small, large = (shuffles_of(incidents.accident_jam_links(junction(spark, size, 3600))) for size in (3000, 30_000))
+    assert large.rows < 11 * small.rows
+
+
+def test_a_cascade_runs_through_a_crowd_in_few_passes(spark, monkeypatch):
+    jams = [stored_alert("a", "JAM", 41.2 + n / 10**7, -74.9, 9 * n) for n in range(1, 10_001)]
+    alerts = frame(spark, schemas.STORED_ALERTS, [stored_alert("a", "ACCIDENT", 41.2, -74.9, 0), *jams])
+    monkeypatch.setattr(cascades, "spread_origins", Mock(wraps=cascades.spread_origins))
+    assert dict(cascades.jam_cascades(alerts).groupBy("hops").count().collect()) == dict.fromkeys(range(1, 101), 100)
+    assert cascades.spread_origins.call_count <= 3
+
+
 def components_by_search(edges):
     neighbours = collections.defaultdict(set)
     for a, b in edges:
