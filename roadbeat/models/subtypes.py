@@ -1,21 +1,18 @@
 """The likely subtype of alerts that lack one: naive Bayes over time, votes and place, within each type."""
 
 import datetime
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import date_of, hour_of, is_weekend
 from roadbeat.operators.cleaning import typed
-from roadbeat.operators.relational import first_per_key
+from roadbeat.operators.relational import first_per_key, with_totals
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.workspace import materialise
 
-# All higher vote counts are treated as this one.
-MAX_VOTES = 8
-
-# Subtypes are free text. One with a smaller share of its type is taken for a stray value and not learned.
-MIN_SHARE = 0.005
+VOTE_CLASSES_PER_DOUBLING = 3
 
 # A feature's value is trusted halfway once it has this many alerts. A city says little, and so needs many.
 PRIOR_ALERTS = {"hour_of_week": 10, "votes": 10, "city": 1000}
@@ -33,7 +30,7 @@ def infer_missing_subtypes(alerts: DataFrame, held_out_from: datetime.date | Non
         {
             "role": role,
             "hour_of_week": hour_of("time_stamp") + F.when(is_weekend(date), 24).otherwise(0),
-            "votes": F.when(votes >= 0, F.least(votes, F.lit(MAX_VOTES))).otherwise(-1),
+            "votes": F.when(votes >= 0, F.floor(VOTE_CLASSES_PER_DOUBLING * F.log2(votes + 1.0))).otherwise(-1),
         }
     )
     context = ["type", *PRIOR_ALERTS]
@@ -47,20 +44,37 @@ def infer_missing_subtypes(alerts: DataFrame, held_out_from: datetime.date | Non
 
 
 def _likeliest_subtypes(contexts: DataFrame, counts: DataFrame) -> DataFrame:
-    """The `predicted` subtype of each distinct combination of type and features."""
+    """The `predicted` subtype of each distinct combination of type and features.
+
+    A subtype's score is its share of the type, times one `lift` per feature. Subtypes are free text, and most
+    are strays. A context is joined only with those whose best possible score beats the commonest one's there.
+    """
 
     def total(name: str, *columns: str) -> DataFrame:
         return counts.groupBy("type", *columns).agg(F.sum("count").alias(name))
 
     prior = F.col("prior")
-    priors = total("of_subtype", "subtype").join(total("of_type"), "type")
-    priors = priors.select("type", "subtype", (F.col("of_subtype") / F.col("of_type")).alias("prior"))
-    classes = priors.where(prior >= MIN_SHARE).union(first_per_key(priors, ["type"], [prior.desc(), "subtype"]))
-    scored = contexts.join(classes.distinct(), "type").withColumn("score", prior)
-    for feature, weight in PRIOR_ALERTS.items():
-        # The smoothed P(feature | subtype), up to a factor that all subtypes of a context share.
-        likelihood = F.coalesce("together", F.lit(0)) / prior + weight
-        with_counts = scored.join(total("together", "subtype", feature), ["type", "subtype", feature], "left")
-        scored = with_counts.withColumn("score", F.col("score") * likelihood).drop("together")
-    best = first_per_key(scored, contexts.columns, [F.desc("score"), "subtype"])
+
+    def lift(together: Column, of_value: Column, feature: str) -> Column:
+        # With the one added, a single alert can at most double the odds of its subtype.
+        assumed = PRIOR_ALERTS[feature] * prior + 1
+        return (together + assumed) / (of_value * prior + assumed)
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        for feature in PRIOR_ALERTS:
+            pairs = pairs.join(total(f"with_{feature}", "subtype", feature), ["type", "subtype", feature], "left")
+        lifts = (lift(F.zeroifnull(f"with_{name}"), F.zeroifnull(f"of_{name}"), name) for name in PRIOR_ALERTS)
+        return pairs.select(*sized.columns, "subtype", math.prod(lifts, start=prior).alias("score"))
+
+    sized = contexts
+    for feature in PRIOR_ALERTS:
+        sized = sized.join(total(f"of_{feature}", feature), ["type", feature], "left")
+    priors = with_totals(total("of_subtype", "subtype"), ["type"], of_type=F.sum("of_subtype"))
+    priors = priors.withColumn("prior", F.col("of_subtype") / F.col("of_type"))
+    commonest = first_per_key(priors, ["type"], [prior.desc(), "subtype"])
+    to_beat = materialise(scored(sized.join(commonest, "type")).drop("subtype"))
+
+    best_possible = math.prod((lift(F.col("of_subtype"), F.lit(0), name) for name in PRIOR_ALERTS), start=prior)
+    contenders = to_beat.join(priors, "type").where(best_possible >= F.col("score"))
+    best = first_per_key(scored(contenders), contexts.columns, [F.desc("score"), "subtype"])
     return best.select(*contexts.columns, F.col("subtype").alias("predicted"))
