@@ -22,11 +22,16 @@ def draw_tiles(xs: pd.Series, ys: pd.Series, counts: pd.Series, peaks: pd.Series
 
 def _shades(xs: np.ndarray, ys: np.ndarray, counts: np.ndarray, peak_heat: float, glow: np.ndarray) -> np.ndarray:
     """The tile's palette indexes. The square root keeps side streets visible next to a motorway."""
-    width = len(glow)
-    radius = width // 2
-    canvas = np.zeros((TILE_PX + 4 * radius,) * 2, dtype=np.int64)
-    for left, top, count in zip((xs + radius).tolist(), (ys + radius).tolist(), counts.tolist()):
-        canvas[top : top + width, left : left + width] += count * glow
+    radius = len(glow) // 2
+    top, left = ys.min(), xs.min()
+    shape = (ys.max() - top + len(glow), xs.max() - left + len(glow))
+    # Only the occupied part of the tile is convolved, padded to a size that transforms quickly.
+    padded = [-(-side // 32) * 32 for side in shape]
+    pixels = np.zeros(padded)
+    np.add.at(pixels, (ys - top, xs - left), counts)
+    spread = np.fft.irfft2(np.fft.rfft2(pixels) * np.fft.rfft2(glow, padded))
+    canvas = np.zeros((TILE_PX + 4 * radius,) * 2)
+    canvas[top + radius :, left + radius :][: shape[0], : shape[1]] = np.rint(spread[: shape[0], : shape[1]]).clip(0)
     heat = canvas[2 * radius : -2 * radius, 2 * radius : -2 * radius].astype(np.float32)
     heat *= 255**2 / (peak_heat * radius**2)
     return np.minimum(np.ceil(np.sqrt(heat)), 255).astype(np.uint8)

@@ -29,7 +29,7 @@ def accident_centres(alerts: DataFrame, cities: DataFrame, sites: int = 8, max_d
     Accidents more than `max_degrees` from the centre are stray coordinates and are left out.
     """
     is_local = [F.abs(F.col(axis) - F.col(f"centre_{axis}")) <= max_degrees for axis in ("lat", "lng")]
-    accidents = (
+    accidents = materialise(
         attach_city_centre(alerts.where(F.col("type") == "ACCIDENT"), cities, "inner")
         .where(is_local[0] & is_local[1])
         .select("city", "lat", "lng", F.cos(F.radians("centre_lat")).alias("squeeze"))
