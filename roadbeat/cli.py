@@ -18,17 +18,19 @@ from roadbeat.jobs.ingest import compact_archive, publish_snapshots
 from roadbeat.jobs.pages import Pages
 from roadbeat.jobs.serving import SERVING_ROWS, rebuild_serving_table, upsert_serving_table
 from roadbeat.operators.live import geojson_collection, live_alerts_json, lookup_live_city, with_impact, with_markers
+from roadbeat.operators.retention import RETENTION_MS, expiring_hours
 from roadbeat.plans.catalogue import all_plans
 from roadbeat.session import build_session
 from roadbeat.sources.archive import MessageArchive, scan_snapshots
 from roadbeat.sources.cities import read_cities
 from roadbeat.sources.collectors import scan_raw_lines
-from roadbeat.sources.stores import scan_alerts, serving_table
+from roadbeat.sources.stores import DAILY_ARCHIVE, cleaned_table, scan_alerts
+from roadbeat.sources.table import Table
 from roadbeat.sources.topics import FolderTopics, KafkaTopics, Topics
 from roadbeat.streaming.archive import ArchiveHourly
 from roadbeat.streaming.history import CleanAlerts
-from roadbeat.streaming.job import DEFAULT_INTERVAL_S
-from roadbeat.streaming.live import LiveByArrival, LiveByEventTime
+from roadbeat.streaming.job import DEFAULT_INTERVAL_S, StreamJob
+from roadbeat.streaming.live import LiveApi, LiveByArrival, LiveByEventTime
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -56,6 +58,17 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compact_archive(_snapshots(spark, args), args.output)
 
 
+def expiring(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report the archive's hours, and which of them are old and compacted enough to be removed."""
+    compacted = Table(spark, args.compacted, DAILY_ARCHIVE).read()
+    return expiring_hours(_snapshots(spark, args), compacted, int(_now(args)), args.retention)
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders of a stored table that earlier runs have left and that it no longer needs."""
+    return spark.createDataFrame(zip(Table(spark, args.table).unused_parts()), "folder string")
+
+
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean an archive into a new table of alerts."""
     cities = read_cities(spark, args.cities)
@@ -64,9 +77,8 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge an archive into an existing table of alerts."""
-    counts = serving_table(spark, args.serving, "date_and_type") if args.serving else None
-    cities = read_cities(spark, args.cities)
-    merge_snapshots(_snapshots(spark, args), cities, args.alerts, args.quarantine, args.daylight_saving, counts)
+    alerts, cities = cleaned_table(spark, args.alerts), read_cities(spark, args.cities)
+    merge_snapshots(_snapshots(spark, args), cities, alerts, args.quarantine, args.daylight_saving, args.serving)
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,12 +100,12 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the live table from the topics."""
-    job = LIVE_CLOCKS[args.clock](spark, args.output, args.ttl)
-    stream = _topics(spark, args).stream()
-    if args.once:
-        job.catch_up(stream)
-    else:
-        job.follow(stream, args.interval).awaitTermination()
+    _run_stream(LIVE_CLOCKS[args.clock](spark, args.output, args.ttl), args)
+
+
+def api(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the live table, and every city's JSON and GeoJSON document in OUTPUT/documents."""
+    _run_stream(LiveApi(spark, args.output, read_cities(spark, args.cities), args.ttl), args)
 
 
 def ranking(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,7 +126,7 @@ def hotspots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def active(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the alerts that are active in the live table."""
-    alerts = LiveByArrival(spark, args.live, args.ttl).active(time.time() if args.now is None else args.now)
+    alerts = LiveByArrival(spark, args.live, args.ttl).active(_now(args))
     cities = read_cities(spark, args.cities)
     return LIVE_VIEWS[args.view](lookup_live_city(alerts, args.city), lookup_live_city(cities, args.city))
 
@@ -139,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        if command not in (compact, load, ranking, drilldown, run):
+        if command not in (compact, expiring, unused, load, ranking, drilldown, run):
             options.add_argument("--cities", metavar="PARQUET", help="a city table to use instead of the built-in one")
         if inspect.signature(command).return_annotation is DataFrame:
             options.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of printing it")
@@ -148,30 +160,29 @@ def build_parser() -> argparse.ArgumentParser:
     _add_city_list(_add_topics(add(publish, "files", "quarantine")))
     _add_topics(add(archive, "output"))
     _add_archive(add(compact, "output"))
+    options = _add_now(_add_archive(add(expiring, "compacted")))
+    options.add_argument("--retention", type=int, default=RETENTION_MS, metavar="MILLISECONDS")
+    add(unused, "table")
     _add_clock(_add_archive(add(clean, "alerts", "quarantine")))
     options = _add_clock(_add_archive(add(merge, "alerts", "quarantine")))
-    options.add_argument("--serving", metavar="FOLDER", help="also refresh the date_and_type table in this folder")
+    options.add_argument("--serving", metavar="FOLDER", help="also refresh the serving tables in this folder")
     _add_clock(add(update, "archive", "alerts", "output"))
     options = add(load, "alerts", "serving")
     options.add_argument("table", choices=SERVING_ROWS)
     options.add_argument("--rebuild", action="store_true", help="replace the table instead of upserting into it")
     _add_city_list(add(history, "files", "output"))
 
-    options = _add_topics(add(live, "output"))
-    options.add_argument("--clock", choices=LIVE_CLOCKS, default="arrival")
-    options.add_argument("--ttl", type=int, default=LIVE_TTL_S, metavar="SECONDS")
-    options.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_S, metavar="SECONDS")
-    options.add_argument("--once", action="store_true", help="take in what has arrived, then end")
+    _add_trigger(_add_topics(add(live, "output"))).add_argument("--clock", choices=LIVE_CLOCKS, default="arrival")
+    _add_trigger(_add_topics(add(api, "output")))
 
     _add_values(add(ranking, "serving"), "date", "type")
     _add_values(add(drilldown, "serving"), "date", "city")
     options = _add_values(add(hotspots, "serving"), "city", "type")
     options.add_argument("--weekday", choices=WEEKDAYS)
     options.add_argument("--time", choices=TIMES_OF_DAY, default=ALL_DAY, metavar="LABEL", help="one of %(choices)s")
-    options = _add_values(add(active, "live"), "city")
+    options = _add_now(_add_values(add(active, "live"), "city"))
     options.add_argument("--view", choices=LIVE_VIEWS, default="json")
     options.add_argument("--ttl", type=int, default=LIVE_TTL_S, metavar="SECONDS")
-    options.add_argument("--now", type=float, metavar="EPOCH", help="the reader's clock; by default the present")
 
     plans = all_plans()
     listing = "plans:\n" + "\n".join(f"  {name}\n      {plan.__doc__}" for name, plan in plans.items())
@@ -215,6 +226,18 @@ def _add_clock(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return options
 
 
+def _add_now(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--now", type=float, metavar="EPOCH", help="the time to judge by; by default the present")
+    return options
+
+
+def _add_trigger(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    options.add_argument("--ttl", type=int, default=LIVE_TTL_S, metavar="SECONDS")
+    options.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_S, metavar="SECONDS")
+    options.add_argument("--once", action="store_true", help="take in what has arrived, then end")
+    return options
+
+
 def _add_topics(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     place = options.add_mutually_exclusive_group(required=True)
     place.add_argument("--topics", metavar="FOLDER", help="topics kept in a folder")
@@ -229,6 +252,18 @@ def _add_archive(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return _add_city_list(options)
 
 
+def _now(args: argparse.Namespace) -> float:
+    return time.time() if args.now is None else args.now
+
+
+def _run_stream(job: StreamJob, args: argparse.Namespace) -> None:
+    stream = _topics(job.spark, args).stream()
+    if args.once:
+        job.catch_up(stream)
+    else:
+        job.follow(stream, args.interval).awaitTermination()
+
+
 def _topics(spark: SparkSession, args: argparse.Namespace) -> Topics:
     if args.topics:
         return FolderTopics(spark, args.topics)

@@ -12,6 +12,9 @@ _WHITE_SPACE = " \t\n\r\f\v"
 # A value that no input can foresee.
 _SEAL = uuid.uuid4().hex
 
+# A whole string, a bracket, a comma, or a run of anything else.
+_TOKEN = r'''"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'''
+
 
 def accept_repeated_fields(spark: SparkSession) -> None:
     """Let the last of two fields with one name count, where Spark would reject the whole text."""
@@ -43,6 +46,23 @@ def sealed_value(sealed: ColumnOrName, path: str, data_type: str) -> Column:
     return F.when(is_intact(sealed), F.try_variant_get(sealed, f"$[0]{path}", data_type))
 
 
+def split_members(members: Column) -> Column:
+    """Cut the text between the braces of a valid object into its members, each spelled as it was."""
+
+    def read(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        end = state.end + F.length(token)
+        cuts = F.when((token == ",") & (state.depth == 0), F.array_append(state.cuts, end)).otherwise(state.cuts)
+        return F.struct((state.depth + step).alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def cut(state: Column) -> Column:
+        ends = F.array_append(F.slice(state.cuts, 2, F.size(state.cuts)), state.end + 1)
+        return F.zip_with(state.cuts, ends, lambda before, after: F.substr(members, before + 1, after - before - 1))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("end"), F.array(F.lit(0)).alias("cuts"))
+    return F.aggregate(F.regexp_extract_all(members, F.lit(_TOKEN), 0), start, read, cut)
+
+
 def string_value(value: ColumnOrName) -> Column:
     """The text of a variant that is a JSON string; null for any other kind."""
     return F.when(F.schema_of_variant(value) == "STRING", as_column(value).cast("string"))

@@ -15,6 +15,12 @@ def decimal_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
+def any_double(text: ColumnOrName) -> Column:
+    """Like `decimal_number`, but also the three words by which JSON writers spell what is not finite."""
+    text = as_column(text)
+    return F.when(text.isin("NaN", "Infinity", "-Infinity"), text.try_cast("double")).otherwise(decimal_number(text))
+
+
 def finite(number: ColumnOrName) -> Column:
     """`number`, or null if it is infinite (as '1e999' is) or NaN."""
     number = as_column(number)

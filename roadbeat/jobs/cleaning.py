@@ -2,26 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from roadbeat.jobs.serving import refresh_counts
+from roadbeat.jobs.serving import follow_merge
 from roadbeat.operators.cleaning import sift_snapshots
-from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.merging import earlier_than_stored
+from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.stores import cleaned_table, write_alerts
 from roadbeat.sources.table import Batch, Table
+from roadbeat.workspace import materialise
 
 
 def clean_history(
     snapshots: DataFrame, cities: DataFrame, alerts_path: str, quarantine_path: str, daylight_saving: bool = False
 ) -> Table:
-    """Clean archived snapshots into a new table, and quarantine each unusable snapshot or alert once.
+    """Clean archived snapshots into a new table, and quarantine every unusable snapshot or alert.
 
     Raises `FileExistsError`, before any work is done, if `alerts_path` is in use.
     """
-    spark = snapshots.sparkSession
-    table = cleaned_table(spark, alerts_path)
+    table = cleaned_table(snapshots.sparkSession, alerts_path)
     table.require_absent()
     alerts, rejects = sift_snapshots(snapshots, cities, daylight_saving)
-    Table(spark, quarantine_path).append(rejects)
+    _quarantine(rejects, quarantine_path)
     write_alerts(alerts, alerts_path)
     return table
 
@@ -29,31 +29,34 @@ def clean_history(
 def merge_snapshots(
     snapshots: DataFrame,
     cities: DataFrame,
-    alerts_path: str,
+    alerts: Table,
     quarantine_path: str,
     daylight_saving: bool = False,
-    counts: Table | None = None,
+    serving_folder: str | None = None,
 ) -> DataFrame:
     """Merge snapshots into the cleaned table. A sighting replaces a stored one only if it is earlier.
 
-    Only the changed rows are written, and they are returned as `earlier_than_stored` gives them. They
-    become visible last of all, so a stopped merge can be repeated and the daily `counts` still follow.
+    Returns the changed rows as `earlier_than_stored` gives them. If there are any, the table is written
+    anew, with each alert once. That happens last of all, so a stopped merge can be repeated and the
+    tables in `serving_folder` still follow. A merge that brings nothing new writes nothing.
     """
-    spark = snapshots.sparkSession
-    table = cleaned_table(spark, alerts_path)
     candidates, rejects = sift_snapshots(snapshots, cities, daylight_saving)
-    with table.staging(earlier_than_stored(candidates, table.read(), ["seen_at", "time_stamp"])) as changed:
-        Table(spark, quarantine_path).append(rejects)
-        if counts is not None:
-            _follow_merge(changed, table, counts)
+    stored = alerts.read()
+    changed = materialise(earlier_than_stored(candidates, stored, ["seen_at", "time_stamp"]))
+    merged = stored.join(changed, list(ALERT_KEY), "left_anti").unionByName(changed.drop("replaced"))
+    _quarantine(rejects, quarantine_path)
+    if serving_folder is not None:
+        follow_merge(changed, merged, serving_folder, Batch("merge", alerts.version()))
+    if not changed.isEmpty():
+        alerts.replace(merged)
     return changed
 
 
-def _follow_merge(changed: DataFrame, alerts: Table, counts: Table) -> None:
-    merge = Batch("merge", alerts.version())
-    if counts.holds(merge):
-        # A merge was stopped after it had moved the counts, and it may have had other snapshots.
-        counts.replace(count_by_type(alerts.read()))
-        refresh_counts(changed, counts)
-    else:
-        refresh_counts(changed, counts, merge)
+def _quarantine(rejects: DataFrame, path: str) -> None:
+    """Add the rejects that the quarantine lacks. Copies count, so a repeated run adds none and loses none."""
+    quarantine = Table(rejects.sparkSession, path)
+    if quarantine.exists():
+        rejects = materialise(rejects.exceptAll(quarantine.read()))
+        if rejects.isEmpty():
+            return
+    quarantine.append(rejects)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import date_of
-from roadbeat.operators.cleaning import distinct_snapshots
 from roadbeat.operators.decoding import tag_city
+from roadbeat.operators.retention import distinct_snapshots, is_compacted_as
 from roadbeat.sources.stores import DAILY_ARCHIVE
 from roadbeat.sources.table import Layout, Table
 from roadbeat.sources.topics import LINE_ORDER, Topics
-from roadbeat.workspace import cached
+from roadbeat.workspace import materialise
 
 REJECTED_LINES = Layout(key=LINE_ORDER, is_sparse=True)
 
@@ -17,22 +17,23 @@ REJECTED_LINES = Layout(key=LINE_ORDER, is_sparse=True)
 def publish_snapshots(lines: DataFrame, topics: Topics, quarantine_path: str) -> None:
     """Tag collector lines with their city and publish them. Lines that are no JSON object are quarantined."""
     is_object = F.col("message").isNotNull()
-    tagged = tag_city(lines).withColumn("line_text", F.when(~is_object, F.col("line_text")))
-    with cached(tagged):
-        rejected = tagged.where(~is_object).select(*LINE_ORDER, F.lit("not_object").alias("reason"), "line_text")
-        Table(lines.sparkSession, quarantine_path, REJECTED_LINES).upsert(rejected)
-        topics.publish(tagged.where(is_object))
+    tagged = materialise(tag_city(lines).withColumn("line_text", F.when(~is_object, F.col("line_text"))))
+    rejected = tagged.where(~is_object).select(*LINE_ORDER, F.lit("not_object").alias("reason"), "line_text")
+    quarantine = Table(lines.sparkSession, quarantine_path, REJECTED_LINES)
+    quarantine.upsert(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
+    topics.publish(tagged.where(is_object))
 
 
 def compact_archive(snapshots: DataFrame, output_path: str) -> DataFrame:
     """Store one copy of every snapshot by city and date, in place of any earlier output.
 
-    Returns the account of the run: per city and date, the rows that came in, and the rows and alerts
-    that the written table holds.
+    If the output holds exactly these snapshots already, nothing is written. Returns the account of the
+    run: per city and date, the rows that came in, and the rows and alerts that the table holds.
     """
     date = date_of(F.unix_seconds("archive_hour"))
     table = Table(snapshots.sparkSession, output_path, DAILY_ARCHIVE)
-    table.replace(distinct_snapshots(snapshots).withColumn("date", date))
+    if not (table.exists() and is_compacted_as(snapshots, table.read())):
+        table.replace(distinct_snapshots(snapshots).withColumn("date", date))
 
     came_in = snapshots.groupBy("city", date.alias("date")).agg(F.count("*").alias("rows_in"))
     kept = table.read().groupBy("city", "date").agg(

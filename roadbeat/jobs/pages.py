@@ -11,9 +11,14 @@ from roadbeat.functions.clock import ALL_DAY
 from roadbeat.operators.cities import attach_city_centre
 from roadbeat.operators.counts import lookup_date_city, lookup_date_type, rank_cities, sort_counts, subtype_drilldown
 from roadbeat.operators.hotspots import filter_time_of_day, lookup_hotspots
+from roadbeat.operators.relational import union_labelled
+from roadbeat.operators.requests import PageDefaults, drilldown_entries, hotspot_entries, ranking_entries
 from roadbeat.sources.stores import order_by_serving_key, serving_table
 from roadbeat.sources.table import Table
 
+_LOOKUP_COLUMNS = ("route", "date_text", "city", "type", "weekday", "time_of_day")
+ENTRY_COLUMNS = (*_LOOKUP_COLUMNS, "position", "subtype", "count", "hour", "lat", "lng")
+
 
 class Pages:
     """Lookups in the serving tables under `folder`."""
@@ -48,5 +53,14 @@ class Pages:
         points = self._table("hotspots").read(on_map, city=city)
         return order_by_serving_key(attach_city_centre(points, cities), "hotspots")
 
+    def entries(self, requests: DataFrame, cities: DataFrame, defaults: PageDefaults) -> DataFrame:
+        """Every distinct page that a log of requests asks for, as one row per entry, numbered in page order."""
+        by_route = {
+            "date_and_type": ranking_entries(requests, self._table("date_and_type").read(), defaults),
+            "date_and_city": drilldown_entries(requests, self._table("date_and_city").read(), defaults),
+            "hotspots": hotspot_entries(requests, self._table("hotspots").read(), cities, defaults),
+        }
+        return union_labelled(by_route, "route").select(*ENTRY_COLUMNS)
+
     def _table(self, name: str) -> Table:
         return serving_table(self._spark, self._folder, name)

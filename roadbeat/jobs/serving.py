@@ -1,13 +1,15 @@
-"""Loading the three serving tables, and keeping the daily counts current."""
+"""Loading the three serving tables, and keeping them current."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadbeat.functions.clock import date_of
 from roadbeat.operators.counts import count_by_subtype, count_by_type
 from roadbeat.operators.hotspots import hotspot_points
-from roadbeat.operators.merging import count_changes, count_shifts
+from roadbeat.operators.merging import COUNT_KEY, count_changes, count_shifts, touched_days
 from roadbeat.sources.stores import serving_table
-from roadbeat.sources.table import DELETED, Batch, Table
+from roadbeat.sources.table import DELETED, Batch, Table, difference
+from roadbeat.workspace import materialise
 
 SERVING_ROWS = {"date_and_type": count_by_type, "date_and_city": count_by_subtype, "hotspots": hotspot_points}
 
@@ -29,6 +31,25 @@ def rebuild_serving_table(alerts: DataFrame, folder: str, name: str) -> Table:
     return table
 
 
+def follow_merge(changed_alerts: DataFrame, merged_alerts: DataFrame, folder: str, merge: Batch) -> None:
+    """Make every serving table in `folder` equal a rebuild from `merged_alerts`, writing only what differs.
+
+    Only the days of a city and type that a changed alert enters or leaves are computed again. A table that
+    holds `merge` already has followed a merge that was then stopped, and that may have had other snapshots.
+    All of that table is compared.
+    """
+    key = list(COUNT_KEY)
+    days = materialise(touched_days(changed_alerts))
+    on_those_days = materialise(merged_alerts.withColumn("date", date_of("time_stamp")).join(days, key, "left_semi"))
+    for name, build in SERVING_ROWS.items():
+        table = serving_table(merged_alerts.sparkSession, folder, name)
+        if table.holds(merge):
+            table.upsert(difference(table.read(), build(merged_alerts), table.layout.key))
+        elif table.exists() and not days.isEmpty():
+            before = table.read().join(days, key, "left_semi")
+            table.upsert(difference(before, build(on_those_days), table.layout.key), merge)
+
+
 def refresh_counts(changed_alerts: DataFrame, counts: Table, batch: Batch | None = None) -> DataFrame:
     """Make the `date_and_type` table follow changed alerts, without counting the history again.
 

@@ -10,12 +10,12 @@ from roadbeat.functions.geo import is_latitude, is_longitude
 from roadbeat.functions.numbers import cast_numerics, finite
 from roadbeat.operators.cities import attach_time_zone, with_local_date
 from roadbeat.operators.relational import evaluate_once, first_per_key, union_all
-from roadbeat.schemas import ALERT_KEY, SNAPSHOT_COLUMNS
+from roadbeat.schemas import ALERT_KEY, UNREAD_TEXT
 from roadbeat.workspace import materialise
 
 SIGHTING_COLUMNS = (*ALERT_KEY, "subtype", "numofthumbsup", "seen_at")
 CLEANED_COLUMNS = (*SIGHTING_COLUMNS, "time_stamp", "datetime", "weekday")
-REJECT_COLUMNS = ("city", "archive_hour", "time_stamp", "position", "reason", "alert", "rejected_list")
+REJECT_COLUMNS = ("city", "archive_hour", "time_stamp", "position", "reason", "alert", "rejected_list", UNREAD_TEXT)
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -117,21 +117,17 @@ def clean_alerts(snapshots: DataFrame, cities: DataFrame, daylight_saving: bool
 def sift_snapshots(
     snapshots: DataFrame, cities: DataFrame, daylight_saving: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of `clean_alerts` and the distinct rows of `rejected_sightings`, from one scan of the archive.
+    """The rows of `clean_alerts` and those of `rejected_sightings`, from one scan of the archive.
 
-    A reject goes through the deduplication as a key of its own, and the far smaller outcome is stored.
+    Every reject goes through the deduplication as a key of its own, and the far smaller outcome is stored.
     """
-    reject = F.when(F.col("reason").isNotNull(), F.struct(*REJECT_COLUMNS))
-    checked = _check_archive(snapshots, cities).select(*SIGHTING_COLUMNS, reject.alias("reject"))
+    reject = F.when(F.col("reason").isNotNull(), F.struct("snapshot_no", *REJECT_COLUMNS))
+    numbered = snapshots.withColumn("snapshot_no", F.monotonically_increasing_id())
+    checked = _check_archive(numbered, cities).select(*SIGHTING_COLUMNS, reject.alias("reject"))
     sifted = materialise(dedupe_alerts(checked, (*ALERT_KEY, "reject")))
     is_alert = F.col("reject.reason").isNull()
-    return with_local_time(sifted.where(is_alert), cities, daylight_saving), sifted.where(~is_alert).select("reject.*")
-
-
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One copy of every snapshot, under the first hour it was archived in. Nothing is validated."""
-    copies = snapshots.groupBy("time_stamp", "city", "alerts")
-    return copies.agg(F.min("archive_hour").alias("archive_hour")).select(*SNAPSHOT_COLUMNS)
+    rejects = sifted.where(~is_alert).select("reject.*").drop("snapshot_no")
+    return with_local_time(sifted.where(is_alert), cities, daylight_saving), rejects
 
 
 def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -156,6 +152,8 @@ def _check_archive(snapshots: DataFrame, cities: DataFrame) -> DataFrame:
         .when(F.col("seen_at").isNull(), "bad_time")
         .when(F.col("alerts").isNull(), "no_alerts")
     )
+    if UNREAD_TEXT not in snapshots.columns:
+        snapshots = snapshots.withColumn(UNREAD_TEXT, F.lit(None).cast("string"))
     zoned = attach_time_zone(snapshots, cities, "left")
     marked = zoned.withColumn("seen_at", poll_second("time_stamp")).withColumn("fault", fault)
     return check_alerts(marked.withColumn("rejected_list", F.when(F.col("fault").isNotNull(), F.col("alerts"))))

@@ -93,10 +93,14 @@ def message_lag_report(messages: DataFrame, stale_s: int = LIVE_TTL_S) -> DataFr
 
 
 def live_intake_report(messages: DataFrame) -> DataFrame:
-    """Per topic, how many alerts the live table accepts, and how many messages or alerts it rejects for each reason."""
+    """Per topic, how many alerts the live table accepts, and how many messages or alerts it rejects for each reason.
+
+    A message that was delivered twice counts once.
+    """
     level = F.when(F.col("position").isNull(), "message").otherwise("alert")
     outcome = F.coalesce("reason", F.lit("accepted"))
-    return flatten_live_alerts(messages).groupBy("topic", level.alias("level"), outcome.alias("outcome")).count()
+    judged = flatten_live_alerts(messages).select(*MESSAGE_KEY, "position", "reason").distinct()
+    return judged.groupBy("topic", level.alias("level"), outcome.alias("outcome")).count()
 
 
 def daylight_saving_local_time(observations: DataFrame, cities: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from roadbeat.functions.labels import impact_scale, marker_category, marker_titl
 from roadbeat.operators.cities import attach_city_centre
 from roadbeat.operators.cleaning import check_alerts, usable
 from roadbeat.operators.decoding import parse_snapshots
-from roadbeat.operators.relational import first_per_key, matching
+from roadbeat.operators.relational import first_per_key, matching, splittable
 from roadbeat.operators.sequences import number_rows, slice_in_order
 from roadbeat.schemas import ALERT_KEY, LIVE_KEY
 
 LIVE_COLUMNS = (*LIVE_KEY, "numofthumbsup")
 
+JSON_ROUTE, GEOJSON_ROUTE = LIVE_ROUTES = ("api", "api_geojson")
+
 
 def flatten_live_alerts(messages: DataFrame, other_fault: Column | None = None) -> DataFrame:
     """Decode messages into one row per alert, as `check_alerts` does. The payload names the city.
@@ -91,18 +93,39 @@ def live_alerts_json(live: DataFrame, cities: DataFrame) -> DataFrame:
     return _lists_by_city(live, cities).select("city", _list_size("alert_count"), _alerts_document())
 
 
-def live_alert_pages(live: DataFrame, page_size: int = 100) -> DataFrame:
-    """The API's documents cut into numbered pages, so that no row grows with the size of a city."""
-    numbered = number_rows(slice_in_order(live, LIVE_KEY), LIVE_KEY[:1], LIVE_KEY[1:])
-    pages = numbered.groupBy("city", F.ceil(F.col("position") / page_size).alias("page")).agg(_alert_list())
-    return pages.select("city", "page", _list_size("alert_count"), _alerts_document())
+def live_alert_pages(live: DataFrame, cities: DataFrame, page_size: int = 100) -> DataFrame:
+    """The API's documents cut into numbered pages, so that no row grows with the size of a city.
+
+    Every page states its city's number of `pages`. A city without active alerts has one empty page.
+    """
+    sliced = slice_in_order(live, LIVE_KEY)
+    numbered = number_rows(sliced, LIVE_KEY[:1], LIVE_KEY[1:]).withColumn("page", F.ceil(F.col("position") / page_size))
+    everywhere = numbered.unionByName(cities.select("city", F.lit(1).alias("page")), allowMissingColumns=True)
+    totals = sliced.groupBy("city").agg(F.ceil(F.count("*") / page_size).alias("pages"))
+    pages = everywhere.groupBy("city", "page").agg(_alert_list()).join(splittable(totals), "city", "left")
+    return pages.fillna(1, "pages").select("city", "page", "pages", _list_size("alert_count"), _alerts_document())
 
 
 def geojson_collection(live: DataFrame, cities: DataFrame) -> DataFrame:
     """A GeoJSON feature collection for every city. A city without active alerts gets no features."""
-    features = F.transform("alerts", geojson_feature)
-    document = json_text(F.struct(F.lit("FeatureCollection").alias("type"), features.alias("features")))
-    return _lists_by_city(live, cities).select("city", _list_size("feature_count"), document.alias("document"))
+    return _lists_by_city(live, cities).select("city", _list_size("feature_count"), _features_document())
+
+
+def api_documents(live: DataFrame, cities: DataFrame) -> DataFrame:
+    """Both of every city's documents, each under the `route` that serves it."""
+    documents = F.create_map(F.lit(JSON_ROUTE), _alerts_document(), F.lit(GEOJSON_ROUTE), _features_document())
+    return _lists_by_city(live, cities).select("city", F.explode(documents).alias("route", "document"))
+
+
+def document_totals(documents: DataFrame) -> DataFrame:
+    """What a map finds in each of the `api_documents`: the number of `alerts` and their `total_impact`."""
+    entry = "struct<numofthumbsup:int>"
+    parsed = F.from_json("document", f"alerts array<{entry}>, features array<struct<properties:{entry}>>")
+    votes = F.coalesce(parsed.alerts.numofthumbsup, parsed.features.properties.numofthumbsup)
+    impact = F.aggregate("votes", F.lit(0).cast("long"), lambda total, own: total + F.zeroifnull(impact_scale(own)))
+    return documents.withColumn("votes", votes).select(
+        "route", "city", F.size("votes").cast("long").alias("alerts"), impact.alias("total_impact")
+    )
 
 
 def geojson_features(alerts: DataFrame) -> DataFrame:
@@ -135,3 +158,8 @@ def _alerts_document() -> Column:
         )
 
     return json_text(F.struct(F.transform("alerts", api_alert).alias("alerts"))).alias("document")
+
+
+def _features_document() -> Column:
+    features = F.transform("alerts", geojson_feature)
+    return json_text(F.struct(F.lit("FeatureCollection").alias("type"), features.alias("features"))).alias("document")

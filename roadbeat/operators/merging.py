@@ -47,6 +47,12 @@ def earlier_than_stored(candidates: DataFrame, stored: DataFrame, compare: Seque
     return paired.where(replaced.isNull() | (rank(values) < rank(replaced)))
 
 
+def touched_days(changed_alerts: DataFrame) -> DataFrame:
+    """Every date, type and city that a row of `earlier_than_stored` enters or leaves."""
+    dates = F.array_compact(F.array(date_of("time_stamp"), date_of("replaced.time_stamp")))
+    return changed_alerts.select(F.explode(dates).alias("date"), "type", "city").distinct()
+
+
 def count_shifts(changed_alerts: DataFrame) -> DataFrame:
     """By how much the rows of `earlier_than_stored` move each daily count.
 

@@ -1,7 +1,7 @@
 """Small relational building blocks that the other operators share."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,10 +14,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, with their frame's name as `label`. A column that a frame lacks is null."""
+    labelled = (frame.withColumn(label, F.lit(name)) for name, frame in frames.items())
+    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
 def matching(rows: DataFrame, **lookup: object) -> DataFrame:
-    """The rows whose columns equal the given values. A value of None matches everything."""
+    """The rows whose columns equal the given values, or one of a list. A value of None matches everything."""
     for column, value in lookup.items():
-        if value is not None:
+        if isinstance(value, list):
+            rows = rows.where(F.col(column).isin(value))
+        elif value is not None:
             rows = rows.where(F.col(column) == value)
     return rows
 

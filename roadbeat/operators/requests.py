@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import ALL_DAY, LIVE_TTL_S, TIMES_OF_DAY, WEEKDAYS, period_of, times_of_day
 from roadbeat.functions.labels import normalise_type
 from roadbeat.operators.cities import attach_city_centre
-from roadbeat.operators.counts import MAIN_TYPES, subtype_drilldown
-from roadbeat.operators.hotspots import MAP_KEY
-from roadbeat.operators.live import live_sightings
+from roadbeat.operators.counts import DRILLDOWN, MAIN_TYPES, rank_cities, subtype_drilldown
+from roadbeat.operators.hotspots import MAP_KEY, POINT_KEY
+from roadbeat.operators.live import LIVE_ROUTES, live_sightings
+from roadbeat.operators.relational import splittable
 from roadbeat.operators.replay import live_spans, live_totals
+from roadbeat.operators.sequences import number_rows, slice_in_order
 from roadbeat.workspace import materialise
 
-LIVE_ROUTES = ("api", "api_geojson")
-
 
 @dataclass(frozen=True)
 class PageDefaults:
@@ -34,11 +34,7 @@ class PageDefaults:
 
 def answer_ranking_requests(requests: DataFrame, type_counts: DataFrame, defaults: PageDefaults) -> DataFrame:
     """The city ranking for every request of the ranking page. Dates match as 'YYYY-MM-DD' text."""
-    asked = _on_route(requests, "date_and_type").select(
-        "request_id",
-        normalise_type(_argument("type_arg", defaults.type)).alias("type"),
-        _argument("date_arg", defaults.date).alias("date_text"),
-    )
+    asked = _ranking_lookups(requests, defaults)
     most_first = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rank"), "city", "count")))
     answers = type_counts.groupBy("type", _date_text()).agg(
         F.sum("count").alias("total"), F.transform(most_first, lambda entry: entry.dropFields("rank")).alias("ranking")
@@ -48,11 +44,7 @@ def answer_ranking_requests(requests: DataFrame, type_counts: DataFrame, default
 
 def answer_drilldown_requests(requests: DataFrame, subtype_counts: DataFrame, defaults: PageDefaults) -> DataFrame:
     """The types and subtypes for every request of the drill-down page. Dates match as 'YYYY-MM-DD' text."""
-    asked = _on_route(requests, "date_and_city").select(
-        "request_id",
-        _argument("city_arg", defaults.city).alias("city"),
-        _argument("date_arg", defaults.date).alias("date_text"),
-    )
+    asked = _drilldown_lookups(requests, defaults)
     entry = F.struct("type", F.col("total").alias("count"), "subtypes")
     answers = (
         subtype_drilldown(subtype_counts)
@@ -66,13 +58,7 @@ def answer_hotspot_requests(
     requests: DataFrame, points: DataFrame, cities: DataFrame, defaults: PageDefaults
 ) -> DataFrame:
     """The status, number of points and map centre for every request of the hotspot page."""
-    asked = _on_route(requests, "hotspots").select(
-        "request_id",
-        _argument("city_arg", defaults.city).alias("city"),
-        normalise_type(_argument("type_arg", defaults.type)).alias("type"),
-        _argument("weekday_arg", defaults.weekday).alias("weekday"),
-        _argument("time_arg", defaults.time_of_day).alias("time_of_day"),
-    )
+    asked = _hotspot_lookups(requests, defaults)
     answers = (
         points.groupBy(*MAP_KEY, "hour")
         .count()
@@ -85,7 +71,7 @@ def answer_hotspot_requests(
         .when(~F.col("time_of_day").isin(list(TIMES_OF_DAY)), "bad_time")
         .otherwise("ok")
     )
-    answered = attach_city_centre(asked, cities).join(answers, [*MAP_KEY, "time_of_day"], "left")
+    answered = attach_city_centre(asked, cities).join(splittable(answers), [*MAP_KEY, "time_of_day"], "left")
     found = F.when(status == "ok", F.coalesce("points", F.lit(0)))
     return answered.select("request_id", status.alias("status"), found.alias("points"), "centre_lat", "centre_lng")
 
@@ -106,6 +92,58 @@ def answer_live_requests(requests: DataFrame, observations: DataFrame, ttl_s: in
     )
 
 
+def ranking_entries(requests: DataFrame, type_counts: DataFrame, defaults: PageDefaults) -> DataFrame:
+    """The cities of every ranking that was asked for, each with its `position` on the page."""
+    asked = _asked_for(type_counts.select("*", _date_text()), _ranking_lookups(requests, defaults))
+    return rank_cities(asked).drop("date")
+
+
+def drilldown_entries(requests: DataFrame, subtype_counts: DataFrame, defaults: PageDefaults) -> DataFrame:
+    """The subtypes of every drill-down that was asked for, each with its `position` on the page."""
+    asked = _asked_for(subtype_counts.select("*", _date_text()), _drilldown_lookups(requests, defaults))
+    return number_rows(slice_in_order(asked, DRILLDOWN), DRILLDOWN[:2], DRILLDOWN[2:]).drop("date")
+
+
+def hotspot_entries(requests: DataFrame, points: DataFrame, cities: DataFrame, defaults: PageDefaults) -> DataFrame:
+    """The points of every map of a known city that was asked for, each with its `position` in the map's list."""
+    lookups = _hotspot_lookups(requests, defaults).join(cities, "city", "left_semi")
+    on_maps = _asked_for(points.select(*MAP_KEY, *POINT_KEY), lookups.drop("time_of_day"))
+    listed = slice_in_order(on_maps, (*MAP_KEY, *POINT_KEY)).withColumn("time_of_day", F.explode(times_of_day("hour")))
+    numbered = number_rows(_asked_for(listed, lookups), (*MAP_KEY, "time_of_day"), POINT_KEY)
+    return numbered.select("*", _date_text()).drop("date")
+
+
+def _ranking_lookups(requests: DataFrame, defaults: PageDefaults) -> DataFrame:
+    return _on_route(requests, "date_and_type").select(
+        "request_id",
+        normalise_type(_argument("type_arg", defaults.type)).alias("type"),
+        _argument("date_arg", defaults.date).alias("date_text"),
+    )
+
+
+def _drilldown_lookups(requests: DataFrame, defaults: PageDefaults) -> DataFrame:
+    return _on_route(requests, "date_and_city").select(
+        "request_id",
+        _argument("city_arg", defaults.city).alias("city"),
+        _argument("date_arg", defaults.date).alias("date_text"),
+    )
+
+
+def _hotspot_lookups(requests: DataFrame, defaults: PageDefaults) -> DataFrame:
+    return _on_route(requests, "hotspots").select(
+        "request_id",
+        _argument("city_arg", defaults.city).alias("city"),
+        normalise_type(_argument("type_arg", defaults.type)).alias("type"),
+        _argument("weekday_arg", defaults.weekday).alias("weekday"),
+        _argument("time_arg", defaults.time_of_day).alias("time_of_day"),
+    )
+
+
+def _asked_for(rows: DataFrame, lookups: DataFrame) -> DataFrame:
+    keys = lookups.drop("request_id").distinct()
+    return rows.join(splittable(keys), keys.columns, "left_semi")
+
+
 def _on_route(requests: DataFrame, *routes: str) -> DataFrame:
     return requests.where(F.col("route").isin(*routes))
 
@@ -120,6 +158,6 @@ def _date_text() -> Column:
 
 def _with_answers(asked: DataFrame, answers: DataFrame, key: list[str], listing: str) -> DataFrame:
     """Every request with its `total` and its list; 0 and an empty list where nothing matches."""
-    return asked.join(answers, key, "left").select(
+    return asked.join(splittable(answers), key, "left").select(
         "request_id", *key, F.coalesce("total", F.lit(0)).alias("total"), F.coalesce(listing, F.array()).alias(listing)
     )

@@ -32,10 +32,11 @@ def merge_new_snapshots(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the archive into the stored alerts, and say of every alert whether it was added, replaced or kept."""
     folder = output_dir or new_work_folder(spark, "merge")
     stored, snapshots, cities = read_tables(spark, data_dir, "stored_alerts", "archived_snapshots", "cities")
-    table = cleaned_table(spark, f"{folder}/alerts")
+    # Nobody reads the copy of the stored alerts that this run starts from, so it need not outlive the merge.
+    table = cleaned_table(spark, f"{folder}/alerts", grace_s=0)
     if not table.exists():
         table.create(with_true_time(stored, cities))
-    changed = merge_snapshots(snapshots, cities, f"{folder}/alerts", f"{folder}/quarantine")
+    changed = merge_snapshots(snapshots, cities, table, f"{folder}/quarantine")
     change = F.when(F.col("replaced").isNull(), "added").otherwise("replaced")
     return (
         table.read()

@@ -14,7 +14,7 @@ def live_alerts_json(spark: SparkSession, data_dir: str, as_of: int = AS_OF) ->
 
 def live_alert_pages(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
     """Produce the API's documents in pages of 100 alerts, for cities too busy for a single document."""
-    return live.live_alert_pages(_active(spark, data_dir, as_of))
+    return live.live_alert_pages(_active(spark, data_dir, as_of), read_table(spark, data_dir, "cities"))
 
 
 def live_geojson(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:

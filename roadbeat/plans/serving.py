@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.jobs.serving import refresh_counts, upsert_serving_table
+from roadbeat.jobs.cleaning import merge_snapshots
+from roadbeat.jobs.pages import Pages
+from roadbeat.jobs.serving import SERVING_ROWS, rebuild_serving_table, refresh_counts, upsert_serving_table
 from roadbeat.operators import requests
 from roadbeat.operators.cleaning import first_local_times, usable, usable_sightings
 from roadbeat.operators.counts import count_by_subtype, count_by_type
 from roadbeat.operators.hotspots import distinct_points
-from roadbeat.operators.merging import earlier_than_stored
+from roadbeat.operators.merging import earlier_than_stored, with_true_time
+from roadbeat.operators.relational import union_labelled
 from roadbeat.operators.requests import PageDefaults
 from roadbeat.plans.defaults import PAGES
 from roadbeat.sources.dataset import read_table, read_tables
-from roadbeat.sources.stores import serving_table
+from roadbeat.sources.stores import cleaned_table, serving_table
 from roadbeat.workspace import new_work_folder
 
 
@@ -49,6 +52,32 @@ def refresh_counts_after_merge(spark: SparkSession, data_dir: str, output_dir: s
     return refresh_counts(earlier_than_stored(candidates, stored, ["time_stamp"]), counts)
 
 
+def refresh_serving_after_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the archive into the stored alerts, bring all three serving tables up to date, and list their rows."""
+    folder = output_dir or new_work_folder(spark, "refresh")
+    stored, snapshots, cities = read_tables(spark, data_dir, "stored_alerts", "archived_snapshots", "cities")
+    tables = {name: serving_table(spark, f"{folder}/serving", name) for name in SERVING_ROWS}
+    alerts = cleaned_table(spark, f"{folder}/alerts", grace_s=0)
+    if not alerts.exists():
+        for name in tables:
+            rebuild_serving_table(stored, f"{folder}/serving", name)
+        alerts.create(with_true_time(stored, cities))
+    merge_snapshots(snapshots, cities, alerts, f"{folder}/quarantine", serving_folder=f"{folder}/serving")
+    rows = union_labelled({name: table.read() for name, table in tables.items()}, "table_name")
+    return rows.select("table_name", "date", "city", "type", "subtype", "weekday", "hour", "lat", "lng", "count")
+
+
+def serve_stored_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, defaults: PageDefaults = PAGES
+) -> DataFrame:
+    """Load the serving tables, and list from them alone the entries of every page that was asked for."""
+    folder = output_dir or new_work_folder(spark, "serving")
+    log, alerts, cities = read_tables(spark, data_dir, "page_requests", "stored_alerts", "cities")
+    for name in SERVING_ROWS:
+        rebuild_serving_table(alerts, folder, name)
+    return Pages(spark, folder).entries(log, cities, defaults)
+
+
 def answer_ranking_requests(spark: SparkSession, data_dir: str, defaults: PageDefaults = PAGES) -> DataFrame:
     """Answer every logged request for a ranking of cities."""
     log, alerts = read_tables(spark, data_dir, "page_requests", "stored_alerts")

@@ -1,5 +1,5 @@
 WITH messages AS (
-    SELECT topic, alerts,
+    SELECT DISTINCT ON (topic, msg_offset) topic, alerts,
         CASE
             WHEN doc IS NULL THEN 'not_object'
             WHEN city IS NULL THEN 'no_city'

@@ -11,7 +11,7 @@ from roadbeat.streaming.blockages import AccidentJamMatches
 from roadbeat.streaming.health import FeedHealth
 from roadbeat.streaming.history import CleanAlerts, DailyCounts
 from roadbeat.streaming.lifecycle import AlertLifecycle
-from roadbeat.streaming.live import LiveByArrival, LiveByEventTime
+from roadbeat.streaming.live import LiveApi, LiveByArrival, LiveByEventTime
 from roadbeat.streaming.windows import HourlyHotspots, SlidingActivity, SurgeAlarms
 from roadbeat.workspace import new_work_folder
 
@@ -22,6 +22,12 @@ def stream_live_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
 
 
+def topics_to_live_api(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the live table from the topics, publish every city's documents from it, and sum those up."""
+    job = LiveApi(spark, output_dir or new_work_folder(spark, "api"), read_table(spark, data_dir, "cities"))
+    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+
+
 def stream_live_by_event_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the live table by snapshot time, so that late messages never revive or overwrite an alert."""
     job = LiveByEventTime(spark, output_dir or new_work_folder(spark, "live"))

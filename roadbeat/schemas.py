@@ -16,6 +16,9 @@ RAW_ALERT = "struct<type:string,subtype:string,latitude:string,longitude:string,
 ARCHIVED_SNAPSHOTS = f"city string, archive_hour timestamp, time_stamp double, alerts array<{RAW_ALERT}>"
 SNAPSHOT_COLUMNS = ("city", "archive_hour", "time_stamp", "alerts")
 
+# Snapshots that are decoded from an archive have this column too: the text of a line without a time or a list.
+UNREAD_TEXT = "unread_text"
+
 OBSERVATIONS = (
     "city string, seen_at bigint, type string, subtype string, "
     "lat double, lng double, numofthumbsup int"

@@ -1,8 +1,11 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings; the library also runs in a session built elsewhere.
@@ -15,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each setting that blocks have changed: its old value, and how many of these blocks are running.
+_changed_settings: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     app_name: str = "roadbeat", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,10 +43,28 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one SQL setting for the duration of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
+    """Change one SQL setting for the duration of a block.
+
+    Blocks in several threads may overlap. The setting gets its old value back when the last of them ends.
+    """
+    with _SETTINGS_LOCK:
+        before, blocks = _changed_settings.get((spark, name)) or (spark.conf.get(name), 0)
+        _changed_settings[spark, name] = before, blocks + 1
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _SETTINGS_LOCK:
+            if blocks := _changed_settings.pop((spark, name))[1] - 1:
+                _changed_settings[spark, name] = before, blocks
+            else:
+                spark.conf.set(name, before)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Run the Spark jobs of `work` beside those of a block. The block ends when both are done, and fails with either."""
+    with ThreadPoolExecutor(1) as thread:
+        outcome = thread.submit(inheritable_thread_target(spark)(work))
+        yield
+        outcome.result()

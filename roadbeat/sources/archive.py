@@ -2,16 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadbeat import schemas
 from roadbeat.functions.clock import HOUR_S, format_hour, period_start, poll_second
+from roadbeat.functions.numbers import any_double
 from roadbeat.operators.decoding import parse_snapshots
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.sources.filesystem import Location
-from roadbeat.sources.folders import append_to_folders, arrange_in_folders, read_folders, stream_folders
+from roadbeat.sources.folders import (
+    DIGEST_MARK,
+    append_to_folders,
+    arrange_in_folders,
+    folder_name,
+    read_folders,
+    stream_folders,
+)
 from roadbeat.workspace import cached
 
 
@@ -41,9 +49,9 @@ class MessageArchive:
             *schemas.MESSAGE_COLUMNS, hour_start.alias("hour_start"), poll.isNotNull().alias("timed")
         )
         if not self._root.exists():
-            self._append(filed.distinct())
+            self._append(filed)
             return
-        with cached(filed.distinct()) as fresh:
+        with cached(filed) as fresh:
             archived = self.read(TimeRanges.of(fresh, "hour_start"))
             self._append(fresh.join(archived, list(schemas.MESSAGE_KEY), "left_anti"))
 
@@ -55,7 +63,7 @@ class MessageArchive:
         return rows if hours is None else rows.where(hours.hold("hour_start"))
 
     def snapshots(self) -> DataFrame:
-        """The archived messages decoded, with `schemas.ARCHIVED_SNAPSHOTS`. The topic names the city."""
+        """The archived messages decoded, with the columns of `scan_snapshots`. The topic names the city."""
         return _as_snapshots(self.read())
 
     def stream_snapshots(self) -> DataFrame:
@@ -64,26 +72,35 @@ class MessageArchive:
 
     def _append(self, filed: DataFrame) -> None:
         labelled = filed.withColumn("hour", format_hour("hour_start", "T"))
-        arranged = arrange_in_folders(labelled, self._FOLDERS, ["msg_offset"])
+        arranged = arrange_in_folders(labelled, self._FOLDERS, ["msg_offset"], distinct=True)
         append_to_folders(arranged.drop("hour"), self._root.path, self._FOLDERS)
 
 
 def scan_snapshots(spark: SparkSession, root: str, cities: Sequence[str] = ()) -> DataFrame:
     """Read JSON lines under `<root>/<city>/hourly/YYYY/MM/DD/HH`, for `cities` or for all.
 
-    The rows have `schemas.ARCHIVED_SNAPSHOTS`. A line that is no snapshot becomes a row of nulls,
-    which cleaning rejects.
+    The rows have `schemas.ARCHIVED_SNAPSHOTS`. A line without a readable time or list has nulls for
+    these, and keeps its `unread_text`. The folder names the city; only where it is a digest, as
+    `folder_name` makes of an unsafe name, does the line.
     """
-    lines = spark.read.option("lineSep", "\n").text([f"{root}/{city}/hourly/*/*/*/*" for city in cities or ["*"]])
+    if not Location(spark, root).exists():
+        raise FileNotFoundError(f"there is no archive at {root}")
+    folders = (Location(spark, f"{root}/{city}/hourly") for city in cities or ["*"])
+    reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
+    lines = reader.text([folder.path for folder in folders if folder.last_match()])
     steps = F.split("_metadata.file_path", "/")
     year, month, day, hour = (F.try_element_at(steps, F.lit(step)).try_cast("int") for step in range(-5, -1))
     city = F.url_decode(F.replace(F.try_element_at(steps, F.lit(-7)), F.lit("+"), F.lit("%2B")))
     archive_hour = F.try_make_timestamp(year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
-    filed = lines.select("value", city.alias("city"), archive_hour.alias("archive_hour"))
-    return parse_snapshots(filed, "value").select(*schemas.SNAPSHOT_COLUMNS)
+    decoded = parse_snapshots(lines.select("value", city.alias("folder"), archive_hour.alias("hour")), "value", any_double)
+    is_digest = F.col("folder").startswith(DIGEST_MARK) & (F.col("folder") == folder_name("stated_city"))
+    return _snapshots(decoded, F.when(is_digest, F.col("stated_city")).otherwise(F.col("folder")), F.col("hour"), "value")
 
 
 def _as_snapshots(archived: DataFrame) -> DataFrame:
-    decoded = parse_snapshots(archived, "payload")
-    snapshots = decoded.select("topic", F.timestamp_seconds("hour_start"), "time_stamp", "alerts")
-    return snapshots.toDF(*schemas.SNAPSHOT_COLUMNS)
+    return _snapshots(parse_snapshots(archived, "payload"), F.col("topic"), F.timestamp_seconds("hour_start"), "payload")
+
+
+def _snapshots(decoded: DataFrame, city: Column, hour: Column, text: str) -> DataFrame:
+    unread = F.when(F.col("time_stamp").isNull() | F.col("alerts").isNull(), F.col(text))
+    return decoded.select(city, hour, "time_stamp", "alerts", unread).toDF(*schemas.SNAPSHOT_COLUMNS, schemas.UNREAD_TEXT)

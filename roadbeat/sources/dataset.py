@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat import schemas
-from roadbeat.session import core_count
-from roadbeat.sources.filesystem import Location
 from roadbeat.sources.folders import default_batch_bytes
 
 TABLE_SCHEMAS = {
@@ -12,22 +10,16 @@ TABLE_SCHEMAS = {
     "feed_lines": schemas.FEED_LINES,
     "topic_messages": schemas.TOPIC_MESSAGES,
     "archived_snapshots": schemas.ARCHIVED_SNAPSHOTS,
+    "compacted_snapshots": schemas.ARCHIVED_SNAPSHOTS,
     "observations": schemas.OBSERVATIONS,
     "stored_alerts": schemas.STORED_ALERTS,
     "page_requests": schemas.PAGE_REQUESTS,
 }
 
-# Raw JSON compresses tenfold and is slow to parse, so even a small file is work for every core.
-_JSON_TABLES = ("feed_lines", "topic_messages")
-
-# Spark does not split a file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _use_all_cores(rows, data_dir, name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -40,12 +32,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     reader = reader.option("maxBytesPerTrigger", batch_bytes or default_batch_bytes(spark))
     # Written as a pattern, the path may be a single file as well as a folder.
-    return _use_all_cores(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
-
-
-def _use_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    if name not in _JSON_TABLES:
-        return rows
-    cores = core_count(rows.sparkSession)
-    size = Location(rows.sparkSession, f"{data_dir}/{name}.parquet").size()
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

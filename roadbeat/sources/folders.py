@@ -17,11 +17,14 @@ from roadbeat.sources.filesystem import Location
 
 _SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 
+# Begins the name of a folder that stands for an unsafe name.
+DIGEST_MARK = "~"
+
 
 def folder_name(value: ColumnOrName) -> Column:
     """`value` itself if any file system can hold it as a name, else its digest."""
     text = as_column(value).cast("string")
-    return F.when(text.rlike(_SAFE_NAME), text).otherwise(F.concat(F.lit("~"), F.sha1(text)))
+    return F.when(text.rlike(_SAFE_NAME), text).otherwise(F.concat(F.lit(DIGEST_MARK), F.sha1(text)))
 
 
 def folder_columns(columns: Sequence[str]) -> list[str]:
@@ -29,18 +32,16 @@ def folder_columns(columns: Sequence[str]) -> list[str]:
     return [f"{column}_dir" for column in columns]
 
 
-def arrange_in_folders(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
+def arrange_in_folders(rows: DataFrame, folders: Sequence[str], order: Sequence[str], distinct: bool = False) -> DataFrame:
     """Add the partition columns, and sort the rows by folder and then by `order`.
 
     Cutting that order into ranges spreads a large folder over many tasks, while a small folder
-    still gets a single file. A folder's files, taken by name, are in order as well.
+    still gets a single file. A folder's files, taken by name, are in order as well. Copies of a row
+    share a range, so making the rows `distinct` takes no second shuffle.
     """
     partitions = folder_columns(folders)
-    return (
-        rows.withColumns(dict(zip(partitions, map(folder_name, folders))))
-        .repartitionByRange(*partitions, *order)
-        .sortWithinPartitions(*partitions, *order)
-    )
+    ranges = rows.withColumns(dict(zip(partitions, map(folder_name, folders)))).repartitionByRange(*partitions, *order)
+    return (ranges.distinct() if distinct else ranges).sortWithinPartitions(*partitions, *order)
 
 
 def append_to_folders(arranged: DataFrame, path: str, folders: Sequence[str]) -> None:
@@ -63,19 +64,21 @@ def read_folders(
 ) -> DataFrame:
     """Read Parquet rows filed by `folders`, opening only the folders that `lookup` can match.
 
-    With `patterns`, only the subfolders that match one of them are even listed.
+    With `patterns`, only the subfolders that match one of them are even listed. A list of safe names as
+    the lookup of the first folder column has the same effect.
     """
-    paths = [path]
+    paths, partitions, lookup = [path], folder_columns(folders), dict(lookup or {})
+    if folders and isinstance(lookup.get(folders[0]), list):
+        patterns = [f"{partitions[0]}={{{','.join(lookup.pop(folders[0]))}}}"]
     if patterns is not None:
         candidates = (Location(spark, path) / pattern for pattern in patterns)
         paths = [candidate.path for candidate in candidates if candidate.last_match()]
-    partitions = folder_columns(folders)
     stored = StructType([*schema.fields, *(StructField(name, StringType()) for name in partitions)])
     # Left alone, Spark starts a task for every single folder that it has to list.
     with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", core_count(spark)):
         rows = spark.read.schema(stored).option("basePath", path).parquet(*paths)
     for column, partition in zip(folders, partitions):
-        if column in (lookup or {}):
+        if column in lookup:
             rows = rows.where(F.col(partition) == folder_name(F.lit(lookup[column])))
     return rows.drop(*partitions)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.operators.relational import matching
 from roadbeat.schemas import ALERT_KEY, STORED_ALERTS
-from roadbeat.sources.table import Layout, Table
+from roadbeat.sources.table import READER_GRACE_S, Layout, Table
 
 CLEANED_ALERTS = Layout(key=ALERT_KEY, folders=("city",), order=("time_stamp", "lat", "lng"))
 
@@ -22,9 +22,9 @@ SERVING_LAYOUTS = {
 }
 
 
-def cleaned_table(spark: SparkSession, path: str) -> Table:
+def cleaned_table(spark: SparkSession, path: str, grace_s: float = READER_GRACE_S) -> Table:
     """The table of cleaned alerts: one folder per city, in time order."""
-    return Table(spark, path, CLEANED_ALERTS)
+    return Table(spark, path, CLEANED_ALERTS, grace_s)
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:

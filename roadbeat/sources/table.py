@@ -3,7 +3,8 @@
 A write puts its rows into a new folder and then publishes a small version file that lists the
 table's folders. Until that file exists, readers see the previous version, so a stopped job leaves
 the table as it was. An upsert writes only the changed rows; readers let the newest row of a key win.
-A table has one writer at a time.
+A table has one writer at a time. A writer removes the superseded files that it wrote itself, and no
+others; `unused_parts` lists what earlier runs have left.
 """
 
 import json
@@ -80,6 +81,7 @@ class Table:
         self._grace_s = grace_s
         self._own_files: dict[str, Location] = {}
         self._superseded: deque[tuple[float, Location]] = deque()
+        self._published: _Version | None = None
 
     def exists(self) -> bool:
         """Whether a version has been published."""
@@ -94,6 +96,12 @@ class Table:
         if self.exists() or self.has_other_content():
             raise FileExistsError(f"{self._root.path} is in use already")
 
+    def unused_parts(self) -> list[str]:
+        """The folders that the current version does not list. They can go once no reader or writer is at work."""
+        in_use = self._current().parts
+        unused = (name for name in self._root.names() if name.startswith(_PART_PREFIX) and name not in in_use)
+        return sorted(f"{self._root.path}/{name}" for name in unused)
+
     def notes(self) -> dict[str, int]:
         """The figures that the writer stored with the current version, such as its clock."""
         return self._current().notes
@@ -110,6 +118,7 @@ class Table:
         """The current rows, or those that pass `narrow` and have the given key values; None matches all.
 
         Both may look at key columns only, which lets them apply to every folder before the folders meet.
+        The column that the table is filed by may be given a list of safe names; only their folders are listed.
         """
         version = self._current()
         if not version.parts:
@@ -163,6 +172,8 @@ class Table:
         self.upsert(rows, batch)
 
     def _current(self) -> _Version:
+        if self._published and not (self._root / _version_file(self._published.number + 1)).exists():
+            return self._published
         versions = self._root / _VERSIONS
         name = (versions / "*.json").last_match()
         return _Version(**json.loads((versions / name).read_text())) if name else _Version()
@@ -185,7 +196,7 @@ class Table:
         if folders:
             append_to_folders(arrange_in_folders(rows, folders, order), location.path, folders)
         elif order:
-            rows.sortWithinPartitions(*order).write.parquet(location.path)
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(location.path)
         elif self.layout.is_sparse:
             rows.hint("rebalance").write.parquet(location.path)
         else:
@@ -215,8 +226,8 @@ class Table:
         rows = self._newest_rows([self._read_part(version, part, {}) for part in version.parts[first:]])
         if first == 0:
             rows = _present(rows)
-        if not self.layout.folders:
-            rows = rows.repartitionByRange(*self.layout.order) if self.layout.order else rows.hint("rebalance")
+        if not self.layout.folders and not self.layout.order:
+            rows = rows.hint("rebalance")
         self._publish(version, [*version.parts[:first], self._write_part(rows)], version.schema)
 
     def _publish(
@@ -229,10 +240,10 @@ class Table:
     ) -> None:
         batches = previous.batches | ({batch.stream_id: batch.number} if batch else {})
         version = _Version(previous.number + 1, schema, parts, batches, {**previous.notes, **(notes or {})})
-        name = f"{_VERSIONS}/{version.number:012d}.json"
+        name = _version_file(version.number)
         location = self._root / name
         location.create_text(json.dumps(asdict(version)))
-        self._own_files[name] = location
+        self._published, self._own_files[name] = version, location
         self._discard_own_files(in_use={name, *parts})
 
     def _discard_own_files(self, in_use: set[str]) -> None:
@@ -244,6 +255,20 @@ class Table:
             self._superseded.popleft()[1].remove()
 
 
+def difference(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The upserts and deletions that turn `before` into `after`. Keys must not be null."""
+    values = [name for name in after.columns if name not in key]
+    packed = F.struct(F.lit(True).alias("present"), *values)
+    paired = before.select(*key, packed.alias("old")).join(after.select(*key, packed.alias("new")), list(key), "full")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key, *(F.col("new")[name].alias(name) for name in values), F.col("new").isNull().alias(DELETED)
+    )
+
+
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:012d}.json"
+
+
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(DELETED).eqNullSafe(True)) if DELETED in rows.columns else rows
 

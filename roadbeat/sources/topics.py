@@ -24,17 +24,26 @@ class FolderTopics:
     """Topics as Parquet files, one folder per topic. Every message remembers the line it came from."""
 
     _FOLDERS = ("topic",)
-    _SCHEMA = f"{schemas.TOPIC_MESSAGES}, file_path string, line_no bigint, replaced_city string"
+    _SCHEMA = f"{schemas.TOPIC_MESSAGES}, file_path string, line_no bigint, replaced_city string, hash bigint"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
 
     def publish(self, tagged: DataFrame) -> None:
-        """Append the lines to their topics. Offsets rise with the line order, and have gaps."""
-        last_offset = self.read().agg(F.max("msg_offset")).first()[0] if self._root.exists() else None
-        first_offset = 0 if last_offset is None else last_offset + 1
-        messages = tagged.select("topic", F.col("message").alias("payload"), *LINE_ORDER, "replaced_city")
+        """Append the lines that their topics do not hold yet. Offsets rise with the line order, and have gaps.
+
+        A line is known by its file, number and a hash, so a repeated run reads no payload and adds nothing,
+        and a file that has grown adds its new lines.
+        """
+        messages = tagged.select(
+            "topic", F.col("message").alias("payload"), *LINE_ORDER, "replaced_city", F.xxhash64("message").alias("hash")
+        )
+        first_offset = 0
+        if self._root.exists():
+            published = self.read()
+            first_offset = published.agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+            messages = messages.join(published, [*LINE_ORDER, "hash"], "left_anti")
         stamped = arrange_in_folders(messages, self._FOLDERS, LINE_ORDER).withColumns(
             {"msg_offset": F.monotonically_increasing_id() + first_offset, "arrived_at": F.current_timestamp()}
         )

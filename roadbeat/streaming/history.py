@@ -1,10 +1,12 @@
 """Keeping the cleaned table and the daily counts current as sightings arrive.
 
-An alert's first sighting can come at any time, so a batch is compared with the keys of all stored
-alerts. Nothing is cleaned or counted again, and only the rows that change are written.
+An alert's first sighting can come at any time, but only at its own place. Each job therefore files the
+first sightings by area, and compares a batch with the folders of its own areas alone. Nothing is cleaned
+or counted again, and only the rows that change are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadbeat.jobs.serving import refresh_counts
 from roadbeat.operators.cleaning import first_local_times, sift_snapshots, usable
@@ -12,8 +14,25 @@ from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.merging import earlier_than_stored
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.stores import cleaned_table, serving_table
-from roadbeat.sources.table import Batch, Layout
+from roadbeat.sources.table import Batch, Layout, Table
 from roadbeat.streaming.job import StreamJob
+from roadbeat.workspace import materialise
+
+# An area is a square of this many degrees, so a city has a few. Finer ones would mean more files per batch.
+AREA_DEGREES = 0.5
+
+_BY_AREA = Layout(key=ALERT_KEY, folders=("area",), order=("lat", "lng"))
+_SURVIVAL = ("seen_at", "subtype", "numofthumbsup")
+
+
+def stored_nearby(first_sightings: Table, alerts: DataFrame) -> DataFrame:
+    """The rows of a table filed by area that lie in the areas of `alerts`, whose number the globe bounds."""
+    return first_sightings.read(area=[row.area for row in _with_area(alerts).select("area").distinct().collect()])
+
+
+def _with_area(alerts: DataFrame) -> DataFrame:
+    row, column = (F.floor((F.col(name) + 180) / AREA_DEGREES).cast("string") for name in ("lat", "lng"))
+    return alerts.withColumn("area", F.concat_ws("_", row, column))
 
 
 class CleanAlerts(StreamJob):
@@ -29,6 +48,7 @@ class CleanAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.alerts = cleaned_table(spark, alerts_path or f"{folder}/alerts")
+        self.first_seen = self.table("first_seen", _BY_AREA)
         self.quarantine = self.table("quarantine")
         self._cities = cities
         self._daylight_saving = daylight_saving
@@ -37,15 +57,30 @@ class CleanAlerts(StreamJob):
         """Upsert the batch's new alerts, and the sightings that beat a stored one."""
         alerts, rejects = sift_snapshots(rows, self._cities, self._daylight_saving)
         self.quarantine.append(rejects, batch)
-        if self.alerts.exists():
-            compare = ["seen_at", "subtype", "numofthumbsup"]
-            alerts = earlier_than_stored(alerts, self.alerts.read(), compare).drop("replaced")
-        self.alerts.upsert(alerts, batch)
+        if not self.alerts.exists():
+            self.alerts.upsert(alerts, batch)
+        elif not self.alerts.holds(batch):
+            self._merge(alerts, batch)
 
     def result(self) -> DataFrame:
         """The cleaned table."""
         return self.alerts.read()
 
+    def _merge(self, alerts: DataFrame, batch: Batch) -> None:
+        """`first_seen` names the version of the table that it mirrors, and is made anew if it falls behind."""
+
+        def filed(rows: DataFrame) -> DataFrame:
+            return _with_area(usable(rows).select(*ALERT_KEY, *_SURVIVAL))
+
+        if not self.first_seen.holds(self._alerts_version()):
+            self.first_seen.replace(filed(self.alerts.read()), self._alerts_version())
+        changed = materialise(earlier_than_stored(alerts, stored_nearby(self.first_seen, alerts), _SURVIVAL))
+        self.alerts.upsert(changed.drop("replaced"), batch)
+        self.first_seen.upsert(filed(changed), self._alerts_version())
+
+    def _alerts_version(self) -> Batch:
+        return Batch("alerts", self.alerts.version())
+
 
 class DailyCounts(StreamJob):
     """Keeps `date_and_type` from a stream of observations. An alert counts on the date it was first seen."""
@@ -53,7 +88,7 @@ class DailyCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
         self.counts = serving_table(spark, folder, "date_and_type")
-        self.first_seen = self.table("first_seen", Layout(key=ALERT_KEY))
+        self.first_seen = self.table("first_seen", _BY_AREA)
         self._cities = cities
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -66,8 +101,8 @@ class DailyCounts(StreamJob):
         alerts = first_local_times(usable(rows), self._cities)
         has_history = self.first_seen.exists()
         if has_history:
-            alerts = earlier_than_stored(alerts, self.first_seen.read(), ["time_stamp"])
-        with self.first_seen.staging(alerts, batch) as changed:
+            alerts = earlier_than_stored(alerts, stored_nearby(self.first_seen, usable(rows)), ["time_stamp"])
+        with self.first_seen.staging(_with_area(alerts), batch) as changed:
             if has_history:
                 refresh_counts(changed, self.counts, batch)
             else:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import LIVE_TTL_S
-from roadbeat.operators.live import LIVE_COLUMNS, flatten_live_alerts, with_live_key
+from roadbeat.operators.live import LIVE_COLUMNS, api_documents, document_totals, flatten_live_alerts, with_live_key
 from roadbeat.operators.relational import first_per_key
 from roadbeat.schemas import LIVE_KEY, MESSAGE_COLUMNS, MESSAGE_KEY
+from roadbeat.session import meanwhile
 from roadbeat.sources.table import Batch, Layout
 from roadbeat.streaming.job import StreamJob
 from roadbeat.workspace import cached
@@ -33,7 +34,7 @@ class _LiveTableJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, ttl_s: int = LIVE_TTL_S):
         super().__init__(spark, folder)
-        self.live = self.table("live", Layout(key=LIVE_KEY, order=LIVE_KEY))
+        self.live = self.table("live", Layout(key=LIVE_KEY))
         self.quarantine = self.table("quarantine")
         self._ttl_us = ttl_s * _MICROS
 
@@ -46,11 +47,11 @@ class _LiveTableJob(StreamJob):
         return self._flatten(stream).withColumn("alert", F.when(F.col("reason").isNotNull(), F.col("alert")))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Upsert the usable alerts and drop what has expired. Readers need not wait for the quarantine."""
+        """Upsert the usable alerts and drop what has expired. The quarantine is written and tidied meanwhile."""
         with cached(rows) as alerts:
-            self._write_live_table(alerts, batch)
-            rejected = alerts.where(F.col("reason") != _HEARTBEAT)
-            self.quarantine.append(rejected.select(*MESSAGE_COLUMNS, "position", "reason", "alert"), batch)
+            rejected = alerts.where(F.col("reason") != _HEARTBEAT).select(*MESSAGE_COLUMNS, "position", "reason", "alert")
+            with meanwhile(self.spark, lambda: self.quarantine.append(rejected, batch)):
+                self._write_live_table(alerts, batch)
 
     def _write_live_table(self, alerts: DataFrame, batch: Batch) -> None:
         newest = alerts.where("moves_clock").agg(F.max("clock_us")).first()[0]
@@ -85,6 +86,26 @@ class LiveByArrival(_LiveTableJob):
         return alerts.withColumns({"clock_us": F.unix_micros("arrived_at"), "moves_clock": F.lit(True)})
 
 
+class LiveApi(LiveByArrival):
+    """Keeps the live table, and after every batch publishes every city's JSON and GeoJSON document from it.
+
+    All documents are replaced at once, so an alert expires from its city's even if that city sends nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, cities: DataFrame, ttl_s: int = LIVE_TTL_S):
+        super().__init__(spark, folder, ttl_s)
+        self.documents = self.table("documents", Layout(key=("route", "city")))
+        self._cities = cities
+
+    def result(self) -> DataFrame:
+        """What each published document holds."""
+        return document_totals(self.documents.read())
+
+    def _write_live_table(self, alerts: DataFrame, batch: Batch) -> None:
+        super()._write_live_table(alerts, batch)
+        self.documents.replace(api_documents(self.active(), self._cities), batch)
+
+
 class LiveByEventTime(_LiveTableJob):
     """The latest snapshot wins, so a replayed or late message never revives or overwrites an alert."""
 

@@ -12,7 +12,7 @@ from roadbeat.operators.grid import CELL
 from roadbeat.operators.relational import top_per_group, window_by
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.schemas import ALERT_KEY
-from roadbeat.sources.table import DELETED, Batch, Layout
+from roadbeat.sources.table import Batch, Layout, difference
 from roadbeat.streaming.job import StreamJob
 
 
@@ -62,16 +62,6 @@ class WindowedJob(StreamJob):
         return self.results.read()
 
 
-def difference(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The upserts and deletions that turn `before` into `after`. Keys must not be null."""
-    values = [name for name in after.columns if name not in key]
-    packed = F.struct(F.lit(True).alias("present"), *values)
-    paired = before.select(*key, packed.alias("old")).join(after.select(*key, packed.alias("new")), list(key), "full")
-    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-        *key, *(F.col("new")[name].alias(name) for name in values), F.col("new").isNull().alias(DELETED)
-    )
-
-
 class SlidingActivity(WindowedJob):
     """Observations, distinct alerts and top votes per city and type over 15 minutes, every five minutes."""
 

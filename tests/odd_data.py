@@ -56,6 +56,7 @@ def build_tables(seed=7):
         "stored_alerts": _stored_alerts(rng),
         "page_requests": _page_requests(rng),
     }
+    rows["compacted_snapshots"] = _compacted_snapshots(rows["archived_snapshots"])
     return {name: arrow_rows(TABLE_SCHEMAS[name], table_rows) for name, table_rows in rows.items()}
 
 
@@ -144,6 +145,16 @@ def _archived_snapshots(rng):
     return _with_repeats(rng, rows + refiled)
 
 
+def _compacted_snapshots(archived):
+    """Most archived snapshots, some twice or under another hour, and some damaged in ways that are easy to miss."""
+    rng, rows = random.Random(0), []
+    for city, hour, time, alerts in archived:
+        damaged = [(time, [] if alerts is None else alerts[::-1]), (None, alerts)]
+        copy = (city, rng.choice([hour, instant(0)]), *rng.choice([*[(time, alerts)] * 30, *damaged]))
+        rows += [copy] * rng.choice([*[1] * 20, 0, 2])
+    return rows
+
+
 def _snapshot_text(rng, city, time):
     def alert():
         lat, lng = (rng.choice([number, _number_text(rng, number)]) for number in rng.choice(POINTS[:-1]))

@@ -44,6 +44,13 @@ def test_the_history_path_step_by_step(roadbeat):
     roadbeat("merge --archive @raw/archive --alerts @alerts --quarantine @bad-alerts --serving @s")
     assert ranking() == [("atlanta", 2)]
     assert sum(row["rows_kept"] for row in roadbeat("compact --archive @raw/archive --output @daily")) == 3
+    hours = roadbeat("expiring --archive @raw/archive --compacted @daily --now 1453850000")
+    assert sorted((row["city"], row["removable"]) for row in hours) == [
+        ("atlanta", False),
+        ("seattle", False),
+        ("seattle", True),
+    ]
+    assert len(roadbeat("unused --table @alerts")) == 1
 
 
 def test_the_history_path_in_one_go(roadbeat):
@@ -68,6 +75,8 @@ def test_the_live_path(roadbeat):
     assert len(json.loads(collection["document"])["features"]) == 2
     assert [row["impact"] for row in roadbeat("active --live @live --view impact")] == [12, 12, 12]
     assert roadbeat("active --live @live --view markers --now 4e9") == []
+    roadbeat("api --topics @topics --output @api --once")
+    assert len(roadbeat("active --live @api --view markers")) == 3
 
 
 def test_running_a_plan(spark, roadbeat, odd_dir, tmp_path):

@@ -11,17 +11,18 @@ from roadbeat import schemas
 from roadbeat.jobs import cleaning as cleaning_jobs
 from roadbeat.jobs.history import HistoryRun
 from roadbeat.jobs.ingest import compact_archive
-from roadbeat.jobs.serving import upsert_serving_table
-from roadbeat.operators.cleaning import rejected_sightings
+from roadbeat.jobs.serving import SERVING_ROWS, upsert_serving_table
+from roadbeat.operators.cleaning import rejected_sightings, sift_snapshots
 from roadbeat.operators.counts import count_by_type
 from roadbeat.operators.decoding import tag_city
 from roadbeat.operators.merging import with_true_time
 from roadbeat.plans import cleaning, ingest, serving
 from roadbeat.session import session_setting
 from roadbeat.sources.archive import MessageArchive, scan_snapshots
+from roadbeat.sources.cities import us_metro_areas
 from roadbeat.sources.collectors import scan_raw_lines
 from roadbeat.sources.dataset import read_table, read_tables
-from roadbeat.sources.stores import DAILY_ARCHIVE, scan_alerts, serving_table, write_alerts
+from roadbeat.sources.stores import DAILY_ARCHIVE, cleaned_table, scan_alerts, serving_table, write_alerts
 from roadbeat.sources.table import Table
 from roadbeat.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
 from tests.comparing import assert_matches_sql, assert_same_frames
@@ -50,9 +51,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert [row.line_text for row in scan_raw_lines(spark, str(tmp_path), ["b"]).collect()] == ["y"]
 
 
-def test_a_topic_keeps_line_order_across_publications(spark, tmp_path):
+def test_a_topic_keeps_line_order_and_takes_each_line_once(spark, tmp_path):
     topics = FolderTopics(spark, str(tmp_path))
-    for numbers in (range(59, -1, -1), range(60, 70)):
+    for numbers in (range(59, -1, -1), range(50, 70), range(70)):
         topics.publish(tag_city(frame(spark, schemas.FEED_LINES, [("c/a.txt", n, "{}") for n in numbers])))
     messages = topics.read().orderBy("msg_offset").collect()
     assert [row.line_no for row in messages] == list(range(70))
@@ -87,9 +88,9 @@ def test_the_archive_ignores_what_a_killed_job_left_behind(spark, tmp_path):
 
 
 def test_a_json_archive_is_read_by_city_and_hour(spark, tmp_path):
-    # The second line is cut off on purpose.
+    # The second and third lines are made-up junk.
     alert = {"type": "JAM", "latitude": 1.5, "longitude": "2"}
-    text = json.dumps({"city": "stale", "time_stamp": "5.5", "alerts": [alert]}) + '\n{"ti\n'
+    text = json.dumps({"city": "stale", "time_stamp": "5.5", "alerts": [alert]}) + '\n{"ti\nbusy\n'
     for city in ("new york", "dc"):
         folder = tmp_path / city / "hourly" / "2016" / "03" / "13" / "02"
         folder.mkdir(parents=True)
@@ -97,10 +98,15 @@ def test_a_json_archive_is_read_by_city_and_hour(spark, tmp_path):
 
     snapshots = scan_snapshots(spark, str(tmp_path), ["new york"])
     assert snapshots.withColumn("archive_hour", F.unix_seconds("archive_hour")).collect() == [
-        ("new york", 1457834400, 5.5, [("JAM", None, "1.5", "2", None)]),
-        ("new york", 1457834400, None, None),
+        ("new york", 1457834400, 5.5, [("JAM", None, "1.5", "2", None)], None),
+        ("new york", 1457834400, None, None, '{"ti'),
+        ("new york", 1457834400, None, None, "busy"),
     ]
-    assert scan_snapshots(spark, str(tmp_path)).count() == 4
+    assert scan_snapshots(spark, str(tmp_path)).count() == 6
+    assert scan_snapshots(spark, str(tmp_path), ["nowhere"]).count() == 0
+
+    _, rejects = sift_snapshots(scan_snapshots(spark, str(tmp_path), ["dc"]), us_metro_areas(spark))
+    assert sorted(row.unread_text for row in rejects.collect()) == ["busy", '{"ti']
 
 
 def test_the_cleaned_table_is_filed_by_city_in_time_order_and_never_overwritten(spark, odd_dir, tmp_path):
@@ -111,7 +117,7 @@ def test_the_cleaned_table_is_filed_by_city_in_time_order_and_never_overwritten(
 
     rejected = Table(spark, str(tmp_path / "quarantine")).read()
     snapshots, cities = read_tables(spark, str(odd_dir), "archived_snapshots", "cities")
-    assert_same_frames(rejected, rejected_sightings(snapshots, cities).distinct())
+    assert_same_frames(rejected, rejected_sightings(snapshots, cities))
     assert "unknown" in {row.latitude for row in rejected.select("alert.latitude").collect()}
     with pytest.raises(FileExistsError):
         cleaning.clean_alert_history(spark, str(odd_dir), str(tmp_path))
@@ -123,6 +129,9 @@ def test_merging_again_changes_nothing_and_the_counts_follow(spark, odd_dir, tmp
     assert_same_frames(again, first.withColumn("change", F.lit("kept")))
 
     merged = scan_alerts(spark, str(tmp_path / "alerts"))
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() == merged.count()
+    rejects = rejected_sightings(*read_tables(spark, str(odd_dir), "archived_snapshots", "cities"))
+    assert_same_frames(Table(spark, str(tmp_path / "quarantine")).read(), rejects)
     for row in merged.collect():
         assert f"{row.datetime} {row.weekday}" == f"{instant(row.time_stamp):%Y-%m-%d %H:%M %A}"
     actions = {row.action for row in serving.refresh_counts_after_merge(spark, str(odd_dir), str(tmp_path)).collect()}
@@ -134,17 +143,19 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir
     stored, snapshots, cities = read_tables(spark, str(odd_dir), "stored_alerts", "archived_snapshots", "cities")
     alerts_path = str(tmp_path / "alerts")
     write_alerts(with_true_time(stored, cities), alerts_path)
-    counts = upsert_serving_table(stored, str(tmp_path), "date_and_type")
+    tables = {name: upsert_serving_table(stored, str(tmp_path), name) for name in SERVING_ROWS}
 
     def merge(new):
-        cleaning_jobs.merge_snapshots(new, cities, alerts_path, str(tmp_path / "quarantine"), counts=counts)
+        alerts = cleaned_table(spark, alerts_path)
+        cleaning_jobs.merge_snapshots(new, cities, alerts, str(tmp_path / "quarantine"), serving_folder=str(tmp_path))
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        stop_after(patch, cleaning_jobs, "refresh_counts")
+        stop_after(patch, cleaning_jobs, "follow_merge")
         merge(snapshots.where("city = 'next_door'"))
     assert_same_frames(scan_alerts(spark, alerts_path).select(*stored.columns), stored)
-    merge(snapshots)
-    assert_same_frames(counts.read(), count_by_type(scan_alerts(spark, alerts_path)))
+    merge(snapshots.where("city != 'next_door'"))
+    for name, table in tables.items():
+        assert_same_frames(table.read(), SERVING_ROWS[name](scan_alerts(spark, alerts_path)))
 
 
 @pytest.mark.parametrize("plan", [serving.load_date_and_type, serving.load_date_and_city, serving.load_hotspots])
@@ -170,19 +181,28 @@ def test_compaction_can_be_repeated_and_leaves_nothing_to_remove(spark, odd_dir,
     ingest.compact_archive(spark, str(odd_dir), str(tmp_path / "daily"))
     assert_matches_sql(ingest.compact_archive(spark, str(odd_dir), str(tmp_path / "daily")), odd_dir, "compact_archive")
     assert list(tmp_path.glob("daily/*/city_dir=port_averlin/date_dir=2024-03-01/*.parquet"))
+    table = Table(spark, str(tmp_path / "daily"), DAILY_ARCHIVE)
+    assert spark.read.parquet(str(tmp_path / "daily")).count() == table.read().count()
 
-    account = compact_archive(Table(spark, str(tmp_path / "daily"), DAILY_ARCHIVE).read(), str(tmp_path / "again"))
-    assert account.where("rows_in != rows_kept").count() == 0
+    assert compact_archive(table.read(), str(tmp_path / "again")).where("rows_in != rows_kept").count() == 0
+    assert table.unused_parts() == []
+    compact_archive(table.read().where("city = 'next_door'"), str(tmp_path / "daily"))
+    assert table.read().select("city").distinct().collect() == [("next_door",)]
+    assert len(table.unused_parts()) == 1
 
 
 def test_a_stopped_history_run_goes_on_after_its_last_finished_stage(spark, odd_dir, tmp_path, monkeypatch):
     lines, cities = read_tables(spark, str(odd_dir), "feed_lines", "cities")
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        stop_after(patch, Table, "create")
-        HistoryRun(lines, cities, str(tmp_path)).run()
+    for owner, write in ((FolderTopics, "publish"), (Table, "append"), (Table, "create")):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            stop_after(patch, owner, write)
+            HistoryRun(lines, cities, str(tmp_path)).run()
 
     resumed = HistoryRun(lines, cities, str(tmp_path))
     assert resumed.run() == ["clean", "date_and_type", "date_and_city", "hotspots"]
     assert resumed.run() == []
     assert_matches_sql(resumed.summary(), odd_dir, "feed_to_serving_tables")
+    assert resumed.topics.read().count() == tag_city(lines).dropna(subset="message").count()
+    rejects = rejected_sightings(resumed.archive.snapshots(), cities)
+    assert_same_frames(Table(spark, str(tmp_path / "quarantine/alerts")).read(), rejects)

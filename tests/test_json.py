@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 from roadbeat import schemas
 from roadbeat.jobs.ingest import REJECTED_LINES
 from roadbeat.operators.decoding import parse_snapshots, tag_city
-from roadbeat.operators.feed_quality import feed_field_profile
+from roadbeat.operators.feed_quality import feed_field_profile, live_intake_report
 from roadbeat.plans import hotspots, ingest, live, sql
 from roadbeat.sources.table import Table
 from tests.comparing import run_sql
+from tests.frames import frame
+from tests.odd_data import instant
 
 # Made up for the test: lines that lenient parsers get wrong.
 TRICKY_LINES = [
@@ -33,6 +35,8 @@ TRICKY_LINES = [
     '{"\\u0063ity": "escaped", "": [null, {"city": "inner"}], "quoted": "1.50"}',
     '{"city": 7, "big": 12345678901234567890123, "small": 1.5e-300}',
     '{"huge": 1234567890123456789012345678901234567890123, "emoji": "\\ud83d\\udea7"}',
+    '{"city": {"a": [1, {"b": "},"}]}}',
+    '{"a": [1, {"city": 2}] , "\\"city\\\\": "x,\\"y\\\\", "city" : [3, 4] ,"cit\\u0079":0, "🚧": "]"}',
 ]
 
 
@@ -68,6 +72,18 @@ def test_tagging_takes_exactly_one_object_and_keeps_its_fields(spark):
         assert found == expected_message(row.file_path, row.line_text), row.line_text
 
 
+def test_replacing_a_city_keeps_all_other_bytes(spark):
+    others = '"far": 1e999, "long": 1234567890123456789012345678901234567890123, "half": "\\ud83d"'
+    lines = spark.createDataFrame([("new.txt", 1, f'{{{others}, "city": "old"}}')], schemas.FEED_LINES)
+    assert tag_city(lines).select("message", "replaced_city").collect() == [(f'{{"city":"new",{others}}}', "old")]
+
+
+def test_the_intake_report_counts_a_redelivered_message_once(spark):
+    payload = '{"city": "a", "alerts": [{"type": "JAM", "latitude": 1, "longitude": 2}, null, null]}'
+    messages = frame(spark, schemas.TOPIC_MESSAGES, [("a", offset, instant(0), payload) for offset in (1, 1, 2)])
+    assert sorted(live_intake_report(messages).collect()) == [("a", "alert", "accepted", 2), ("a", "alert", "null_alert", 4)]
+
+
 def test_the_last_of_two_equal_field_names_counts(spark):
     lines = tricky_lines(spark)
     assert {row.stated_city for row in parse_snapshots(lines, "line_text").collect()} == {None, "last", "escaped"}
@@ -115,8 +131,10 @@ def test_pages_add_up_to_the_api_documents(spark, data_dir):
     assert {(row.city, row.page): (row.alert_count, json.loads(row.document)) for row in rows} == {
         (city, first // 100 + 1): (len(alerts[first : first + 100]), {"alerts": alerts[first : first + 100]})
         for city, alerts in active_by_city(data_dir).items()
-        for first in range(0, len(alerts), 100)
+        for first in range(0, len(alerts) or 1, 100)
     }
+    assert {(row.city, row.pages) for row in rows} == collections.Counter(row.city for row in rows).items()
+    assert '{"alerts":[]}' in {row.document for row in rows}
 
 
 def test_geojson_collections(spark, data_dir):

@@ -8,12 +8,20 @@ STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "Batch
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_statement(spark, data_dir, capsys, name):
+def test_plan_matches_its_statement(spark, data_dir, capsys, monkeypatch, name):
+    writer = type(spark.range(0)).write
+
+    def explained_writer(rows):
+        rows.explain()
+        return writer.fget(rows)
+
+    # The plans of all that is stored on the way are checked along with that of the result.
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explained_writer))
     expected = run_sql(data_dir, sql.statement(name))
     assert expected.num_rows > 0
     result = all_plans()[name](spark, str(data_dir))
     assert_same_table(result.toArrow(), expected)
 
     result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+    plans = capsys.readouterr().out
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plans]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from roadbeat.jobs.pages import Pages
 from roadbeat.operators.cleaning import clean_alerts, dedupe_within_days
 from roadbeat.operators.merging import beside_stored
+from roadbeat.operators.relational import with_totals
 from roadbeat.operators.sequences import number_rows, slice_in_order
 from roadbeat.operators.time_ranges import MAX_RANGES, TimeRanges
 from roadbeat.plans import counts, live, serving
@@ -22,6 +24,7 @@ from roadbeat.sources.dataset import read_table, read_tables
 from roadbeat.workspace import materialise, shared_folder, work_scope
 from tests.comparing import assert_same_frames
 from tests.frames import frame
+from tests.metrics import shuffles_of
 
 
 @pytest.fixture
@@ -76,6 +79,32 @@ def test_a_hot_group_is_numbered_in_even_slices(spark):
     assert_same_frames(number_rows(sliced, ["city"], ["time", "id"], previous="value"), expected)
 
 
+def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
+    group = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = materialise(spark.range(90_000, numPartitions=8).withColumn("group", group))
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with ExitStack() as settings:
+        for name, value in small_cluster.items():
+            settings.enter_context(session_setting(spark, name, value))
+        assert "skew=true" in shuffles_of(with_totals(rows, ["group"], size=F.count("*"))).plan
+
+
+def test_overlapping_blocks_restore_a_setting(spark):
+    name = "spark.sql.shuffle.partitions"
+    before, first, second = spark.conf.get(name), ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(session_setting(spark, name, 3))
+    first.close()
+    assert spark.conf.get(name) == "3"
+    second.close()
+    assert spark.conf.get(name) == before
+
+
 def test_deduplication_is_idempotent_and_ignores_order_and_copies(spark, odd_dir):
     observations, cities = read_tables(spark, str(odd_dir), "observations", "cities")
     once = dedupe_within_days(observations, cities)

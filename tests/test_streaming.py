@@ -1,5 +1,6 @@
 """However the input is cut, ordered or interrupted, a streaming job ends with the same result."""
 
+import json
 import random
 
 import pyarrow.parquet as pq
@@ -10,10 +11,10 @@ from roadbeat.operators.cleaning import rejected_sightings
 from roadbeat.plans.catalogue import all_plans
 from roadbeat.sources.dataset import read_table, read_tables, stream_table
 from roadbeat.sources.table import Batch, Table
-from roadbeat.streaming.history import CleanAlerts, DailyCounts
+from roadbeat.streaming.history import CleanAlerts, DailyCounts, stored_nearby
 from roadbeat.streaming.job import StreamJob
 from roadbeat.streaming.lifecycle import AlertLifecycle
-from roadbeat.streaming.live import LiveByArrival, LiveByEventTime
+from roadbeat.streaming.live import LiveApi, LiveByArrival, LiveByEventTime
 from roadbeat.streaming.windows import SurgeAlarms
 from tests.comparing import assert_matches_sql, assert_same_frames
 from tests.frames import frame
@@ -23,6 +24,7 @@ from tests.stopping import stop_after
 SOURCES = {
     "archive_topics_hourly": "topic_messages",
     "stream_live_table": "topic_messages",
+    "topics_to_live_api": "topic_messages",
     "stream_live_by_event_time": "topic_messages",
     "stream_feed_health": "topic_messages",
     "stream_clean_alerts": "archived_snapshots",
@@ -77,11 +79,11 @@ def test_a_followed_stream_takes_files_as_they_come(spark, odd_tables, odd_dir,
     assert_matches_sql(job.result(), odd_dir, "stream_live_table")
 
 
-def test_the_cleaning_stream_quarantines_every_distinct_reject(spark, odd_dir, tmp_path):
+def test_the_cleaning_stream_quarantines_every_reject(spark, odd_dir, tmp_path):
     snapshots, cities = read_tables(spark, str(odd_dir), "archived_snapshots", "cities")
     job = CleanAlerts(spark, str(tmp_path), cities)
     job.catch_up(stream_table(spark, str(odd_dir), "archived_snapshots"))
-    assert_same_frames(job.quarantine.read(), rejected_sightings(snapshots, cities).distinct())
+    assert_same_frames(job.quarantine.read(), rejected_sightings(snapshots, cities))
 
 
 def feed(job, schema, *batches):
@@ -117,6 +119,35 @@ def test_an_earlier_sighting_moves_a_count_and_leaves_no_zero(spark, odd_dir, tm
     assert [[(row.date.day, row["count"]) for row in rows] for rows in results] == [[(11, 1)], [(10, 1)], [(10, 1)]]
 
 
+def test_a_batch_in_one_area_opens_only_that_areas_folders(spark, odd_dir, tmp_path):
+    cities = read_table(spark, str(odd_dir), "cities")
+    everywhere = [jam(1000, lat) for lat in range(30, 40)]
+    snapshots = [("port_averlin", instant(0), 1000.0, [("JAM", "", str(row[4]), "-74.5", "0")]) for row in everywhere]
+    for job, schema, rows in [
+        (DailyCounts(spark, str(tmp_path / "counts"), cities), schemas.OBSERVATIONS, everywhere),
+        (CleanAlerts(spark, str(tmp_path / "clean"), cities), schemas.ARCHIVED_SNAPSHOTS, snapshots),
+    ]:
+        list(feed(job, schema, rows[:5], rows[5:], []))
+        assert len(job.first_seen.read().inputFiles()) == 10
+        (opened,) = stored_nearby(job.first_seen, frame(spark, schemas.OBSERVATIONS, [jam(5, 33.1)])).inputFiles()
+        assert [row.lat for row in spark.read.parquet(opened).collect()] == [33]
+
+
+def test_an_alert_leaves_the_documents_though_its_city_is_silent(spark, odd_dir, tmp_path):
+    listed = '{"city": "a", "alerts": [{"type": "JAM", "latitude": 1, "longitude": 2, "numOfThumbsUp": 3}]}'
+    job = LiveApi(spark, str(tmp_path), read_table(spark, str(odd_dir), "cities").replace("silent", "a"))
+    batches = [[("a", 1, instant(1000), listed)], [("b", 1, instant(1300), "made-up junk")]]
+    before, after = (
+        {row.route: json.loads(row.document) for row in job.documents.read(city="a").collect()}
+        for _ in feed(job, schemas.TOPIC_MESSAGES, *batches)
+    )
+    properties = {"numofthumbsup": 3, "type": "JAM", "subtype": ""}
+    feature = {"type": "Feature", "geometry": {"type": "Point", "coordinates": [2, 1]}, "properties": properties}
+    assert before["api"] == {"alerts": [{"city": "a", "lat": 1, "lng": 2, **properties}]}
+    assert before["api_geojson"] == {"type": "FeatureCollection", "features": [feature]}
+    assert after == {"api": {"alerts": []}, "api_geojson": {"type": "FeatureCollection", "features": []}}
+
+
 def test_the_live_table_quarantines_with_a_reason_and_expires_for_readers(spark, tmp_path):
     # Made up for the test: one good message, and one for every way to be rejected.
     alerts = '[{"type": "JAM", "latitude": 1, "longitude": 2}, 7, {"latitude": 1}, {"type": "JAM", "latitude": 91}]'
