@@ -138,7 +138,7 @@ class _ListDecoder:
         self._unknown = len(tokens)
         spellings = [*tokens, _REPLACEMENT]
         self._spellings = pa.array([*spellings, b""], pa.binary())
-        self._is_partial = np.array([not token or token.decode(errors="ignore").encode() != token for token in spellings])
+        self._is_partial = np.array([not part or part.decode(errors="ignore").encode() != part for part in spellings])
 
     def __call__(self, lists: pa.ListArray) -> pa.StringArray:
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())

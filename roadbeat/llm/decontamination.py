@@ -104,7 +104,8 @@ def _merged(one: Column, other: Column) -> Column:
         return F.when(span.first_word <= last.end_word, joined).otherwise(F.array_append(spans, span))
 
     spans = F.aggregate(F.sort_array(F.concat(one.spans, other.spans)), F.slice(one.spans, 1, 0), extend)
-    return one.withField("spans", spans).withField("item_ids", F.sort_array(F.array_union(one.item_ids, other.item_ids)))
+    item_ids = F.sort_array(F.array_union(one.item_ids, other.item_ids))
+    return one.withField("spans", spans).withField("item_ids", item_ids)
 
 
 class _WindowMatcher:

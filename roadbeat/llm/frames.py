@@ -23,7 +23,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of the struct `result` as a column, in place of any column of that name."""
     name = spare_name(rows, "result")
     extended = rows.withColumn(name, result)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def join_findings(rows: DataFrame, findings: DataFrame, **key: Column) -> tuple[DataFrame, str]:
@@ -51,13 +52,10 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
 
     Large classes are thinned out where they are read, so that little more than the sample is shuffled.
     """
-    sizes = rows.groupBy(label).agg(F.count("*").alias("class_size"))
+    sizes = dict(rows.groupBy(label).count().collect())
+    if not sizes:
+        return rows
+    class_size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col(label)]
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
-    drawn = rows.where(lot / _LOTS * _lookup(sizes.collect(), F.col(label)) < 1.2 * limit + 20)
+    drawn = rows.where(lot / _LOTS * class_size < 1.2 * limit + 20)
     return top_per_group(drawn, [label], [lot], limit).drop("position")
-
-
-def _lookup(pairs: list[tuple], key: Column) -> Column:
-    if not pairs:
-        return F.lit(None)
-    return F.try_element_at(F.create_map(*(F.lit(value) for pair in pairs for value in pair)), key)

@@ -51,8 +51,8 @@ def similar_vector_groups(
     content = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").withColumn("content", F.when(usable, content))
     linkable = rows.where(F.col("content").isNotNull())
-    vectors = linkable.groupBy("content", "embedding").agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-    vectors = materialise(vectors.withColumn("length", F.size("embedding")))
+    equal = linkable.groupBy("content", "embedding", F.size("embedding").alias("length"))
+    vectors = materialise(equal.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies")))
 
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     sequence = materialise(_in_grid_order(vectors, axes, epsilon))
@@ -117,7 +117,7 @@ def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
     commonest = vectors.groupBy("length").count().orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return np.zeros((0, count))
-    length = commonest.length
+    length, rows = commonest
 
     def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = np.zeros((length + 1, length + 1))
@@ -126,9 +126,10 @@ def _principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
             moments += extended.T @ extended
         yield pa.record_batch({"cell": np.flatnonzero(moments), "moment": moments[moments != 0]})
 
-    partial = vectors.where(F.col("length") == length).select("embedding").mapInArrow(sum_moments, "cell long, moment double")
+    fitting = vectors.where(F.col("length") == length).select("embedding")
+    partial = fitting.mapInArrow(sum_moments, "cell long, moment double")
     summed = partial.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
-    moments = np.bincount(summed["cell"], summed["moment"], (length + 1) ** 2).reshape(length + 1, -1) / commonest["count"]
+    moments = np.bincount(summed["cell"], summed["moment"], (length + 1) ** 2).reshape(length + 1, -1) / rows
     covariance = moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1])
     leading = np.linalg.eigh(covariance).eigenvectors[:, ::-1][:, :count]
     return np.pad(leading, ((0, 0), (0, count - leading.shape[1])))

@@ -29,7 +29,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10,
     return _rewritten(joined.withColumns({name: count.cast("long") for name, count in counts.items()}), loss)
 
 
-def without_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10, keep_first: bool = True) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, min_docs: int = 2, min_chars: int = 10, keep_first: bool = True
+) -> DataFrame:
     """The same as `drop_repeated_lines`, without adding any column."""
     return _rewritten(*_with_lost_positions(docs, min_docs, min_chars, keep_first))
 
@@ -58,7 +60,8 @@ def _digest(line: Column) -> Column:
     """128 bits that stand for a line, whatever the case of its A-Z."""
     # `lower` is far faster than `translate`, but would also fold the letters beyond ASCII.
     is_ascii = F.length(line) == F.octet_length(line)
-    folded = F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.when(is_ascii, F.lower(line)).otherwise(translated)
     return F.unhex(F.substring(F.sha2(folded, 256), 1, 32))
 
 

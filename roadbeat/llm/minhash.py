@@ -64,7 +64,7 @@ def near_duplicate_groups(
     groups = smallest_reachable(_confirmed(stars, candidates, shingle_words, min_percent))
     more = materialise(_links_between_leaves(stars, groups, candidates, shingle_words, min_percent, block_bytes))
 
-    labelled = with_component_id(originals.drop("buckets"), "original", groups).withColumnRenamed("component_id", "group")
+    labelled = with_component_id(originals, "original", groups).select("content", F.col("component_id").alias("group"))
     labelled = with_component_id(labelled, "group", smallest_reachable(more)).select("content", "component_id")
     alone = sketches.where(~linkable).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return sketches.where(linkable).join(labelled, "content").select(*alone.columns).union(alone)

@@ -17,7 +17,9 @@ from roadbeat.workspace import materialise
 END = b"\n"
 
 
-def score_texts(docs: DataFrame, is_training: Column, depth: int = 4, most_frequent: int = MOST_FREQUENT_KEYS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, is_training: Column, depth: int = 4, most_frequent: int = MOST_FREQUENT_KEYS
+) -> DataFrame:
     """Learn from all rows that are `is_training`, and replace every row's `text` by its scores.
 
     The tokens of a text are its words, split at ASCII white space and with A-Z in lower case, and an end.
@@ -34,7 +36,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4, most_frequ
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]}")
     tokens = Keys(pa.binary(), _tokens)
-    grams = Keys(pa.int64(), lambda texts: grams_of([b" ".join(text.lower().split()) + END for text in texts], depth, END))
+    grams = Keys(pa.int64(), lambda texts: grams_of(list(map(_spelled, texts)), depth, END))
 
     token_counts = count_keys(docs, tokens, is_training)
     total, distinct = token_counts.agg(F.zeroifnull(F.sum("seen")), F.count_if(F.col("seen") > 0)).first()
@@ -46,7 +48,7 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4, most_frequ
         F.log10((F.col("seen") + 1) / (total + distinct + 1)).alias("base_score"),
     )
     code_lengths = materialise(with_code_lengths(count_keys(docs, grams, is_training), depth))
-    model = code_lengths.select("key", "occurs", (F.col("bits") * -math.log10(2)).alias("score"), F.lit(1).alias("n_bytes"))
+    model = code_lengths.withColumns({"score": F.col("bits") * -math.log10(2), "n_bytes": F.lit(1)}).drop("bits")
 
     sums = with_sums(docs, {tokens: baseline, grams: model}, most_frequent)
     return sums.withColumns(
@@ -58,6 +60,10 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = 4, most_frequ
     )
 
 
+def _spelled(text: bytes) -> bytes:
+    return b" ".join(text.lower().split()) + END
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     documents = [[*text.lower().split(), END] for text in texts]
     return np.fromiter(chain.from_iterable(documents), object), lengths_of(documents)

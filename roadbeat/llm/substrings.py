@@ -87,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, fingerprin
         _deal_edges(texts, window_words, fingerprint_bytes, hot)
         .repartition("minimizer")
         .sortWithinPartitions("minimizer", "doc_id", "start")
-        .mapInArrow(lambda batches: _match_edges(batches, window_words, fingerprint_bytes), from_arrow_schema(_FRAGMENT))
+        .mapInArrow(lambda rows: _match_edges(rows, window_words, fingerprint_bytes), from_arrow_schema(_FRAGMENT))
     )
     paths = _compact(materialise(fragments), window_words)
 
@@ -158,7 +158,9 @@ def _dealt(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(rows, field.type)) for field in _DEALT], schema=_DEALT)
 
 
-def _match_edges(batches: Iterator[pa.RecordBatch], window_words: int, fingerprint_bytes: int) -> Iterator[pa.RecordBatch]:
+def _match_edges(
+    batches: Iterator[pa.RecordBatch], window_words: int, fingerprint_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """The fragments among edges that come sorted by minimizer and document.
 
     Only the first occurrences of the last minimizer's edges are carried from one batch to the next.
@@ -268,9 +270,9 @@ def _cut_verified(texts: list[bytes], claims: pa.Array, is_null: pa.Array) -> pa
 def _cut(text: bytes, claims: list[dict]) -> tuple[str, int, int, list[tuple]]:
     words = text.split()
     spans = sorted(
-        (claim["first_word"], claim["end_word"], claim["source_id"])
-        for claim in claims
-        if claim["end_word"] <= len(words) and claim["digest"] == _digest(words[claim["first_word"] : claim["end_word"]])
+        (first_word, end_word, source_id)
+        for first_word, end_word, source_id, digest in map(dict.values, claims)
+        if end_word <= len(words) and digest == _digest(words[first_word:end_word])
     )
     if not spans:
         return text.decode(errors="replace"), len(words), 0, []

@@ -104,7 +104,8 @@ def _frequent_lookup(keys: Keys, table: DataFrame, most: int) -> Callable[[list[
     magnitude = F.floor(4 * F.log2("occurs"))
     classes = table.groupBy(magnitude).agg(F.count("*"), F.sum("occurs")).collect()
     least, taken = _FREQUENT_SHARE * sum(total for *_, total in classes), 0
-    frequent = table.where((F.col("occurs") >= least) & (F.length(F.col("key").cast("string")) <= _LONGEST_FREQUENT_KEY))
+    is_short = F.octet_length(F.col("key").cast("string")) <= _LONGEST_FREQUENT_KEY
+    frequent = table.where((F.col("occurs") >= least) & is_short)
     for level, size, _ in sorted(classes, reverse=True):
         if (taken := taken + size) > most:
             frequent = frequent.where(magnitude > level)

@@ -10,6 +10,7 @@ significantly more frequent in its own class. Both also get the parts of those w
 contain, so that a mere look-alike saves as much under one as under the other.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -147,15 +148,15 @@ def _typical_words(vocabulary: DataFrame, limit: int) -> list[tuple[list[bytes],
 def _shared_parts(vocabulary: DataFrame, entries: list[list[bytes]]) -> list[bytes]:
     """For each fold left out, the longest parts of its `entries` that other words contain."""
     finders = once_per_worker(vocabulary.sparkSession, lambda entries: list(map(_PartFinder, entries)), entries)
-    found_type = pa.list_(pa.struct([("fold", pa.int32()), ("part", pa.binary())]))
 
-    def find(words: list[bytes], seen: pa.Array) -> pa.Array:
-        is_seen = seen.flatten().to_numpy(zero_copy_only=False).reshape(len(words), -1)
-        found = [(fold, part) for fold, finder in enumerate(finders()) for part in finder.find(words, is_seen[:, fold])]
-        return pa.array([found, *[None] * (len(words) - 1)], found_type)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold, finder in enumerate(finders()):
+                parts = finder.find(batch["word"].filter(batch[f"seen_{fold}"]).to_numpy(zero_copy_only=False))
+                yield pa.record_batch({"fold": np.full(len(parts), fold), "part": pa.array(parts, pa.binary())})
 
-    seen = F.array(*(F.col(f"docs_0_{fold}") + F.col(f"docs_1_{fold}") > 0 for fold in range(_FOLDS + 1)))
-    found = vocabulary.select(map_texts(find, found_type, "word", seen).alias("found")).select(F.inline("found"))
+    seen = {f"seen_{fold}": F.col(f"docs_0_{fold}") + F.col(f"docs_1_{fold}") > 0 for fold in range(len(entries))}
+    found = vocabulary.withColumns(seen).select("word", *seen).mapInArrow(find, "fold long, part binary")
     parts = [set() for _ in entries]
     for fold, part in found.distinct().collect():
         parts[fold].add(bytes(part))
@@ -174,9 +175,8 @@ class _PartFinder:
                     self._automaton.add_word(entry[start:end].decode("latin-1"), entry[start:end])
         self._automaton.make_automaton()
 
-    def find(self, words: list[bytes], counted: np.ndarray) -> set[bytes]:
-        others = (word for word, counts in zip(words, counted) if counts and word not in self._own)
-        text = b" %b " % b" ".join(others)
+    def find(self, words: Iterable[bytes]) -> set[bytes]:
+        text = b" %b " % b" ".join(word for word in words if word not in self._own)
         return {part for _, part in self._automaton.iter(text.decode("latin-1"))} if len(self._automaton) else set()
 
 

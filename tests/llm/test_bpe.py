@@ -60,7 +60,8 @@ def test_an_endless_word_needs_few_states(tokens):
 def test_cutting_at_sure_starts_changes_no_piece(text):
     data = np.frombuffer(text.encode(), np.uint8)
     chunks = [chunk.tobytes().decode() for chunk in np.split(data, np.flatnonzero(sure_piece_starts(data)))]
-    assert [piece for chunk in chunks for piece in regex.findall(SPLIT_PATTERN, chunk)] == regex.findall(SPLIT_PATTERN, text)
+    pieces = regex.compile(SPLIT_PATTERN).findall
+    assert [piece for chunk in chunks for piece in pieces(chunk)] == pieces(text)
 
 
 @settings(max_examples=1000, deadline=None, database=None)

@@ -32,11 +32,11 @@ def test_distant_blocks_are_skipped(spark):
 
 
 def test_odd_vectors(spark):
-    def at_cosine(cosine):
-        return [cosine, math.sqrt(1 - cosine**2)]
+    def at_cosine(cosine, side):
+        return [cosine, side * math.sqrt(1 - cosine**2)]
 
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]]
-    usable = [[1e300, 0.0], at_cosine(0.95 + 1e-12), [0.95 - 1e-12, -at_cosine(0.95)[1]], [1.0, 0.0, 0.0], [2.0, 0.1, 0.0]]
+    usable = [[1e300, 0.0], at_cosine(0.95 + 1e-12, 1), at_cosine(0.95 - 1e-12, -1), [1.0, 0.0, 0.0], [2.0, 0.1, 0.0]]
     rows = [*enumerate(usable + unusable + unusable), (20, [-1.0, 0.0]), (20, [-1.0, 0.0]), (None, [1.0, 0.0])]
     embeddings = frame(spark, VECTORS, rows).selectExpr("*", "'mine' AS content", "'mine' AS n_links")
     expected = [(0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 1, 3), (4, 1, 3), *((n, 0, n) for n in range(5, 17))]

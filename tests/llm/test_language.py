@@ -10,6 +10,8 @@ from roadbeat.llm.vocabulary import MULTILINGUAL_RANKS, tokenizer_file
 from tests.frames import frame
 from tests.llm.corpus import by_id, docs_of, prose
 
+LABELLED = "doc_id long, text string, lang string"
+
 PIECES = [b"a", b"b", b"ab", b"ba", b"aba", b"bbab"]
 CHANCES = [0.3, 0.25, 0.2, 0.1, 0.1, 0.05]
 
@@ -46,17 +48,19 @@ def test_held_out_documents_get_their_language(spark, data_root):
 
 def test_whole_texts_decide_and_texts_without_letters_are_rejected(spark):
     cyrillic = ("да", "ни", "ко", "ту")
-    rows = [(n, prose(n, 50), "latin") for n in range(9)] + [(9, prose(9, 200, cyrillic), "cyrillic"), (10, "12", "none")]
-    training = frame(spark, "doc_id long, text string, lang string", rows)
+    rows = [(n, prose(n, 50), "latin") for n in range(9)]
+    rows += [(9, prose(9, 200, cyrillic), "cyrillic"), (10, "12", "none")]
+    training = frame(spark, LABELLED, rows)
     model = train_language_model(training, tokenizer_file(MULTILINGUAL_RANKS), docs_per_language=4)
-    docs = docs_of(spark, [f"{prose(20, 2000)} {prose(21, 9000, cyrillic)}", prose(22, 5).upper(), "12 + 3 🙂", "", None])
+    mixed = f"{prose(20, 2000)} {prose(21, 9000, cyrillic)}"
+    docs = docs_of(spark, [mixed, prose(22, 5).upper(), "12 + 3 🙂", "", None])
     predictions = [(row.lang_pred, round(row.score, 3)) for row in by_id(identify_language(docs, model))]
     assert predictions == [("cyrillic", 1), ("latin", 1), ("und", 0), ("und", 0), ("und", 0)]
     assert [row.doc_id for row in by_id(keep_identified(docs, model))] == [0, 1]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = frame(spark, "doc_id long, text string, lang string", [(n, "same words", lang) for n, lang in enumerate("zxy")])
+    twins = frame(spark, LABELLED, [(n, "same words", lang) for n, lang in enumerate("zxy")])
     model = train_language_model(twins, tokenizer_file(MULTILINGUAL_RANKS))
     assert {(row.lang_pred, round(3 * row.score, 6)) for row in identify_language(twins, model).collect()} == {("x", 1)}
     assert keep_identified(twins, model).count() == 0

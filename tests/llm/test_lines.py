@@ -25,7 +25,8 @@ def test_a_repeated_line_stays_only_in_the_first_document(spark):
 
 
 def test_the_threshold_counts_documents_and_not_rows(spark):
-    docs = frame(spark, DOCS, [(1, NOTICE), (1, NOTICE), (None, NOTICE), (2, f"{NOTICE}\n{NOTICE}"), (2, "another text")])
+    rows = [(1, NOTICE), (1, NOTICE), (None, NOTICE), (2, f"{NOTICE}\n{NOTICE}"), (2, "another text")]
+    docs = frame(spark, DOCS, rows)
     assert {row.n_dropped for row in drop_repeated_lines(docs, min_docs=3).collect()} == {0}
     everywhere = drop_repeated_lines(docs, keep_first=False).select("doc_id", "text").collect()
     assert sorted(map(tuple, everywhere), key=str) == [(1, ""), (1, ""), (2, ""), (2, "another text"), (None, NOTICE)]

@@ -50,7 +50,8 @@ def test_scores_equal_the_definitions(spark, depth, most_frequent):
 
         own = [counts[token] for token in [*(text or "").lower().split(), None]]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(map(bool, own)), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in own))
+        chances = [(count + 1) / (counts.total() + len(counts) + 1) for count in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, chances)))
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):

@@ -46,13 +46,14 @@ def test_any_range_of_a_shard_can_be_read(spark, tmp_path):
     texts, folder = [prose(seed, 900) for seed in range(6)], tmp_path / "with blank"
     write_token_files(docs_of(spark, texts), str(folder), tokenizer_file(BYTE_BPE), 70_000)
     ids = sum(library_ids(BYTE_BPE, texts, 70_000), [])
+    total = len(ids)
     (path,) = folder.glob("*.tokens")
     with TokenShard(str(path)) as shard:
-        assert shard.bits == 17 and path.stat().st_size < len(ids) * 17 / 8 + 400
-        for start, stop in [(0, 0), (5, 9), (BLOCK_IDS - 1, 2 * BLOCK_IDS + 1), (len(ids) - 3, len(ids)), (0, len(ids))]:
+        assert shard.bits == 17 and path.stat().st_size < total * 17 / 8 + 400
+        for start, stop in [(0, 0), (5, 9), (BLOCK_IDS - 1, 2 * BLOCK_IDS + 1), (total - 3, total), (0, total)]:
             assert shard.read(start, stop).tolist() == ids[start:stop]
         with pytest.raises(IndexError):
-            shard.read(0, len(ids) + 1)
+            shard.read(0, total + 1)
     path.write_bytes(path.read_bytes()[:-1])
     with pytest.raises(ValueError, match="not a complete"):
         TokenShard(str(path))
