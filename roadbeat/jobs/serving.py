@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import date_of
-from roadbeat.operators.counts import count_by_subtype, count_by_type
+from roadbeat.operators.counts import count_by_subtype, count_by_type, type_totals
 from roadbeat.operators.hotspots import hotspot_points
 from roadbeat.operators.merging import COUNT_KEY, count_changes, count_shifts, touched_days
+from roadbeat.session import meanwhile
 from roadbeat.sources.stores import serving_table
 from roadbeat.sources.table import DELETED, Batch, Table, difference
 from roadbeat.workspace import materialise
@@ -31,6 +32,13 @@ def rebuild_serving_table(alerts: DataFrame, folder: str, name: str) -> Table:
     return table
 
 
+def rebuild_all_serving_tables(alerts: DataFrame, folder: str) -> None:
+    """Make all three tables anew, side by side. The counts by type are summed from those by subtype."""
+    with meanwhile(alerts.sparkSession, lambda: rebuild_serving_table(alerts, folder, "hotspots")):
+        by_subtype = rebuild_serving_table(alerts, folder, "date_and_city").read()
+        serving_table(alerts.sparkSession, folder, "date_and_type").replace(type_totals(by_subtype))
+
+
 def follow_merge(changed_alerts: DataFrame, merged_alerts: DataFrame, folder: str, merge: Batch) -> None:
     """Make every serving table in `folder` equal a rebuild from `merged_alerts`, writing only what differs.
 

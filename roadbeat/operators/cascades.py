@@ -36,7 +36,8 @@ def jam_cascades(alerts: DataFrame, reach: Reach = CASCADE_STEP, block_edges: in
         both = known.withColumn("changed", F.lit(False)).unionByName(offered)
         known = materialise(first_per_key(both, ["node"], ["hops", "origin", "changed"]))
 
-        offers = known.where("changed").select("node", F.struct((F.col("hops") + 1).alias("hops"), "origin").alias("offer"))
+        one_more_hop = F.struct((F.col("hops") + 1).alias("hops"), "origin")
+        offers = known.where("changed").select("node", one_more_hop.alias("offer"))
         best = summarise_near(caused_jams, _as_causes(offers), reach, ["node"], offer=Measure("least", "near_offer"))
         is_better = F.col("hops").isNull() | (F.col("offer") < F.struct("hops", "origin"))
         seeds = materialise(best.join(known, "node", "left").where(is_better).select("node", "offer.*"))

@@ -103,7 +103,8 @@ def _chain_into_groups(points: DataFrame, reach: Reach) -> DataFrame:
     filed = _with_clique(points, reach)
     at = F.col("at")
     looking_ahead = filed.withColumns({"since": at, "until": at + reach.window_s})
-    touching = summarise_near(looking_ahead, filed, reach, [*reach.same, "clique", "near_clique"], pairs=Measure("count"))
+    two_cliques = [*reach.same, "clique", "near_clique"]
+    touching = summarise_near(looking_ahead, filed, reach, two_cliques, pairs=Measure("count"))
 
     def node(clique: str) -> Column:
         return F.struct(*reach.same, f"{clique}.*")

@@ -100,7 +100,8 @@ def summarise_near(
         glance = _search(probes.withColumn("bound", F.lit(0.0)), blocks, reach, sample)
         bounds = glance.groupBy(*per).agg(F.min(_squared_distance(F.col("summary")[sample])).alias("bound"))
         probes = probes.join(splittable(bounds), list(per))
-    results = (measure.combine(measure.for_probe(F.col("summary")[name])).alias(name) for name, measure in measures.items())
+    summary = F.col("summary")
+    results = (measure.combine(measure.for_probe(summary[name])).alias(name) for name, measure in measures.items())
     return _search(probes, blocks, reach, sample).groupBy(*per).agg(*results)
 
 
@@ -200,7 +201,8 @@ def _search(probes: DataFrame, blocks: DataFrame, reach: Reach, sample: str | No
     for high, fields in ((part.high, ("low", "high", "parts")), (part.low, ())):
         found = found.withColumn("part", F.explode_outer(F.when(must_open, F.col("parts"))))
         found = found.where(part.isNull() | _Extent(part.low, high, reach).is_touched())
-        found = found.withColumns({"summary": F.coalesce(part.summary, "summary"), **{name: part[name] for name in fields}})
+        opened = {name: part[name] for name in fields}
+        found = found.withColumns({"summary": F.coalesce(part.summary, "summary"), **opened})
     return found
 
 

@@ -14,7 +14,8 @@ RETENTION_MS = 129_599_999
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """One copy of every snapshot, under the first hour it was archived in. Nothing is validated."""
-    return first_per_key(snapshots.withColumn("content", _content(snapshots)), ["content"], ["archive_hour"]).drop("content")
+    digested = snapshots.withColumn("content", _content(snapshots))
+    return first_per_key(digested, ["content"], ["archive_hour"]).drop("content")
 
 
 def is_compacted_as(snapshots: DataFrame, compacted: DataFrame) -> bool:

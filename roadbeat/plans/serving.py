@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.jobs.cleaning import merge_snapshots
 from roadbeat.jobs.pages import Pages
-from roadbeat.jobs.serving import SERVING_ROWS, rebuild_serving_table, refresh_counts, upsert_serving_table
+from roadbeat.jobs.serving import SERVING_ROWS, rebuild_all_serving_tables, refresh_counts, upsert_serving_table
 from roadbeat.operators import requests
 from roadbeat.operators.cleaning import first_local_times, usable, usable_sightings
 from roadbeat.operators.counts import count_by_subtype, count_by_type
@@ -56,14 +56,13 @@ def refresh_serving_after_merge(spark: SparkSession, data_dir: str, output_dir:
     """Merge the archive into the stored alerts, bring all three serving tables up to date, and list their rows."""
     folder = output_dir or new_work_folder(spark, "refresh")
     stored, snapshots, cities = read_tables(spark, data_dir, "stored_alerts", "archived_snapshots", "cities")
-    tables = {name: serving_table(spark, f"{folder}/serving", name) for name in SERVING_ROWS}
     alerts = cleaned_table(spark, f"{folder}/alerts", grace_s=0)
     if not alerts.exists():
-        for name in tables:
-            rebuild_serving_table(stored, f"{folder}/serving", name)
+        rebuild_all_serving_tables(stored, f"{folder}/serving")
         alerts.create(with_true_time(stored, cities))
     merge_snapshots(snapshots, cities, alerts, f"{folder}/quarantine", serving_folder=f"{folder}/serving")
-    rows = union_labelled({name: table.read() for name, table in tables.items()}, "table_name")
+    tables = {name: serving_table(spark, f"{folder}/serving", name).read() for name in SERVING_ROWS}
+    rows = union_labelled(tables, "table_name")
     return rows.select("table_name", "date", "city", "type", "subtype", "weekday", "hour", "lat", "lng", "count")
 
 
@@ -73,8 +72,7 @@ def serve_stored_pages(
     """Load the serving tables, and list from them alone the entries of every page that was asked for."""
     folder = output_dir or new_work_folder(spark, "serving")
     log, alerts, cities = read_tables(spark, data_dir, "page_requests", "stored_alerts", "cities")
-    for name in SERVING_ROWS:
-        rebuild_serving_table(alerts, folder, name)
+    rebuild_all_serving_tables(alerts, folder)
     return Pages(spark, folder).entries(log, cities, defaults)
 
 

@@ -18,6 +18,7 @@ QUALIFY row_number() OVER (
 UNION ALL BY NAME
 SELECT 'date_and_type' AS table_name, date, city, type, count(*) AS count FROM merged GROUP BY ALL
 UNION ALL BY NAME
-SELECT 'date_and_city' AS table_name, date, city, type, coalesce(nullif(subtype, ''), type) AS subtype, count(*) AS count
+SELECT 'date_and_city' AS table_name, date, city, type, coalesce(nullif(subtype, ''), type) AS subtype,
+    count(*) AS count
 FROM merged
 GROUP BY ALL

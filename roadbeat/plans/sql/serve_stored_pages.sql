@@ -24,6 +24,7 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY date_text, city ORDER BY type, subtype) AS position
     FROM drilldowns SEMI JOIN asked USING (route, date_text, city)
     UNION ALL BY NAME
-    SELECT *, row_number() OVER (PARTITION BY city, type, weekday, time_of_day ORDER BY date_text, hour, lat, lng) AS position
+    SELECT *,
+        row_number() OVER (PARTITION BY city, type, weekday, time_of_day ORDER BY date_text, hour, lat, lng) AS position
     FROM maps SEMI JOIN asked USING (route, city, type, weekday, time_of_day)
 )

@@ -63,7 +63,7 @@ def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
 
 @contextmanager
 def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
-    """Run the Spark jobs of `work` beside those of a block. The block ends when both are done, and fails with either."""
+    """Run the Spark jobs of `work` beside those of a block, which ends when both are done and fails with either."""
     with ThreadPoolExecutor(1) as thread:
         outcome = thread.submit(inheritable_thread_target(spark)(work))
         yield

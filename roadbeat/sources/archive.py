@@ -12,14 +12,7 @@ from roadbeat.functions.numbers import any_double
 from roadbeat.operators.decoding import parse_snapshots
 from roadbeat.operators.time_ranges import TimeRanges
 from roadbeat.sources.filesystem import Location
-from roadbeat.sources.folders import (
-    DIGEST_MARK,
-    append_to_folders,
-    arrange_in_folders,
-    folder_name,
-    read_folders,
-    stream_folders,
-)
+from roadbeat.sources.folders import append_to_folders, arrange_in_folders, folder_name, read_folders, stream_folders
 from roadbeat.workspace import cached
 
 
@@ -92,15 +85,17 @@ def scan_snapshots(spark: SparkSession, root: str, cities: Sequence[str] = ()) -
     year, month, day, hour = (F.try_element_at(steps, F.lit(step)).try_cast("int") for step in range(-5, -1))
     city = F.url_decode(F.replace(F.try_element_at(steps, F.lit(-7)), F.lit("+"), F.lit("%2B")))
     archive_hour = F.try_make_timestamp(year, month, day, hour, F.lit(0), F.lit(0), F.lit("UTC"))
-    decoded = parse_snapshots(lines.select("value", city.alias("folder"), archive_hour.alias("hour")), "value", any_double)
-    is_digest = F.col("folder").startswith(DIGEST_MARK) & (F.col("folder") == folder_name("stated_city"))
-    return _snapshots(decoded, F.when(is_digest, F.col("stated_city")).otherwise(F.col("folder")), F.col("hour"), "value")
+    filed = lines.select("value", city.alias("city"), archive_hour.alias("archive_hour"))
+    is_digest = F.col("city") == folder_name("stated_city")
+    named = F.when(is_digest, F.col("stated_city")).otherwise(F.col("city"))
+    return _with_unread_text(parse_snapshots(filed, "value", any_double).withColumn("city", named), "value")
 
 
 def _as_snapshots(archived: DataFrame) -> DataFrame:
-    return _snapshots(parse_snapshots(archived, "payload"), F.col("topic"), F.timestamp_seconds("hour_start"), "payload")
+    filed = archived.withColumns({"city": F.col("topic"), "archive_hour": F.timestamp_seconds("hour_start")})
+    return _with_unread_text(parse_snapshots(filed, "payload"), "payload")
 
 
-def _snapshots(decoded: DataFrame, city: Column, hour: Column, text: str) -> DataFrame:
-    unread = F.when(F.col("time_stamp").isNull() | F.col("alerts").isNull(), F.col(text))
-    return decoded.select(city, hour, "time_stamp", "alerts", unread).toDF(*schemas.SNAPSHOT_COLUMNS, schemas.UNREAD_TEXT)
+def _with_unread_text(decoded: DataFrame, text: str) -> DataFrame:
+    is_unread = F.col("time_stamp").isNull() | F.col("alert_count").isNull()
+    return decoded.select(*schemas.SNAPSHOT_COLUMNS, F.when(is_unread, F.col(text)).alias(schemas.UNREAD_TEXT))

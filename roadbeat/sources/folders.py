@@ -17,14 +17,11 @@ from roadbeat.sources.filesystem import Location
 
 _SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,99}\z"
 
-# Begins the name of a folder that stands for an unsafe name.
-DIGEST_MARK = "~"
-
 
 def folder_name(value: ColumnOrName) -> Column:
     """`value` itself if any file system can hold it as a name, else its digest."""
     text = as_column(value).cast("string")
-    return F.when(text.rlike(_SAFE_NAME), text).otherwise(F.concat(F.lit(DIGEST_MARK), F.sha1(text)))
+    return F.when(text.rlike(_SAFE_NAME), text).otherwise(F.concat(F.lit("~"), F.sha1(text)))
 
 
 def folder_columns(columns: Sequence[str]) -> list[str]:
@@ -32,7 +29,9 @@ def folder_columns(columns: Sequence[str]) -> list[str]:
     return [f"{column}_dir" for column in columns]
 
 
-def arrange_in_folders(rows: DataFrame, folders: Sequence[str], order: Sequence[str], distinct: bool = False) -> DataFrame:
+def arrange_in_folders(
+    rows: DataFrame, folders: Sequence[str], order: Sequence[str], distinct: bool = False
+) -> DataFrame:
     """Add the partition columns, and sort the rows by folder and then by `order`.
 
     Cutting that order into ranges spreads a large folder over many tasks, while a small folder

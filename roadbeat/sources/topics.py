@@ -36,9 +36,8 @@ class FolderTopics:
         A line is known by its file, number and a hash, so a repeated run reads no payload and adds nothing,
         and a file that has grown adds its new lines.
         """
-        messages = tagged.select(
-            "topic", F.col("message").alias("payload"), *LINE_ORDER, "replaced_city", F.xxhash64("message").alias("hash")
-        )
+        messages = tagged.select("topic", F.col("message").alias("payload"), *LINE_ORDER, "replaced_city")
+        messages = messages.withColumn("hash", F.xxhash64("payload"))
         first_offset = 0
         if self._root.exists():
             published = self.read()

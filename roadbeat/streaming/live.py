@@ -25,6 +25,8 @@ MAX_CLOCK_LEAD_S = 60
 # Stands as the reason of a snapshot without any alert. It is no reject, but shows that time has passed.
 _HEARTBEAT = "heartbeat"
 
+_REJECT_COLUMNS = (*MESSAGE_COLUMNS, "position", "reason", "alert")
+
 
 class _LiveTableJob(StreamJob):
     """Every live row has a `clock_us`. It expires when the table's clock is a time to live ahead of that."""
@@ -49,7 +51,7 @@ class _LiveTableJob(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Upsert the usable alerts and drop what has expired. The quarantine is written and tidied meanwhile."""
         with cached(rows) as alerts:
-            rejected = alerts.where(F.col("reason") != _HEARTBEAT).select(*MESSAGE_COLUMNS, "position", "reason", "alert")
+            rejected = alerts.where(F.col("reason") != _HEARTBEAT).select(*_REJECT_COLUMNS)
             with meanwhile(self.spark, lambda: self.quarantine.append(rejected, batch)):
                 self._write_live_table(alerts, batch)
 

@@ -81,7 +81,8 @@ def test_replacing_a_city_keeps_all_other_bytes(spark):
 def test_the_intake_report_counts_a_redelivered_message_once(spark):
     payload = '{"city": "a", "alerts": [{"type": "JAM", "latitude": 1, "longitude": 2}, null, null]}'
     messages = frame(spark, schemas.TOPIC_MESSAGES, [("a", offset, instant(0), payload) for offset in (1, 1, 2)])
-    assert sorted(live_intake_report(messages).collect()) == [("a", "alert", "accepted", 2), ("a", "alert", "null_alert", 4)]
+    report = sorted(live_intake_report(messages).collect())
+    assert report == [("a", "alert", "accepted", 2), ("a", "alert", "null_alert", 4)]
 
 
 def test_the_last_of_two_equal_field_names_counts(spark):

@@ -85,10 +85,11 @@ def test_inferred_subtypes_come_from_the_training_rows_alone(spark, odd_dir):
 
 def test_a_subtype_that_is_rare_overall_is_predicted_where_it_rules_and_a_stray_nowhere(spark):
     row = F.col("id")
+    subtype = F.when(row % 1000 == 0, "").when(row == 7777, "TYPO").when(row < 2000, "ICE").otherwise("POT_HOLE")
     alerts = spark.range(500_000).select(
         F.when(row < 2000, "icy").otherwise("mild").alias("city"),
         F.lit("HAZARD").alias("type"),
-        F.when(row % 1000 == 0, "").when(row == 7777, "TYPO").when(row < 2000, "ICE").otherwise("POT_HOLE").alias("subtype"),
+        subtype.alias("subtype"),
         (row / 10**6).alias("lat"),
         F.lit(0.0).alias("lng"),
         (row * 3607 % (30 * 86400)).alias("time_stamp"),

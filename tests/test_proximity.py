@@ -57,7 +57,7 @@ def test_a_crowd_with_billions_of_near_pairs_is_counted_exactly(spark):
 def junction(spark, size, seconds, degrees=0.004):
     """Made-up alerts, one in ten an accident, strewn over a square and a stretch of time."""
     rng = random.Random(size)
-    places = [(41.2 + degrees * rng.random(), -74.9 + degrees * rng.random(), rng.randrange(seconds)) for _ in range(size)]
+    places = [(41.2 + rng.uniform(0, degrees), rng.uniform(0, degrees), rng.randrange(seconds)) for _ in range(size)]
     rows = [stored_alert("a", "JAM" if n % 10 else "ACCIDENT", *place) for n, place in enumerate(places)]
     return frame(spark, schemas.STORED_ALERTS, rows)
 
