@@ -26,7 +26,7 @@ from roadbeat.llm.tasks import map_texts, once_per_worker
 from roadbeat.operators.relational import top_per_group
 from roadbeat.workspace import materialise
 
-WINDOW_WORDS = 8
+WINDOW_WORDS, PASSAGE_WINDOWS = 8, 32
 
 # The gains, in bytes, at which windows are counted.
 THRESHOLDS = np.arange(1, 9)
@@ -73,7 +73,7 @@ def train_toxicity_model(
 
     *without_fold, complete = _train_dictionaries(examples, dictionary_words)
     unseen = examples.select("toxic", _window_counts(examples, without_fold, F.col("fold")).alias("counts")).toArrow()
-    counts = unseen["counts"].combine_chunks().flatten().to_numpy().reshape(-1, len(THRESHOLDS) + 1)
+    counts = unseen["counts"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * len(THRESHOLDS) + 1)
     toxic_share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     return ToxicityModel(complete, _calibrate(_features(counts), unseen["toxic"].to_numpy(), toxic_share))
 
@@ -201,12 +201,15 @@ class _GainMeter:
             self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters))
 
     def count_windows(self, text: bytes) -> np.ndarray:
-        """The number of windows of a text, and then how many of them reach each threshold."""
+        """The number of windows of a text, how many reach each threshold, and the most that do in one passage."""
         words = _words(text)
         starts = range(0, len(words), WINDOW_WORDS)
         windows = [b" ".join([_PRIMER, *words[start : start + WINDOW_WORDS], _PRIMER]) for start in starts]
         ordinary, toxic = (lengths_of(list(map(compressor.compress, windows))) for compressor in self._compressors)
-        return np.append(len(windows), (ordinary - toxic >= THRESHOLDS[:, None]).sum(axis=1))
+        gains = np.append(np.zeros(PASSAGE_WINDOWS + 1, np.int64), ordinary - toxic)
+        so_far = (gains >= THRESHOLDS[:, None]).cumsum(axis=1)
+        in_passages = so_far[:, PASSAGE_WINDOWS:] - so_far[:, :-PASSAGE_WINDOWS]
+        return np.concatenate([[len(windows)], so_far[:, -1], in_passages.max(axis=1)])
 
 
 def _window_counts(examples: DataFrame, dictionaries: list[Dictionaries], choice: Column) -> Column:
@@ -219,9 +222,12 @@ def _window_counts(examples: DataFrame, dictionaries: list[Dictionaries], choice
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    """A constant, and for each threshold the root of the share of windows that reach it."""
-    windows, passing = counts[:, :1], counts[:, 1:]
-    return np.hstack([np.ones(windows.shape), np.sqrt(passing / (windows + 1))])
+    """A constant, and for each threshold the share of windows that reach it, in all and in the worst passage.
+
+    The passage keeps a few toxic paragraphs from vanishing in a long text.
+    """
+    windows, (passing, in_worst_passage) = counts[:, :1], np.hsplit(counts[:, 1:], 2)
+    return np.hstack([np.ones(windows.shape), np.sqrt(passing / (windows + 1)), np.log1p(in_worst_passage)])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

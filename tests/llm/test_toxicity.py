@@ -27,7 +27,7 @@ def test_the_end_of_a_long_text_counts_and_look_alikes_do_not(spark):
     texts = [insulting(n, 100) if n % 4 == 0 else f"{prose(n, 100)} grumblewood" for n in range(200)]
     labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 4 == 0)) for n in range(200)])
     model = train_toxicity_model(docs_of(spark, texts), labels, docs_per_class=40)
-    unseen = [f"{prose(900, 3000)} {insulting(901, 6000).upper()}", prose(902, 9000), "grumblewood " * 20, "", None]
+    unseen = [f"{prose(900, 9000)} {insulting(901, 200).upper()}", prose(902, 9000), "grumblewood " * 20, "", None]
     toxic, *ordinary = (row.score for row in by_id(score_toxicity(docs_of(spark, unseen), model)))
     assert 0.5 < toxic <= 1
     assert all(0 <= score < 0.5 for score in ordinary)
