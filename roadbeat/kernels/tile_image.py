@@ -16,25 +16,28 @@ def draw_tiles(xs: pd.Series, ys: pd.Series, counts: pd.Series, peaks: pd.Series
     """The PNG of each tile with `counts` alerts on the pixels (`xs`, `ys`), which may lie just outside it."""
     offsets = np.arange(-radius_px, radius_px + 1) ** 2
     glow = np.maximum(radius_px**2 - np.add.outer(offsets, offsets), 0)
-    header = _png_header()
-    return pd.Series([header + _png_body(_shades(*tile, glow)) for tile in zip(xs, ys, counts, peaks)])
+    # The convolution wraps around, but not far enough to reach the tile itself. Multiples of 64 transform quickly.
+    side = -(-(TILE_PX + 2 * radius_px) // 64) * 64
+    spectrum, header = np.fft.rfft2(glow, (side, side)).T.copy(), _png_header()
+    return pd.Series([header + _png_body(_shades(*tile, spectrum, radius_px)) for tile in zip(xs, ys, counts, peaks)])
 
 
-def _shades(xs: np.ndarray, ys: np.ndarray, counts: np.ndarray, peak_heat: float, glow: np.ndarray) -> np.ndarray:
+def _shades(
+    xs: np.ndarray, ys: np.ndarray, counts: np.ndarray, peak_heat: float, glow_spectrum: np.ndarray, radius: int
+) -> np.ndarray:
     """The tile's palette indexes. The square root keeps side streets visible next to a motorway."""
-    radius = len(glow) // 2
-    top, left = ys.min(), xs.min()
-    shape = (ys.max() - top + len(glow), xs.max() - left + len(glow))
-    # Only the occupied part of the tile is convolved, padded to a size that transforms quickly.
-    padded = [-(-side // 32) * 32 for side in shape]
-    pixels = np.zeros(padded)
-    np.add.at(pixels, (ys - top, xs - left), counts)
-    spread = np.fft.irfft2(np.fft.rfft2(pixels) * np.fft.rfft2(glow, padded))
-    canvas = np.zeros((TILE_PX + 4 * radius,) * 2)
-    canvas[top + radius :, left + radius :][: shape[0], : shape[1]] = np.rint(spread[: shape[0], : shape[1]]).clip(0)
-    heat = canvas[2 * radius : -2 * radius, 2 * radius : -2 * radius].astype(np.float32)
+    side, inside = glow_spectrum.shape[1], slice(2 * radius, 2 * radius + TILE_PX)
+    # Most lines of pixels are empty and need no transform.
+    lines, line_of = np.unique(ys + radius, return_inverse=True)
+    pixels = np.bincount(line_of * side + xs + radius, counts, len(lines) * side).reshape(-1, side)
+    spectrum = np.zeros_like(glow_spectrum)
+    spectrum[:, lines] = np.fft.rfft(pixels).T
+    np.fft.fft(spectrum, out=spectrum)
+    spectrum *= glow_spectrum
+    np.fft.ifft(spectrum, out=spectrum)
+    heat = np.rint(np.fft.irfft(spectrum[:, inside].T)[:, inside]).astype(np.float32)
     heat *= 255**2 / (peak_heat * radius**2)
-    return np.minimum(np.ceil(np.sqrt(heat)), 255).astype(np.uint8)
+    return np.minimum(np.ceil(np.sqrt(np.abs(heat))), 255).astype(np.uint8)
 
 
 def _png_header() -> bytes:
