@@ -235,9 +235,11 @@ def _compact(fragments: DataFrame, window_words: int) -> DataFrame:
 
 def _with_source_digests(paths: DataFrame, docs: DataFrame, address: Column) -> DataFrame:
     """Each path as the `claim` that some words of `doc_id` have the digest of those in its source."""
-    lookup = F.floor(F.row_number().over(Window.partitionBy("source_id").orderBy("source_start")) / _SPANS_PER_LOOKUP)
+    # Rebalancing brings a source's paths together, but splits those of a source that very many documents copy.
     wanted = (
-        paths.withColumn("lookup", lookup)
+        paths.hint("rebalance", "source_id")
+        .sortWithinPartitions("source_id", *paths.columns)
+        .withColumn("lookup", F.floor(F.monotonically_increasing_id() / _SPANS_PER_LOOKUP))
         .groupBy("source_id", "lookup")
         .agg(F.collect_list(F.struct("doc_id", "first_word", "end_word", "source_start")).alias("paths"))
     )
