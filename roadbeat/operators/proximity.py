@@ -14,8 +14,7 @@ rows on the targets' side of the join, and adaptive execution splits its probes
 """
 
 import functools
-import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -69,20 +68,22 @@ class Measure(NamedTuple):
     kind: Literal["count", "nearest", "least", "greatest"]
     column: str | None = None
 
-    @property
-    def combine(self) -> Callable[[Column], Column]:
-        """The aggregate that turns the values of parts into that of the whole."""
-        return {"count": F.sum, "nearest": F.min, "least": F.min, "greatest": F.max}[self.kind]
-
     def of_target(self) -> Column:
         """The summary of a single target. For a distance it is a sample: the place of one of the targets."""
         if self.kind == "nearest":
             return F.struct(*(F.col(f"near_{name}").alias(name) for name in (*_SPACE, "lat", "lng")))
-        return F.lit(1).cast("long") if self.kind == "count" else F.col(self.column)
+        return F.lit(1) if self.kind == "count" else F.col(self.column)
+
+    def of_targets(self, summaries: str) -> str:
+        """In SQL, the summary of targets whose own summaries are in an array."""
+        function = {"count": "size", "nearest": "array_min", "least": "array_min", "greatest": "array_max"}[self.kind]
+        return f"{function}({summaries})"
 
     def for_probe(self, summary: Column) -> Column:
-        """What a summary of near targets contributes to a probe's result."""
-        return distance_m("lat", "lng", summary.lat, summary.lng) if self.kind == "nearest" else summary
+        """The aggregate that turns the summaries that a probe has found into its result."""
+        if self.kind == "nearest":
+            return F.min(distance_m("lat", "lng", summary.lat, summary.lng))
+        return {"count": F.sum, "least": F.min, "greatest": F.max}[self.kind](summary)
 
 
 def summarise_near(
@@ -94,22 +95,20 @@ def summarise_near(
     measure may be a distance, if `per` names columns of the probes only.
     """
     blocks = _pack(_file_targets(targets, reach), reach, [name for name in per if name.startswith("near_")], measures)
-    sample = next((name for name, measure in measures.items() if measure.kind == "nearest"), None)
+    sample = next((f"summary.{name}" for name, measure in measures.items() if measure.kind == "nearest"), None)
     if sample:
         # A first search looks only into boxes around the probe. No box beyond what it finds has a nearer target.
         glance = _search(probes.withColumn("bound", F.lit(0.0)), blocks, reach, sample)
-        bounds = glance.groupBy(*per).agg(F.min(_squared_distance(F.col("summary")[sample])).alias("bound"))
+        bounds = glance.groupBy(*per).agg(F.expr(f"min({_squared_gap(sample, sample)}) AS bound"))
         probes = probes.join(splittable(bounds), list(per))
-    summary = F.col("summary")
-    results = (measure.combine(measure.for_probe(summary[name])).alias(name) for name, measure in measures.items())
+    results = (measure.for_probe(F.col("summary")[name]).alias(name) for name, measure in measures.items())
     return _search(probes, blocks, reach, sample).groupBy(*per).agg(*results)
 
 
 def near_pairs(probes: DataFrame, targets: DataFrame, reach: Reach) -> DataFrame:
     """Every probe with each of its near targets. Only for probes that are known to lie thinly."""
-    target = {axis: F.col(f"near_{axis}") for axis in _AXES}
     pairs = _send_probes(probes, reach).join(_file_targets(targets, reach), reach.cell)
-    return pairs.where(_Extent(target, target, reach).is_touched())
+    return pairs.where(_is_touched("place", "place", reach))
 
 
 def cube_of(side_m: float) -> Column:
@@ -131,6 +130,7 @@ def _file_targets(targets: DataFrame, reach: Reach) -> DataFrame:
         _cube_number([F.floor(F.col(axis) / reach.cube_m) for axis in _SPACE], reach.cube_m).alias("cube"),
         period_of("at", reach.period_s).alias("period"),
         *reach.same,
+        F.struct(*_AXES).alias("place"),
         *(F.col(name).alias(f"near_{name}") for name in placed.columns if name not in reach.same),
     )
 
@@ -163,26 +163,25 @@ def _with_curve_position(filed: DataFrame, reach: Reach) -> DataFrame:
 
 def _pack(filed: DataFrame, reach: Reach, apart: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """One row per block, whose `parts` are boxes, whose `parts` are targets. None mixes values of `apart`."""
-    group = [*reach.cell, *apart]
+    group, fan_out = [*reach.cell, *apart], reach.fan_out
     summary = F.struct(*(measure.of_target().alias(name) for name, measure in measures.items()))
-    place = F.struct(*(F.col(f"near_{axis}").alias(axis) for axis in _AXES))
-    points = _with_curve_position(filed, reach).select(*group, "curve", place.alias("low"), summary.alias("summary"))
+    points = _with_curve_position(filed, reach).select(*group, "curve", "place", summary.alias("summary"))
     # Ranges split a hot cell over tasks. With all columns in the order, a repeated task numbers its rows alike.
     ordered = points.repartitionByRange(*points.columns).sortWithinPartitions(*points.columns)
-    box = F.expr(f"monotonically_increasing_id() DIV {reach.fan_out}")
-    numbered = ordered.withColumn("box", box).withColumn("block", F.expr(f"box DIV {reach.fan_out}"))
+    numbered = ordered.selectExpr("*", f"monotonically_increasing_id() DIV {fan_out**2} AS block")
+    targets = F.sort_array(F.collect_list(F.struct("curve", "place", "summary"))).alias("targets")
 
-    def gathered(*fields: str) -> list[Column]:
-        high = "high" if "high" in fields else "low"
-        return [
-            F.struct(*(F.min(f"low.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(f"{high}.{axis}").alias(axis) for axis in _AXES)).alias("high"),
-            F.struct(*(m.combine(f"summary.{name}").alias(name) for name, m in measures.items())).alias("summary"),
-            F.collect_list(F.struct(*fields)).alias("parts"),
-        ]
+    def described(own: str) -> list[str]:
+        structs = {
+            "low": [f"array_min({own}.place.{axis}) AS {axis}" for axis in _AXES],
+            "high": [f"array_max({own}.place.{axis}) AS {axis}" for axis in _AXES],
+            "summary": [f"{measures[name].of_targets(f'{own}.summary.{name}')} AS {name}" for name in measures],
+        }
+        return [f"struct({', '.join(fields)}) AS {name}" for name, fields in structs.items()]
 
-    boxes = numbered.repartition(*group, "block").groupBy(*group, "block", "box").agg(*gathered("low", "summary"))
-    return boxes.groupBy(*group, "block").agg(*gathered("low", "high", "summary", "parts")).drop("block")
+    slices = f"transform(sequence(1, size(targets), {fan_out}), start -> slice(targets, start, {fan_out}))"
+    boxes = f"transform({slices}, box -> struct({', '.join(described('box'))}, box AS parts)) AS parts"
+    return numbered.groupBy(*group, "block").agg(targets).selectExpr(*group, *described("targets"), boxes)
 
 
 def _search(probes: DataFrame, blocks: DataFrame, reach: Reach, sample: str | None) -> DataFrame:
@@ -190,47 +189,34 @@ def _search(probes: DataFrame, blocks: DataFrame, reach: Reach, sample: str | No
 
     With a `sample`, a box is also opened if it lies within the probe's `bound` and may hold a nearer target.
     """
-    extent = _Extent(F.col("low"), F.col("high"), reach)
-    must_open = ~extent.is_within()
+    must_open = f"NOT ({_is_within('low', 'high', reach)})"
     if sample:
-        gap = extent.squared_gap()
-        must_open |= (gap <= F.col("bound")) & (gap < _squared_distance(F.col("summary")[sample]))
-
-    part = F.col("part")
-    found = _send_probes(probes, reach).join(blocks, reach.cell).where(extent.is_touched())
-    for high, fields in ((part.high, ("low", "high", "parts")), (part.low, ())):
-        found = found.withColumn("part", F.explode_outer(F.when(must_open, F.col("parts"))))
-        found = found.where(part.isNull() | _Extent(part.low, high, reach).is_touched())
-        opened = {name: part[name] for name in fields}
-        found = found.withColumns({"summary": F.coalesce(part.summary, "summary"), **opened})
-    return found
-
-
-def _sum_of_squares(lengths: Sequence[Column]) -> Column:
-    return functools.reduce(operator.add, (F.pow(length, 2) for length in lengths))
-
-
-def _squared_distance(place: Column) -> Column:
-    return _sum_of_squares([F.col(axis) - place[axis] for axis in _SPACE])
+        gap = _squared_gap("low", "high")
+        must_open += f" OR {gap} <= bound AND {gap} < {_squared_gap(sample, sample)}"
+    opened = F.expr(f"explode_outer(CASE WHEN {must_open} THEN parts END)")
+    summary = F.coalesce("part.summary", "summary")
+    return (
+        _send_probes(probes, reach)
+        .join(blocks, reach.cell)
+        .where(_is_touched("low", "high", reach))
+        .withColumn("part", opened)
+        .where(f"part IS NULL OR {_is_touched('part.low', 'part.high', reach)}")
+        .withColumns({"summary": summary, **{name: F.col("part")[name] for name in ("low", "high", "parts")}})
+        .withColumn("part", opened)
+        .where(f"part IS NULL OR {_is_touched('part.place', 'part.place', reach)}")
+        .withColumn("summary", summary)
+    )
 
 
-@dataclass(frozen=True)
-class _Extent:
-    """The least and greatest coordinates of some targets, as a probe sees them."""
+def _squared_gap(low: str, high: str) -> str:
+    """In SQL, the squared distance from a probe to the nearest point of the box between two corners."""
+    return " + ".join(f"pow(greatest({low}.{axis} - {axis}, {axis} - {high}.{axis}, 0), 2)" for axis in _SPACE)
 
-    low: Column | Mapping[str, Column]
-    high: Column | Mapping[str, Column]
-    reach: Reach
 
-    def squared_gap(self) -> Column:
-        sides = [F.greatest(self.low[axis] - F.col(axis), F.col(axis) - self.high[axis], F.lit(0.0)) for axis in _SPACE]
-        return _sum_of_squares(sides)
+def _is_touched(low: str, high: str, reach: Reach) -> str:
+    return f"{high}.at >= since AND {low}.at <= until AND {_squared_gap(low, high)} <= {chord_m(reach.radius_m) ** 2}D"
 
-    def is_touched(self) -> Column:
-        in_time = (self.high["at"] >= F.col("since")) & (self.low["at"] <= F.col("until"))
-        return in_time & (self.squared_gap() <= chord_m(self.reach.radius_m) ** 2)
 
-    def is_within(self) -> Column:
-        in_time = (self.low["at"] >= F.col("since")) & (self.high["at"] <= F.col("until"))
-        sides = [F.greatest(F.col(axis) - self.low[axis], self.high[axis] - F.col(axis)) for axis in _SPACE]
-        return in_time & (_sum_of_squares(sides) <= chord_m(self.reach.radius_m) ** 2)
+def _is_within(low: str, high: str, reach: Reach) -> str:
+    to_far_corner = " + ".join(f"pow(greatest({axis} - {low}.{axis}, {high}.{axis} - {axis}), 2)" for axis in _SPACE)
+    return f"{low}.at >= since AND {high}.at <= until AND {to_far_corner} <= {chord_m(reach.radius_m) ** 2}D"
