@@ -5,8 +5,9 @@
 2. A bucket becomes a star of edges from its smallest id, the centre, to its other members, the leaves.
    So a document has at most one candidate per band, however large its buckets are.
 3. Each edge is confirmed on the full sets, and confirmed edges are joined into groups.
-4. Two leaves may resemble each other and not their centre. Where the leaves of a star are still in
-   different groups, those outside the largest are therefore compared with all, in blocks.
+4. Two leaves may resemble each other and not their centre, so a star whose leaves are still in different
+   groups is settled exactly. Leaves with too many shingles of their own are ruled out. Of the others,
+   those outside the largest group are compared with all, in blocks.
 """
 
 from collections.abc import Iterator
@@ -22,11 +23,11 @@ from roadbeat.llm.arrays import hash_in_order, hash_words, lengths_of, offsets_o
 from roadbeat.llm.clusters import smallest_reachable, with_component_id
 from roadbeat.llm.frames import join_findings, with_id_among
 from roadbeat.llm.tasks import map_texts, utf8
-from roadbeat.operators.relational import splittable
+from roadbeat.operators.relational import splittable, with_totals
 from roadbeat.workspace import materialise
 
-# The text on each side of a block in which leaves are compared.
-BLOCK_BYTES = 1 << 20
+# The shingles on each side of a block in which leaves are compared.
+BLOCK_SHINGLES = 200_000
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("content", pa.binary()), ("buckets", pa.list_(pa.int64()))])
 _LINKS = "src long, dst long"
@@ -38,7 +39,7 @@ def near_duplicate_groups(
     min_percent: int = 80,
     bands: int = 32,
     band_bins: int = 5,
-    block_bytes: int = BLOCK_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """For each row of `docs`: `doc_id`, `n_shingles` and the smallest id in its group as `component_id`.
 
@@ -62,7 +63,8 @@ def near_duplicate_groups(
     wanted = stars.select(F.explode(F.array("centre", "leaf")).alias("doc_id")).distinct()
     candidates = materialise(with_id_among(texts, wanted).distinct())
     groups = smallest_reachable(_confirmed(stars, candidates, shingle_words, min_percent))
-    more = materialise(_links_between_leaves(stars, groups, candidates, shingle_words, min_percent, block_bytes))
+    unsettled = _unsettled_leaves(with_component_id(stars, "leaf", groups), candidates, shingle_words, min_percent)
+    more = _links_between_leaves(unsettled, min_percent, block_shingles)
 
     labelled = with_component_id(originals, "original", groups).select("content", F.col("component_id").alias("group"))
     labelled = with_component_id(labelled, "group", smallest_reachable(more)).select("content", "component_id")
@@ -150,19 +152,41 @@ def _confirmed(stars: DataFrame, texts: DataFrame, shingle_words: int, min_perce
     return pairs.withColumnsRenamed({"centre": "src", "leaf": "dst"}).mapInArrow(confirm, _LINKS)
 
 
-def _links_between_leaves(
-    stars: DataFrame, groups: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int, block_bytes: int
-) -> DataFrame:
+def _unsettled_leaves(leaves: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The leaves, with their `shingles`, that may resemble a leaf of the same star in another group.
+
+    A shingle that only one text has counts against every pair that this text is in. That rules out
+    pages made from one template, however many they are, without comparing any two.
+    """
+    spread = leaves.groupBy("centre").agg((F.min("component_id") != F.max("component_id")).alias("is_divided"))
+    leaves = materialise(leaves.join(splittable(spread.where("is_divided")), "centre", "left_semi"))
+
+    def sets_of(block: list[bytes]) -> pa.Array:
+        return pa.array([shingle_set(text, shingle_words).view(np.int64) for text in block], pa.list_(pa.int64()))
+
+    texts = texts.withColumnRenamed("doc_id", "leaf").join(leaves, "leaf", "left_semi")
+    shingles = map_texts(sets_of, pa.list_(pa.int64()), "text").alias("shingles")
+    sets = materialise(texts.select("leaf", F.xxhash64("text").alias("owner"), shingles))
+    holders = sets.select("owner", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    single = holders.agg(F.min("owner").alias("owner"), F.count("*").alias("holders")).where(F.col("holders") == 1)
+    own_counts = materialise(single.groupBy("owner").agg(F.count("*").alias("own")))
+
+    sized = sets.select("leaf", "owner", F.size("shingles").alias("size")).join(own_counts, "owner", "left").fillna(0)
+    compared = with_totals(leaves.join(sized, "leaf"), ["centre"], least_own=F.min("own"))
+    is_hopeful = 100 * (F.col("size") - F.col("own")) >= min_percent * (F.col("size") + F.col("least_own"))
+    hopeful = materialise(compared.where(is_hopeful & (F.col("size") > 0)))
+    return hopeful.join(sets, ["leaf", "owner"]).select("centre", "leaf", "component_id", "size", "shingles")
+
+
+def _links_between_leaves(leaves: DataFrame, min_percent: int, block_shingles: int) -> DataFrame:
     """Links between the groups of any two similar leaves of one star."""
-    leaves = with_component_id(stars, "leaf", groups)
-    leaves = leaves.join(texts.select(F.col("doc_id").alias("leaf"), utf8("text").alias("text")), "leaf")
-    shares = leaves.groupBy("centre", "component_id").agg(F.sum(F.length("text")).alias("bytes"))
+    shares = leaves.groupBy("centre", "component_id").agg(F.sum("size").alias("size"))
     divided = (
         shares.groupBy("centre")
         .agg(
-            F.max(F.struct("bytes", "component_id")).component_id.alias("largest"),
-            F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("stray_blocks"),
-            F.ceil(F.sum("bytes") / block_bytes).alias("blocks"),
+            F.max(F.struct("size", "component_id")).component_id.alias("largest"),
+            F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("stray_blocks"),
+            F.ceil(F.sum("size") / block_shingles).alias("blocks"),
         )
         .where(F.col("stray_blocks") > 0)
     )
@@ -182,26 +206,21 @@ def _links_between_leaves(
         "centre",
         "meeting",
         "component_id",
-        "text",
+        "shingles",
         (is_stray & (F.col("meeting")[0] == own("stray_blocks"))).alias("is_stray"),
     )
     # Without a shuffle of their own, all meetings of a star would stay in the task that joined it.
     blocks = dealt.repartition("centre", "meeting").groupBy("centre", "meeting")
-    return blocks.applyInArrow(lambda block: _link_strays(block, shingle_words, min_percent), _LINKS)
+    return blocks.applyInArrow(lambda block: _link_strays(block, min_percent), _LINKS)
 
 
-def _link_strays(block: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:
+def _link_strays(block: pa.Table, min_percent: int) -> pa.Table:
     """Compare each stray with all leaves of the block. Only a link that joins two groups is given out."""
-    sets = [shingle_set(text, shingle_words) for text in block["text"].to_pylist()]
-    sizes, group = lengths_of(sets), block["component_id"].to_numpy().copy()
-    offsets, owner = offsets_of(sizes), np.repeat(np.arange(len(sets)), sizes)
-    shingles, distinct = pd.factorize(np.concatenate(sets))
-    # A leaf with too many shingles that are its own alone resembles no other.
-    not_alone = np.bincount(owner[np.bincount(shingles)[shingles] > 1], minlength=len(sets))
-    hopeful = block["is_stray"].to_numpy() & (sizes > 0) & (100 * not_alone >= min_percent * sizes)
-
+    sets, group = block["shingles"].combine_chunks(), block["component_id"].to_numpy().copy()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    (shingles, distinct), offsets = pd.factorize(sets.flatten().to_numpy()), offsets_of(sizes)
     links = []
-    for stray in np.flatnonzero(hopeful):
+    for stray in np.flatnonzero(block["is_stray"]):
         is_held = np.zeros(len(distinct), bool)
         is_held[shingles[offsets[stray] : offsets[stray + 1]]] = True
         shared = np.diff(offsets_of(is_held[shingles])[offsets])

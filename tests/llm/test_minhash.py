@@ -1,9 +1,11 @@
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from roadbeat.llm.minhash import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups, shingle_set, signatures
+from roadbeat.llm import minhash
+from roadbeat.llm.minhash import BLOCK_SHINGLES, drop_near_duplicates, near_duplicate_groups, shingle_set, signatures
 from tests.frames import frame
 from tests.llm.corpus import DOCS, by_id, docs_of, edited, prose, smallest_reachable
 
@@ -13,8 +15,8 @@ def shingles(text):
     return {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 4000])
-def test_groups_equal_those_of_all_pairs(spark, block_bytes):
+@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 300])
+def test_groups_equal_those_of_all_pairs(spark, block_shingles):
     story = prose(1, 100)
     chain = [prose(2, 100)]
     for step in range(12):
@@ -22,7 +24,7 @@ def test_groups_equal_those_of_all_pairs(spark, block_bytes):
     texts = [edited(story, seed, 1 + seed % 4) for seed in range(70)] + chain[::-1] + ["a b", "a b", "a", "", ""]
     sets = list(map(shingles, texts))
     links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if a and 100 * len(a & b) >= 80 * len(a | b)]
-    rows = by_id(near_duplicate_groups(docs_of(spark, texts), block_bytes=block_bytes))
+    rows = by_id(near_duplicate_groups(docs_of(spark, texts), block_shingles=block_shingles))
     assert [row.n_shingles for row in rows] == list(map(len, sets))
     assert [row.component_id for row in rows] == smallest_reachable(len(texts), links)
 
@@ -36,6 +38,14 @@ def test_two_leaves_are_linked_though_neither_resembles_their_centre(spark):
     assert [row.component_id for row in by_id(groups)] == [0, 1, 1]
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_them(spark, monkeypatch):
+    template = prose(5, 160)
+    monkeypatch.setattr(minhash, "_links_between_leaves", Mock(wraps=minhash._links_between_leaves))
+    groups = near_duplicate_groups(docs_of(spark, [f"{template} {prose(seed, 25)}" for seed in range(10, 310)]))
+    assert groups.where("doc_id != component_id").isEmpty()
+    assert minhash._links_between_leaves.call_args.args[0].isEmpty()
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d", "a b c d e", "p q r", "p q r s"]
     assert [row.component_id for row in by_id(near_duplicate_groups(docs_of(spark, texts), 1))] == [0, 0, 2, 3]
