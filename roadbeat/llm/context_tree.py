@@ -7,7 +7,7 @@ ways to prune the tree. The estimate does not depend on the order of the data, s
 from counts of grams: a context of full depth and the byte after it.
 
 The subtrees below two bytes of context are independent, and are weighted in tasks. Only the two levels
-above them, at most 257 contexts, come to the driver.
+above them, at most 257 contexts, are collected.
 """
 
 import math

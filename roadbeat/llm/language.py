@@ -148,12 +148,13 @@ class Lattice:
     ) -> np.ndarray:
         """The log sum over all paths into each node. All words advance together, one byte at a time."""
         order = np.argsort(depth * self.node_offsets[-1] + target)
-        source, target, row = source[order], target[order], row[order]
+        source, row, firsts = source[order], row[order], run_starts(target[order])
+        nodes, bounds = target[order[firsts]], np.append(firsts, len(order))
         sums = np.zeros((self.node_offsets[-1], *log_weights.shape[1:]))
-        for low, high in pairwise([*run_starts(depth[order]), len(order)]):
-            firsts = run_starts(target[low:high])
-            paths = sums[source[low:high]] + log_weights[row[low:high]]
-            sums[target[low + firsts]] = np.logaddexp.reduceat(paths, firsts)
+        for low, high in pairwise([*run_starts(depth[order[firsts]]).tolist(), len(nodes)]):
+            arcs = slice(bounds[low], bounds[high])
+            paths = sums.take(source[arcs], axis=0) + log_weights.take(row[arcs], axis=0)
+            sums[nodes[low:high]] = np.logaddexp.reduceat(paths, firsts[low:high] - arcs.start)
         return sums
 
 
