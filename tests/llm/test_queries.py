@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from roadbeat.llm import queries, sql
+from roadbeat.llm.__main__ import main
 from tests.comparing import assert_same_table
 from tests.frames import frame
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose
@@ -32,3 +33,10 @@ def test_query_matches_its_statement(spark, corpus_dir, name):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         expected = connection.sql(sql.statement(name)).to_arrow_table()
     assert_same_table(getattr(queries, name)(spark, str(corpus_dir)).toArrow(), expected)
+
+
+def test_the_command_line_stores_a_result(spark, data_root, tmp_path):
+    main(f"packed_token_files --data {data_root}/sf0.001 --output {tmp_path}/tokens --save {tmp_path}/account".split())
+    stored, documents = tmp_path / "account", data_root / "sf0.001" / "documents.parquet"
+    assert spark.read.parquet(str(stored)).count() == spark.read.parquet(str(documents)).count()
+    assert list(tmp_path.glob("tokens/*.tokens"))
