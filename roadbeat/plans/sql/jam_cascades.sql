@@ -9,6 +9,10 @@ WITH RECURSIVE links AS MATERIALIZED (
     SELECT city, next_lat, next_lng, hops + 1, origin_time_stamp, origin_lat, origin_lng
     FROM chains JOIN links USING (city, lat, lng)
     WHERE type = 'JAM'
+    -- Of the chains that reach a jam in the same number of hops, only that from the least origin can win.
+    QUALIFY row_number() OVER (
+        PARTITION BY city, next_lat, next_lng ORDER BY origin_time_stamp, origin_lat, origin_lng
+    ) = 1
 )
 SELECT * FROM chains
 QUALIFY row_number() OVER (PARTITION BY city, lat, lng ORDER BY hops, origin_time_stamp, origin_lat, origin_lng) = 1
