@@ -1,16 +1,17 @@
 """Token ids in bit-packed binary files, for a training job to read at random.
 
-A folder holds shards, which cover ascending ranges of `doc_id`, and the Parquet table `manifest`, which
+A folder holds `shards`, which cover ascending ranges of `doc_id`, and the Parquet table `manifest`, which
 lists them with the number of ids before each. A shard is laid out as follows, all little-endian:
 
     blocks          of `block_ids` ids each, every id in `bits` bits, lowest bit first
     block offsets   int64: the byte at which each block starts, and where the last one ends
     doc ids         int64, and then one byte for each that is 1 where the id is null
     doc offsets     int64: the ids in this shard before each document, and the total
-    trailer         the magic bytes, bits, block_ids, the number of blocks, the number of documents
+    trailer         the fields of `_Trailer`, three as uint32 and three as uint64, and then the magic bytes
 
-Tasks write shards under names of their own attempt. Only the manifest, which Spark commits at the end,
-makes them part of the data, so the leavings of a lost executor are never read.
+Spark itself writes and reads the shards. So they can lie on any store that it can reach, and what a lost
+executor had begun is never committed. The only writer that passes bytes through as they are is the one
+for text, which is why the names of the shards end in `.txt`.
 """
 
 import json
@@ -18,6 +19,7 @@ import os
 import struct
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +32,13 @@ from tokenizers import Tokenizer
 from roadbeat.llm.arrays import binary_array, list_array, offsets_of, slices_of_size
 from roadbeat.llm.tasks import ChunkMemo, once_per_worker, text_blocks, utf8
 from roadbeat.llm.vocabulary import sure_piece_starts
-from roadbeat.session import shuffle_width
-from roadbeat.sources.filesystem import Location
+from roadbeat.workspace import materialise
 
-BLOCK_IDS = 4096
+BLOCK_IDS, SHARD_IDS = 4096, 1 << 23
 
-_MAGIC = b"BITPACK1"
-_TRAILER = "<8sIIQQ"
-_TRAILER_BYTES = struct.calcsize(_TRAILER)
-_MANIFEST = "shard int, file string, n_docs long, n_tokens long"
+_MAGIC = b"BITPACK2"
+_TRAILER = "<IIIQQQ"
+_TRAILER_BYTES = struct.calcsize(_TRAILER) + len(_MAGIC)
 
 # Whatever their width, 64 ids fill a whole number of 64-bit words.
 _LANES = 64
@@ -46,42 +46,52 @@ _LANES = 64
 _IDS_PER_READ = 1 << 20
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id: int) -> None:
+class _Trailer(NamedTuple):
+    """What a shard says about itself. A `run` is the consecutive shards that one task has written."""
+
+    bits: int
+    block_ids: int
+    run: int
+    start_in_run: int
+    n_docs: int
+    n_tokens: int
+
+
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str | Path, end_id: int, shard_ids: int = SHARD_IDS
+) -> None:
     """Encode every `text` with a `tokenizers` file, append `end_id`, and store all in order of `doc_id`.
 
-    No special tokens are added. Each id takes the fewest bits that hold the vocabulary. `folder` must
-    hold no token files yet, and lie on a store that pyarrow can open from every executor.
+    No special tokens are added. Each id takes the fewest bits that hold the vocabulary. A shard ends
+    with the block of texts that brings it to `shard_ids` ids. `folder` must hold no token files yet.
 
     A null or empty text is the end id alone, and a text of any length lies in one shard. Every row is
     stored, repeated ones too; equal ids are ordered by text and null ids come first. Other columns
     are ignored. An empty table gives a manifest without shards.
     """
-    spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     bits = max(end_id, *Tokenizer.from_str(definition).get_vocab().values(), 1).bit_length()
-    encoder = once_per_worker(spark, _encoder, definition)
-    uri = Location(spark, folder).uri()
+    encoder = once_per_worker(docs.sparkSession, _encoder, definition)
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, writer = TaskContext.get(), None
-        name = f"shard-{task.partitionId():06}-{task.taskAttemptId()}.tokens"
+    def pack_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = _ShardBuilder(bits, TaskContext.get().partitionId(), start_in_run=0)
         for batch in batches:
-            writer = writer or _ShardWriter(f"{uri}/{name}", bits)
             for rows, texts in text_blocks(batch["text"]):
                 data, offsets = encoder()(texts)
                 ids = np.insert(data.view(np.uint32), offsets[1:] // 4, end_id)
-                writer.add(batch["doc_id"][rows], np.diff(offsets) // 4 + 1, ids)
-        if writer:
-            n_docs, n_tokens = writer.close()
-            shard = pa.array([task.partitionId()], pa.int32())
-            yield pa.record_batch({"shard": shard, "file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+                shard.add(batch["doc_id"][rows], np.diff(offsets) // 4 + 1, ids)
+                if shard.n_tokens >= shard_ids:
+                    yield shard.finish()
+                    shard = shard.successor()
+        if shard.n_tokens:
+            yield shard.finish()
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     ordered = texts.repartitionByRange("doc_id", F.substring("text", 1, 16)).sortWithinPartitions("doc_id", "text")
-    # One row per task comes out, so the running total is small.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = ordered.mapInArrow(write_shard, _MANIFEST)
-    shards.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(before))).write.parquet(f"{folder}/manifest")
+    shards = ordered.mapInArrow(pack_run, "content binary").select(F.col("content").cast("string"))
+    # Each row becomes a file, and the separator that the writer puts after it is the magic bytes.
+    shards.write.option("maxRecordsPerFile", 1).text(f"{folder}/shards", compression="none", lineSep=_MAGIC.decode())
+    _manifest(_shard_files(docs.sparkSession, folder)).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
@@ -89,41 +99,45 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     The ids are an array, or with `as_bytes` one string of little-endian 32-bit integers.
     """
-    uri = Location(spark, folder).uri()
 
-    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listed in (row for batch in batches for row in batch.to_pylist()):
-            with TokenShard(f"{uri}/{listed['file']}") as shard:
+    def unpack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in batches for content in batch["content"]):
+            with TokenShard(content.as_buffer()) as shard:
                 lengths = np.diff(shard.doc_offsets)
                 for rows in slices_of_size(lengths, _IDS_PER_READ):
                     ids = shard.read(shard.doc_offsets[rows.start], shard.doc_offsets[rows.stop]).astype("<i4")
                     offsets = offsets_of(lengths[rows])
                     yield pa.record_batch(
                         {
+                            "run": np.full(rows.stop - rows.start, shard.run),
                             "doc_id": shard.doc_ids[rows],
-                            "start": listed["start"] + shard.doc_offsets[rows],
+                            "start": shard.start_in_run + shard.doc_offsets[rows],
                             "n_tokens": lengths[rows],
                             "token_ids": binary_array(ids, 4 * offsets) if as_bytes else list_array(ids, offsets),
                         }
                     )
 
-    manifest = spark.read.schema(f"{_MANIFEST}, start long").parquet(f"{folder}/manifest")
-    schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<int>'}"
-    return manifest.repartition(shuffle_width(spark)).mapInArrow(read_shards, schema)
+    schema = f"run long, doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<int>'}"
+    stored = _shard_files(spark, folder).select("content").mapInArrow(unpack_shards, schema)
+    # One row for each task that wrote, so it can always be broadcast.
+    runs = spark.read.parquet(f"{folder}/manifest").groupBy("run").agg(F.min("start").alias("run_start"))
+    placed = stored.join(F.broadcast(runs), "run").withColumn("start", F.col("run_start") + F.col("start"))
+    return placed.drop("run", "run_start")
 
 
 class TokenShard:
-    """Random access to the shard at a path or URI. Only the blocks that are asked for are read."""
-
-    def __init__(self, uri: str):
-        files, path = FileSystem.from_uri(uri)
-        self._file = files.open_input_file(path)
-        index_end = self._file.size() - _TRAILER_BYTES
-        trailer = self._file.read_at(_TRAILER_BYTES, max(0, index_end))
-        if index_end < 0 or not trailer.startswith(_MAGIC):
+    """Random access to a shard at a path or URI, or in memory. Only the blocks that are asked for are read."""
+
+    def __init__(self, source: str | pa.Buffer):
+        self._file = _opened(source)
+        index_end = max(0, self._file.size() - _TRAILER_BYTES)
+        try:
+            trailer = _parse_trailer(self._file.read_at(_TRAILER_BYTES, index_end))
+        except ValueError:
             self._file.close()
-            raise ValueError(f"{uri} is not a complete token shard")
-        _, self.bits, self._block_ids, blocks, docs = struct.unpack(_TRAILER, trailer)
+            raise
+        self.bits, self._block_ids, self.run, self.start_in_run, docs, n_tokens = trailer
+        blocks = -(-n_tokens // self._block_ids)
         sizes = offsets_of(np.array([8 * (blocks + 1), 8 * docs, docs, 8 * (docs + 1)]))
         index = np.frombuffer(self._file.read_at(sizes[-1], index_end - sizes[-1]), np.uint8)
         block_offsets, doc_ids, is_null, doc_offsets = (part.copy() for part in np.split(index, sizes[1:-1]))
@@ -170,37 +184,80 @@ def unpack_ids(packed: bytes, bits: int) -> np.ndarray:
     return lanes.T.ravel()
 
 
-class _ShardWriter:
-    """Writes whole blocks as soon as it has them, and the index at the end."""
+class _ShardBuilder:
+    """Packs whole blocks as soon as it has them, and adds the index at the end."""
 
-    def __init__(self, uri: str, bits: int):
-        files, path = FileSystem.from_uri(uri)
-        files.create_dir(path.rpartition("/")[0])
-        self._file = files.open_output_stream(path)
-        self._bits = bits
+    def __init__(self, bits: int, run: int, start_in_run: int):
+        self._bits, self._run, self._start_in_run = bits, run, start_in_run
+        self._content = pa.BufferOutputStream()
         self._waiting = np.zeros(0, np.uint32)
         self._doc_ids: list[pa.Array] = []
         self._lengths: list[np.ndarray] = []
+        self.n_tokens = 0
 
     def add(self, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> None:
         # A slice would keep all of its batch in memory.
         self._doc_ids.append(pa.concat_arrays([doc_ids]))
         self._lengths.append(lengths)
+        self.n_tokens += len(ids)
         ids = np.concatenate([self._waiting, ids])
         whole, self._waiting = np.split(ids, [len(ids) - len(ids) % BLOCK_IDS])
-        self._file.write(pack_ids(whole, self._bits))
+        self._content.write(pack_ids(whole, self._bits))
 
-    def close(self) -> tuple[int, int]:
-        self._file.write(pack_ids(self._waiting, self._bits))
+    def finish(self) -> pa.RecordBatch:
+        """One row, whose `content` is the shard without its magic bytes."""
+        content = self._content
+        content.write(pack_ids(self._waiting, self._bits))
         doc_ids, doc_offsets = pa.concat_arrays(self._doc_ids), offsets_of(np.concatenate(self._lengths))
-        block_starts = np.arange(0, self._file.tell(), BLOCK_IDS * self._bits // 8)
-        self._file.write(np.append(block_starts, self._file.tell()).astype("<i8").tobytes())
-        self._file.write(doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes())
-        self._file.write(doc_ids.is_null().to_numpy(zero_copy_only=False).tobytes())
-        self._file.write(doc_offsets.astype("<i8").tobytes())
-        self._file.write(struct.pack(_TRAILER, _MAGIC, self._bits, BLOCK_IDS, len(block_starts), len(doc_ids)))
-        self._file.close()
-        return len(doc_ids), int(doc_offsets[-1])
+        block_starts = np.arange(0, content.tell(), BLOCK_IDS * self._bits // 8)
+        content.write(np.append(block_starts, content.tell()).astype("<i8").tobytes())
+        content.write(doc_ids.fill_null(0).to_numpy().astype("<i8").tobytes())
+        content.write(doc_ids.is_null().to_numpy(zero_copy_only=False).tobytes())
+        content.write(doc_offsets.astype("<i8").tobytes())
+        trailer = _Trailer(self._bits, BLOCK_IDS, self._run, self._start_in_run, len(doc_ids), self.n_tokens)
+        content.write(struct.pack(_TRAILER, *trailer))
+        data = np.frombuffer(content.getvalue(), np.uint8)
+        return pa.record_batch({"content": binary_array(data, np.array([0, len(data)]))})
+
+    def successor(self) -> "_ShardBuilder":
+        return _ShardBuilder(self._bits, self._run, self._start_in_run + self.n_tokens)
+
+
+def _opened(source: str | pa.Buffer) -> pa.NativeFile:
+    if isinstance(source, pa.Buffer):
+        return pa.BufferReader(source)
+    files, path = FileSystem.from_uri(source if "://" in source else os.path.abspath(source))
+    return files.open_input_file(path)
+
+
+def _parse_trailer(tail: bytes) -> _Trailer:
+    if len(tail) != _TRAILER_BYTES or not tail.endswith(_MAGIC):
+        raise ValueError("this is not a complete token shard")
+    return _Trailer(*struct.unpack_from(_TRAILER, tail))
+
+
+def _shard_files(spark: SparkSession, folder: str) -> DataFrame:
+    # Spark leaves one empty file if its first task has no rows.
+    return spark.read.format("binaryFile").load(f"{folder}/shards").where(F.col("length") > 0)
+
+
+def _manifest(files: DataFrame) -> DataFrame:
+    """Each shard's `file`, `run`, `n_docs` and `n_tokens`, and the ids in all shards before it as `start`."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trailers = [_parse_trailer(tail)._asdict() for tail in batch["tail"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(trailers).append_column("file", batch["file"])
+
+    file = F.concat(F.lit("shards/"), F.substring_index("path", "/", -1)).alias("file")
+    tails = files.select(file, F.substring("content", -_TRAILER_BYTES, _TRAILER_BYTES).alias("tail"))
+    fields = ", ".join(f"{name} long" for name in _Trailer._fields)
+    shards = materialise(tails.mapInArrow(parse, f"{fields}, file string"))
+    # There is one run for each task that wrote, so the running total is small.
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = shards.groupBy("run").agg(F.zeroifnull(F.sum(F.sum("n_tokens")).over(before)).alias("run_start"))
+    start = (F.col("run_start") + F.col("start_in_run")).alias("start")
+    return shards.join(runs, "run").select("file", "run", "n_docs", "n_tokens", start)
 
 
 def _encoder(definition: str) -> ChunkMemo:

@@ -33,9 +33,11 @@ def test_documents_come_back_in_order_from_many_shards(spark, tmp_path, name):
     docs = frame(spark, DOCS, rows[::-1]).selectExpr("*", "'mine' AS start", "'mine' AS shard")
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         write_token_files(docs, str(tmp_path), tokenizer_file(name), 2)
-    assert len(list(tmp_path.glob("*.tokens"))) > 2
+    assert len(list(tmp_path.glob("shards/part-*"))) > 2
     # Made-up leavings of a lost executor.
-    (tmp_path / "shard-000001-999999.tokens").write_bytes(b"half a shard")
+    attempt = tmp_path / "shards/_temporary/0/attempt_1"
+    attempt.mkdir(parents=True)
+    (attempt / "part-00001.txt").write_bytes(b"half a shard")
 
     stored, expected = by_id(read_token_files(spark, str(tmp_path)), "start"), library_ids(name, [t for _, t in rows])
     assert [(row.doc_id, row.token_ids) for row in stored] == [(row[0], ids) for row, ids in zip(rows, expected)]
@@ -47,7 +49,7 @@ def test_any_range_of_a_shard_can_be_read(spark, tmp_path):
     write_token_files(docs_of(spark, texts), str(folder), tokenizer_file(BYTE_BPE), 70_000)
     ids = sum(library_ids(BYTE_BPE, texts, 70_000), [])
     total = len(ids)
-    (path,) = folder.glob("*.tokens")
+    (path,) = folder.glob("shards/part-*")
     with TokenShard(str(path)) as shard:
         assert shard.bits == 17 and path.stat().st_size < total * 17 / 8 + 400
         for start, stop in [(0, 0), (5, 9), (BLOCK_IDS - 1, 2 * BLOCK_IDS + 1), (total - 3, total), (0, total)]:
@@ -59,6 +61,29 @@ def test_any_range_of_a_shard_can_be_read(spark, tmp_path):
         TokenShard(str(path))
 
 
+def test_a_task_cuts_its_documents_into_shards_that_the_manifest_locates(spark, tmp_path):
+    texts = [prose(seed, 100) for seed in range(20)]
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        write_token_files(docs_of(spark, texts), str(tmp_path), tokenizer_file(BYTE_BPE), 2, shard_ids=1000)
+    expected = library_ids(BYTE_BPE, texts)
+    ids, manifest = sum(expected, []), pq.read_table(tmp_path / "manifest").to_pylist()
+    assert len(manifest) > len({listed["run"] for listed in manifest})
+    assert sum(listed["n_tokens"] for listed in manifest) == len(ids)
+    for listed in manifest:
+        assert listed["n_tokens"] < 1000 + max(map(len, expected))
+        with TokenShard(str(tmp_path / listed["file"])) as shard:
+            assert shard.read(0, listed["n_tokens"]).tolist() == ids[listed["start"] :][: listed["n_tokens"]]
+    stored = by_id(read_token_files(spark, str(tmp_path)))
+    assert [ids[row.start :][: row.n_tokens] for row in stored] == [row.token_ids for row in stored] == expected
+
+
+def test_shards_can_lie_on_a_store_that_only_spark_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shards.link./store", tmp_path.as_uri())
+    folder, texts = "viewfs://shards/store/tokens", ["one text", "and another"]
+    write_token_files(docs_of(spark, texts), folder, tokenizer_file(BYTE_BPE), 2)
+    assert [row.token_ids for row in by_id(read_token_files(spark, folder))] == library_ids(BYTE_BPE, texts)
+
+
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
     write_token_files(frame(spark, DOCS, []), str(tmp_path), tokenizer_file(BYTE_BPE), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
