@@ -23,9 +23,11 @@ from roadbeat.llm.arrays import list_array
 from roadbeat.llm.clusters import smallest_reachable, with_component_id
 from roadbeat.operators.relational import splittable
 from roadbeat.operators.sequences import number_rows, slice_in_order
+from roadbeat.session import core_count
 from roadbeat.workspace import materialise
 
-BLOCK_VECTORS = 8192
+# The most vectors and the most components in a block. A task holds two, in about 30 bytes per component.
+BLOCK_VECTORS, BLOCK_COMPONENTS = 1 << 16, 1 << 22
 
 # Into how many intervals Spark splits one, and the length below which a task multiplies rather than splits.
 _FAN_OUT, _SHORTEST_INTERVAL = 32, 512
@@ -56,12 +58,12 @@ def similar_vector_groups(
 
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     sequence = materialise(_in_grid_order(vectors, axes, epsilon))
-    blocks = sequence.withColumn("block", F.floor(F.col("position") / block_vectors))
+    blocks = cut_into_blocks(sequence, block_vectors)
     found = materialise(_join_blocks(blocks, near_block_pairs(blocks, axes, epsilon), min_cosine, epsilon))
 
-    partners = found.groupBy("content").agg(F.sum("partners").alias("partners"))
+    partners = found.groupBy("length", "position").agg(F.sum("partners").alias("partners"))
     groups = smallest_reachable(found.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    results = with_component_id(vectors.join(partners, "content", "left"), "original", groups).select(
+    results = with_component_id(sequence.join(partners, ["length", "position"], "left"), "original", groups).select(
         "content", (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     alone = rows.where(F.col("content").isNull()).select(
@@ -70,6 +72,17 @@ def similar_vector_groups(
     return linkable.join(splittable(results), "content").select(*alone.columns).union(alone)
 
 
+def cut_into_blocks(sequence: DataFrame, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+    """Add the `block` of each vector, given its `length` and its `position` from 1.
+
+    A vector is shuffled once for every block near its own. So blocks are as large as memory allows,
+    as long as their pairs are enough to keep all cores busy.
+    """
+    for_all_cores = max(_SHORTEST_INTERVAL, sequence.count() / math.sqrt(4 * core_count(sequence.sparkSession)))
+    size = F.ceil(F.least(F.lit(min(block_vectors, for_all_cores)), BLOCK_COMPONENTS / F.col("length")))
+    return sequence.withColumn("block", F.floor((F.col("position") - 1) / size))
+
+
 def near_block_pairs(blocks: DataFrame, axes: int, epsilon: float) -> DataFrame:
     """The pairs (`length`, `one` <= `other`) of blocks whose `point`s may lie within `epsilon` of each other."""
     edges = [f"{side}_{axis}" for axis in range(axes) for side in ("low", "high")]
@@ -156,10 +169,12 @@ def _in_grid_order(vectors: DataFrame, count: int, epsilon: float) -> DataFrame:
 def _join_blocks(blocks: DataFrame, pairs: DataFrame, min_cosine: float, epsilon: float) -> DataFrame:
     """For each pair of blocks and each vector with `partners` in it, an edge to one vector connected to it."""
     visits = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-    dealt = blocks.join(splittable(visits), ["length", "block"])
+    point = F.col("point").cast("array<float>")
+    needed = blocks.select("length", "block", "position", "original", "copies", "embedding", point)
+    dealt = needed.join(splittable(visits), ["length", "block"])
     return dealt.groupBy("length", "one", "other").applyInArrow(
         lambda rows: _IntervalJoin(rows.sort_by("position"), min_cosine, epsilon).run(),
-        "content struct<low: long, high: long>, partners long, src long, dst long",
+        "length int, position long, partners long, src long, dst long",
     )
 
 
@@ -181,7 +196,8 @@ class _IntervalJoin:
         border = np.searchsorted(block, block[-1])
         self._join(everything[:border] or everything, everything[border:])
         ids = self._rows["original"]
-        found = {"content": self._rows["content"], "partners": self._partners, "src": ids.take(self._root), "dst": ids}
+        keys = {name: self._rows[name] for name in ("length", "position")}
+        found = {**keys, "partners": self._partners, "src": ids.take(self._root), "dst": ids}
         return pa.table(found).filter(self._partners > 0)
 
     def _join(self, one: range, other: range) -> None:

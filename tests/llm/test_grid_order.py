@@ -3,7 +3,14 @@ import math
 import numpy as np
 import pytest
 
-from roadbeat.llm.grid_order import BLOCK_VECTORS, near_block_pairs, similar_vector_groups
+from roadbeat.llm.grid_order import (
+    BLOCK_COMPONENTS,
+    BLOCK_VECTORS,
+    cut_into_blocks,
+    near_block_pairs,
+    similar_vector_groups,
+)
+from roadbeat.session import core_count
 from tests.frames import frame
 from tests.llm.corpus import by_id, smallest_reachable
 
@@ -31,6 +38,14 @@ def test_distant_blocks_are_skipped(spark):
     assert pairs == {(n, n) for n in range(100)} | {(n, n + 1) for n in range(99)}
 
 
+@pytest.mark.parametrize("length", [2, 64, 4096])
+def test_blocks_fit_into_memory_and_their_pairs_fill_all_cores(spark, length):
+    sequence = spark.range(1, 200_001).selectExpr("id AS position", f"{length} AS length")
+    sizes = [size for _, size in cut_into_blocks(sequence).groupBy("block").count().collect()]
+    assert max(sizes) <= min(BLOCK_VECTORS, BLOCK_COMPONENTS / length)
+    assert math.comb(len(sizes) + 1, 2) >= core_count(spark)
+
+
 def test_odd_vectors(spark):
     def at_cosine(cosine, side):
         return [cosine, side * math.sqrt(1 - cosine**2)]
