@@ -15,9 +15,11 @@ makes them part of the data, so the leavings of a lost executor are never read.
 
 import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +118,7 @@ class TokenShard:
     """Random access to the shard at a path or URI. Only the blocks that are asked for are read."""
 
     def __init__(self, uri: str):
-        files, path = FileSystem.from_uri(uri)
+        files, path = _on_store(uri)
         self._file = files.open_input_file(path)
         index_end = self._file.size() - _TRAILER_BYTES
         trailer = self._file.read_at(_TRAILER_BYTES, max(0, index_end))
@@ -174,7 +176,7 @@ class _ShardWriter:
     """Writes whole blocks as soon as it has them, and the index at the end."""
 
     def __init__(self, uri: str, bits: int):
-        files, path = FileSystem.from_uri(uri)
+        files, path = _on_store(uri)
         files.create_dir(path.rpartition("/")[0])
         self._file = files.open_output_stream(path)
         self._bits = bits
@@ -203,6 +205,11 @@ class _ShardWriter:
         return len(doc_ids), int(doc_offsets[-1])
 
 
+def _on_store(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a path or URI, and the path within it. pyarrow lacks Hadoop's schemes for S3."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri) if urlsplit(uri).scheme else os.path.abspath(uri))
+
+
 def _encoder(definition: str) -> ChunkMemo:
     """Turns texts into 32-bit ids. Where that changes nothing, the tokenizer sees each distinct word only once."""
     # Spark runs one task per core already.

@@ -1,10 +1,13 @@
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer
 
+from roadbeat.llm import token_files
 from roadbeat.llm.queries import packed_token_files
 from roadbeat.llm.token_files import BLOCK_IDS, TokenShard, pack_ids, read_token_files, unpack_ids, write_token_files
 from roadbeat.llm.vocabulary import BYTE_BPE, tokenizer_file
@@ -59,6 +62,20 @@ def test_any_range_of_a_shard_can_be_read(spark, tmp_path):
         TokenShard(str(path))
 
 
+def test_a_shard_opens_by_a_relative_path_and_by_a_hadoop_address(spark, tmp_path, monkeypatch):
+    write_token_files(docs_of(spark, ["one text"]), str(tmp_path), tokenizer_file(BYTE_BPE), 2)
+    (path,), (ids,) = tmp_path.glob("*.tokens"), library_ids(BYTE_BPE, ["one text"])
+    monkeypatch.chdir(tmp_path)
+    with TokenShard(path.name) as shard:
+        assert shard.read(0, len(ids)).tolist() == ids
+
+    # A made-up bucket, for which the local file stands in.
+    stores = {"s3://bucket/shard": (LocalFileSystem(), str(path))}
+    monkeypatch.setattr(token_files, "FileSystem", SimpleNamespace(from_uri=stores.get))
+    with TokenShard("s3a://bucket/shard") as shard:
+        assert shard.read(0, len(ids)).tolist() == ids
+
+
 def test_an_empty_table_reads_back_empty(spark, tmp_path):
     write_token_files(frame(spark, DOCS, []), str(tmp_path), tokenizer_file(BYTE_BPE), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
