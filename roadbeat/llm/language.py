@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.llm.arrays import lengths_of, offsets_of, places_in_lists, run_starts, sums_of_lists
+from roadbeat.llm.arrays import lengths_of, offsets_of, places_in_lists, run_starts, slices_of_size, sums_of_lists
 from roadbeat.llm.frames import sample_per_class, spare_name
 from roadbeat.llm.tasks import ChunkMemo, map_texts, once_per_worker, text_blocks
 from roadbeat.llm.vocabulary import read_ranks
@@ -29,6 +29,9 @@ UNDETERMINED = "und"
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 1e-3
 
+# The most words in one lattice, and the most sums: one per byte and language. A script without blanks has long words.
+_LATTICE_WORDS, _LATTICE_SUMS = 8192, 1 << 22
+
 _BLANKING = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
@@ -193,7 +196,8 @@ def _word_scorer(pieces: list[bytes], log_probabilities: np.ndarray) -> ChunkMem
     trie = PieceTrie(pieces)
 
     def score(words: list[bytes]) -> list[bytes]:
-        lattices = (trie.lattice(words[first : first + 8192]) for first in range(0, len(words), 8192))
+        sums = (lengths_of(words) * log_probabilities.shape[1]).clip(_LATTICE_SUMS // _LATTICE_WORDS)
+        lattices = (trie.lattice(words[part]) for part in slices_of_size(sums, _LATTICE_SUMS))
         blocks = (lattice.log_likelihoods(log_probabilities).astype(np.float32) for lattice in lattices)
         return [row for block in blocks for row in block.view(f"V{4 * block.shape[1]}").ravel().tolist()]
 

@@ -1,10 +1,12 @@
 import math
+import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadbeat.llm.language import PieceTrie, identify_language, keep_identified, train_language_model
+from roadbeat.llm.language import PieceTrie, _word_scorer, identify_language, keep_identified, train_language_model
 from roadbeat.llm.queries import document_languages, read_corpus_table
 from roadbeat.llm.vocabulary import MULTILINGUAL_RANKS, tokenizer_file
 from tests.frames import frame
@@ -40,6 +42,18 @@ def test_expected_uses_weigh_all_segmentations():
     assert uses == pytest.approx(np.average(counts, axis=0, weights=list(map(chance_of, ways))))
 
 
+def test_long_words_in_many_languages_are_scored_in_bounded_memory():
+    draw, languages = random.Random(0), 100
+    words = [bytes(draw.choices(b"ab", k=200)) for _ in range(1000)]
+    scorer = _word_scorer(PIECES, np.tile(np.log(CHANCES)[:, None], languages))
+    tracemalloc.start()
+    scores = scorer(words)[0].view(np.float32).reshape(-1, languages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+    assert scores[:, :1] == pytest.approx(PieceTrie(PIECES).lattice(words).log_likelihoods(np.log(CHANCES)[:, None]))
+
+
 def test_held_out_documents_get_their_language(spark, data_root):
     folder = str(data_root / "sf0.01")
     judged = document_languages(spark, folder).join(read_corpus_table(spark, folder, "documents"), "doc_id")
