@@ -69,7 +69,7 @@ class HistoryRun:
         publish_snapshots(self._lines, self.topics, f"{self._folder}/quarantine/lines")
 
     def _archive(self) -> None:
-        self.archive.add(self.topics.read())
+        self.archive.add_timed(self.topics.read())
 
     def _clean(self) -> None:
         if not self.alerts.exists():

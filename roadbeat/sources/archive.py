@@ -36,9 +36,13 @@ class MessageArchive:
         All copies of a message belong in the same folder. Only the offsets in the folders of these
         messages' hours are read to find them, however long the archive's history is.
         """
+        self.add_timed(parse_snapshots(messages, "payload"))
+
+    def add_timed(self, messages: DataFrame) -> None:
+        """The same as `add` for messages that come with their `time_stamp`, so that no payload is parsed."""
         poll = poll_second("time_stamp")
         hour_start = period_start(F.coalesce(poll, F.unix_seconds("arrived_at")), HOUR_S)
-        filed = parse_snapshots(messages, "payload").select(
+        filed = messages.select(
             *schemas.MESSAGE_COLUMNS, hour_start.alias("hour_start"), poll.isNotNull().alias("timed")
         )
         if not self._root.exists():

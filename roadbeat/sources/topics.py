@@ -21,10 +21,11 @@ _MESSAGES_PER_CORE = 200_000
 
 
 class FolderTopics:
-    """Topics as Parquet files, one folder per topic. Every message remembers the line it came from."""
+    """Topics as Parquet files, one folder per topic. Every message remembers its line and its poll's time."""
 
     _FOLDERS = ("topic",)
-    _SCHEMA = f"{schemas.TOPIC_MESSAGES}, file_path string, line_no bigint, replaced_city string, hash bigint"
+    _ORIGIN = "file_path string, line_no bigint, replaced_city string, time_stamp double, hash bigint"
+    _SCHEMA = f"{schemas.TOPIC_MESSAGES}, {_ORIGIN}"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -36,7 +37,7 @@ class FolderTopics:
         A line is known by its file, number and a hash, so a repeated run reads no payload and adds nothing,
         and a file that has grown adds its new lines.
         """
-        messages = tagged.select("topic", F.col("message").alias("payload"), *LINE_ORDER, "replaced_city")
+        messages = tagged.select("topic", F.col("message").alias("payload"), *LINE_ORDER, "replaced_city", "time_stamp")
         messages = messages.withColumn("hash", F.xxhash64("payload"))
         first_offset = 0
         if self._root.exists():

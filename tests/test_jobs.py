@@ -61,6 +61,16 @@ def test_a_topic_keeps_line_order_and_takes_each_line_once(spark, tmp_path):
     assert [folder.name for folder in tmp_path.glob("topic_dir=*")] == ["topic_dir=a"]
 
 
+def test_the_times_that_topics_remember_file_messages_as_their_payloads_do(spark, odd_dir, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path / "topics"))
+    topics.publish(tag_city(read_table(spark, str(odd_dir), "feed_lines")).dropna(subset="message"))
+    parsed, remembered = (MessageArchive(spark, str(tmp_path / name)) for name in ("parsed", "remembered"))
+    parsed.add(topics.read().select(*schemas.MESSAGE_COLUMNS))
+    remembered.add_timed(topics.read())
+    assert {row.timed for row in remembered.read().select("timed").collect()} == {True, False}
+    assert_same_frames(remembered.read(), parsed.read())
+
+
 def test_records_have_the_shape_that_kafka_uses(spark):
     tagged = tag_city(frame(spark, schemas.FEED_LINES, [("c/a.txt", 2, '{"n":2}'), ("c/a.txt", 1, '{"n":1}')]))
     assert [(r.topic, r.key, json.loads(r.value)["n"]) for r in to_kafka_records(tagged).collect()] == [
