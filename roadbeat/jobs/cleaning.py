@@ -1,10 +1,12 @@
 """Building the cleaned table from the archive, and merging new snapshots into it."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
 from roadbeat.jobs.serving import follow_merge
 from roadbeat.operators.cleaning import sift_snapshots
-from roadbeat.operators.merging import earlier_than_stored
+from roadbeat.operators.merging import earlier_than_stored, stored_around, with_changes
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.sources.stores import cleaned_table, write_alerts
 from roadbeat.sources.table import Batch, Table
@@ -37,18 +39,21 @@ def merge_snapshots(
     """Merge snapshots into the cleaned table. A sighting replaces a stored one only if it is earlier.
 
     Returns the changed rows as `earlier_than_stored` gives them. If there are any, the table is written
-    anew, with each alert once. That happens last of all, so a stopped merge can be repeated and the
+    anew, with each alert once. It is published last of all, so a stopped merge can be repeated and the
     tables in `serving_folder` still follow. A merge that brings nothing new writes nothing.
     """
     candidates, rejects = sift_snapshots(snapshots, cities, daylight_saving)
-    stored = alerts.read()
-    changed = materialise(earlier_than_stored(candidates, stored, ["seen_at", "time_stamp"]))
-    merged = stored.join(changed, list(ALERT_KEY), "left_anti").unionByName(changed.drop("replaced"))
+    stored, times = alerts.read(), ["seen_at", "time_stamp"]
+    around = materialise(stored_around(candidates, stored.select(*ALERT_KEY, "subtype", *times)))
+    changed = materialise(earlier_than_stored(candidates, around, times))
     _quarantine(rejects, quarantine_path)
-    if serving_folder is not None:
-        follow_merge(changed, merged, serving_folder, Batch("merge", alerts.version()))
-    if not changed.isEmpty():
-        alerts.replace(merged)
+    if changed.isEmpty():
+        writing = nullcontext(stored)
+    else:
+        writing = alerts.replacing(with_changes(stored, around, changed), in_ranges=True)
+    with writing as merged:
+        if serving_folder is not None:
+            follow_merge(changed, around, merged, serving_folder, Batch("merge", alerts.version()))
     return changed
 
 

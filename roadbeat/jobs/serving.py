@@ -7,6 +7,7 @@ from roadbeat.functions.clock import date_of
 from roadbeat.operators.counts import count_by_subtype, count_by_type, type_totals
 from roadbeat.operators.hotspots import hotspot_points
 from roadbeat.operators.merging import COUNT_KEY, count_changes, count_shifts, touched_days
+from roadbeat.schemas import ALERT_KEY
 from roadbeat.session import meanwhile
 from roadbeat.sources.stores import serving_table
 from roadbeat.sources.table import DELETED, Batch, Table, difference
@@ -21,14 +22,14 @@ def upsert_serving_table(alerts: DataFrame, folder: str, name: str) -> Table:
     Equal keys are overwritten and all other rows stay, so loading twice is the same as loading once.
     """
     table = serving_table(alerts.sparkSession, folder, name)
-    table.upsert(SERVING_ROWS[name](alerts))
+    table.upsert(SERVING_ROWS[name](alerts), in_ranges=name == "hotspots")
     return table
 
 
 def rebuild_serving_table(alerts: DataFrame, folder: str, name: str) -> Table:
     """Make the serving table `name` anew, which also drops the rows of alerts that a merge has moved."""
     table = serving_table(alerts.sparkSession, folder, name)
-    table.replace(SERVING_ROWS[name](alerts))
+    table.replace(SERVING_ROWS[name](alerts), in_ranges=name == "hotspots")
     return table
 
 
@@ -39,23 +40,29 @@ def rebuild_all_serving_tables(alerts: DataFrame, folder: str) -> None:
         serving_table(alerts.sparkSession, folder, "date_and_type").replace(type_totals(by_subtype))
 
 
-def follow_merge(changed_alerts: DataFrame, merged_alerts: DataFrame, folder: str, merge: Batch) -> None:
+def follow_merge(
+    changed_alerts: DataFrame, around: DataFrame, merged_alerts: DataFrame, folder: str, merge: Batch
+) -> None:
     """Make every serving table in `folder` equal a rebuild from `merged_alerts`, writing only what differs.
 
-    Only the days of a city and type that a changed alert enters or leaves are computed again. A table that
-    holds `merge` already has followed a merge that was then stopped, and that may have had other snapshots.
-    All of that table is compared.
+    Counts are compared on the days of a city and type that a changed alert enters or leaves. Map points
+    change only at the positions of changed alerts, whose former alerts `around` holds, as `stored_around`
+    gives them. A table that holds `merge` already has followed a merge that was then stopped, and that may
+    have had other snapshots. All of that table is compared.
     """
-    key = list(COUNT_KEY)
     days = materialise(touched_days(changed_alerts))
-    on_those_days = materialise(merged_alerts.withColumn("date", date_of("time_stamp")).join(days, key, "left_semi"))
     for name, build in SERVING_ROWS.items():
         table = serving_table(merged_alerts.sparkSession, folder, name)
         if table.holds(merge):
             table.upsert(difference(table.read(), build(merged_alerts), table.layout.key))
         elif table.exists() and not days.isEmpty():
-            before = table.read().join(days, key, "left_semi")
-            table.upsert(difference(before, build(on_those_days), table.layout.key), merge)
+            if name == "hotspots":
+                kept = around.join(changed_alerts.where(F.col("replaced").isNotNull()), list(ALERT_KEY), "left_anti")
+                before, after = build(around), build(kept.unionByName(changed_alerts.select(*around.columns)))
+            else:
+                counts = table.read(), build(merged_alerts)
+                before, after = (rows.join(days, list(COUNT_KEY), "left_semi") for rows in counts)
+            table.upsert(difference(before, after, table.layout.key), merge)
 
 
 def refresh_counts(changed_alerts: DataFrame, counts: Table, batch: Batch | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from roadbeat.functions.geo import grid_cell, narrow_coordinates
 from roadbeat.functions.labels import normalise_type
 from roadbeat.operators.cities import attach_city_centre
 from roadbeat.operators.cleaning import located, typed, usable
-from roadbeat.operators.relational import first_per_key, matching, top_per_group
+from roadbeat.operators.relational import first_per_key, in_ranges, matching, top_per_group
 from roadbeat.operators.sequences import number_rows, slice_in_order
 
 # What a visitor chooses to get one map, and what tells the points of that map apart.
@@ -23,9 +23,13 @@ def project_hotspot_rows(alerts: DataFrame) -> DataFrame:
 
 
 def hotspot_points(alerts: DataFrame) -> DataFrame:
-    """One row per map point. Alerts that fall together merge, and the latest one gives the subtype."""
+    """One row per map point. Alerts that fall together merge, and the latest one gives the subtype.
+
+    The points come in ranges of the map and then the point, as their serving table stores them.
+    """
     latest_first = [F.desc("time_stamp"), F.desc_nulls_last("subtype")]
-    merged = first_per_key(project_hotspot_rows(alerts), ("city", "type", *POINT_KEY), latest_first)
+    ranges = in_ranges(project_hotspot_rows(alerts), *MAP_KEY, "date", "hour")
+    merged = first_per_key(ranges, (*MAP_KEY, *POINT_KEY, "band"), latest_first)
     return merged.select(*MAP_KEY, *POINT_KEY, "subtype")
 
 

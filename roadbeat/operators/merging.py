@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import date_of
+from roadbeat.functions.geo import narrow_coordinates
 from roadbeat.operators.cities import attach_time_zone
 from roadbeat.operators.cleaning import CLEANED_COLUMNS
+from roadbeat.operators.relational import in_ranges
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.workspace import materialise
 
@@ -47,6 +49,27 @@ def earlier_than_stored(candidates: DataFrame, stored: DataFrame, compare: Seque
     return paired.where(replaced.isNull() | (rank(values) < rank(replaced)))
 
 
+def stored_around(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored alerts that a candidate may replace or share a map point with: those at its 32-bit position."""
+    position = [F.col("city"), F.col("type"), *narrow_coordinates().values()]
+    wanted = materialise(candidates.select(*(part.alias(f"wanted_{n}") for n, part in enumerate(position))))
+    return stored.join(wanted, [part == F.col(name) for part, name in zip(position, wanted.columns)], "left_semi")
+
+
+def with_changes(stored: DataFrame, around: DataFrame, changed_alerts: DataFrame) -> DataFrame:
+    """The stored alerts after the changes of `earlier_than_stored`, in ranges of city, time and latitude.
+
+    `around` holds at least the rows that are replaced. Each of these sends a withdrawal to its own range,
+    so the one shuffle that puts the table in order also serves to drop them, however many they are.
+    """
+    replaced = around.join(changed_alerts.where(F.col("replaced").isNotNull()), list(ALERT_KEY), "left_semi")
+    withdrawals = replaced.select(*ALERT_KEY, "time_stamp", F.lit(True).alias("withdrawn"))
+    rows = stored.unionByName(changed_alerts.select(*stored.columns)).unionByName(withdrawals, allowMissingColumns=True)
+    withdrawn = F.max("withdrawn").over(Window.partitionBy("city", "time_stamp", "band", "lat", "lng", "type"))
+    marked = in_ranges(rows, "city", "time_stamp").withColumn("withdrawn", withdrawn)
+    return marked.where(F.col("withdrawn").isNull()).select(*stored.columns)
+
+
 def touched_days(changed_alerts: DataFrame) -> DataFrame:
     """Every date, type and city that a row of `earlier_than_stored` enters or leaves."""
     dates = F.array_compact(F.array(date_of("time_stamp"), date_of("replaced.time_stamp")))

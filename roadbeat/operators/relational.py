@@ -55,6 +55,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("place_in_key", place).where(F.col("place_in_key") == 1).drop("place_in_key")
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Cut rows into ranges of `order` and then of `lat`, and add the `band` of latitudes that each lies in.
+
+    A window by these columns, `band` and any others takes no further shuffle, and neither does writing the
+    rows in that order. Ranges of `lat` itself would not do, since Spark normalises floats for a window.
+    """
+    lat = F.col("lat").cast("double")
+    band = F.floor(F.when(lat > 180, 180).when(lat < -180, -180).otherwise(lat) * 2**20)
+    return rows.repartitionByRange(*order, band).withColumn("band", band)
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join in which the other side may have a hot key.
 

@@ -30,16 +30,19 @@ def folder_columns(columns: Sequence[str]) -> list[str]:
 
 
 def arrange_in_folders(
-    rows: DataFrame, folders: Sequence[str], order: Sequence[str], distinct: bool = False
+    rows: DataFrame, folders: Sequence[str], order: Sequence[str], distinct: bool = False, in_ranges: bool = False
 ) -> DataFrame:
     """Add the partition columns, and sort the rows by folder and then by `order`.
 
     Cutting that order into ranges spreads a large folder over many tasks, while a small folder
     still gets a single file. A folder's files, taken by name, are in order as well. Copies of a row
-    share a range, so making the rows `distinct` takes no second shuffle.
+    share a range, so making the rows `distinct` takes no second shuffle. Rows that come `in_ranges` of
+    that order already take none at all.
     """
     partitions = folder_columns(folders)
-    ranges = rows.withColumns(dict(zip(partitions, map(folder_name, folders)))).repartitionByRange(*partitions, *order)
+    ranges = rows.withColumns(dict(zip(partitions, map(folder_name, folders))))
+    if not in_ranges:
+        ranges = ranges.repartitionByRange(*partitions, *order)
     return (ranges.distinct() if distinct else ranges).sortWithinPartitions(*partitions, *order)
 
 

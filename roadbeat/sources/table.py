@@ -138,20 +138,36 @@ class Table:
         self.require_absent()
         self.replace(rows)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: int) -> None:
-        """Make `rows` the whole content of the table."""
+    def replace(self, rows: DataFrame, batch: Batch | None = None, in_ranges: bool = False, **notes: int) -> None:
+        """Make `rows` the whole content of the table.
+
+        A table with folders need not shuffle rows that come `in_ranges` of its folders and order.
+        """
         if not self.holds(batch):
             version = self._current()
-            self._publish(version, [self._write_part(rows)], _schema_of(rows), batch, notes)
+            self._publish(version, [self._write_part(rows, in_ranges)], _schema_of(rows), batch, notes)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    @contextmanager
+    def replacing(self, rows: DataFrame, in_ranges: bool = False) -> Iterator[DataFrame]:
+        """Write the rows of a `replace` now and give them to a block. They are published unless it fails."""
+        version = self._current()
+        part = self._write_part(rows, in_ranges)
+        try:
+            yield read_folders(self.spark, f"{self._root.path}/{part}", rows.schema, self.layout.folders)
+        except Exception:
+            self._own_files.pop(part).remove()
+            raise
+        self._publish(version, [part], _schema_of(rows))
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, in_ranges: bool = False) -> None:
         """Overwrite equal keys and keep all other rows, creating the table if it is absent.
 
         `rows` must hold each key at most once. Columns that the table does not have are ignored.
+        For `in_ranges`, see `replace`.
         """
         if not self.holds(batch):
             version = self._current()
-            self._publish_change(version, self._write_change(version, rows), rows, batch)
+            self._publish_change(version, self._write_change(version, rows, in_ranges), rows, batch)
 
     @contextmanager
     def staging(self, rows: DataFrame, batch: Batch | None = None) -> Iterator[DataFrame]:
@@ -189,12 +205,12 @@ class Table:
         numbered = union_all(frame.withColumn("part_no", F.lit(n)) for n, frame in enumerate(frames))
         return first_per_key(numbered, self.layout.key, [F.desc("part_no")]).drop("part_no")
 
-    def _write_part(self, rows: DataFrame) -> str:
+    def _write_part(self, rows: DataFrame, in_ranges: bool = False) -> str:
         folders, order = self.layout.folders, self.layout.order
         part = _PART_PREFIX + uuid.uuid4().hex
         location = self._root / part
         if folders:
-            append_to_folders(arrange_in_folders(rows, folders, order), location.path, folders)
+            append_to_folders(arrange_in_folders(rows, folders, order, in_ranges=in_ranges), location.path, folders)
         elif order:
             rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(location.path)
         elif self.layout.is_sparse:
@@ -204,12 +220,12 @@ class Table:
         self._own_files[part] = location
         return part
 
-    def _write_change(self, version: _Version, rows: DataFrame) -> str:
+    def _write_change(self, version: _Version, rows: DataFrame, in_ranges: bool = False) -> str:
         if not version.parts:
-            return self._write_part(_present(rows))
+            return self._write_part(_present(rows), in_ranges)
         if not _column_types(version.schema).items() <= _column_types(_schema_of(rows)).items():
             raise ValueError(f"columns {rows.dtypes} differ from those of the table at {self._root.path}")
-        return self._write_part(rows)
+        return self._write_part(rows, in_ranges)
 
     def _publish_change(self, version: _Version, part: str, rows: DataFrame, batch: Batch | None) -> None:
         self._publish(version, [*version.parts, part], version.schema or _schema_of(rows), batch)

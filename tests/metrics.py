@@ -1,6 +1,9 @@
 """What a query has shuffled, from the metrics of its executed plan."""
 
 from typing import NamedTuple
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 
 class Shuffles(NamedTuple):
@@ -16,6 +19,19 @@ def shuffles_of(result):
     return Shuffles(sum(metric.get().value() for metric in written if metric.isDefined()), plan.toString())
 
 
+def rows_shuffled_by(job):
+    """Run a job, and give its result and the rows shuffled for that and for everything written on the way."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def counting(writer, *args, **kwargs):
+        counts.append(shuffles_of(writer._df).rows)
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", counting):
+        result = job()
+    return result, sum(counts) + shuffles_of(result).rows
+
+
 def _steps(plan):
     yield plan
     if plan.nodeName() == "AdaptiveSparkPlan":
