@@ -1,9 +1,12 @@
-"""Following the chains within one block of a graph's edges."""
+"""Following the chains within one block of a graph's edges, or within one stretch of near points."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from roadbeat.kernels.nearby import Boxes, places_of
 from roadbeat.kernels.ranks import dense_ranks
 
 
@@ -58,6 +61,46 @@ def spread_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(reached), "hops": hops.astype(np.int32), "origin": origins.take(origin)})
 
 
+def spread_in_stretch(stretch: pa.Table, same: Sequence[str], chord_m: float, window_s: int) -> pa.Table:
+    """Every node once, with the least (`hops`, `origin`) that it has or that a chain from a `changed` node offers."""
+    node_of = dense_ranks(stretch.select([*same, "at", "lat", "lng", "is_jam"]))
+    nodes = stretch.drop_columns(["hops", "origin", "changed"]).take(np.unique(node_of, return_index=True)[1])
+    places = places_of(nodes, same, window_s)
+    is_reached = stretch["hops"].is_valid().to_numpy()
+    reached = stretch.filter(is_reached)
+    origins, origin_places = _distinct(reached["origin"].combine_chunks())
+
+    # Hops and origin in one number, so that the better offer is simply the smaller one.
+    one_hop, unreached = max(1, len(origins)), np.iinfo(np.int64).max
+    best = np.full(len(nodes), unreached)
+    np.minimum.at(best, node_of[is_reached], reached["hops"].to_numpy().astype(np.int64) * one_hop + origin_places)
+
+    changed = np.zeros(len(nodes), dtype=bool)
+    waiting = np.unique(node_of[stretch["changed"].to_numpy()])
+    while len(waiting):
+        is_next = best[waiting] // one_hop == best[waiting].min() // one_hop
+        causes = waiting[is_next]
+        changed[causes] = True
+        offers, effects = best[causes] + one_hop, _soon_after(causes, places[-1], window_s)
+        effects = effects[best[effects] > offers.min()]
+        boxes = Boxes(places.take(causes, axis=1), chord_m, 1, window_s)
+        found = boxes.least(offers, places.take(effects, axis=1), best[effects])
+        waiting = np.union1d(waiting[~is_next], effects[found < best[effects]])
+        best[effects] = found
+
+    hops, origin = (pa.array(part, mask=best == unreached) for part in np.divmod(best, one_hop))
+    nodes = nodes.append_column("hops", hops.cast(pa.int32())).append_column("origin", origins.take(origin))
+    return nodes.append_column("changed", pa.array(changed))
+
+
+def _soon_after(points: np.ndarray, clock: np.ndarray, window_s: int) -> np.ndarray:
+    """Each point that comes at most `window_s` after one of the ascending `points`, once."""
+    starts, ends = (np.searchsorted(clock, clock[points] + delay, side="right") for delay in (0, window_s))
+    starts[1:] = np.maximum(starts[1:], ends[:-1])
+    sizes = ends - starts
+    return np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+
+
 def _distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in ascending order, and the place of each of `values` among them."""
     places = dense_ranks(pa.table({"value": values}))

@@ -1,68 +1,92 @@
 """How jams spread from accidents: shortest paths over alerts that follow each other closely."""
 
+import functools
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.operators.graph import BLOCK_EDGES, spread_origins
+from roadbeat.functions.geo import chord_m, earth_centred
+from roadbeat.kernels.chains import spread_in_stretch
+from roadbeat.operators.graph import BLOCK_EDGES, block_count
 from roadbeat.operators.incidents import PLACE, of_type
-from roadbeat.operators.proximity import Measure, Reach, cube_of, summarise_near
+from roadbeat.operators.proximity import Measure, Reach, summarise_near
 from roadbeat.operators.relational import first_per_key
+from roadbeat.operators.stretches import map_stretches
 from roadbeat.workspace import materialise
 
 # An accident or a jam leads to a jam that comes this near and this soon after it.
 CASCADE_STEP = Reach(radius_m=500, window_s=900)
 
 _ORIGIN = ("time_stamp", "lat", "lng")
+_JAM = [*PLACE, "at"]
 
 
 def jam_cascades(alerts: DataFrame, reach: Reach = CASCADE_STEP, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every jam that a chain of ever later jams ties to an accident, with the fewest `hops` and that origin.
 
-    A jam in a crowd has too many causes to store, so every jam keeps links to only its likeliest ones.
-    Each pass runs ahead along these links for any number of hops. It then takes one exact step, over all
-    causes, from whatever has changed, and the search ends when that improves nothing.
+    The busier the roads, the more causes a jam has, so no links are stored. Each pass follows all chains
+    within stretches of time, of about `block_edges` alerts at most. It then takes one exact step across the
+    cuts between them, from whatever has changed, and the search ends when that improves nothing.
     """
-    node = F.struct("city", *_ORIGIN, (F.col("type") == "JAM").alias("is_jam"))
-    links = materialise(_likely_links(of_type(alerts, "ACCIDENT", "JAM").select(node.alias("node")), reach))
-    caused_jams = _as_effects(links.select(F.col("dst").alias("node")).distinct(), reach)
-
-    origin = F.struct(*(f"node.{name}" for name in _ORIGIN))
-    seeds = of_type(alerts, "ACCIDENT").select(node.alias("node")).withColumns({"hops": F.lit(0), "origin": origin})
-    known = seeds.limit(0)
-    for passes in itertools.count():
-        offered = spread_origins(seeds, links, passes, block_edges).withColumn("changed", F.lit(True))
-        both = known.withColumn("changed", F.lit(False)).unionByName(offered)
-        known = materialise(first_per_key(both, ["node"], ["hops", "origin", "changed"]))
-
-        one_more_hop = F.struct((F.col("hops") + 1).alias("hops"), "origin")
-        offers = known.where("changed").select("node", one_more_hop.alias("offer"))
-        best = summarise_near(caused_jams, _as_causes(offers), reach, ["node"], offer=Measure("least", "near_offer"))
-        is_better = F.col("hops").isNull() | (F.col("offer") < F.struct("hops", "origin"))
-        seeds = materialise(best.join(known, "node", "left").where(is_better).select("node", "offer.*"))
-        if seeds.isEmpty():
-            break
-
-    return known.where("node.is_jam").select(
-        *(f"node.{name}" for name in PLACE),
-        "hops",
-        *(F.col(f"origin.{name}").alias(f"origin_{name}") for name in _ORIGIN),
+    is_accident = F.col("type") == "ACCIDENT"
+    nodes = of_type(alerts, "ACCIDENT", "JAM").select(
+        *PLACE,
+        F.col("time_stamp").alias("at"),
+        (~is_accident).alias("is_jam"),
+        F.when(is_accident, 0).alias("hops"),
+        F.when(is_accident, F.struct(*_ORIGIN)).alias("origin"),
+        is_accident.alias("changed"),
     )
+    size = nodes.count()
+    known = fresh = materialise(spread_origins(nodes, reach, size, block_edges, level=0))
+    for level in itertools.count(1):
+        seeds = materialise(_step_across_cuts(fresh.where("changed"), known, reach))
+        joined = _joined_stretch(nodes, size, block_edges, level)
+        stretches = [number for (number,) in seeds.select(joined).distinct().collect()]
+        if not stretches:
+            break
+        is_unsettled = joined.isin(stretches)
+        unsettled = known.where(is_unsettled).withColumn("changed", F.lit(False)).unionByName(seeds)
+        fresh = materialise(spread_origins(unsettled, reach, size, block_edges, level))
+        known = known.where(~is_unsettled).unionByName(fresh)
 
+    jams = known.where("hops > 0")
+    # A stretch holds each jam once, but a cut may fall between copies of one.
+    is_by_cut = F.col("at_start") | F.col("at_end")
+    distinct = jams.where(~is_by_cut).unionByName(first_per_key(jams.where(is_by_cut), _JAM, ["stretch"]))
+    return distinct.select(*PLACE, "hops", *(F.col(f"origin.{name}").alias(f"origin_{name}") for name in _ORIGIN))
 
-def _likely_links(nodes: DataFrame, reach: Reach) -> DataFrame:
-    """To each jam, a link from the earliest accident and the earliest jam that lead to it from each small patch."""
-    causes = _as_causes(nodes).withColumn("patch", 2 * cube_of(reach.radius_m / 4) + F.col("node.is_jam").cast("int"))
-    effects = _as_effects(nodes.where("node.is_jam"), reach)
-    earliest = summarise_near(effects, causes, reach, ["node", "near_patch"], src=Measure("least", "near_node"))
-    return earliest.select("src", F.col("node").alias("dst"))
-
-
-def _as_causes(nodes: DataFrame) -> DataFrame:
-    return nodes.select("*", *(f"node.{name}" for name in PLACE), F.col("node.time_stamp").alias("at"))
 
+def spread_origins(nodes: DataFrame, reach: Reach, size: int, block_edges: int, level: int) -> DataFrame:
+    """Carry the `hops` and `origin` of every `changed` node along all chains, as far as its stretch goes.
 
-def _as_effects(jams: DataFrame, reach: Reach) -> DataFrame:
-    time, place = F.col("node.time_stamp"), (f"node.{name}" for name in PLACE)
-    return jams.select("node", *place, (time - reach.window_s).alias("since"), (time - 1).alias("until"))
+    Level 0 cuts all `size` nodes into stretches. Later levels keep these whole, and join small ones.
+    """
+    spread = functools.partial(
+        spread_in_stretch, same=reach.same, chord_m=chord_m(reach.radius_m), window_s=reach.window_s
+    )
+    count = block_count(nodes, size, block_edges, level)
+    if level == 0:
+        return map_stretches(nodes, reach, count, block_edges, spread, nodes.schema)
+    joined = nodes.withColumn("joined", _joined_stretch(nodes, size, block_edges, level))
+    placed, names = joined.repartitionByRange(count, "joined").withColumns(earth_centred()), nodes.columns
+    return placed.groupBy("joined").applyInArrow(lambda rows: spread(rows).select(names), nodes.schema)
+
+
+def _joined_stretch(nodes: DataFrame, size: int, block_edges: int, level: int) -> Column:
+    """A number shared by the neighbouring stretches that `level` solves as one."""
+    first_count, count = (block_count(nodes, size, block_edges, n) for n in (0, level))
+    return F.expr(f"stretch DIV {first_count // count}")
+
+
+def _step_across_cuts(changed: DataFrame, known: DataFrame, reach: Reach) -> DataFrame:
+    """The known jams that a changed node of an earlier stretch improves, with their new `hops` and `origin`."""
+    at, one_more_hop = F.col("at"), F.struct((F.col("hops") + 1).alias("hops"), "origin")
+    causes = changed.where("at_end").select(*_JAM, one_more_hop.alias("offer"))
+    jams = known.where("at_start AND is_jam")
+    effects = jams.select(*_JAM, (at - reach.window_s).alias("since"), (at - 1).alias("until"))
+    best = summarise_near(effects, causes, reach, _JAM, offer=Measure("least", "near_offer"))
+    is_better = F.col("hops").isNull() | (F.col("offer") < F.struct("hops", "origin"))
+    improved = {"hops": F.col("offer.hops"), "origin": F.col("offer.origin"), "changed": F.lit(True)}
+    return jams.join(best, _JAM).where(is_better).withColumns(improved).drop("offer")

@@ -47,17 +47,34 @@ def spread_origins(seeds: DataFrame, edges: DataFrame, level: int, block_edges:
     """
     loops = seeds.select(F.col("node").alias("src"), F.col("node").alias("dst"), "hops", "origin")
     rows = loops.unionByName(edges.select("src", "dst"), allowMissingColumns=True)
-    blocks = _block_count(edges, edges.count(), block_edges, level)
+    blocks = block_count(edges, edges.count(), block_edges, level)
     return _map_blocks(rows, blocks, block_edges, spread_in_block, seeds.select("node", "hops", "origin").schema)
 
 
+def block_count(rows: DataFrame, size: int, block_edges: int, level: int) -> int:
+    """Into how many blocks `size` rows are cut. A higher `level` gives fewer and larger ones."""
+    return math.ceil(max(shuffle_width(rows.sparkSession) / _FAN_IN**level, size / block_edges, 1))
+
+
+def gather_blocks(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[pa.Table]:
+    """A task's rows as one table, or as several if they are more than twice `block_edges`."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= 2 * block_edges:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _components(edges: DataFrame, size: int, block_edges: int, level: int) -> DataFrame:
     """The `root` of every `member` of `size` edges.
 
     Each block shrinks its connected nodes to one root. A node that lies in several blocks ties their
     roots together. These ties are a much smaller graph, solved in the same way until none remain.
     """
-    blocks = _block_count(edges, size, block_edges, level)
+    blocks = block_count(edges, size, block_edges, level)
     schema = edges.toDF("member", "root").schema
     local = _map_blocks(edges, blocks, block_edges, lambda block: roots_in_block(block, level), schema)
     # Even a hub has only one row per block, so this window is small.
@@ -73,10 +90,6 @@ def _components(edges: DataFrame, size: int, block_edges: int, level: int) -> Da
     return _relabel(chosen, "chosen", tied_roots).select("node", "component").toDF("member", "root")
 
 
-def _block_count(edges: DataFrame, size: int, block_edges: int, level: int) -> int:
-    return math.ceil(max(shuffle_width(edges.sparkSession) / _FAN_IN**level, size / block_edges, 1))
-
-
 def _relabel(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots, F.col(node) == F.col("member"), "left")
     return joined.withColumn("component", F.coalesce("root", node)).drop("member", "root")
@@ -88,14 +101,8 @@ def _map_blocks(
     """Apply `solve` to blocks of edges. Ranges keep neighbours together, yet split the edges of a hub."""
 
     def solve_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= 2 * block_edges:
-                yield from solve(pa.Table.from_batches(held)).to_batches()
-                held = []
-        if held:
-            yield from solve(pa.Table.from_batches(held)).to_batches()
+        for block in gather_blocks(batches, block_edges):
+            yield from solve(block).to_batches()
 
     ranges = edges.repartitionByRange(blocks, "src", "dst") if blocks > 1 else edges.repartition(1)
     return ranges.mapInArrow(solve_blocks, schema.toNullable())
