@@ -61,6 +61,26 @@ def spread_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(reached), "hops": hops.astype(np.int32), "origin": origins.take(origin)})
 
 
+def groups_in_stretch(stretch: pa.Table, same: Sequence[str], chord_m: float, window_s: int) -> pa.Table:
+    """Add the `lead` and the `members` of each sorted point's chained group. One that reaches a cut `is_open`."""
+    places = places_of(stretch, same, window_s)
+    boxes, points = Boxes(places, chord_m, 0, window_s), np.arange(len(stretch))
+    earliest = boxes.least(points, places, points)
+    root, unsettled = unite(points, points, earliest), np.flatnonzero(earliest < points)
+    # A point is settled for good once all near points before it are of its own group.
+    while len(unsettled):
+        own, probes = root[unsettled], places.take(unsettled, axis=1)
+        least, greatest = boxes.least(root, probes, own), -boxes.least(-root, probes, -own)
+        root, unsettled = unite(unite(root, own, least), own, greatest), unsettled[least < greatest]
+
+    is_by_cut = stretch["at_start"].to_numpy() | stretch["at_end"].to_numpy()
+    return (
+        stretch.append_column("lead", stretch.select(["at", "lat", "lng"]).take(root).to_struct_array())
+        .append_column("members", pa.array(np.bincount(root)[root]))
+        .append_column("is_open", pa.array(np.isin(root, root[is_by_cut])))
+    )
+
+
 def spread_in_stretch(stretch: pa.Table, same: Sequence[str], chord_m: float, window_s: int) -> pa.Table:
     """Every node once, with the least (`hops`, `origin`) that it has or that a chain from a `changed` node offers."""
     node_of = dense_ranks(stretch.select([*same, "at", "lat", "lng", "is_jam"]))

@@ -1,15 +1,19 @@
 """Relating alerts that lie close together: incidents, black spots, and the jams that follow accidents."""
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import period_of
+from roadbeat.functions.geo import chord_m
+from roadbeat.kernels.chains import groups_in_stretch
 from roadbeat.operators.cleaning import located, usable
-from roadbeat.operators.graph import with_component
+from roadbeat.operators.graph import BLOCK_EDGES, block_count, with_component
 from roadbeat.operators.proximity import Measure, Reach, cube_of, near_pairs, summarise_near
 from roadbeat.operators.relational import with_totals
+from roadbeat.operators.stretches import map_stretches
 from roadbeat.schemas import ALERT_KEY
 from roadbeat.workspace import materialise
 
@@ -97,22 +101,27 @@ def _with_clique(points: DataFrame, reach: Reach) -> DataFrame:
 def _chain_into_groups(points: DataFrame, reach: Reach) -> DataFrame:
     """Add the `lead` (first by time, then position) and the `members` of each point's chained group.
 
-    The graph joins cliques and not points. A crowd of any size is a few nodes, and two cliques are
-    joined if they have any near pair between them.
+    Groups are first found within stretches of time. Only those that reach a cut between two stretches
+    enter the graph, each as one node, and two of them are joined if they have any near pair between them.
     """
-    filed = _with_clique(points, reach)
-    at = F.col("at")
-    looking_ahead = filed.withColumns({"since": at, "until": at + reach.window_s})
-    two_cliques = [*reach.same, "clique", "near_clique"]
-    touching = summarise_near(looking_ahead, filed, reach, two_cliques, pairs=Measure("count"))
-
-    def node(clique: str) -> Column:
-        return F.struct(*reach.same, f"{clique}.*")
-
-    apart = touching.where(F.col("clique") != F.col("near_clique"))
-    links = apart.select(node("clique").alias("src"), node("near_clique").alias("dst"))
-    labelled = with_component(filed.withColumn("node", node("clique")), "node", links)
-
-    grouped = labelled.select(*points.columns, "component.cube", "component.period")
-    lead = F.min(F.struct("at", "lat", "lng"))
-    return with_totals(grouped, ["cube", "period", *reach.same], lead=lead, members=F.count("*")).drop("cube", "period")
+    at, point = F.col("at"), F.struct("at", "lat", "lng")
+    chain = functools.partial(
+        groups_in_stretch, same=reach.same, chord_m=chord_m(reach.radius_m), window_s=reach.window_s
+    )
+    schema = points.withColumns({"lead": point, "members": F.lit(1).cast("long"), "is_open": F.lit(False)}).schema
+    count = block_count(points, points.count(), BLOCK_EDGES, level=0)
+    local = materialise(map_stretches(points, reach, count, BLOCK_EDGES, chain, schema))
+
+    looking_ahead = local.where("at_end").withColumns({"since": at, "until": at + reach.window_s})
+    two_groups = [*reach.same, "lead", "near_lead"]
+    touching = summarise_near(looking_ahead, local.where("at_start"), reach, two_groups, pairs=Measure("count"))
+
+    def node(lead: str) -> Column:
+        return F.struct(*reach.same, f"{lead}.*")
+
+    apart = touching.where(F.col("lead") != F.col("near_lead"))
+    links = apart.select(node("lead").alias("src"), node("near_lead").alias("dst"))
+    labelled = with_component(local.where("is_open").select(*points.columns, node("lead").alias("node")), "node", links)
+    joined = with_totals(labelled, ["component"], lead=F.min(point), members=F.count("*"))
+    columns = [*points.columns, "lead", "members"]
+    return local.where("NOT is_open").select(*columns).unionByName(joined.select(*columns))
