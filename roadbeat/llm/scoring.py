@@ -1,14 +1,13 @@
 """Scoring how likely each text is under a language model of the corpus, to find junk and outliers."""
 
 import math
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.llm.arrays import lengths_of
+from roadbeat.llm.arrays import binary_array, lengths_of, offsets_of
 from roadbeat.llm.context_tree import DEPTHS, grams_of, with_code_lengths
 from roadbeat.llm.tallies import MOST_FREQUENT_KEYS, Keys, count_keys, with_sums
 from roadbeat.workspace import materialise
@@ -36,7 +35,7 @@ def score_texts(
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]}")
     tokens = Keys(pa.binary(), _tokens)
-    grams = Keys(pa.int64(), lambda texts: grams_of(list(map(_spelled, texts)), depth, END))
+    grams = Keys(pa.int64(), lambda texts: _grams(texts, depth))
 
     token_counts = count_keys(docs, tokens, is_training)
     total, distinct = token_counts.agg(F.zeroifnull(F.sum("seen")), F.count_if(F.col("seen") > 0)).first()
@@ -64,6 +63,17 @@ def _spelled(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + END
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    documents = [[*text.lower().split(), END] for text in texts]
-    return np.fromiter(chain.from_iterable(documents), object), lengths_of(documents)
+def _grams(texts: list[bytes], depth: int) -> tuple[pa.Array, np.ndarray]:
+    grams, lengths = grams_of(list(map(_spelled, texts)), depth, END)
+    return pa.array(grams), lengths
+
+
+def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words and the end of each text, cut from the bytes without a Python object for each, and their numbers."""
+    ending = b" " + END + b" "
+    data = np.frombuffer(b"".join(text + ending for text in texts).lower(), np.uint8)
+    ends = offsets_of(lengths_of(texts) + len(ending))[1:] - 2
+    in_token = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    in_token[ends] = True
+    starts, stops = np.flatnonzero(np.diff(in_token, prepend=False)).reshape(-1, 2).T
+    return binary_array(data[in_token], offsets_of(stops - starts)), np.diff(np.searchsorted(starts, ends), prepend=-1)

@@ -3,29 +3,36 @@
 Both sides know that a few keys make up most of any text. Counts are merged within a task before they
 are shuffled. Frequent keys, whose number is bounded, are looked up in a broadcast, and all others in a
 join, in which no key is hot any more. The sums are the same wherever a key is looked up.
+
+Python workers live beside the executor's heap and outlast their tasks, so what they hold is bounded in bytes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadbeat.llm.arrays import list_array, offsets_of, sums_of_lists
+from roadbeat.llm.arrays import hash_words, list_array, offsets_of, sums_of_lists
 from roadbeat.llm.frames import join_findings, spare_name
 from roadbeat.llm.tasks import map_texts, once_per_worker, text_blocks, utf8
 from roadbeat.operators.relational import union_all
+from roadbeat.session import session_setting
 from roadbeat.workspace import materialise
 
 # A key is broadcast if it has this share of all occurrences, is this short and is among so many commonest.
 _FREQUENT_SHARE, _LONGEST_FREQUENT_KEY, MOST_FREQUENT_KEYS = 1e-7, 64, 1_000_000
 
-# The counts that a task gathers before it merges them.
-_GATHERED_COUNTS = 1_500_000
+# The bytes of keys and counts that a task gathers before it merges them.
+_GATHERED_BYTES = 24 << 20
+
+# The text that Spark hands to a worker at a time, or one text more. Its keys take many times its size.
+_BATCH_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -33,36 +40,16 @@ class Keys:
     """A kind of key. `extract` gives the keys of a block of texts in one array, and how many each text has."""
 
     arrow_type: pa.DataType
-    extract: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+    extract: Callable[[list[bytes]], tuple[pa.Array, np.ndarray]]
 
 
 def count_keys(docs: DataFrame, keys: Keys, is_training: Column) -> DataFrame:
     """Every `key` of the texts, how often it `occurs` in all of them, and how often it was `seen` in training."""
-    schema = pa.schema({"key": keys.arrow_type, "occurs": pa.int64(), "seen": pa.int64()})
-
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("key", use_threads=False)
-        return groups.aggregate([("occurs", "sum"), ("seen", "sum")]).rename_columns(schema.names)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered = [schema.empty_table()]
-        for batch in batches:
-            for rows, texts in text_blocks(batch["text"]):
-                found, lengths = keys.extract(texts)
-                codes, distinct = pd.factorize(found)
-                trains = np.repeat(batch["trains"][rows].to_numpy(zero_copy_only=False), lengths)
-                counts = [np.bincount(codes), np.bincount(codes[trains], minlength=len(distinct))]
-                gathered.append(pa.table([distinct, *counts], schema=schema))
-                if sum(map(len, gathered)) > _GATHERED_COUNTS:
-                    gathered = [merged(gathered)]
-                    if len(gathered[0]) > _GATHERED_COUNTS // 2:
-                        yield from gathered[0].to_batches(100_000)
-                        gathered = [schema.empty_table()]
-        yield from merged(gathered).to_batches(100_000)
-
     texts = docs.select(utf8("text").alias("text"), F.coalesce(is_training, F.lit(False)).alias("trains"))
-    partial = texts.mapInArrow(count, from_arrow_schema(schema))
-    return materialise(partial.groupBy("key").agg(F.sum("occurs").alias("occurs"), F.sum("seen").alias("seen")))
+    partial = texts.mapInArrow(lambda batches: _partial_counts(batches, keys), from_arrow_schema(_count_schema(keys)))
+    return _materialise_in_small_batches(
+        partial.groupBy("key").agg(F.sum("occurs").alias("occurs"), F.sum("seen").alias("seen"))
+    )
 
 
 def with_sums(docs: DataFrame, tables: dict[Keys, DataFrame], most_frequent: int = MOST_FREQUENT_KEYS) -> DataFrame:
@@ -85,7 +72,7 @@ def with_sums(docs: DataFrame, tables: dict[Keys, DataFrame], most_frequent: int
     begun, row = spare_name(docs, "begun"), spare_name(docs, "row")
     # The rows are numbered as they are stored, so a number never changes, and repeated rows stay apart.
     partial = docs.withColumn(begun, map_texts(look_up, result, "text")).drop("text")
-    partial = materialise(partial.withColumn(row, F.monotonically_increasing_id()))
+    partial = _materialise_in_small_batches(partial.withColumn(row, F.monotonically_increasing_id()))
     part_of = {name: F.col(begun)[field] for field, names in zip(result.names, values) for name in names}
     rare = union_all(
         partial.select(F.col(row).alias("row"), F.explode(F.col(begun)[field].rare).alias("key"))
@@ -99,6 +86,48 @@ def with_sums(docs: DataFrame, tables: dict[Keys, DataFrame], most_frequent: int
     return joined.withColumns(sums).drop(begun, row, found)
 
 
+def _materialise_in_small_batches(rows: DataFrame) -> DataFrame:
+    with session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        return materialise(rows)
+
+
+def _count_schema(keys: Keys) -> pa.Schema:
+    return pa.schema({"key": keys.arrow_type, "occurs": pa.int64(), "seen": pa.int64()})
+
+
+def _partial_counts(batches: Iterable[pa.RecordBatch], keys: Keys) -> Iterator[pa.RecordBatch]:
+    """The counts of one task's texts. A key has several rows if the task meets more keys than it may hold."""
+    schema = _count_schema(keys)
+    gathered = schema.empty_table()
+    for batch in batches:
+        for rows, texts in text_blocks(batch["text"]):
+            found, lengths = keys.extract(texts)
+            encoded = found.dictionary_encode()
+            codes, distinct = encoded.indices.to_numpy(), encoded.dictionary
+            trains = np.repeat(batch["trains"][rows].to_numpy(zero_copy_only=False), lengths)
+            counts = [np.bincount(codes), np.bincount(codes[trains], minlength=len(distinct))]
+            gathered = pa.concat_tables([gathered, pa.table([distinct, *counts], schema=schema)])
+            if gathered.nbytes > _GATHERED_BYTES:
+                gathered = _merged(gathered)
+                if gathered.nbytes > _GATHERED_BYTES // 2:
+                    yield from _small_copies(gathered)
+                    gathered = schema.empty_table()
+    yield from _small_copies(_merged(gathered))
+
+
+def _merged(counts: pa.Table) -> pa.Table:
+    sums = counts.group_by("key", use_threads=False).aggregate([("occurs", "sum"), ("seen", "sum")])
+    # Arrow would keep the memory of the hash table, where numpy and Python cannot use it.
+    pa.default_memory_pool().release_unused()
+    return sums.rename_columns(counts.column_names)
+
+
+def _small_copies(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of their own. A slice would keep the whole table alive until the next batch is sent."""
+    for rows in np.array_split(np.arange(len(table)), 1 + table.nbytes // _BATCH_BYTES):
+        yield from table.take(rows).to_batches()
+
+
 def _frequent_lookup(keys: Keys, table: DataFrame, most: int) -> Callable[[list[bytes]], list]:
     """A function that gives the rare keys of each text, and each value's sum over its frequent ones."""
     magnitude = F.floor(4 * F.log2("occurs"))
@@ -113,16 +142,47 @@ def _frequent_lookup(keys: Keys, table: DataFrame, most: int) -> Callable[[list[
     head = once_per_worker(table.sparkSession, _indexed, frequent.drop("occurs").toArrow())
 
     def look_up(texts: list[bytes]) -> list:
-        index, values = head()
+        places_of, values = head()
         found, lengths = keys.extract(texts)
-        places, offsets = index.get_indexer(found), offsets_of(lengths)
+        places, offsets = places_of(found), offsets_of(lengths)
         rare = np.flatnonzero(places < 0)
-        rare_keys = list_array(pa.array(found[rare], keys.arrow_type), np.searchsorted(rare, offsets))
+        rare_keys = list_array(found.take(rare), np.searchsorted(rare, offsets))
         return [rare_keys, *(sums_of_lists(column[places], offsets) for column in values)]
 
     return look_up
 
 
-def _indexed(table: pa.Table) -> tuple[pd.Index, list[np.ndarray]]:
-    """The keys and the columns of values. Each column ends in a 0, for place -1: a key that is not there."""
-    return pd.Index(table["key"].to_numpy()), [np.append(column, 0.0) for column in table.drop_columns("key").columns]
+def _indexed(table: pa.Table) -> tuple[Callable[[pa.Array], np.ndarray], list[np.ndarray]]:
+    """A function that gives the places of keys, and the columns of values.
+
+    Each column ends in a 0, for place -1: a key that is not there.
+    """
+    keys = table["key"]
+    finder = _finder_by_hash if keys.type == pa.binary() and len(keys) else _finder_by_value
+    return finder(keys), [np.append(column, 0.0) for column in table.drop_columns("key").columns]
+
+
+def _finder_by_value(keys: pa.ChunkedArray) -> Callable[[pa.Array], np.ndarray]:
+    index = pd.Index(keys.to_numpy())
+    return lambda wanted: index.get_indexer(wanted.to_numpy(zero_copy_only=False))
+
+
+def _finder_by_hash(keys: pa.ChunkedArray) -> Callable[[pa.Array], np.ndarray]:
+    """Finds byte strings without holding a Python object for each. Every match is confirmed on the bytes.
+
+    Of keys that share a hash only the first is found. The others count as rare, and the join finds them.
+    """
+    hashes, firsts = np.unique(np.concatenate([_hashes(chunk) for chunk in keys.chunks]), return_index=True)
+    index, strings = pd.Index(hashes), keys.combine_chunks()
+
+    def places_of(wanted: pa.Array) -> np.ndarray:
+        encoded = wanted.dictionary_encode()
+        places = firsts[index.get_indexer(_hashes(encoded.dictionary))]
+        is_same = pc.equal(strings.take(places), encoded.dictionary).to_numpy(zero_copy_only=False)
+        return np.where(is_same, places, -1)[encoded.indices.to_numpy()]
+
+    return places_of
+
+
+def _hashes(strings: pa.Array) -> np.ndarray:
+    return hash_words([strings.to_numpy(zero_copy_only=False)])
